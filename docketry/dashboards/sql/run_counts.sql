@@ -1,0 +1,4 @@
+SELECT nro_execucao, '2.0' AS versao_regra, qtd_audiencias_processadas AS qtd_registrada,
+       qtd_audiencias_processadas AS qtd_no_fato, qtd_classificadas_efetiva AS qtd_efetiva,
+       qtd_classificadas_adiada AS qtd_adiada
+FROM {{monitored_load}} WHERE nro_execucao <= 3

@@ -1,0 +1,8 @@
+-- Category and variant of the hearing types 1 to 37.
+SELECT id::INT AS id_tipo_audiencia,
+       coalesce(categoria, CASE WHEN id IN (10, 25) THEN 'Encerramento de Instrução'
+                                WHEN id = 4 THEN 'Julgamento' ELSE 'Fora do Escopo' END) AS categoria_regra,
+       CASE WHEN id IN (3, 4, 5, 6, 8, 10) THEN 'presencial' WHEN id IN (12, 16, 19) THEN 'sumaríssimo'
+            WHEN id BETWEEN 22 AND 25 THEN 'videoconferência' WHEN id IN (27, 29, 31) THEN 'videoconf_sumaríssimo'
+            WHEN id IN (7, 9) THEN 'RS' END AS variante
+FROM range(1, 38) AS types(id) LEFT JOIN {{evaluated_types}} ON id_tipo_audiencia = id

@@ -1,0 +1,42 @@
+"""Looking into a store without changing it: SQL views and an audit of its constraints."""
+
+from pyspark.sql import DataFrame
+
+from docketry.jobs import state
+from docketry.monitoring import alerts, facts, run_history
+from docketry.operators.combine import stack
+from docketry.operators.constraints import violation_counts
+from docketry.sources.store import Snapshot
+
+TABLES = (
+    state.FACT,
+    state.PUBLISHED,
+    state.CHECKED_RUN_LOG,
+    state.RUN_ARCHIVE,
+    state.INTEGRITY_METRICS,
+    state.RUN_METRICS,
+    state.TYPE_MAPPING,
+)
+
+
+def register_views(tables: Snapshot) -> None:
+    """Offer the stored tables and the three dashboard views to ``spark.sql`` by name."""
+    log, fact = tables.read(state.RUN_LOG), tables.read(state.FACT)
+    views = {
+        **{table.name: tables.read(table) for table in TABLES},
+        "v_ultimas_execucoes": run_history.newest_runs(log),
+        "v_regressoes_potenciais": alerts.latest_regressions(log),
+        "v_distribuicao_tipos_audiencia": facts.labels_per_type(
+            fact, tables.read(state.TYPE_MAPPING)
+        ),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+
+
+def constraint_violations(tables: Snapshot) -> DataFrame:
+    """How often each constraint of each stored table is broken, foreign keys included."""
+    parents = {state.RUN_METRICS.name: {"id_execucao": tables.read(state.RUN_LOG)}}
+    return stack(
+        violation_counts(table, tables.read(table), parents.get(table.name)) for table in TABLES
+    )

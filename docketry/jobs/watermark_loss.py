@@ -1,0 +1,66 @@
+"""Which hearings the watermark passes over, worked out without running any load.
+
+A load takes the ready hearings dated after the watermark and moves the watermark to the latest of
+them. Those it skips are dated no later than the watermark already is. So after any load, the
+watermark is simply the latest date among *all* hearings ready by then: a running maximum.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from docketry.functions.expressions import literal
+from docketry.operators.combine import aggregate
+from docketry.period import Period
+from docketry.plans.calendar import closed_windows, due_hearings
+from docketry.plans.population import CURRENT_WAIT_DAYS
+from docketry.sources.schemas import HEARINGS
+from docketry.sources.scratch import write_measured
+from docketry.sources.tables import Sources
+
+_DESCRIPTION = ["id_processo_audiencia", "id_orgao_julgador", "dt_audiencia", "dt_limite_janela"]
+
+
+def ready_hearings(sources: Sources, period: Period) -> DataFrame:
+    """The hearings that can be labelled, with the first as-of date on which they were ``ready``."""
+    hearings = closed_windows(due_hearings(sources[HEARINGS], period), sources, period)
+    ready = f"greatest(date_add(dt_limite_janela, 1), date_add(date(dt_fim), {CURRENT_WAIT_DAYS}))"
+    return hearings.selectExpr(*_DESCRIPTION, "date(dt_audiencia) AS day", f"{ready} AS ready")
+
+
+def unpublished(ready: DataFrame, published: DataFrame, watermark: date) -> DataFrame:
+    """The ready hearings that a real store lacks although its watermark has passed them."""
+    passed = ready.where(f"day <= {literal(watermark)}").selectExpr(*_DESCRIPTION)
+    return passed.join(published, "id_processo_audiencia", "left_anti")
+
+
+def missed_by_loads(ready: DataFrame, load_dates: Sequence[date]) -> DataFrame:
+    """The hearings that loads on these dates would miss, with the load that passes each over."""
+    loads = sorted(set(load_dates))
+    hearings, watermarks = write_measured(
+        ready, {str(day): f"max(if(ready <= {literal(day)}, day, NULL))" for day in loads}
+    )
+    passed_on = " ".join(
+        f"WHEN day <= {literal(watermarks[str(day)])} THEN {literal(day)}" for day in loads
+    )
+    dated = hearings.selectExpr("*", f"CASE {passed_on} END AS dt_perda")
+    return dated.where("dt_perda < ready").drop("day", "ready")
+
+
+def lost_per_night(ready: DataFrame, first_watermark: date) -> DataFrame:
+    """What a load on every date would load and lose.
+
+    The windows here span one row per pair of dates, a number that the calendar bounds.
+    """
+    pairs = aggregate(ready, ["ready", "day"], hearings="count(*)")
+    earlier_nights = "ORDER BY ready RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    watermark = f"coalesce(max(day) OVER ({earlier_nights}), {literal(first_watermark)})"
+    return aggregate(
+        pairs.selectExpr("*", f"{watermark} AS watermark"),
+        ["ready AS dt_carga"],
+        qtd_carregadas="sum(if(day > watermark, hearings, 0))",
+        qtd_perdidas="sum(if(day > watermark, 0, hearings))",
+        watermark_entrada="max(watermark)",
+        watermark_saida="max(greatest(watermark, day))",
+    )

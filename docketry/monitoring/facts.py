@@ -1,0 +1,196 @@
+"""Dashboards and audits over the stored facts and the published table."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry import codes
+from docketry.comparison.versions import count_per_scope
+from docketry.functions.dates import month_of
+from docketry.functions.expressions import literal
+from docketry.functions.hearing_types import CATEGORY, IS_EVALUATED
+from docketry.functions.ratios import percent
+from docketry.monitoring.run_terms import traffic_light
+from docketry.operators.combine import aggregate, stack, with_share
+from docketry.plans.rules import DECIDED_BY_DEFAULT
+
+IS_LABELLED = f"status != {literal(codes.SCHEDULED)}"
+IS_EFFECTIVE = f"classificacao = {literal(codes.EFFECTIVE)}"
+
+# Aggregates over fact rows, under their names in the run log.
+LABEL_COUNTS = {
+    "qtd_audiencias_processadas": "count(*)",
+    "qtd_classificadas_efetiva": f"count_if({IS_EFFECTIVE})",
+    "qtd_classificadas_adiada": f"count_if(NOT {IS_EFFECTIVE})",
+}
+
+# Percent by which the fact's volume may differ from the legacy one before it is suspect and
+# before it is graded red, and points by which the effective rates may differ.
+_SUSPECT_VOLUME_GAP = 0.5
+_GRAVE_VOLUME_GAP = 1
+_SUSPECT_RATE_GAP = 2
+
+_LEADING_FLAGS = (
+    "flg_incompetencia",
+    "flg_inicial_com_subsequente",
+    "flg_mesma_categoria_redesignada",
+)
+_MONTH = f"{month_of('dt_audiencia')} AS mes"
+
+
+def of_version(fact: DataFrame, version: str) -> DataFrame:
+    """The rows of one rule version."""
+    return fact.where(F.col("versao_regra") == version)
+
+
+def of_last_day(fact: DataFrame, now: datetime) -> DataFrame:
+    """The rows calculated at most one day before ``now``."""
+    return fact.where(f"data_calculo >= {literal(now - timedelta(days=1))}")
+
+
+def label_shares(fact: DataFrame) -> DataFrame:
+    """Count and share of each label."""
+    return with_share(aggregate(fact, ["classificacao"], qtd="count(*)"))
+
+
+def labels_per_type(fact: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Distinct hearings and labels per category and variant; each version's label counts."""
+    counts = aggregate(
+        fact.join(mapping, "id_tipo_audiencia", "left"),
+        ["categoria_regra", "variante"],
+        qtd_audiencias="count(DISTINCT id_processo_audiencia)",
+        qtd_efetiva=f"count_if({IS_EFFECTIVE})",
+        qtd_adiada=f"count_if(NOT {IS_EFFECTIVE})",
+    )
+    rate = percent("qtd_efetiva", "qtd_efetiva + qtd_adiada")
+    return counts.selectExpr("*", f"{rate.rounded} AS pct_efetiva")
+
+
+def category_rates(fact: DataFrame) -> DataFrame:
+    """The effective rate of each category."""
+    counts = aggregate(
+        fact, [f"{CATEGORY} AS categoria_regra"], qtd="count(*)", efetiva=f"count_if({IS_EFFECTIVE})"
+    )
+    return counts.selectExpr("*", f"{percent('efetiva', 'qtd').rounded} AS pct")
+
+
+def flag_combinations(fact: DataFrame) -> DataFrame:
+    """How often each combination of the flags behind the first rules occurs."""
+    return aggregate(fact, _LEADING_FLAGS, qtd="count(*)")
+
+
+def drifted_signals(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Hearings whose signals differ between two calculations under the same rule version."""
+    return (
+        stored.alias("old")
+        .join(fresh.alias("new"), ["id_processo_audiencia", "versao_regra"])
+        .where("old.hash_condicoes_sinal IS DISTINCT FROM new.hash_condicoes_sinal")
+        .selectExpr(
+            "id_processo_audiencia",
+            "old.hash_condicoes_sinal AS hash_antes",
+            "new.hash_condicoes_sinal AS hash_depois",
+            "old.classificacao AS classificacao_antes",
+            "new.classificacao AS classificacao_depois",
+        )
+    )
+
+
+def rebuild_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month of hearing, the fact rows that came back or changed label between two states."""
+    paired = before.alias("old").join(
+        after.alias("new"), ["id_processo_audiencia", "versao_regra"], "full"
+    )
+    return aggregate(
+        paired,
+        [f"{month_of('coalesce(new.dt_audiencia, old.dt_audiencia)')} AS mes"],
+        qtd_antes="count(old.classificacao)",
+        qtd_depois="count(new.classificacao)",
+        qtd_recuperadas="count_if(old.classificacao IS NULL)",
+        qtd_reclassificadas="count_if(old.classificacao != new.classificacao)",
+    )
+
+
+def volume_gaps(published: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per court and month, the legacy table's evaluated hearings against the fact's rows."""
+    counts = aggregate(
+        _both_results(published.where(IS_EVALUATED), fact),
+        ["id_orgao_julgador", _MONTH],
+        qtd_v1="count_if(legacy)",
+        qtd_v2="count_if(NOT legacy)",
+    )
+    grade = traffic_light(f"pct_delta > {_GRAVE_VOLUME_GAP}", f"pct_delta > {_SUSPECT_VOLUME_GAP}")
+    gaps = counts.selectExpr("*", f"{percent('abs(qtd_v1 - qtd_v2)', 'qtd_v1').rounded} AS pct_delta")
+    return gaps.selectExpr("*", f"if(pct_delta IS NULL, NULL, {grade}) AS nivel")
+
+
+def integrity_verdict(published: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per scope, volume and effective rate of first-pass facts against the published result."""
+    conditions = {
+        "qtd_v1": "legacy",
+        "qtd_v2": "NOT legacy",
+        "effective_v1": f"legacy AND {IS_EFFECTIVE}",
+        "effective_v2": f"NOT legacy AND {IS_EFFECTIVE}",
+    }
+    both = _both_results(published, fact.where("nro_reprocessamento = 1"))
+    rate_v1, rate_v2 = percent("effective_v1", "qtd_v1"), percent("effective_v2", "qtd_v2")
+    figures = count_per_scope(both, conditions).selectExpr(
+        "escopo",
+        "qtd_v1",
+        "qtd_v2",
+        f"{rate_v1.rounded} AS pct_v1",
+        f"{rate_v2.rounded} AS pct_v2",
+        f"{percent('abs(qtd_v1 - qtd_v2)', 'qtd_v1').rounded} AS delta_qtd",
+        f"abs({(rate_v1 - rate_v2).rounded}) AS delta_pct",
+    )
+    verdict = f"""
+        CASE WHEN delta_qtd > {_SUSPECT_VOLUME_GAP}
+             THEN format_string('CRÍTICO: Perda de dados v1->v2 (%.2f%%)', delta_qtd)
+             WHEN delta_pct > {_SUSPECT_RATE_GAP}
+             THEN format_string('ALERTA: Regressão de %% Efetiva (%.2f%%)', delta_pct)
+             ELSE 'OK: Validação passou' END
+    """
+    return figures.selectExpr("*", f"{verdict} AS status_alerta")
+
+
+def counts_per_run(log: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each logged run's volume beside the fact rows that still name it as their source.
+
+    Rows go missing when a later run recalculates them or retention removes them.
+    """
+    stored = aggregate(fact, ["id_execucao"], rows="count(*)", effective=f"count_if({IS_EFFECTIVE})")
+    return log.join(stored, "id_execucao", "left").selectExpr(
+        "nro_execucao",
+        "versao_regra",
+        "qtd_audiencias_processadas AS qtd_registrada",
+        "coalesce(rows, 0) AS qtd_no_fato",
+        "coalesce(effective, 0) AS qtd_efetiva",
+        "coalesce(rows - effective, 0) AS qtd_adiada",
+    )
+
+
+def monthly_scorecard(labelled: DataFrame) -> DataFrame:
+    """Effective rate per court and month, and its change on the calendar month before."""
+    counts = aggregate(
+        labelled,
+        ["id_orgao_julgador", _MONTH],
+        qtd="count(*)",
+        qtd_efetiva=f"count_if(status = {literal(codes.EFFECTIVE)})",
+        qtd_omissao=f"count_if({DECIDED_BY_DEFAULT})",
+        qtd_video=f"count_if(modalidade = {literal(codes.REMOTE)})",
+    )
+    earlier = "lag(struct(mes, qtd, qtd_efetiva)) OVER (PARTITION BY id_orgao_julgador ORDER BY mes)"
+    rate = percent("qtd_efetiva", "qtd")
+    change = rate - percent("earlier.qtd_efetiva", "earlier.qtd")
+    return counts.selectExpr("*", f"{earlier} AS earlier").selectExpr(
+        "* EXCEPT (earlier)",
+        f"{rate.rounded} AS pct_efetiva",
+        f"if(earlier.mes = add_months(mes, -1), {change.rounded}, NULL) AS delta_pct",
+    )
+
+
+def _both_results(published: DataFrame, fact: DataFrame) -> DataFrame:
+    shared = ["id_tipo_audiencia", "id_orgao_julgador", "dt_audiencia"]
+    legacy = published.where(IS_LABELLED).selectExpr(*shared, "status AS classificacao")
+    current = fact.selectExpr(*shared, "classificacao")
+    return stack([legacy.selectExpr("*", "true AS legacy"), current.selectExpr("*", "false AS legacy")])
