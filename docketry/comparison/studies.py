@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from docketry import codes
-from docketry.functions.expressions import first_match, literal
+from docketry.functions.expressions import first_match, literal, named
 from docketry.functions.hearing_types import of_type
 from docketry.functions.ratios import percent
-from docketry.operators.combine import aggregate, tabulate, with_share
+from docketry.operators.combine import aggregate, tabulate, where_late, with_share
 from docketry.operators.intervals import daily_digest
 from docketry.operators.sampling import sample_exactly
 from docketry.period import Period
 from docketry.plans import calendar, milestones, population
-from docketry.plans.classification import classify, closed_with_milestones, decide
+from docketry.plans.classification import apply_rules, classify, closed_with_milestones, decide
 from docketry.plans.rules import CURRENT_RULES, DECIDED_BY_DEFAULT, RuleBook
 from docketry.sources.schemas import HEARINGS, MOVEMENTS
 from docketry.sources.scratch import write_table
@@ -78,21 +78,35 @@ def direct_resolutions(sources: Sources, period: Period) -> DataFrame:
 
 
 def variant_flips(sources: Sources, period: Period, variants: Mapping[str, RuleBook]) -> DataFrame:
-    """How many labels each variant would flip. All of them share one pass over the histories."""
+    """How many labels each variant would flip.
+
+    All variants share one pass over the histories. Hearings are then counted per combination of
+    type and signals, and the rules are applied to those few combinations.
+    """
     books = [CURRENT_RULES, *variants.values()]
     hearings = closed_with_milestones(sources, period, [m for book in books for m in book.needs])
+    signals = dict.fromkeys(signal for book in books for signal in book.signals.values())
+    column_of = {signal: f"signal_{number}" for number, signal in enumerate(signals)}
+    keys = ["id_tipo_audiencia", *(f"{signal} AS {name}" for signal, name in column_of.items())]
+    combinations = aggregate(hearings, keys, hearings="count(*)")
     for number, book in enumerate(books):
-        verdict = f"{_IS_EFFECTIVE} AS effective_{number}"
-        hearings = decide(hearings, book).selectExpr(*hearings.columns, verdict)
+        own = named({name: column_of[signal] for name, signal in book.signals.items()})
+        combinations = apply_rules(combinations.selectExpr("*", *own), book).selectExpr(
+            *combinations.columns, f"{_IS_EFFECTIVE} AS effective_{number}"
+        )
+
+    def total(condition: str) -> str:
+        return f"coalesce(sum(hearings) FILTER (WHERE {condition}), 0)"
+
     lines = {
         name: {
-            "qtd_efetiva": f"count_if(effective_{number})",
-            "qtd_para_efetiva": f"count_if(effective_{number} AND NOT effective_0)",
-            "qtd_para_adiada": f"count_if(effective_0 AND NOT effective_{number})",
+            "qtd_efetiva": total(f"effective_{number}"),
+            "qtd_para_efetiva": total(f"effective_{number} AND NOT effective_0"),
+            "qtd_para_adiada": total(f"effective_0 AND NOT effective_{number}"),
         }
         for number, name in enumerate(variants, start=1)
     }
-    return tabulate(hearings, "variante", lines)
+    return tabulate(combinations, "variante", lines)
 
 
 def overlooked_movements(sources: Sources, period: Period) -> DataFrame:
@@ -102,10 +116,8 @@ def overlooked_movements(sources: Sources, period: Period) -> DataFrame:
     much as it has days, not hearings.
     """
     window = ["categoria", "id_processo", "dt_audiencia", "dt_fim_janela"]
-    by_default = (
-        classify(sources, period)
-        .where(DECIDED_BY_DEFAULT)
-        .selectExpr("categoria", "id_processo", "date(dt_audiencia) AS dt_audiencia", "dt_fim_janela")
+    by_default = where_late(classify(sources, period), DECIDED_BY_DEFAULT).selectExpr(
+        "categoria", "id_processo", "date(dt_audiencia) AS dt_audiencia", "dt_fim_janela"
     )
     windows = calendar.as_windows(write_table(aggregate(by_default, window, hearings="count(*)")))
     coded = windows.nearby(sources[MOVEMENTS].where("id_evento IS NOT NULL"), "dt_atualizacao")

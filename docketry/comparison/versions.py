@@ -12,7 +12,7 @@ from docketry import codes
 from docketry.functions.expressions import first_match, holds, literal, named
 from docketry.functions.hearing_types import IS_EVALUATED, of_type
 from docketry.functions.ratios import percent
-from docketry.operators.combine import aggregate, tabulate, with_share
+from docketry.operators.combine import aggregate, tabulate, where_late, with_share
 from docketry.operators.sampling import sample_about
 from docketry.operators.sequences import top_per_key
 from docketry.period import Period
@@ -84,16 +84,14 @@ def diff_of_sources(
     wanted = [*CURRENT_RULES.needs, *LEGACY_MILESTONES, *also]
     gathered = with_milestones(due, sources, period, wanted)
     labelled_now = f"{current_due} AND {calendar.window_closed(period.as_of)}"
-    return (
-        decide(calendar.with_window(gathered, sources, calendar.closable_years(period)))
-        .where(f"{legacy_due} OR ({labelled_now})")
-        .selectExpr(
-            "*",
-            f"if({legacy_due}, {legacy_label()}, NULL) AS class_v1",
-            f"if({labelled_now}, status, NULL) AS class_v2",
-        )
-        .selectExpr("*", f"{_DELTA} AS tipo_delta")
+    decided = decide(calendar.with_window(gathered, sources, calendar.closable_years(period)))
+    both = decided.selectExpr(
+        "*",
+        f"if({legacy_due}, {legacy_label()}, NULL) AS class_v1",
+        f"if({labelled_now}, status, NULL) AS class_v2",
     )
+    labelled = where_late(both, "class_v1 IS NOT NULL OR class_v2 IS NOT NULL")
+    return labelled.selectExpr("*", f"{_DELTA} AS tipo_delta")
 
 
 def delta_counts(diff: DataFrame) -> DataFrame:
@@ -164,7 +162,7 @@ def count_per_scope(hearings: DataFrame, conditions: dict[str, str]) -> DataFram
 
 def latest_changes(diff: DataFrame, limit: int) -> DataFrame:
     """The most recent hearings whose label changed, with the rule that now decides."""
-    changed = diff.where("class_v1 != class_v2")
+    changed = where_late(diff, "class_v1 != class_v2")
     order = "dt_audiencia DESC, id_processo_audiencia"
     return top_per_key(changed, [], order, limit, "rn").selectExpr(
         "id_processo_audiencia",
@@ -181,7 +179,8 @@ def flip_evidence(sources: Sources, period: Period) -> DataFrame:
     """Openings that became postponed and single sessions that became effective, with evidence."""
     concerned = sources[HEARINGS].where(of_type(*codes.OPENING_TYPES, *codes.SINGLE_SESSION_TYPES))
     diff = diff_of_sources(sources, period, also=[milestones.SUCCESSOR_COUNT], hearings=concerned)
-    return diff.where(f"class_v1 != class_v2 AND opening = (class_v1 = {_EFFECTIVE})").selectExpr(
+    flips = where_late(diff, f"class_v1 != class_v2 AND opening = (class_v1 = {_EFFECTIVE})")
+    return flips.selectExpr(
         "id_processo_audiencia",
         "if(opening, 'regressao', 'melhoria') AS grupo",
         "nr_processo",

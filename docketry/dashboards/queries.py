@@ -1,6 +1,7 @@
-"""Named queries on the facts, which they first calculate from the source tables.
+"""Named queries on the facts.
 
-To get the same figures from an existing store, pass its tables to ``docketry.monitoring.facts``.
+Given the path of a ``store``, they read the tables that its loads left. Without one, they derive
+from the source tables just the rows that such loads would leave and that the figure needs.
 """
 
 from collections.abc import Sequence
@@ -8,16 +9,16 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.jobs import inspection, loads
+from docketry.dashboards import facts
+from docketry.jobs import replay
 from docketry.jobs.labelling import ROLLBACK_VERSION, label
-from docketry.jobs.state import CURRENT_VERSION, FACT, PUBLISHED, RUN_LOG
+from docketry.jobs.state import CURRENT_VERSION, FACT, IS_LABELLED, PUBLISHED, TYPE_MAPPING, of_version
 from docketry.jobs.type_mapping import known_types
-from docketry.monitoring import facts
 from docketry.operators.combine import stack
-from docketry.period import DEFAULT_LOAD_DATES, DEFAULT_NOW, WHOLE_HISTORY, Period
+from docketry.period import DEFAULT_LOAD_DATES, DEFAULT_NOW, WHOLE_HISTORY, Period, utc_midnight
 from docketry.plans.classification import classify
 from docketry.session import concurrently
-from docketry.sources.store import Snapshot, Store
+from docketry.sources.store import Store
 from docketry.sources.tables import open_sources
 
 _NOON = DEFAULT_NOW + timedelta(hours=12)
@@ -35,20 +36,24 @@ def status_share(
     location: str,
     period: Period = WHOLE_HISTORY,
     version: str = CURRENT_VERSION,
+    store: str | None = None,
 ) -> DataFrame:
     """Count and share of each label under a rule version."""
-    return facts.label_shares(label(open_sources(spark, location), period, version))
+    return facts.label_shares(_fact(spark, location, period, version, store))
 
 
 def type_distribution(
-    spark: SparkSession,
-    location: str,
-    period: Period = WHOLE_HISTORY,
-    versions: Sequence[str] = (CURRENT_VERSION, ROLLBACK_VERSION),
+    spark: SparkSession, location: str, period: Period = WHOLE_HISTORY, store: str | None = None
 ) -> DataFrame:
-    """Labels and effective rate per category and variant, over several versions together."""
+    """Labels and effective rate per category and variant, over all rule versions together.
+
+    Without a store, these are the current version and its rollback.
+    """
+    if store:
+        tables = Store(spark, store).snapshot()
+        return facts.labels_per_type(tables.read(FACT), tables.read(TYPE_MAPPING))
     sources = open_sources(spark, location)
-    fact = stack(label(sources, period, version) for version in versions)
+    fact = stack(label(sources, period, version) for version in (CURRENT_VERSION, ROLLBACK_VERSION))
     return facts.labels_per_type(fact, known_types(spark, period.as_of))
 
 
@@ -56,61 +61,79 @@ def signal_drift(
     spark: SparkSession,
     location: str,
     period: Period = WHOLE_HISTORY,
-    since: date = DEFAULT_LOAD_DATES[0],
     version: str = CURRENT_VERSION,
+    store: str | None = None,
+    since: date = DEFAULT_LOAD_DATES[0],
 ) -> DataFrame:
-    """Hearings whose signals changed between a calculation on ``since`` and a fresh one."""
-    sources = open_sources(spark, location)
-    earlier = label(sources, Period(since, period.watermark), version)
-    return facts.drifted_signals(earlier, label(sources, period, version))
+    """Hearings whose signals differ between the stored facts and a fresh calculation.
+
+    Without a store, a calculation as of ``since`` stands for the stored facts.
+    """
+    stored = _fact(spark, location, Period(since, period.watermark), version, store)
+    return facts.drifted_signals(stored, _fact(spark, location, period, version, store=None))
 
 
 def recent_category_rate(
     spark: SparkSession,
     location: str,
     now: datetime = _NOON,
+    store: str | None = None,
     load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
 ) -> DataFrame:
     """After a rate drop: the effective rate per category among the last day's facts."""
-    fact = _loaded(spark, location, load_dates).read(FACT)
-    return facts.category_rates(facts.of_last_day(fact, now))
+    return facts.category_rates(_last_days_facts(spark, location, now, store, load_dates))
 
 
 def signal_combinations(
     spark: SparkSession,
     location: str,
     now: datetime = _NOON,
+    store: str | None = None,
     load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
 ) -> DataFrame:
     """After a rate drop: how often the leading flags occur together in the last day's facts."""
-    fact = _loaded(spark, location, load_dates).read(FACT)
-    return facts.flag_combinations(facts.of_last_day(fact, now))
+    return facts.flag_combinations(_last_days_facts(spark, location, now, store, load_dates))
 
 
 def volume_reconciliation(
-    spark: SparkSession, location: str, load_dates: Sequence[date] = DEFAULT_LOAD_DATES
+    spark: SparkSession,
+    location: str,
+    store: str | None = None,
+    legacy_store: str | None = None,
+    load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
 ) -> DataFrame:
-    """Locate data loss: what the legacy and the current loads stored, per court and month."""
+    """Locate data loss: rows that the legacy load published against facts, per court and month."""
+    sources, period = open_sources(spark, location), Period(max(load_dates))
 
-    def legacy_loads() -> DataFrame:
-        sources, store = open_sources(spark, location), Store(spark)
-        for as_of in load_dates:
-            loads.publish_legacy(sources, store, as_of)
-        return store.read(PUBLISHED)
+    def published() -> DataFrame:
+        if legacy_store:
+            return Store(spark, legacy_store).read(PUBLISHED).where(IS_LABELLED)
+        ready = replay.ready_legacy_hearings(sources, period)
+        return replay.with_fate(ready, load_dates).where("loaded")
 
-    published, fact = concurrently(
-        spark, legacy_loads, lambda: _loaded(spark, location, load_dates).read(FACT)
-    )
-    return facts.volume_gaps(published, fact)
+    def fact() -> DataFrame:
+        if store:
+            return of_version(Store(spark, store).read(FACT), CURRENT_VERSION)
+        return replay.with_fate(replay.ready_hearings(sources, period), load_dates).where("loaded")
 
+    return facts.volume_gaps(*concurrently(spark, published, fact))
 
-def run_counts(
-    spark: SparkSession, location: str, load_dates: Sequence[date] = DEFAULT_LOAD_DATES
+
+def _fact(
+    spark: SparkSession, location: str, period: Period, version: str, store: str | None
 ) -> DataFrame:
-    """Check each load's logged volume against the fact rows that name it as their source."""
-    tables = _loaded(spark, location, load_dates)
-    return facts.counts_per_run(tables.read(RUN_LOG), tables.read(FACT))
+    if store:
+        return of_version(Store(spark, store).read(FACT), version)
+    return label(open_sources(spark, location), period, version)
 
 
-def _loaded(spark: SparkSession, location: str, load_dates: Sequence[date]) -> Snapshot:
-    return loads.backfill(open_sources(spark, location), Store(spark), load_dates).snapshot()
+def _last_days_facts(
+    spark: SparkSession, location: str, now: datetime, store: str | None, load_dates: Sequence[date]
+) -> DataFrame:
+    since = now - timedelta(days=1)
+    if store:
+        return facts.calculated_since(of_version(Store(spark, store).read(FACT), CURRENT_VERSION), since)
+    sources = open_sources(spark, location)
+    periods = replay.load_periods(replay.ready_hearings(sources, Period(max(load_dates))), load_dates)
+    recent = [period for period in periods if utc_midnight(period.as_of) >= since] or periods[-1:]
+    return facts.calculated_since(stack(label(sources, p, CURRENT_VERSION) for p in recent), since)

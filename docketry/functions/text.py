@@ -4,7 +4,7 @@ Accents, Unicode form and white space all matter. The tests are regular expressi
 ``ILIKE``, which would first make a lower-case copy of docket texts that run to many kilobytes.
 """
 
-from docketry.functions.expressions import literal
+from docketry.functions.expressions import any_holds, literal
 
 
 def contains(text: str, *phrases: str) -> str:
@@ -19,7 +19,11 @@ def starts_with(text: str, *phrases: str) -> str:
 
 def starts_with_then(text: str, opening: str, later: str) -> str:
     """Whether ``text`` begins with ``opening`` and holds ``later`` somewhere after it."""
-    return _matches(text, rf"\A{_any_of(opening)}.*?{_any_of(later)}")
+    # Testing the first letter on the raw bytes spares most rows the decoding for the pattern.
+    initials = (opening[0].upper(), opening[0].lower())
+    may_match = any_holds(f"startswith({text}, {literal(initial)})" for initial in initials)
+    matches = _matches(text, rf"\A{_any_of(opening)}.*?{_any_of(later)}")
+    return f"({may_match} AND {matches})"
 
 
 def _any_of(*phrases: str) -> str:

@@ -2,10 +2,10 @@
 
 The regular load takes the hearings dated after the latest one published. A hearing whose window
 closes later than that of a newer one is thereby passed over for good. This is an accepted risk:
-``repair`` and ``rebuild`` bring such hearings back, and ``watermark_loss`` measures how many.
+``repair`` and ``rebuild`` bring such hearings back, and ``replay`` measures how many.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -13,17 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry import codes
+from docketry.jobs import state
+from docketry.jobs.integrity import validate
 from docketry.jobs.labelling import LEGACY_VERSION, label
 from docketry.jobs.run_log import Attempt, Run, logged
-from docketry.jobs.state import (
-    CURRENT_VERSION,
-    FACT,
-    INTEGRITY_METRICS,
-    PUBLISHED,
-    RUN_LOG,
-    RUN_METRICS,
-)
-from docketry.monitoring.facts import IS_LABELLED, LABEL_COUNTS, integrity_verdict, of_version
+from docketry.jobs.state import CURRENT_VERSION, FACT, IS_EFFECTIVE, IS_LABELLED, PUBLISHED
 from docketry.monitoring.run_terms import REPAIR_DAYS
 from docketry.period import FIRST_WATERMARK, Period
 from docketry.plans.agenda import scheduled_hearings
@@ -31,6 +25,13 @@ from docketry.session import concurrently
 from docketry.sources.store import Snapshot, Store
 from docketry.sources.tables import Sources
 
+# A run's counts, under their names in the log.
+LABEL_COUNTS = {
+    "qtd_audiencias_processadas": "count(*)",
+    "qtd_classificadas_efetiva": f"count_if({IS_EFFECTIVE})",
+    "qtd_classificadas_adiada": f"count_if(NOT {IS_EFFECTIVE})",
+}
+
 # What happens, besides taking the new values, to a fact row that is calculated again.
 RECALCULATED = {
     "nro_reprocessamento": "old.nro_reprocessamento + 1",
@@ -86,18 +87,13 @@ def load_beside(sources: Sources, store: Store, run: Run) -> None:
 def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
     """Empty the tables and load the whole history in one commit; returns ``validate``'s verdict."""
     with logged(store, replace(run, origin=codes.REBUILD_ORIGIN)) as attempt:
-        for table in (FACT, RUN_LOG, INTEGRITY_METRICS, RUN_METRICS):
+        for table in (FACT, state.RUN_LOG, state.INTEGRITY_METRICS, state.RUN_METRICS):
             attempt.tables.clear(table)
         attempt.tables.delete(PUBLISHED, IS_LABELLED)
         _load_after(FIRST_WATERMARK, sources, run, attempt)
     return validate(store.snapshot(), run.version)
 
 
-def validate(tables: Snapshot, version: str) -> DataFrame:
-    """Compare a version's stored facts with the published table, changing neither."""
-    return integrity_verdict(tables.read(PUBLISHED), of_version(tables.read(FACT), version))
-
-
 def publish_legacy(sources: Sources, store: Store, as_of: date) -> None:
     """The legacy load: publish the legacy labels after the watermark, with no fact and no log."""
     with store.transaction() as tables:
@@ -113,28 +109,40 @@ def publish_agenda(sources: Sources, store: Store, as_of: date) -> None:
 
 
 def store_labels(
-    labelled: DataFrame, attempt: Attempt, publish: bool, on_match: dict[str, str] = RECALCULATED
+    labelled: DataFrame,
+    attempt: Attempt,
+    publish: bool,
+    on_match: Mapping[str, str] = RECALCULATED,
 ) -> None:
-    """Upsert rows of ``label`` as part of a run, and note its counts for the log."""
+    """Upsert rows of ``label`` as part of a run, and note the figures for its log row."""
     tables = attempt.tables
     rows = labelled.withColumn("id_execucao", F.lit(attempt.id))
-    before = tables.count(FACT)
-    batch, counts = tables.stage(rows, **LABEL_COUNTS)
-    upserts = [lambda: tables.upsert(FACT, batch, on_match)]
-    if publish:
-        upserts.append(lambda: tables.upsert(PUBLISHED, batch))
-    if counts["qtd_audiencias_processadas"]:
-        concurrently(tables.spark, *upserts)
+    (batch, counts), facts_before = concurrently(
+        tables.spark, lambda: tables.stage(rows, **LABEL_COUNTS), lambda: tables.count(FACT)
+    )
+    any_rows = counts["qtd_audiencias_processadas"] > 0
+
+    def update_fact() -> int:
+        if any_rows:
+            tables.upsert(FACT, batch, on_match)
+        return tables.count(FACT)
+
+    def update_published() -> date | None:
+        if any_rows and publish:
+            tables.upsert(PUBLISHED, batch)
+        return latest_published(tables)
+
+    facts_after, watermark = concurrently(tables.spark, update_fact, update_published)
     attempt.figures.update(
-        counts, qtd_audiencias_antes=before, qtd_audiencias_depois=tables.count(FACT)
+        counts,
+        qtd_audiencias_antes=facts_before,
+        qtd_audiencias_depois=facts_after,
+        watermark_saida_dt_audiencia=watermark,
     )
 
 
 def _load_after(
     watermark: date, sources: Sources, run: Run, attempt: Attempt, publish: bool = True
 ) -> None:
+    attempt.figures["watermark_entrada_dt_audiencia"] = watermark
     store_labels(label(sources, Period(run.as_of, watermark), run.version), attempt, publish)
-    attempt.figures.update(
-        watermark_entrada_dt_audiencia=watermark,
-        watermark_saida_dt_audiencia=latest_published(attempt.tables),
-    )

@@ -12,11 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry import codes
-from docketry.jobs import loads, retention, watermark_loss
+from docketry.jobs import integrity, loads, replay, retention
 from docketry.jobs.labelling import LEGACY_VERSION, ROLLBACK_VERSION, label
 from docketry.jobs.run_log import Run
 from docketry.jobs.state import CURRENT_VERSION, FACT, PUBLISHED, RUN_LOG
-from docketry.monitoring import facts
 from docketry.monitoring.run_terms import REPAIR_DAYS
 from docketry.period import DEFAULT_AS_OF, DEFAULT_LOAD_DATES, WHOLE_HISTORY, Period, utc_midnight
 from docketry.plans.rules import AUDIT_FLAGS
@@ -53,7 +52,7 @@ def monitored_load(
         "nro_execucao",
         "id_execucao",
         "status",
-        *facts.LABEL_COUNTS,
+        *loads.LABEL_COUNTS,
         "date(watermark_entrada_dt_audiencia) AS watermark_entrada",
         "date(watermark_saida_dt_audiencia) AS watermark_saida",
         "qtd_audiencias_antes",
@@ -117,7 +116,7 @@ def full_rebuild(
     before = store.read(FACT)
     for verdict in loads.rebuild(sources, store, Run(load_dates[-1])).collect():
         _logger.info("After the rebuild, scope %s: %s", verdict.escopo, verdict.status_alerta)
-    return facts.rebuild_effect(before, store.read(FACT))
+    return integrity.rebuild_effect(before, store.read(FACT))
 
 
 def validate_integrity(
@@ -135,7 +134,7 @@ def validate_integrity(
             lambda: tables.upsert(PUBLISHED, label(sources, period, LEGACY_VERSION)),
             lambda: tables.upsert(FACT, label(sources, period, version)),
         )
-    return loads.validate(store.snapshot(), version)
+    return integrity.validate(store.snapshot(), version)
 
 
 def prune_fact(
@@ -151,17 +150,46 @@ def prune_fact(
     return retention.prune_facts(store, utc_midnight(as_of))
 
 
+def run_counts(
+    spark: SparkSession,
+    location: str,
+    load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
+    output: str | None = None,
+) -> DataFrame:
+    """After some loads, check each one's logged volume against the facts that name it."""
+    store = loads.backfill(open_sources(spark, location), Store(spark, output), load_dates)
+    return integrity.counts_per_run(store.snapshot())
+
+
+def constraint_audit(
+    spark: SparkSession,
+    location: str,
+    load_dates: Sequence[date] = (DEFAULT_AS_OF,),
+    output: str | None = None,
+) -> DataFrame:
+    """After some loads, count the rows that break each key, check and reference of the store."""
+    store = loads.backfill(open_sources(spark, location), Store(spark, output), load_dates)
+    return integrity.constraint_violations(store.snapshot())
+
+
 def missed_hearings(
     spark: SparkSession, location: str, load_dates: Sequence[date] = DEFAULT_LOAD_DATES
 ) -> DataFrame:
     """The hearings that loads on these dates pass over, and that no regular load will pick up."""
-    ready = watermark_loss.ready_hearings(open_sources(spark, location), Period(max(load_dates)))
-    return watermark_loss.missed_by_loads(ready, load_dates)
+    ready = replay.ready_hearings(open_sources(spark, location), Period(max(load_dates)))
+    missed = replay.with_fate(ready, load_dates).where("NOT loaded")
+    return missed.selectExpr(
+        "id_processo_audiencia",
+        "id_orgao_julgador",
+        "dt_audiencia",
+        "dt_limite_janela",
+        "reached AS dt_perda",
+    )
 
 
 def nightly_watermark_loss(
     spark: SparkSession, location: str, period: Period = WHOLE_HISTORY
 ) -> DataFrame:
     """Per date, the hearings that a load running every night would load and lose for good."""
-    ready = watermark_loss.ready_hearings(open_sources(spark, location), period)
-    return watermark_loss.lost_per_night(ready, period.watermark)
+    ready = replay.ready_hearings(open_sources(spark, location), period)
+    return replay.lost_per_night(ready, period.watermark)

@@ -9,24 +9,29 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry import codes
 from docketry.jobs.state import (
     CHECKED_RUN_LOG,
     CURRENT_VERSION,
     INTEGRITY_METRICS,
-    RUN_ARCHIVE,
     RUN_LOG,
     RUN_METRICS,
+    of_version,
 )
 from docketry.monitoring import alerts
 from docketry.monitoring.run_terms import SEAL
+from docketry.operators.combine import aggregate
 from docketry.operators.constraints import orphans, require_none
 from docketry.period import DEFAULT_AS_OF
+from docketry.session import concurrently
 from docketry.sources.store import Store, Transaction
 
 
+def _new_id() -> str:
+    return str(uuid.uuid4())
+
+
 @dataclass(frozen=True)
 class Run:
     """What to calculate, who asks for it and why. The user defaults to the session's."""
@@ -47,7 +52,7 @@ class Attempt:
     """A run in progress: its uncommitted ``tables``, and the ``figures`` for its log row."""
 
     tables: Transaction
-    id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    id: str = field(default_factory=_new_id)
     figures: dict[str, Any] = field(default_factory=dict)
 
 
@@ -63,19 +68,19 @@ def logged(store: Store, run: Run) -> Iterator[Attempt]:
         with store.transaction() as tables:
             attempt = Attempt(tables)
             yield attempt
-            outcome = {"id_execucao": attempt.id, "status": codes.SUCCESS, **attempt.figures}
-            _append_run(tables, run, started, outcome)
-            own_runs = _of_installation(tables.read(RUN_LOG), run)
-            same_version = own_runs.where(F.col("versao_regra") == run.version)
-            tables.upsert(INTEGRITY_METRICS, alerts.latest_integrity_metrics(same_version))
+            entry = _entry(tables, run, started, attempt.id, status=codes.SUCCESS, **attempt.figures)
+            earlier = _runs_of(run, tables)
+            metrics = alerts.latest_integrity_metrics(of_version(earlier, run.version).union(entry))
+            concurrently(
+                store.spark,
+                lambda: tables.append(CHECKED_RUN_LOG, _chained(entry, earlier)),
+                lambda: tables.upsert(INTEGRITY_METRICS, metrics),
+            )
     except Exception as error:
-        outcome = {
-            "id_execucao": str(uuid.uuid4()),
-            "status": codes.FAILURE,
-            "mensagem_erro": f"{type(error).__name__}: {error}",
-        }
+        message = f"{type(error).__name__}: {error}"
         with store.transaction() as tables:
-            _append_run(tables, run, started, outcome)
+            entry = _entry(tables, run, started, _new_id(), status=codes.FAILURE, mensagem_erro=message)
+            tables.append(CHECKED_RUN_LOG, _chained(entry, _runs_of(run, tables)))
         raise
 
 
@@ -93,36 +98,39 @@ def refresh_run_metrics(store: Store, log: DataFrame) -> None:
         require_none(unlogged, f"{RUN_METRICS.name}: rows without a logged run")
 
 
-def _of_installation(log: DataFrame, run: Run) -> DataFrame:
-    return log.where(F.col("fonte") == run.installation)
+def _runs_of(run: Run, tables: Transaction) -> DataFrame:
+    log = tables.read(RUN_LOG)
+    return log.where(log["fonte"] == run.installation)
 
 
-def _append_run(tables: Transaction, run: Run, started: float, outcome: dict[str, Any]) -> None:
-    context = tables.spark.sparkContext
+def _entry(tables: Transaction, run: Run, started: float, run_id: str, **outcome: Any) -> DataFrame:
     values = {
+        "id_execucao": run_id,
         "fonte": run.installation,
         "versao_regra": run.version,
         "origem_execucao": run.origin,
-        "usuario": run.user or context.sparkUser(),
-        "sessao_id": context.applicationId,
+        "usuario": run.user or tables.spark.sparkContext.sparkUser(),
+        "sessao_id": tables.spark.sparkContext.applicationId,
         "dt_execucao": datetime.now(UTC),
         "duracao_ms": round((time.monotonic() - started) * 1000),
-        **_links_to_previous(tables, run),
         **outcome,
     }
     items = ", ".join(f":{name} AS {name}" for name in values)
-    row = RUN_LOG.conform(tables.spark.sql(f"SELECT {items}", args=values))
-    tables.append(CHECKED_RUN_LOG, row.withColumn("hash_log", F.expr(SEAL)))
-
-
-def _links_to_previous(tables: Transaction, run: Run) -> dict[str, Any]:
-    """The run's number, the seal it continues and the failure it retries; from storage alone."""
-    runs = _of_installation(tables.read(RUN_LOG).union(tables.read(RUN_ARCHIVE)), run)
-    for last in runs.orderBy(F.desc("nro_execucao"), F.desc("dt_execucao")).take(1):
-        retries = last.status == codes.FAILURE and last.versao_regra == run.version
-        return {
-            "nro_execucao": (last.nro_execucao or 0) + 1,
-            "hash_anterior": last.hash_log,
-            "id_execucao_reprocessada": last.id_execucao if retries else None,
-        }
-    return {"nro_execucao": 1}
+    return RUN_LOG.conform(tables.spark.sql(f"SELECT {items}", args=values))
+
+
+def _chained(entry: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Number and seal a log row, and link it to a failure just before it; from storage alone."""
+    last = aggregate(
+        earlier,
+        ["fonte"],
+        last="max(struct(nro_execucao, dt_execucao, id_execucao, versao_regra, status, hash_log))",
+    )
+    retries = f"last.status = '{codes.FAILURE}' AND last.versao_regra = versao_regra"
+    linked = entry.join(last, "fonte", "left").selectExpr(
+        "* EXCEPT (nro_execucao, hash_anterior, id_execucao_reprocessada, hash_log)",
+        "coalesce(last.nro_execucao, 0) + 1 AS nro_execucao",
+        "last.hash_log AS hash_anterior",
+        f"if({retries}, last.id_execucao, NULL) AS id_execucao_reprocessada",
+    )
+    return linked.selectExpr("*", f"{SEAL} AS hash_log")

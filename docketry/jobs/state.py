@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from docketry import codes
 from docketry.functions.dates import month_of
 from docketry.functions.expressions import literal, one_of
@@ -13,6 +15,10 @@ from docketry.sources import schemas
 
 CURRENT_VERSION = "2.0"
 
+# Tests on a row of the published table and on one of the fact table.
+IS_LABELLED = f"status != {literal(codes.SCHEDULED)}"
+IS_EFFECTIVE = f"classificacao = {literal(codes.EFFECTIVE)}"
+
 # Repairs touch recent hearings only, so keeping a month together spares the older files.
 _BY_MONTH = month_of("dt_audiencia")
 
@@ -106,3 +112,18 @@ TYPE_MAPPING = Table(
     required=("categoria_regra",),
     checks={"categoria": one_of("categoria_regra", codes.CATEGORIES)},
 )
+
+TABLES = (
+    FACT,
+    PUBLISHED,
+    CHECKED_RUN_LOG,
+    RUN_ARCHIVE,
+    INTEGRITY_METRICS,
+    RUN_METRICS,
+    TYPE_MAPPING,
+)
+
+
+def of_version(rows: DataFrame, version: str) -> DataFrame:
+    """The facts, runs or metrics of one rule version."""
+    return rows.where(rows["versao_regra"] == version)

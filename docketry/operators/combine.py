@@ -1,4 +1,4 @@
-"""Unions, aggregations and joins in the forms that the jobs need again and again."""
+"""Unions, aggregations, filters and joins in the forms that the jobs need again and again."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -43,6 +43,16 @@ def with_share(counts: DataFrame, name: str = "pct", within: str | None = None)
     return counts.selectExpr("*", f"{percent('qtd', total).rounded} AS {name}")
 
 
+def where_late(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``where``, but applied after the columns it reads have been computed.
+
+    Spark moves a filter below a projection by pasting in each column's definition wherever it is
+    used. For a column derived in several steps, that yields code too long for the JIT compiler.
+    A generator of one row or none is never moved.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(1), NULL)) AS _kept").drop("_kept")
+
+
 def join_splittable(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

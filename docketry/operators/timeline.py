@@ -1,14 +1,17 @@
 """As-of aggregation: what a key's histories hold after, or before, each probe's time.
 
 Joining probes to events would pair every hearing of a collective case with its whole docket, and
-one window per key would put that case into a single task. Time is cut into days instead:
+one window per key would put that case into a single task. Time is cut into hours instead:
 
-1. Events are aggregated per key and day, partly before the shuffle.
-2. A window over each key's daily totals gives every day the aggregate of all days beyond it.
-   Its size depends on the span of time, not on the number of events.
-3. A window over each key and day adds the events of the probe's own day to that aggregate.
+1. A window per key and *hour* settles what each probe sees of its own hour. The hour's last row
+   in that window holds the hour's totals and becomes its *delegate*.
+2. A window per key runs over the delegates only, and tells each what lies beyond its hour. Its
+   size depends on the span of time, not on the number of events.
+3. A second window per key and hour hands that on from the delegate to the hour's probes.
 
-The cost is linear in probes plus events, and any number of histories share the same windows.
+Histories that are compared by day skip the first step: they are aggregated per key and day,
+partly before the shuffle, and join the delegates. The cost is linear in probes plus events, every
+input is read once, and any number of histories share the same windows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,12 +23,23 @@ from pyspark.sql import DataFrame
 from docketry.functions.expressions import named
 from docketry.operators.combine import aggregate, stack
 
+Keep = Literal["min", "max", "sum"]
+
+# How two partial results of each aggregate combine; either may be null.
+_COMBINED = {
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+}
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 @dataclass(frozen=True)
 class Measure:
     """The least, greatest or sum of ``value`` over events; null if no event has a value."""
 
-    keep: Literal["min", "max", "sum"]
+    keep: Keep
     value: str
 
 
@@ -34,7 +48,7 @@ class History:
     """Events with a key and a wall-clock time, and what to measure on them.
 
     With ``by_day`` only dates are compared, and the probe's whole day counts as lying ahead.
-    Otherwise times are compared strictly, and ``rows`` is read twice.
+    Otherwise times are compared strictly.
     """
 
     rows: DataFrame
@@ -47,60 +61,64 @@ class History:
 def look_ahead(probes: DataFrame, key: str, time: str, histories: Sequence[History]) -> DataFrame:
     """Add to each probe the measures of the later events that have its key.
 
-    Every probe is kept. Null keys and times, on either side, match nothing. ``probes`` is read
-    twice, so it should be a plain scan or a written table.
+    Every probe is kept. Null keys and times, on either side, match nothing.
     """
-    return _sweep(probes, key, time, histories, ahead=True)
+    return _sweep(probes, key, time, histories, far_to_near="DESC")
 
 
 def look_back(probes: DataFrame, key: str, time: str, histories: Sequence[History]) -> DataFrame:
     """Like ``look_ahead``, for the earlier events."""
-    return _sweep(probes, key, time, histories, ahead=False)
+    return _sweep(probes, key, time, histories, far_to_near="ASC")
 
 
 def _sweep(
-    probes: DataFrame, key: str, time: str, histories: Sequence[History], ahead: bool
+    probes: DataFrame, key: str, time: str, histories: Sequence[History], far_to_near: str
 ) -> DataFrame:
-    placed = _place_probes(probes, key, time)
-    events = [(history, _place_events(history)) for history in histories]
-    carried = _carry_across_days(placed, events, ahead)
-
-    # The carried row has no time and comes first. At equal times, probes come before events.
-    farther_rows = (
-        f"PARTITION BY _key, _day ORDER BY _time {_far_to_near(ahead)}, _probe NULLS LAST "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    )
-    totals = {name: f"{total} OVER ({farther_rows})" for name, total in _totals(histories).items()}
-    return (
-        stack([placed, carried, *(rows for history, rows in events if not history.by_day)])
-        .selectExpr(*probes.columns, "_probe", *named(totals))
-        .where("_probe")
-        .drop("_probe")
+    timed = [history for history in histories if not history.by_day]
+    dated = [history for history in histories if history.by_day]
+    rows = stack([_place_probes(probes, key, time), *map(_place_events, timed)])
+    rows = _within_hours(rows, timed, far_to_near)
+    if dated:
+        days = aggregate(stack(map(_place_events, dated)), ["_key", "_hour"], **_totals(dated))
+        rows = stack([rows, days.selectExpr("*", "true AS _delegate")])
+    return _hand_on(_across_hours(rows, histories, far_to_near), histories, probes.columns)
+
+
+def _within_hours(rows: DataFrame, histories: Sequence[History], far_to_near: str) -> DataFrame:
+    """Keep probes and delegates, each with the measures of the farther rows of its hour."""
+    # At equal times probes come before events, and so do not see them.
+    hour = f"PARTITION BY _key, _hour ORDER BY _time {far_to_near}, _probe NULLS LAST"
+    totals = _totals(histories)
+    return rows.selectExpr(
+        f"* EXCEPT ({', '.join(['_time', *totals])})",
+        f"_key IS NOT NULL AND lead(_hour) OVER ({hour}) IS NULL AS _delegate",
+        f"count(_probe) OVER ({hour} {_SO_FAR}) > 0 AS _probed",
+        *(f"{total} OVER ({hour} {_SO_FAR}) AS {name}" for name, total in totals.items()),
+    ).where("_probe OR _delegate")
+
+
+def _across_hours(rows: DataFrame, histories: Sequence[History], far_to_near: str) -> DataFrame:
+    """Give delegates the measures beyond their hour, and keep the hours that have a probe.
+
+    Other rows sit this step out in a partition of their own hour. A day's aggregate, which has no
+    ``_probed``, ranks as later than everything else in that day's last hour.
+    """
+    farther = (
+        "PARTITION BY _key, if(_delegate, NULL, _hour) "
+        f"ORDER BY _hour {far_to_near}, _probed IS NULL {far_to_near} {_BEFORE}"
     )
+    beyond = {f"_beyond_{name}": f"{total} OVER ({farther})" for name, total in _totals(histories).items()}
+    return rows.selectExpr("*", *named(beyond)).where("_probed")
 
 
-def _carry_across_days(
-    probes: DataFrame, events: Sequence[tuple[History, DataFrame]], ahead: bool
-) -> DataFrame:
-    """One row per key and day that has a probe, with what all of that day's probes see."""
-    running = {}
-    for history, _ in events:
-        nearest = "CURRENT ROW" if history.by_day and ahead else "1 PRECEDING"
-        farther_days = (
-            f"PARTITION BY _key ORDER BY _day {_far_to_near(ahead)} "
-            f"ROWS BETWEEN UNBOUNDED PRECEDING AND {nearest}"
-        )
-        for name, total in _totals([history]).items():
-            running[name] = f"{total} OVER ({farther_days})"
-
-    probed_days = probes.where("_key IS NOT NULL").selectExpr("_key", "_day", "_probe")
-    daily = aggregate(
-        stack([*(rows for _, rows in events), probed_days]),
-        ["_key", "_day"],
-        _probe="max(_probe)",
-        **_totals([history for history, _ in events]),
-    )
-    return daily.selectExpr("_key", "_day", "_probe", *named(running)).where("_probe").drop("_probe")
+def _hand_on(rows: DataFrame, histories: Sequence[History], columns: Sequence[str]) -> DataFrame:
+    delegate_first = f"PARTITION BY _key, _hour ORDER BY _delegate DESC {_SO_FAR}"
+    results = {}
+    for history in histories:
+        for name, measure in history.measures.items():
+            beyond = f"first(_beyond_{name}) OVER ({delegate_first})"
+            results[name] = beyond if history.by_day else _COMBINED[measure.keep].format(name, beyond)
+    return rows.selectExpr(*columns, "_probe", *named(results)).where("_probe").drop("_probe")
 
 
 def _totals(histories: Sequence[History]) -> dict[str, str]:
@@ -111,8 +129,8 @@ def _totals(histories: Sequence[History]) -> dict[str, str]:
     }
 
 
-def _far_to_near(ahead: bool) -> str:
-    return "DESC NULLS FIRST" if ahead else "ASC NULLS FIRST"
+def _hour(time: str, hour_of_day: str | None = None) -> str:
+    return f"unix_date(date({time})) * 24L + {hour_of_day or f'hour({time})'}"
 
 
 def _place_probes(probes: DataFrame, key: str, time: str) -> DataFrame:
@@ -121,7 +139,7 @@ def _place_probes(probes: DataFrame, key: str, time: str) -> DataFrame:
     return probes.selectExpr(
         "*",
         f"if({placeable}, {key}, NULL) AS _key",
-        f"if({placeable}, unix_date(date({time})), hash(*)) AS _day",
+        f"if({placeable}, {_hour(time)}, xxhash64(*)) AS _hour",
         f"{time} AS _time",
         "true AS _probe",
     )
@@ -131,7 +149,7 @@ def _place_events(history: History) -> DataFrame:
     key, time = history.key, history.time
     return history.rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL").selectExpr(
         f"{key} AS _key",
-        f"unix_date(date({time})) AS _day",
+        f"{_hour(time, '23' if history.by_day else None)} AS _hour",
         f"{time} AS _time",
         *(f"{measure.value} AS {name}" for name, measure in history.measures.items()),
     )

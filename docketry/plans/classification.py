@@ -70,9 +70,13 @@ def classify(
 
 def decide(hearings: DataFrame, book: RuleBook = CURRENT_RULES) -> DataFrame:
     """Add signals, terms, ``regra_aplicada`` and ``status``, given windows and milestones."""
+    return apply_rules(hearings.selectExpr("*", *named(book.signals)), book)
+
+
+def apply_rules(signalled: DataFrame, book: RuleBook = CURRENT_RULES) -> DataFrame:
+    """The part of ``decide`` that needs only a hearing's type and signals."""
     return (
-        hearings.selectExpr("*", *named(book.signals))
-        .selectExpr("*", *named(TERMS))
+        signalled.selectExpr("*", *named(TERMS))
         .selectExpr("*", f"{book.deciding_rule} AS regra_aplicada")
         .selectExpr("*", f"{book.label()} AS status")
     )
