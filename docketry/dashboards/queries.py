@@ -9,9 +9,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.comparison.versions import diff_of_sources
 from docketry.dashboards import facts
 from docketry.jobs import replay
-from docketry.jobs.labelling import ROLLBACK_VERSION, label
+from docketry.jobs.labelling import label
 from docketry.jobs.state import CURRENT_VERSION, FACT, IS_LABELLED, PUBLISHED, TYPE_MAPPING, of_version
 from docketry.jobs.type_mapping import known_types
 from docketry.operators.combine import stack
@@ -52,9 +53,9 @@ def type_distribution(
     if store:
         tables = Store(spark, store).snapshot()
         return facts.labels_per_type(tables.read(FACT), tables.read(TYPE_MAPPING))
-    sources = open_sources(spark, location)
-    fact = stack(label(sources, period, version) for version in (CURRENT_VERSION, ROLLBACK_VERSION))
-    return facts.labels_per_type(fact, known_types(spark, period.as_of))
+    diff = diff_of_sources(open_sources(spark, location), period)
+    fact = diff.selectExpr("*", "explode(array(class_v1, class_v2)) AS classificacao")
+    return facts.labels_per_type(fact.dropna(subset="classificacao"), known_types(spark, period.as_of))
 
 
 def signal_drift(

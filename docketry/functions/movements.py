@@ -16,6 +16,7 @@ def coded(*wanted: int) -> str:
 IS_DECISION = coded(*codes.DECISION_CODES)
 IS_REFERRAL = f"({coded(codes.SENT_TO_JUDGE)} AND {contains(TEXT, codes.RULING_WORD)})"
 IS_RULING = f"({IS_DECISION} OR {IS_REFERRAL})"
+MAY_BE_RULING = coded(*codes.DECISION_CODES, codes.SENT_TO_JUDGE)
 
 IS_SETTLEMENT = coded(codes.SETTLEMENT)
 IS_DISMISSAL = coded(*codes.NO_MERITS_CODES)

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry import codes
 from docketry.jobs.state import (
@@ -21,7 +22,7 @@ from docketry.jobs.state import (
 )
 from docketry.monitoring import alerts
 from docketry.monitoring.run_terms import SEAL
-from docketry.operators.combine import aggregate
+from docketry.operators.combine import stack
 from docketry.operators.constraints import orphans, require_none
 from docketry.period import DEFAULT_AS_OF
 from docketry.session import concurrently
@@ -68,19 +69,13 @@ def logged(store: Store, run: Run) -> Iterator[Attempt]:
         with store.transaction() as tables:
             attempt = Attempt(tables)
             yield attempt
-            entry = _entry(tables, run, started, attempt.id, status=codes.SUCCESS, **attempt.figures)
-            earlier = _runs_of(run, tables)
-            metrics = alerts.latest_integrity_metrics(of_version(earlier, run.version).union(entry))
-            concurrently(
-                store.spark,
-                lambda: tables.append(CHECKED_RUN_LOG, _chained(entry, earlier)),
-                lambda: tables.upsert(INTEGRITY_METRICS, metrics),
-            )
+            outcome = {"id_execucao": attempt.id, "status": codes.SUCCESS, **attempt.figures}
+            _record_success(tables, _entry(store.spark, run, started) | outcome)
     except Exception as error:
-        message = f"{type(error).__name__}: {error}"
+        outcome = {"status": codes.FAILURE, "mensagem_erro": f"{type(error).__name__}: {error}"}
         with store.transaction() as tables:
-            entry = _entry(tables, run, started, _new_id(), status=codes.FAILURE, mensagem_erro=message)
-            tables.append(CHECKED_RUN_LOG, _chained(entry, _runs_of(run, tables)))
+            entry = _entry(store.spark, run, started) | outcome
+            tables.append(CHECKED_RUN_LOG, _log_row(entry, tables.read(RUN_LOG)))
         raise
 
 
@@ -98,39 +93,45 @@ def refresh_run_metrics(store: Store, log: DataFrame) -> None:
         require_none(unlogged, f"{RUN_METRICS.name}: rows without a logged run")
 
 
-def _runs_of(run: Run, tables: Transaction) -> DataFrame:
-    log = tables.read(RUN_LOG)
-    return log.where(log["fonte"] == run.installation)
-
-
-def _entry(tables: Transaction, run: Run, started: float, run_id: str, **outcome: Any) -> DataFrame:
-    values = {
-        "id_execucao": run_id,
+def _entry(spark: SparkSession, run: Run, started: float) -> dict[str, Any]:
+    """What the log says of any run that ends now."""
+    return {
+        "id_execucao": _new_id(),
         "fonte": run.installation,
         "versao_regra": run.version,
         "origem_execucao": run.origin,
-        "usuario": run.user or tables.spark.sparkContext.sparkUser(),
-        "sessao_id": tables.spark.sparkContext.applicationId,
+        "usuario": run.user or spark.sparkContext.sparkUser(),
+        "sessao_id": spark.sparkContext.applicationId,
         "dt_execucao": datetime.now(UTC),
         "duracao_ms": round((time.monotonic() - started) * 1000),
-        **outcome,
     }
-    items = ", ".join(f":{name} AS {name}" for name in values)
-    return RUN_LOG.conform(tables.spark.sql(f"SELECT {items}", args=values))
 
 
-def _chained(entry: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Number and seal a log row, and link it to a failure just before it; from storage alone."""
-    last = aggregate(
-        earlier,
-        ["fonte"],
-        last="max(struct(nro_execucao, dt_execucao, id_execucao, versao_regra, status, hash_log))",
+def _record_success(tables: Transaction, entry: dict[str, Any]) -> None:
+    log = tables.read(RUN_LOG)
+    earlier = of_version(log.where(log["fonte"] == entry["fonte"]), entry["versao_regra"])
+    with_this_run = stack([earlier, _with_values(tables.spark.range(0, 1, numPartitions=1), entry)])
+    concurrently(
+        tables.spark,
+        lambda: tables.append(CHECKED_RUN_LOG, _log_row(entry, log)),
+        lambda: tables.upsert(INTEGRITY_METRICS, alerts.latest_integrity_metrics(with_this_run)),
+    )
+
+
+def _log_row(entry: dict[str, Any], log: DataFrame) -> DataFrame:
+    """Number and seal an entry, and link it to a failure just before it; from storage alone."""
+    last = log.where(log["fonte"] == entry["fonte"]).selectExpr(
+        "max(struct(nro_execucao, dt_execucao, id_execucao, versao_regra, status, hash_log)) AS last"
     )
     retries = f"last.status = '{codes.FAILURE}' AND last.versao_regra = versao_regra"
-    linked = entry.join(last, "fonte", "left").selectExpr(
-        "* EXCEPT (nro_execucao, hash_anterior, id_execucao_reprocessada, hash_log)",
+    linked = _with_values(last, entry).selectExpr(
+        "*",
         "coalesce(last.nro_execucao, 0) + 1 AS nro_execucao",
         "last.hash_log AS hash_anterior",
         f"if({retries}, last.id_execucao, NULL) AS id_execucao_reprocessada",
     )
-    return linked.selectExpr("*", f"{SEAL} AS hash_log")
+    return RUN_LOG.conform(linked).withColumn("hash_log", F.expr(SEAL))
+
+
+def _with_values(row: DataFrame, values: dict[str, Any]) -> DataFrame:
+    return row.withColumns({name: F.lit(value) for name, value in values.items()})

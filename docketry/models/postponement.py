@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from docketry import codes
 from docketry.functions.dates import days_between, midnight
 from docketry.functions.expressions import literal, named
-from docketry.sources.scratch import scratch_path, write_measured
+from docketry.operators.combine import aggregate
+from docketry.sources.scratch import scratch_path, write_measured, write_table
+
+_IDENTITY = ("id_processo_audiencia", "status")
 
 # A booking entered after the start was not known beforehand, and counts as missing.
 _NOTICE = f"if(dt_marcacao <= dt_audiencia, {days_between('dt_marcacao', 'dt_audiencia')}, NULL)"
@@ -30,39 +33,44 @@ PREDICTORS = {
 _PRIOR_PRECISION = 8.0
 
 
-def fit(training: DataFrame, rows: int, path: str | None = None) -> LogisticRegressionModel:
-    """Fit a logistic regression to ``rows`` hearings with ``features`` and ``label``, and save it.
+def fit(examples: DataFrame, count: int, path: str | None = None) -> LogisticRegressionModel:
+    """Fit a logistic regression to ``count`` hearings with ``PREDICTORS`` and ``label``; save it.
+
+    Equal hearings become one weighted row, so each iteration costs the same at any volume.
 
     The saved copy is returned. The fitted one holds the session in its training summary, and
     Spark 4.1 cannot ship that to executors once the session has observed any metrics.
     """
-    path = path or scratch_path(training.sparkSession, "model")
+    path = path or scratch_path(examples.sparkSession, "model")
+    weighted = write_table(aggregate(examples, [*PREDICTORS, "label"], weight="double(count(*))"))
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=30, tol=1e-4
+        weightCol="weight", regParam=_PRIOR_PRECISION / count, standardization=False, tol=1e-4
     )
-    regression.fit(training).save(path)
+    regression.fit(_with_features(weighted)).save(path)
     return LogisticRegressionModel.load(path)
 
 
 def score_after(labelled: DataFrame, cutoff: date, model_path: str | None = None) -> DataFrame:
     """Learn from the hearings before ``cutoff`` and give each later one its ``prob_adiada``."""
-    examples, seen = write_measured(
+    examples, past = write_measured(
         labelled.selectExpr(
-            "id_processo_audiencia",
-            "status",
+            *_IDENTITY,
             f"double(status = {literal(codes.POSTPONED)}) AS label",
             f"dt_audiencia < {midnight(cutoff)} AS is_past",
             *named(PREDICTORS),
         ),
-        {"rows": "count_if(is_past)", "postponed": "count_if(is_past AND label = 1)"},
+        {"count": "count_if(is_past)", "postponed": "count_if(is_past AND label = 1)"},
     )
     later = examples.where("NOT is_past")
-    if seen["postponed"] in (0, seen["rows"]):
+    if past["postponed"] in (0, past["count"]):
         # Without both labels there is nothing to tell apart, only a smoothed share.
-        share = (seen["postponed"] + 1) / (seen["rows"] + 2)
-        return later.selectExpr("id_processo_audiencia", "status", f"{literal(share)} AS prob_adiada")
-    hasher = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=1 << 14)
-    model = fit(hasher.transform(examples.where("is_past")), seen["rows"], model_path)
-    scored = model.transform(hasher.transform(later))
-    chance = vector_to_array(scored["probability"])[1]
-    return scored.select("id_processo_audiencia", "status", chance.alias("prob_adiada"))
+        share = (past["postponed"] + 1) / (past["count"] + 2)
+        return later.selectExpr(*_IDENTITY, f"{literal(share)} AS prob_adiada")
+    model = fit(examples.where("is_past"), past["count"], model_path)
+    scored = model.transform(_with_features(later))
+    return scored.select(*_IDENTITY, vector_to_array(scored["probability"])[1].alias("prob_adiada"))
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=1 << 13)
+    return hasher.transform(examples)

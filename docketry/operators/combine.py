@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from docketry.functions.expressions import literal, named
 from docketry.functions.ratios import percent
 
+MAX_BROADCAST_KEYS = 250_000
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; columns that a part lacks are null."""
@@ -53,6 +55,17 @@ def where_late(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(if({condition}, array(1), NULL)) AS _kept").drop("_kept")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """Keep at least the rows that equal one of the ``count`` rows of ``wanted`` in its columns.
+
+    A short list is broadcast and applied at the scan. A long one would cost a shuffle of
+    ``rows``, more than the filter saves, so then all rows are kept.
+    """
+    if count > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").selectExpr(*rows.columns)
+
+
 def join_splittable(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,12 +18,13 @@ class Table:
     """A stored table. Expressions are SQL; as in SQL, a check that gives null passes.
 
     ``defaults`` fill columns that incoming rows lack, ``generated`` columns are always computed
-    from the others, and rows with equal ``cluster_by`` are written to the same files.
+    from the others, and rows with equal ``cluster_by`` are written to the same files. A table
+    without a ``key`` can be appended to, but not upserted.
     """
 
     name: str
     columns: Mapping[str, str]
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 
 from docketry import codes
 from docketry.functions.expressions import first_match, group_name, holds
-from docketry.functions.movements import IS_INCOMPETENCE, IS_RULING, READS_AS_REFERRAL
+from docketry.functions.movements import (
+    IS_INCOMPETENCE,
+    IS_RULING,
+    MAY_BE_RULING,
+    READS_AS_REFERRAL,
+)
 from docketry.functions.text import starts_with
 from docketry.operators.timeline import History, Measure, look_ahead
 from docketry.sources.schemas import MOVEMENTS
@@ -48,11 +53,11 @@ def with_code_paths(docket: DataFrame, sources: Sources) -> DataFrame:
 def with_first_ruling(hearings: DataFrame, sources: Sources) -> DataFrame:
     """Add time, code and kind of the first ruling after each hearing's start, however late.
 
-    Taking distinct rulings first folds any mass of repeated rows and scans the docket only once.
+    Taking distinct rulings first folds any mass of repeated rows before it can meet in one task.
     """
     rulings = (
         sources[MOVEMENTS]
-        .where(IS_RULING)
+        .where(f"{MAY_BE_RULING} AND {IS_RULING}")
         .selectExpr("id_processo", "dt_atualizacao", "id_evento")
         .distinct()
     )

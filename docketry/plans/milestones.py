@@ -18,7 +18,7 @@ from docketry.functions import movements
 from docketry.functions.dates import midnight
 from docketry.functions.expressions import any_holds, holds, literal
 from docketry.functions.hearing_types import of_type
-from docketry.operators.timeline import History, Measure, look_ahead
+from docketry.operators.timeline import History, Keep, Measure, look_ahead
 from docketry.period import Period
 from docketry.plans import histories
 from docketry.plans.bookings import BOOKING
@@ -39,13 +39,17 @@ class Record:
 
 @dataclass(frozen=True)
 class Milestone:
-    """The column ``name``: ``keep`` of ``value``, by default the time, over the passing rows."""
+    """The column ``name``: ``keep`` of ``value``, by default the time, over the passing rows.
+
+    Where ``test`` cannot be pushed down to a data source, ``rough_test`` is a weaker one that can.
+    """
 
     name: str
     record: Record
     test: str = "true"
-    keep: str = "min"
+    keep: Keep = "min"
     value: str | None = None
+    rough_test: str | None = None
 
     def narrowed(self, suffix: str, test: str) -> "Milestone":
         """The same milestone over only the rows that also pass ``test``."""
@@ -78,16 +82,18 @@ _BOOKINGS = Record(lambda sources, _: sources[HEARINGS], "dt_marcacao")
 _SUCCESSORS = replace(_BOOKINGS, by_day=False)
 
 INCOMPETENCE = Milestone("incompetence", _DOCKET, movements.IS_INCOMPETENCE)
-RULING = Milestone("ruling", _DOCKET, movements.IS_RULING)
-LAST_RULING = Milestone("last_ruling", _DOCKET, movements.IS_RULING, keep="max")
-REFERRAL = Milestone("referral", _DOCKET, movements.IS_REFERRAL)
+RULING = Milestone("ruling", _DOCKET, movements.IS_RULING, rough_test=movements.MAY_BE_RULING)
+LAST_RULING = replace(RULING, name="last_ruling", keep="max")
+REFERRAL = replace(RULING, name="referral", test=movements.IS_REFERRAL)
 SETTLEMENT = Milestone("settlement", _DOCKET, movements.IS_SETTLEMENT)
 SENTENCE = Milestone(
     "sentence", _DOCKET, f"{movements.IS_DECISION} AND NOT {movements.IS_SETTLEMENT}"
 )
 DISMISSAL = Milestone("dismissal", _DOCKET, movements.IS_DISMISSAL)
 ABSENCE = Milestone("absence", _DOCKET, movements.coded(codes.CLAIMANT_ABSENT))
-LEGACY_OUTCOME = Milestone("legacy_outcome", _DOCKET, histories.IS_LEGACY_OUTCOME)
+LEGACY_OUTCOME = Milestone(
+    "legacy_outcome", _DOCKET, histories.IS_LEGACY_OUTCOME, rough_test="true"
+)
 
 DISPATCH = Milestone("dispatch", _DISPATCHES)
 OFFICIAL_LETTER = Milestone("official_letter", _DISPATCHES, _document(codes.OFFICIAL_LETTER))
@@ -125,12 +131,15 @@ def _history(
     if LEGACY_OUTCOME in wanted:
         rows = histories.with_code_paths(rows, sources)
     tests = [milestone.test for milestone in wanted]
-    relevant = rows.where(f"{record.time} >= {midnight(period.first_day)} AND {any_holds(tests)}")
+    roughly = any_holds(milestone.rough_test or milestone.test for milestone in wanted)
+    in_period = f"{record.time} >= {midnight(period.first_day)}"
+    relevant = rows.where(f"{in_period} AND {roughly} AND {any_holds(tests)}")
 
     def measure(milestone: Milestone) -> Measure:
         value = milestone.value or record.time
-        all_pass = set(tests) == {milestone.test}
-        return Measure(milestone.keep, value if all_pass else f"if({milestone.test}, {value}, NULL)")
+        if len(set(tests)) > 1:
+            value = f"if({milestone.test}, {value}, NULL)"
+        return Measure(milestone.keep, value)
 
     measures = {milestone.name: measure(milestone) for milestone in wanted}
     return History(relevant, record.case, record.time, measures, record.by_day)

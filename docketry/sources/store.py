@@ -103,14 +103,15 @@ class Transaction(Snapshot):
         ``on_match`` overrides single columns of matched rows by expressions over ``old`` and
         ``new``. Rows that repeat a key or break a constraint are refused.
         """
-        written, found = self._write(table, rows)
+        lead = table.key[0]
+        written, found = self._write(table, rows, _lowest=f"min({lead})", _highest=f"max({lead})")
         if not written:
             return
         batch = self._scan(table, written)
 
         def matched(stored: DataFrame) -> DataFrame:
             # The range lets Parquet statistics skip old files, as ids mostly grow with time.
-            near = F.col(table.key[0]).between(found["_lowest"], found["_highest"])
+            near = F.col(lead).between(found["_lowest"], found["_highest"])
             return stored.where(near).join(batch, list(table.key), "left_semi")
 
         _, touched = concurrently(
@@ -149,16 +150,17 @@ class Transaction(Snapshot):
         """Remove the files that this transaction wrote."""
         self._folder.remove_new_subfolders()
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], dict[str, Any]]:
-        """Write files that no commit lists yet, checking the rows on their way."""
+    def _write(
+        self, table: Table, rows: DataFrame, **figures: str
+    ) -> tuple[list[str], dict[str, Any]]:
+        """Write files that no commit lists yet, checking and measuring the rows on their way."""
         rows = table.conform(rows)
         if table.cluster_by:
             clustered = rows.selectExpr("*", f"{table.cluster_by} AS _cluster")
             rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
         subfolder = self._folder.new_subfolder(f"data/{table.name}/")
-        lead = table.key[0]
-        extent = {"_rows": "count(*)", "_lowest": f"min({lead})", "_highest": f"max({lead})"}
-        _, found = write_measured(rows, table.breach_counts | extent, self._folder / subfolder)
+        figures = {"_rows": "count(*)", **table.breach_counts, **figures}
+        _, found = write_measured(rows, figures, self._folder / subfolder)
         if broken := {name: found[name] for name in table.breaches if found[name]}:
             raise ConstraintError(f"{table.name}: rows per broken constraint: {broken}")
         return self._data_files(subfolder) if found["_rows"] else [], found

@@ -12,17 +12,16 @@ from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docketry import codes
 from docketry.functions.expressions import first_match, literal
+from docketry.operators.combine import prefilter
 from docketry.session import concurrently
 from docketry.sources import schemas
 from docketry.sources.normalized import flattened
 
 CATALOG_PREFIX = "catalog:"
 NORMALIZED_PREFIX = "normalized:"
-MAX_BROADCAST_CASES = 1_000_000
 
 # Stored types that can be widened to a declared type without changing a value.
 _NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
@@ -52,21 +51,14 @@ class Sources:
         return Sources(self.spark, self._open)
 
     def narrowed_to(self, hearings: DataFrame, count: int) -> "Sources":
-        """Sources that may leave out the history of cases other than these ``count`` hearings'.
-
-        A short list of cases is broadcast and applied at the scans. A long one would cost a
-        shuffle of every history, more than it saves, so then nothing is left out.
-        """
-        if count > MAX_BROADCAST_CASES:
-            return self
+        """Sources that may omit the history of cases other than these ``count`` hearings'."""
 
         def read(table: str) -> DataFrame:
             case = schemas.CASE_COLUMNS.get(table)
             # Dispatches stay whole: an exam may point to one that is filed under another case.
             if case is None or table == schemas.DISPATCHES:
                 return self[table]
-            cases = F.broadcast(hearings.selectExpr(f"id_processo_trf AS {case}"))
-            return self[table].join(cases, case, "left_semi")
+            return prefilter(self[table], hearings.selectExpr(f"id_processo_trf AS {case}"), count)
 
         return Sources(self.spark, read)
 

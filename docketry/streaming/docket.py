@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketry.functions import movements
 from docketry.functions.expressions import literal
-from docketry.operators.combine import aggregate
+from docketry.operators.combine import aggregate, prefilter, stack
 from docketry.operators.constraints import Table
 from docketry.plans.population import case_courts
+from docketry.sources.schemas import COLUMNS, MOVEMENTS
 from docketry.sources.store import Store
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
@@ -40,15 +41,11 @@ COURT_ACTIVITY = Table(
     key=("id_orgao_julgador", "dia"),
 )
 
-# Every movement counted so far. A SHA-256 fingerprint stands in for code, time and whole text.
+# Every movement counted so far, whole: a digest of its text would take more room than Parquet does.
 SEEN_MOVEMENTS = Table(
     name="movimento_contado",
-    columns={"id_processo": "bigint", "dia": "date", "fingerprint": "binary", "id_evento": "int"},
-    key=("id_processo", "dia", "fingerprint"),
-)
-_FINGERPRINT = (
-    "unhex(sha2(concat_ws('|', coalesce(string(id_evento), ''), string(dt_atualizacao), "
-    f"{movements.TEXT}), 256))"
+    columns={**COLUMNS[MOVEMENTS], "dia": "date"},
+    generated={"dia": "date(dt_atualizacao)"},
 )
 
 
@@ -78,18 +75,21 @@ def start_court_activity(
 
     def apply(batch: DataFrame, store: Store) -> None:
         with store.transaction() as tables:
-            arrived, span = tables.stage(batch.distinct(), first="min(dia)", last="max(dia)")
-            seen = tables.read(SEEN_MOVEMENTS).where(
-                f"dia BETWEEN {literal(span['first'])} AND {literal(span['last'])}"
-            )
-            unseen = arrived.join(seen, list(SEEN_MOVEMENTS.key), "left_anti")
-            new = tables.append(SEEN_MOVEMENTS, unseen)
+            new = tables.append(SEEN_MOVEMENTS, _unseen(batch, tables.read(SEEN_MOVEMENTS)))
             tables.upsert(COURT_ACTIVITY, _daily_counts(new, sources.reopened()), added)
 
-    narrow = _placed(docket).selectExpr(
-        "id_processo", "date(dt_atualizacao) AS dia", f"{_FINGERPRINT} AS fingerprint", "id_evento"
-    )
-    return runner.start(narrow, store, COURT_ACTIVITY.name, apply, every)
+    return runner.start(_placed(docket), store, COURT_ACTIVITY.name, apply, every)
+
+
+def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's distinct rows that are new. Only the dates that it spans are read of the rest."""
+    count, first, last = batch.selectExpr(
+        "count(*)", "date(min(dt_atualizacao))", "date(max(dt_atualizacao))"
+    ).first()
+    in_span = seen.where(f"dia BETWEEN {literal(first)} AND {literal(last)}")
+    rivals = prefilter(in_span, batch.selectExpr("id_processo", "dt_atualizacao"), count)
+    copies = aggregate(stack([batch, rivals]), batch.columns, stored="count(dia)")
+    return copies.where("stored = 0")
 
 
 def _placed(docket: DataFrame) -> DataFrame:
