@@ -58,7 +58,7 @@ def sittings_against_calendar(sources: Sources, period: Period) -> DataFrame:
         ["id_orgao_julgador", f"{month_of('dt_audiencia')} AS mes", "day(dt_audiencia) AS day"],
         hearings="count(*)",
     )
-    closures = calendar.court_closures(sources, calendar.years_of(held, "dt_audiencia"))
+    closures = calendar.court_closures(sources, calendar.years_of(held))
     marked = with_business_days(days, "date_sub(mes, 1)", closures, "id_orgao_julgador")
     is_open = f"{business_days_within('day')} > {business_days_within('day - 1')}"
     return aggregate(

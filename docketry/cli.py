@@ -23,7 +23,16 @@ from docketry.sources.tables import SourceError, Sources, checked_sources, table
 from docketry.streaming import diligences, docket, labels, regressions
 from docketry.streaming.runner import read_stream
 
-_QUERY_PACKAGES = ("plans", "audits", "comparison", "jobs", "dashboards", "monitoring", "models")
+_QUERY_PACKAGES = (
+    "plans",
+    "audits",
+    "comparison",
+    "jobs",
+    "dashboards",
+    "monitoring",
+    "streaming",
+    "models",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -188,14 +197,14 @@ _STREAMS = ("fact", "legacy-labels", "case-state", "court-activity", "diligences
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--as-of", type=date.fromisoformat, help="the date of the run; default today")
+    shared.add_argument("--as-of", type=date.fromisoformat, help="the run's date; default today")
     shared.add_argument("--watermark", type=date.fromisoformat, default=FIRST_WATERMARK)
     shared.add_argument("--version", choices=VERSIONS, help="the rule version")
     shared.add_argument("--origin", choices=codes.RUN_ORIGINS, default=codes.REGULAR_ORIGIN)
     shared.add_argument("--user", help="who to log the run under; default the session's user")
     shared.add_argument("--installation", default="local", help="the run log's 'fonte'")
-    shared.add_argument("--parquet", metavar="FOLDER", help="write the result instead of showing it")
-    shared.add_argument("--csv", metavar="FOLDER", help="export the result instead of showing it")
+    shared.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
+    shared.add_argument("--csv", metavar="FOLDER", help="export the result to a folder")
 
     parser = argparse.ArgumentParser(prog="docketry", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -34,7 +34,7 @@ def rule_counts(sources: Sources, period: Period) -> DataFrame:
     """Every due hearing under its deciding rule, or under the reason it is held back."""
     due = calendar.due_hearings(sources[HEARINGS], period)
     gathered = milestones.with_milestones(due, sources, period, CURRENT_RULES.needs)
-    decided = decide(calendar.with_window(gathered, sources, calendar.years_of(due, "dt_audiencia")))
+    decided = decide(calendar.with_window(gathered, sources, calendar.years_of(due)))
     held_back = first_match(
         {
             "SEM_LIMITE": "dt_limite_janela IS NULL",

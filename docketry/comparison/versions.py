@@ -78,9 +78,8 @@ def diff_of_sources(
     """The diff with all evidence for the current label, from a single pass over the histories."""
     current_due = population.due_for_current_rule(period.as_of)
     legacy_due = population.due_for_legacy_rule(period.as_of)
-    due = population.held(
-        sources[HEARINGS] if hearings is None else hearings, period, f"{current_due} OR {legacy_due}"
-    )
+    candidates = sources[HEARINGS] if hearings is None else hearings
+    due = population.held(candidates, period, f"{current_due} OR {legacy_due}")
     wanted = [*CURRENT_RULES.needs, *LEGACY_MILESTONES, *also]
     gathered = with_milestones(due, sources, period, wanted)
     labelled_now = f"{current_due} AND {calendar.window_closed(period.as_of)}"
@@ -218,4 +217,5 @@ def sampled_change_rate(sources: Sources, period: Period, size: int, seed: int)
         pct_mudou=percent("count_if(class_v1 != class_v2)", "count(*)").rounded,
         pct_efetiva_v2=percent(f"count_if(class_v2 = {_EFFECTIVE})", "count(*)").rounded,
     )
-    return aggregate(candidates, ["categoria"], qtd_populacao="count(*)").join(estimates, "categoria")
+    sizes = aggregate(candidates, ["categoria"], qtd_populacao="count(*)")
+    return sizes.join(estimates, "categoria")

@@ -51,9 +51,8 @@ def labels_per_type(fact: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def category_rates(fact: DataFrame) -> DataFrame:
     """The effective rate of each category."""
-    counts = aggregate(
-        fact, [f"{CATEGORY} AS categoria_regra"], qtd="count(*)", efetiva=f"count_if({IS_EFFECTIVE})"
-    )
+    category = f"{CATEGORY} AS categoria_regra"
+    counts = aggregate(fact, [category], qtd="count(*)", efetiva=f"count_if({IS_EFFECTIVE})")
     return counts.selectExpr("*", f"{percent('efetiva', 'qtd').rounded} AS pct")
 
 
@@ -102,7 +101,8 @@ def monthly_scorecard(labelled: DataFrame) -> DataFrame:
         qtd_omissao=f"count_if({DECIDED_BY_DEFAULT})",
         qtd_video=f"count_if(modalidade = {literal(codes.REMOTE)})",
     )
-    earlier = "lag(struct(mes, qtd, qtd_efetiva)) OVER (PARTITION BY id_orgao_julgador ORDER BY mes)"
+    months = "PARTITION BY id_orgao_julgador ORDER BY mes"
+    earlier = f"lag(struct(mes, qtd, qtd_efetiva)) OVER ({months})"
     rate = percent("qtd_efetiva", "qtd")
     change = rate - percent("earlier.qtd_efetiva", "earlier.qtd")
     return counts.selectExpr("*", f"{earlier} AS earlier").selectExpr(

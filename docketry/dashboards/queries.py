@@ -13,7 +13,14 @@ from docketry.comparison.versions import diff_of_sources
 from docketry.dashboards import facts
 from docketry.jobs import replay
 from docketry.jobs.labelling import label
-from docketry.jobs.state import CURRENT_VERSION, FACT, IS_LABELLED, PUBLISHED, TYPE_MAPPING, of_version
+from docketry.jobs.state import (
+    CURRENT_VERSION,
+    FACT,
+    IS_LABELLED,
+    PUBLISHED,
+    TYPE_MAPPING,
+    of_version,
+)
 from docketry.jobs.type_mapping import known_types
 from docketry.operators.combine import stack
 from docketry.period import DEFAULT_LOAD_DATES, DEFAULT_NOW, WHOLE_HISTORY, Period, utc_midnight
@@ -54,8 +61,9 @@ def type_distribution(
         tables = Store(spark, store).snapshot()
         return facts.labels_per_type(tables.read(FACT), tables.read(TYPE_MAPPING))
     diff = diff_of_sources(open_sources(spark, location), period)
-    fact = diff.selectExpr("*", "explode(array(class_v1, class_v2)) AS classificacao")
-    return facts.labels_per_type(fact.dropna(subset="classificacao"), known_types(spark, period.as_of))
+    labels = diff.selectExpr("*", "explode(array(class_v1, class_v2)) AS classificacao")
+    fact = labels.where("classificacao IS NOT NULL")
+    return facts.labels_per_type(fact, known_types(spark, period.as_of))
 
 
 def signal_drift(
@@ -133,8 +141,11 @@ def _last_days_facts(
 ) -> DataFrame:
     since = now - timedelta(days=1)
     if store:
-        return facts.calculated_since(of_version(Store(spark, store).read(FACT), CURRENT_VERSION), since)
-    sources = open_sources(spark, location)
-    periods = replay.load_periods(replay.ready_hearings(sources, Period(max(load_dates))), load_dates)
-    recent = [period for period in periods if utc_midnight(period.as_of) >= since] or periods[-1:]
-    return facts.calculated_since(stack(label(sources, p, CURRENT_VERSION) for p in recent), since)
+        fact = of_version(Store(spark, store).read(FACT), CURRENT_VERSION)
+    else:
+        sources = open_sources(spark, location)
+        ready = replay.ready_hearings(sources, Period(max(load_dates)))
+        *earlier, last = replay.load_periods(ready, load_dates)
+        recent = [period for period in earlier if utc_midnight(period.as_of) >= since]
+        fact = stack(label(sources, period, CURRENT_VERSION) for period in [*recent, last])
+    return facts.calculated_since(fact, since)

@@ -54,7 +54,8 @@ def group_name(
 
 def translated(value: str, names: Mapping[str, str]) -> str:
     """The name that ``names`` gives to ``value``; null if it gives none."""
-    return f"try_element_at(map({listed(text for pair in names.items() for text in pair)}), {value})"
+    pairs = ", ".join(map(listed, names.items()))
+    return f"try_element_at(map({pairs}), {value})"
 
 
 def named(expressions: Mapping[str, str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""Whether the stored tables agree with each other and with their constraints. Nothing is changed."""
+"""Whether the stored tables agree with each other and with their constraints; read only."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from docketry.functions.expressions import literal
 from docketry.functions.ratios import percent
 from docketry.jobs import state
 from docketry.jobs.state import FACT, IS_EFFECTIVE, IS_LABELLED
-from docketry.operators.combine import aggregate, stack
+from docketry.operators.combine import aggregate, stack, stack_tagged
 from docketry.operators.constraints import violation_counts
 from docketry.sources.store import Snapshot
 
@@ -33,20 +33,15 @@ def validate(tables: Snapshot, version: str) -> DataFrame:
     """Per scope, volume and rate of a version's first-pass facts against the published table."""
     published = tables.read(state.PUBLISHED).where(IS_LABELLED)
     first_pass = state.of_version(tables.read(FACT), version).where("nro_reprocessamento = 1")
-    both = stack(
-        [
-            published.selectExpr("id_tipo_audiencia", "status AS classificacao", "true AS published"),
-            first_pass.selectExpr("id_tipo_audiencia", "classificacao", "false AS published"),
-        ]
-    )
+    sides = {"v1": published.withColumnRenamed("status", "classificacao"), "v2": first_pass}
     conditions = {
-        "qtd_v1": "published",
-        "qtd_v2": "NOT published",
-        "effective_v1": f"published AND {IS_EFFECTIVE}",
-        "effective_v2": f"NOT published AND {IS_EFFECTIVE}",
+        "qtd_v1": "side = 'v1'",
+        "qtd_v2": "side = 'v2'",
+        "effective_v1": f"side = 'v1' AND {IS_EFFECTIVE}",
+        "effective_v2": f"side = 'v2' AND {IS_EFFECTIVE}",
     }
     rate_v1, rate_v2 = percent("effective_v1", "qtd_v1"), percent("effective_v2", "qtd_v2")
-    figures = count_per_scope(both, conditions).selectExpr(
+    figures = count_per_scope(stack_tagged("side", sides), conditions).selectExpr(
         "escopo",
         "qtd_v1",
         "qtd_v2",

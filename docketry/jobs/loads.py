@@ -43,7 +43,8 @@ def latest_published(tables: Snapshot) -> date | None:
     """The date of the latest labelled hearing in the published table: the watermark, if any."""
     if tables.is_empty(PUBLISHED):
         return None
-    return tables.read(PUBLISHED).where(IS_LABELLED).selectExpr("date(max(dt_audiencia))").first()[0]
+    labelled = tables.read(PUBLISHED).where(IS_LABELLED)
+    return labelled.selectExpr("date(max(dt_audiencia))").first()[0]
 
 
 def load(sources: Sources, store: Store, run: Run) -> None:
@@ -60,7 +61,9 @@ def backfill(sources: Sources, store: Store, load_dates: Iterable[date]) -> Stor
     return store
 
 
-def fill_fact(sources: Sources, store: Store, period: Period, version: str = CURRENT_VERSION) -> None:
+def fill_fact(
+    sources: Sources, store: Store, period: Period, version: str = CURRENT_VERSION
+) -> None:
     """Upsert a period's facts and nothing else: no publication, no watermark and no log."""
     with store.transaction() as tables:
         tables.upsert(FACT, label(sources, period, version), RECALCULATED)

@@ -18,6 +18,7 @@ from docketry.jobs.state import (
     INTEGRITY_METRICS,
     RUN_LOG,
     RUN_METRICS,
+    TABLES,
     of_version,
 )
 from docketry.monitoring import alerts
@@ -26,7 +27,7 @@ from docketry.operators.combine import stack
 from docketry.operators.constraints import orphans, require_none
 from docketry.period import DEFAULT_AS_OF
 from docketry.session import concurrently
-from docketry.sources.store import Store, Transaction
+from docketry.sources.store import Progress, Store, Transaction
 
 
 def _new_id() -> str:
@@ -58,15 +59,17 @@ class Attempt:
 
 
 @contextmanager
-def logged(store: Store, run: Run) -> Iterator[Attempt]:
+def logged(store: Store, run: Run, progress: Progress | None = None) -> Iterator[Attempt]:
     """Run the block as one transaction and log it.
 
-    If the block fails, its changes are dropped, the failure alone is logged, and the error is
-    raised again. The next run of the same version is then logged as its retry.
+    If the block fails, its changes and a stream's ``progress`` are dropped, the failure alone is
+    logged, and the error is raised again. The next run of that version is logged as its retry.
     """
     started = time.monotonic()
     try:
-        with store.transaction() as tables:
+        with store.transaction(progress) as tables:
+            for table in TABLES:
+                tables.create(table)
             attempt = Attempt(tables)
             yield attempt
             outcome = {"id_execucao": attempt.id, "status": codes.SUCCESS, **attempt.figures}
@@ -120,9 +123,8 @@ def _record_success(tables: Transaction, entry: dict[str, Any]) -> None:
 
 def _log_row(entry: dict[str, Any], log: DataFrame) -> DataFrame:
     """Number and seal an entry, and link it to a failure just before it; from storage alone."""
-    last = log.where(log["fonte"] == entry["fonte"]).selectExpr(
-        "max(struct(nro_execucao, dt_execucao, id_execucao, versao_regra, status, hash_log)) AS last"
-    )
+    run = "struct(nro_execucao, dt_execucao, id_execucao, versao_regra, status, hash_log)"
+    last = log.where(log["fonte"] == entry["fonte"]).selectExpr(f"max({run}) AS last")
     retries = f"last.status = '{codes.FAILURE}' AND last.versao_regra = versao_regra"
     linked = _with_values(last, entry).selectExpr(
         "*",

@@ -106,7 +106,9 @@ TYPE_MAPPING = Table(
         "categoria_regra": "string",
         "descricao": "string",
         "variante": "string",
+        "status_no_documento": "string",
         "data_confirmacao": "date",
+        "notas": "string",
     },
     key=("id_tipo_audiencia",),
     required=("categoria_regra",),

@@ -25,6 +25,7 @@ def known_types(spark: SparkSession, confirmed_on: date) -> DataFrame:
 
 
 def upsert_mapping(store: Store, types: DataFrame) -> None:
-    """Upsert types into the mapping. A stored description is kept, since people may edit it."""
+    """Upsert types into the mapping, keeping the stored columns that people maintain by hand."""
+    kept = {name: f"old.{name}" for name in ("descricao", "status_no_documento")}
     with store.transaction() as tables:
-        tables.upsert(TYPE_MAPPING, types, on_match={"descricao": "old.descricao"})
+        tables.upsert(TYPE_MAPPING, types, on_match=kept)

@@ -52,13 +52,14 @@ def chain_breaks(log: DataFrame) -> DataFrame:
         highest_id="max(struct(-unix_micros(dt_execucao), id_execucao)).id_execucao",
     )
     linked = "since <= dt_execucao AND (lowest_id != id_execucao OR highest_id != id_execucao)"
+    broken = f"if(hash_anterior IS NULL, since < dt_execucao, NOT {holds(linked)})"
     return (
         join_splittable(log, earliest, ["fonte", "hash_anterior"], "left")
         .selectExpr(
             "id_execucao",
             "fonte",
             f"hash_log IS DISTINCT FROM {SEAL} AS fl_conteudo_alterado",
-            f"if(hash_anterior IS NULL, since < dt_execucao, NOT {holds(linked)}) AS fl_elo_rompido",
+            f"{broken} AS fl_elo_rompido",
         )
         .where("fl_conteudo_alterado OR fl_elo_rompido")
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from docketry.functions.expressions import literal, named
+from docketry.functions.expressions import literal
 from docketry.operators.combine import aggregate, stack, tabulate
 
 
@@ -74,8 +74,8 @@ def violation_counts(
     offenders = {"chave_repetida": repeated_keys(rows, table.key)} | {
         f"{key}_orfao": orphans(rows, parent, key) for key, parent in (parents or {}).items()
     }
-    counts = [
-        tabulate(rows, "regra", lines),
-        *(tabulate(found, "regra", {name: {"qtd": "count(*)"}}) for name, found in offenders.items()),
+    counts = [tabulate(rows, "regra", lines)] + [
+        found.selectExpr(f"{literal(name)} AS regra", "count(*) AS qtd")
+        for name, found in offenders.items()
     ]
-    return stack(counts).selectExpr(*named({"tabela": literal(table.name)}), "*")
+    return stack(counts).selectExpr(f"{literal(table.name)} AS tabela", "*")

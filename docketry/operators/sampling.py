@@ -1,4 +1,4 @@
-"""Repeatable samples: a row's luck is a hash of its id, whatever the order or layout of the input."""
+"""Repeatable samples: a row's luck is a hash of its id, whatever the layout of the input."""
 
 from collections.abc import Mapping
 

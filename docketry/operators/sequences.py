@@ -14,8 +14,8 @@ def top_per_key(
     rows down before the shuffle. Without keys, this is the top of the whole input.
     """
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    numbered = rows.selectExpr("*", f"row_number() OVER ({partition} ORDER BY {order}) AS {position}")
-    return numbered.where(f"{position} <= {limit:d}")
+    number = f"row_number() OVER ({partition} ORDER BY {order})"
+    return rows.selectExpr("*", f"{number} AS {position}").where(f"{position} <= {limit:d}")
 
 
 def over_previous(
@@ -30,14 +30,14 @@ def over_previous(
     key_list = ", ".join(keys)
     frame = f"ORDER BY {order} ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING"
     in_day = f"PARTITION BY {key_list}, _day"
-    across_edges = f"PARTITION BY {key_list}, _inner_day"
+    across_edges = f"PARTITION BY {key_list}, if(_opens_day OR _closes_day, NULL, _day)"
     local = rows.selectExpr("*", f"{day} AS _day").selectExpr(
         "*",
         f"row_number() OVER ({in_day} ORDER BY {order}) <= {n:d} AS _opens_day",
         f"lead(_day, {n:d}) OVER ({in_day} ORDER BY {order}) IS NULL AS _closes_day",
         *(f"{figure} OVER ({in_day} {frame}) AS _local_{name}" for name, figure in figures.items()),
     )
-    return local.selectExpr("*", "if(_opens_day OR _closes_day, NULL, _day) AS _inner_day").selectExpr(
+    return local.selectExpr(
         *rows.columns,
         *(
             f"if(_opens_day, {figure} OVER ({across_edges} {frame}), _local_{name}) AS {name}"

@@ -107,8 +107,9 @@ def _across_hours(rows: DataFrame, histories: Sequence[History], far_to_near: st
         "PARTITION BY _key, if(_delegate, NULL, _hour) "
         f"ORDER BY _hour {far_to_near}, _probed IS NULL {far_to_near} {_BEFORE}"
     )
-    beyond = {f"_beyond_{name}": f"{total} OVER ({farther})" for name, total in _totals(histories).items()}
-    return rows.selectExpr("*", *named(beyond)).where("_probed")
+    totals = _totals(histories)
+    beyond = [f"{total} OVER ({farther}) AS _beyond_{name}" for name, total in totals.items()]
+    return rows.selectExpr("*", *beyond).where("_probed")
 
 
 def _hand_on(rows: DataFrame, histories: Sequence[History], columns: Sequence[str]) -> DataFrame:
@@ -117,7 +118,8 @@ def _hand_on(rows: DataFrame, histories: Sequence[History], columns: Sequence[st
     for history in histories:
         for name, measure in history.measures.items():
             beyond = f"first(_beyond_{name}) OVER ({delegate_first})"
-            results[name] = beyond if history.by_day else _COMBINED[measure.keep].format(name, beyond)
+            with_own_hour = _COMBINED[measure.keep].format(name, beyond)
+            results[name] = beyond if history.by_day else with_own_hour
     return rows.selectExpr(*columns, "_probe", *named(results)).where("_probe").drop("_probe")
 
 

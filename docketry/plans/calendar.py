@@ -47,7 +47,7 @@ def blocked_days(sources: Sources, years: Collection[int]) -> DataFrame:
     return aggregate(days, ["id_orgao_julgador", "dia"], qtd_regras="count(*)")
 
 
-def years_of(rows: DataFrame, time: str) -> list[int]:
+def years_of(rows: DataFrame, time: str = "dt_audiencia") -> list[int]:
     """The years that occur in a column, in order. Mistyped years make the list a little longer."""
     years = rows.where(f"{time} IS NOT NULL").selectExpr(f"year(date({time}))").distinct()
     return sorted(year for (year,) in years.collect())
@@ -97,7 +97,7 @@ def due_hearings(hearings: DataFrame, period: Period) -> DataFrame:
 def all_windows(sources: Sources, period: Period) -> DataFrame:
     """Every due hearing ``with_window``, whether that is closed, open or without a deadline."""
     due = due_hearings(sources[HEARINGS], period)
-    return with_window(due, sources, years_of(due, "dt_audiencia"))
+    return with_window(due, sources, years_of(due))
 
 
 def closed_windows(due: DataFrame, sources: Sources, period: Period) -> DataFrame:

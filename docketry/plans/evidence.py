@@ -7,7 +7,7 @@ from docketry import codes
 from docketry.functions.dates import last_second
 from docketry.functions.expressions import literal, named
 from docketry.functions.hearing_types import PROCEDURE
-from docketry.operators.combine import aggregate, stack
+from docketry.operators.combine import aggregate
 from docketry.operators.intervals import daily_digest
 from docketry.period import Period
 from docketry.plans import milestones
@@ -71,7 +71,7 @@ def diligence_counts(sources: Sources, period: Period) -> DataFrame:
     )
     # Acts after a day's last whole second are kept apart: a window that ends then misses them.
     groups = ["documento", f"dt_ato > {last_second('date(dt_ato)')} AS after_hours"]
-    days = daily_digest(stack([dispatches, exams]), "id_processo", "dt_ato", groups, acts="count(*)")
+    days = daily_digest(dispatches.union(exams), "id_processo", "dt_ato", groups, acts="count(*)")
 
     hearings = closed_windows(due_hearings(sources[HEARINGS], period), sources, period)
     counts = {

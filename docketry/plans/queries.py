@@ -52,8 +52,8 @@ def classification_evidence(
 
     The table is written to the new folder ``output``; each row names the run that produced it.
     """
-    sources = open_sources(spark, location)
-    return write_table(evidence.label_evidence(sources, period, run_id or str(uuid.uuid4())), output)
+    sources, run_id = open_sources(spark, location), run_id or str(uuid.uuid4())
+    return write_table(evidence.label_evidence(sources, period, run_id), output)
 
 
 def export_report_csv(
@@ -72,7 +72,8 @@ def scheduled_agenda(
     """The full agenda: hearings still to be held, as Programada, beside the legacy labels."""
     sources = open_sources(spark, location)
     labelled = classify_legacy(sources, period).selectExpr(*report_items(period.as_of))
-    return labelled.unionByName(scheduled_hearings(sources, period.as_of).selectExpr(*REPORT_COLUMNS))
+    scheduled = scheduled_hearings(sources, period.as_of).selectExpr(*REPORT_COLUMNS)
+    return labelled.unionByName(scheduled)
 
 
 def held_hearings(spark: SparkSession, location: str, period: Period = WHOLE_HISTORY) -> DataFrame:

@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder holds this relative path."""
         return self._files.exists(self._as_path(self / name))
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is no plain file."""
+        return self._files.isDirectory(self._as_path(self.path))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
@@ -50,7 +54,7 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._as_path(self / name)):
             raise FileExistsError(self / name)
 
-    def new_subfolder(self, prefix: str) -> str:
+    def new_subfolder(self, prefix: str = "") -> str:
         """A relative path, starting with ``prefix``, that nothing has used before."""
         name = f"{prefix}{uuid.uuid4().hex}"
         self._made.add(name)

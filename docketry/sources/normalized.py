@@ -47,12 +47,15 @@ def _cases(read: Reader) -> DataFrame:
 
 def _courts(read: Reader) -> DataFrame:
     """A court whose address is incomplete stays, without a municipality."""
-    courts = read("tb_orgao_julgador")
+    places = read("tb_localizacao").select("id_localizacao", "id_endereco")
+    addresses = read("tb_endereco").select("id_endereco", "id_cep")
+    postcodes = read("tb_cep").select("id_cep", "id_municipio")
     return (
-        courts.select("id_orgao_julgador", "ds_orgao_julgador", "id_localizacao")
-        .join(read("tb_localizacao").select("id_localizacao", "id_endereco"), "id_localizacao", "left")
-        .join(read("tb_endereco").select("id_endereco", "id_cep"), "id_endereco", "left")
-        .join(read("tb_cep").select("id_cep", "id_municipio"), "id_cep", "left")
+        read("tb_orgao_julgador")
+        .select("id_orgao_julgador", "ds_orgao_julgador", "id_localizacao")
+        .join(places, "id_localizacao", "left")
+        .join(addresses, "id_endereco", "left")
+        .join(postcodes, "id_cep", "left")
     )
 
 

@@ -2,8 +2,8 @@
 
 A load must never show readers a fact table without its log row. Data files are therefore written
 once and never altered, and a transaction ends by creating the next numbered *commit*: a small
-file that lists the data files of every table. Readers follow the newest commit; a job that dies
-earlier has changed nothing. A change rewrites only the files that hold affected rows.
+file with the schema and data files of every table. Readers follow the newest commit; a job that
+dies earlier has changed nothing. A change rewrites only the files that hold affected rows.
 
 A store takes one writer at a time. A second one fails when it finds its commit number taken.
 """
@@ -11,7 +11,6 @@ A store takes one writer at a time. A second one fails when it finds its commit
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,9 @@ from docketry.sources.folder import Folder
 from docketry.sources.schemas import ddl
 from docketry.sources.scratch import scratch_path, write_measured
 
+# For each stream, the number of the last batch that was applied.
+Progress = Mapping[str, int]
+
 _Step = Callable[[DataFrame], DataFrame]
 
 
@@ -36,7 +38,8 @@ class Snapshot:
         self._number = _newest_commit(self._folder)
         commit = json.loads(self._folder.read_text(_commit(self._number))) if self._number else {}
         self._files: dict[str, list[str]] = commit.get("files", {})
-        self.last_batches: dict[str, int] = commit.get("last_batches", {})
+        self.schemas: dict[str, str] = commit.get("schemas", {})
+        self.progress: dict[str, int] = commit.get("progress", {})
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; a table that was never written is empty."""
@@ -68,7 +71,8 @@ class Snapshot:
         if not files:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(ddl(table.columns)).parquet(*(self._folder / f for f in files))
+        paths = [self._folder / file for file in files]
+        return self.spark.read.schema(ddl(table.columns)).parquet(*paths)
 
     def _data_files(self, subfolder: str) -> list[str]:
         names = self._folder.names(subfolder)
@@ -83,7 +87,13 @@ class Transaction(Snapshot):
 
     def stage(self, rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
         """``write_measured`` for rows that only this transaction needs, to be removed with it."""
-        return write_measured(rows, figures, self._folder / self._folder.new_subfolder("data/staged/"))
+        subfolder = self._folder.new_subfolder("data/staged/")
+        return write_measured(rows, figures, self._folder / subfolder)
+
+    def create(self, table: Table) -> None:
+        """Make a table known with its schema; one that exists keeps its rows."""
+        self.schemas[table.name] = ddl(table.columns)
+        self._files.setdefault(table.name, [])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the caller knows to be new, and return them as written."""
@@ -141,8 +151,8 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Show all changes to readers at once."""
-        commit = json.dumps({"files": self._files, "last_batches": self.last_batches})
-        self._folder.create_text(_commit(self._number + 1), commit)
+        commit = {"schemas": self.schemas, "files": self._files, "progress": self.progress}
+        self._folder.create_text(_commit(self._number + 1), json.dumps(commit))
         live = {file.rpartition("/")[0] for files in self._files.values() for file in files}
         self._folder.remove_new_subfolders(keep=frozenset(live))
 
@@ -178,7 +188,8 @@ class Transaction(Snapshot):
             self._swap(table, files, self._write(table, change(self._scan(table, files)))[0])
 
     def _swap(self, table: Table, removed: Sequence[str], added: Sequence[str]) -> None:
-        self._files[table.name] = sorted({*self._files.get(table.name, []), *added} - {*removed})
+        self.create(table)
+        self._files[table.name] = sorted({*self._files[table.name], *added} - {*removed})
 
 
 class Store:
@@ -187,13 +198,6 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_path(spark, "store")
-        self._batch: dict[str, int] = {}
-
-    def for_batch(self, stream: str, number: int) -> "Store":
-        """The same store, whose commits also record that this batch of a stream is done."""
-        view = copy(self)
-        view._batch = {stream: number}
-        return view
 
     def snapshot(self) -> Snapshot:
         """A consistent view of all tables, which later commits do not disturb."""
@@ -204,15 +208,15 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes if it ends without an error, else drop them."""
+    def transaction(self, progress: Progress | None = None) -> Iterator[Transaction]:
+        """Commit the block's changes, and ``progress``, if it ends without an error."""
         changes = Transaction(self.spark, self.path)
         try:
             yield changes
         except BaseException:
             changes.abandon()
             raise
-        changes.last_batches.update(self._batch)
+        changes.progress.update(progress or {})
         changes.commit()
 
 

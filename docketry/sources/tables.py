@@ -18,6 +18,7 @@ from docketry.functions.expressions import first_match, literal
 from docketry.operators.combine import prefilter
 from docketry.session import concurrently
 from docketry.sources import schemas
+from docketry.sources.folder import Folder
 from docketry.sources.normalized import flattened
 
 CATALOG_PREFIX = "catalog:"
@@ -69,11 +70,10 @@ def open_sources(spark: SparkSession, location: str) -> Sources:
     Parquet files are not opened until a query runs. Use ``checked_sources`` to learn up front
     that a column is missing, which would otherwise read as null.
     """
-    in_folder = not location.startswith((CATALOG_PREFIX, NORMALIZED_PREFIX))
 
     def read(table: str) -> DataFrame:
         # Only the calendar has columns whose stored type varies.
-        if not in_folder or table == schemas.CALENDAR:
+        if not _is_plain(location) or table == schemas.CALENDAR:
             return _read_checked(spark, location, table)
         schema = schemas.ddl(schemas.COLUMNS[table])
         return spark.read.schema(schema).parquet(table_path(location, table))
@@ -93,6 +93,16 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def table_folder(spark: SparkSession, location: str, table: str) -> str | None:
+    """The folder of a table's Parquet files, if the location keeps the table that way."""
+    path = table_path(location, table)
+    return path if _is_plain(location) and Folder(spark, path).is_folder() else None
+
+
+def _is_plain(location: str) -> bool:
+    return not location.startswith((CATALOG_PREFIX, NORMALIZED_PREFIX))
+
+
 def _read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
     if location.startswith(NORMALIZED_PREFIX):
         inner = location.removeprefix(NORMALIZED_PREFIX)

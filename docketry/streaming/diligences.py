@@ -10,13 +10,19 @@ from docketry.period import Period
 from docketry.plans.calendar import as_windows, closed_windows, due_hearings
 from docketry.plans.histories import diligence_dispatches
 from docketry.session import concurrently
-from docketry.sources.store import Store
+from docketry.sources.store import Progress, Store
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
 
 _CREATED = "dt_criacao_expediente"
-_DISPATCH = {_CREATED: "timestamp_ntz", "id_processo_expediente": "bigint"}
-_FIRST_ID = f"min(struct({', '.join(_DISPATCH)})).id_processo_expediente"
+_ID = "id_processo_expediente"
+
+# Dispatches are ordered by creation, then id: among matches, and against the stored match.
+_FIRST_DISPATCH = {name: f"min(struct({_CREATED}, {_ID})).{name}" for name in (_CREATED, _ID)}
+_EARLIER_DISPATCH = {
+    name: f"least(struct(old.{_CREATED}, old.{_ID}), struct(new.{_CREATED}, new.{_ID})).{name}"
+    for name in (_CREATED, _ID)
+}
 
 # What either side must remember for rows of the other that come later. Of dispatches, only the
 # first of a case's day in each batch can ever be the first in a window.
@@ -28,21 +34,15 @@ SEEN_WINDOWS = Table(
         "dt_audiencia": "timestamp_ntz",
         "dt_fim_janela": "timestamp_ntz",
     },
-    key=("id_processo_audiencia",),
 )
 SEEN_DISPATCHES = Table(
     name="diligencia_recebida",
-    columns={"id_processo": "bigint", **_DISPATCH},
-    key=("id_processo_expediente",),
+    columns={"id_processo": "bigint", _ID: "bigint", _CREATED: "timestamp_ntz"},
 )
 
 FIRST_DILIGENCES = Table(
     name="primeira_diligencia",
-    columns={
-        "id_processo_audiencia": "bigint",
-        "id_processo_expediente": "bigint",
-        _CREATED: "timestamp_ntz",
-    },
+    columns={"id_processo_audiencia": "bigint", _ID: "bigint", _CREATED: "timestamp_ntz"},
     key=("id_processo_audiencia",),
 )
 
@@ -56,29 +56,27 @@ def start_diligence_join(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep in ``FIRST_DILIGENCES`` the earliest diligence document in each closed window."""
-    old, new = (f"struct({', '.join(f'{side}.{c}' for c in _DISPATCH)})" for side in ("old", "new"))
-    earlier = {name: f"least({old}, {new}).{name}" for name in _DISPATCH}
 
-    def apply(batch: DataFrame, store: Store) -> None:
+    def apply(batch: DataFrame, progress: Progress) -> None:
         static = sources.reopened()
-        with store.transaction() as tables:
+        windows = closed_windows(due_hearings(_side(batch, "hearing"), period), static, period)
+        days = _first_of_each_day(diligence_dispatches(_side(batch, "dispatch"), static))
+        with store.transaction(progress) as tables:
             known_windows = tables.read(SEEN_WINDOWS)
             new_windows, new_days = concurrently(
                 store.spark,
-                lambda: tables.append(SEEN_WINDOWS, _windows(_side(batch, "hearing"), static, period)),
-                lambda: tables.append(SEEN_DISPATCHES, _days(_side(batch, "dispatch"), static)),
+                lambda: tables.append(SEEN_WINDOWS, windows),
+                lambda: tables.append(SEEN_DISPATCHES, days),
             )
             matches = [
                 as_windows(new_windows).join(tables.read(SEEN_DISPATCHES), _CREATED),
                 as_windows(known_windows).join(new_days, _CREATED),
             ]
-            first = {"id_processo_expediente": _FIRST_ID, _CREATED: f"min({_CREATED})"}
-            firsts = aggregate(stack(matches), FIRST_DILIGENCES.key, **first)
-            tables.upsert(FIRST_DILIGENCES, firsts, earlier)
+            firsts = aggregate(stack(matches), FIRST_DILIGENCES.key, **_FIRST_DISPATCH)
+            tables.upsert(FIRST_DILIGENCES, firsts, _EARLIER_DISPATCH)
 
-    both = stack(
-        [hearings.selectExpr("struct(*) AS hearing"), dispatches.selectExpr("struct(*) AS dispatch")]
-    )
+    sides = {"hearing": hearings, "dispatch": dispatches}
+    both = stack(rows.selectExpr(f"struct(*) AS {name}") for name, rows in sides.items())
     return runner.start(both, store, FIRST_DILIGENCES.name, apply, every)
 
 
@@ -86,11 +84,6 @@ def _side(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*")
 
 
-def _windows(hearings: DataFrame, sources: Sources, period: Period) -> DataFrame:
-    return closed_windows(due_hearings(hearings, period), sources, period)
-
-
-def _days(dispatches: DataFrame, sources: Sources) -> DataFrame:
-    documents = diligence_dispatches(dispatches, sources)
-    by_case = documents.withColumnRenamed("id_processo_trf", "id_processo")
-    return daily_digest(by_case, "id_processo", _CREATED, id_processo_expediente=_FIRST_ID)
+def _first_of_each_day(dispatches: DataFrame) -> DataFrame:
+    by_case = dispatches.withColumnRenamed("id_processo_trf", "id_processo")
+    return daily_digest(by_case, "id_processo", _CREATED, **{_ID: _FIRST_DISPATCH[_ID]})

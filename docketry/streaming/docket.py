@@ -9,7 +9,7 @@ from docketry.operators.combine import aggregate, prefilter, stack
 from docketry.operators.constraints import Table
 from docketry.plans.population import case_courts
 from docketry.sources.schemas import COLUMNS, MOVEMENTS
-from docketry.sources.store import Store
+from docketry.sources.store import Progress, Store
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
 
@@ -37,7 +37,11 @@ CASE_STATE = Table(
 
 COURT_ACTIVITY = Table(
     name="atividade_diaria",
-    columns={"id_orgao_julgador": "bigint", "dia": "date", **dict.fromkeys(_DAILY_COUNTS, "bigint")},
+    columns={
+        "id_orgao_julgador": "bigint",
+        "dia": "date",
+        **dict.fromkeys(_DAILY_COUNTS, "bigint"),
+    },
     key=("id_orgao_julgador", "dia"),
 )
 
@@ -56,10 +60,10 @@ def start_case_state(docket: DataFrame, store: Store, every: str | None = None)
         **{name: f"greatest(old.{name}, new.{name})" for name in _LATEST_TIMES},
     }
 
-    def apply(batch: DataFrame, store: Store) -> None:
+    def apply(batch: DataFrame, progress: Progress) -> None:
         latest = {name: f"max({name})" for name in _LATEST_TIMES}
         cases = aggregate(batch, ["id_processo"], qtd_movimentos="count(*)", **latest)
-        with store.transaction() as tables:
+        with store.transaction(progress) as tables:
             tables.upsert(CASE_STATE, cases, merged)
 
     times = (f"if({test}, dt_atualizacao, NULL) AS {name}" for name, test in _LATEST_TIMES.items())
@@ -73,8 +77,8 @@ def start_court_activity(
     """Keep daily counts per court in ``COURT_ACTIVITY``; equal movements count once."""
     added = {name: f"old.{name} + new.{name}" for name in _DAILY_COUNTS}
 
-    def apply(batch: DataFrame, store: Store) -> None:
-        with store.transaction() as tables:
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        with store.transaction(progress) as tables:
             new = tables.append(SEEN_MOVEMENTS, _unseen(batch, tables.read(SEEN_MOVEMENTS)))
             tables.upsert(COURT_ACTIVITY, _daily_counts(new, sources.reopened()), added)
 
@@ -101,4 +105,5 @@ def _daily_counts(entries: DataFrame, sources: Sources) -> DataFrame:
     counts = {name: f"count_if({test})" for name, test in _DAILY_COUNTS.items()}
     per_case = aggregate(entries, ["id_processo", "dia"], **counts)
     totals = {name: f"sum({name})" for name in _DAILY_COUNTS}
-    return aggregate(per_case.join(case_courts(sources), "id_processo"), COURT_ACTIVITY.key, **totals)
+    in_courts = per_case.join(case_courts(sources), "id_processo")
+    return aggregate(in_courts, COURT_ACTIVITY.key, **totals)

@@ -16,7 +16,7 @@ from docketry.period import Period
 from docketry.plans import milestones
 from docketry.plans.classification import LEGACY_WINDOW_END, classify_legacy
 from docketry.plans.histories import IS_LEGACY_OUTCOME, with_code_paths
-from docketry.sources.store import Store
+from docketry.sources.store import Progress, Store
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
 
@@ -34,9 +34,8 @@ LEGACY_LABELS = Table(
 )
 
 # A hearing that merely arrives twice, with the same result, has not been reprocessed.
-_SAME_RESULT = " AND ".join(
-    f"old.{name} <=> new.{name}" for name in ("data_calculo", "classificacao", "hash_condicoes_sinal")
-)
+_RESULT = ("data_calculo", "classificacao", "hash_condicoes_sinal")
+_SAME_RESULT = " AND ".join(f"old.{name} <=> new.{name}" for name in _RESULT)
 _REDELIVERED = {
     name: f"if({_SAME_RESULT}, old.{name}, {value})" for name, value in RECALCULATED.items()
 }
@@ -47,8 +46,8 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Label each batch of hearings against the complete sources, upsert the fact and log it."""
 
-    def apply(batch: DataFrame, store: Store) -> None:
-        with logged(store, run) as attempt:
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        with logged(store, run, progress) as attempt:
             arrived, tally = attempt.tables.stage(batch.distinct(), rows="count(*)")
             histories = sources.reopened().narrowed_to(arrived, tally["rows"])
             labelled = label(histories, Period(run.as_of), run.version, arrived)
@@ -65,11 +64,12 @@ def start_legacy_labels(
     On the first start, the period's hearings are labelled from judgment bookings alone.
     """
     if store.snapshot().is_empty(LEGACY_LABELS):
+        by_bookings = classify_legacy(sources, period, [milestones.LEGACY_BOOKING])
         with store.transaction() as tables:
-            tables.append(LEGACY_LABELS, classify_legacy(sources, period, [milestones.LEGACY_BOOKING]))
+            tables.append(LEGACY_LABELS, by_bookings)
 
-    def apply(outcomes: DataFrame, store: Store) -> None:
-        with store.transaction() as tables:
+    def apply(outcomes: DataFrame, progress: Progress) -> None:
+        with store.transaction(progress) as tables:
             hearings = tables.read(LEGACY_LABELS)
             windows = Windows(hearings, "id_processo", "dt_audiencia", LEGACY_WINDOW_END)
             days = daily_digest(outcomes, "id_processo", "dt_atualizacao")

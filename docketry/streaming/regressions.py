@@ -9,7 +9,7 @@ from docketry.operators.combine import aggregate
 from docketry.operators.constraints import Table
 from docketry.operators.sequences import top_per_key
 from docketry.sources.schemas import RUN_LOG_COLUMNS, ddl
-from docketry.sources.store import Store
+from docketry.sources.store import Progress, Store
 from docketry.streaming import runner
 
 # What is kept of a run; the fields that order runs come first.
@@ -62,14 +62,14 @@ def start_regression_watch(
     """Keep ``CURRENT_ALERTS`` up to date as runs are logged."""
     key = list(CURRENT_ALERTS.key)
 
-    def apply(runs: DataFrame, store: Store) -> None:
+    def apply(runs: DataFrame, progress: Progress) -> None:
         latest = aggregate(
             top_per_key(runs, key, NEWEST_FIRST, 2),
             key,
             ultimas=f"sort_array(collect_list(struct({', '.join(_RUN)})), false)",
         )
         counts = aggregate(runs, key, qtd_execucoes="count(*)")
-        with store.transaction() as tables:
+        with store.transaction(progress) as tables:
             tables.upsert(CURRENT_ALERTS, latest.join(counts, key), _MERGED)
 
     successes = log.where(SUCCEEDED).select(*key, *_RUN)

@@ -1,42 +1,66 @@
-"""Applying each micro-batch to a store exactly once."""
+"""Reading source tables as streams, and applying each micro-batch to a store exactly once."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.sources import schemas
-from docketry.sources.store import Store
+from docketry.sources.folder import Folder
+from docketry.sources.store import Progress, Store
+from docketry.sources.tables import open_sources, table_folder
+
+# A backlog is taken in at least this many batches of at most this many files, so that a stop
+# loses little work.
+_BACKLOG_BATCHES = 3
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream of a source table's rows."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.COLUMNS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return (
+        spark.readStream.schema(schemas.ddl(schemas.COLUMNS[table]))
+        .option("maxFilesPerTrigger", files_per_batch or _MAX_FILES_PER_BATCH)
+        # Spark would otherwise skip a file whose time stamp is a week behind the newest one's.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+    )
+
+
+def table_stream(location: str, table: str, store: Store) -> DataFrame:
+    """A source table as a stream that feeds ``store``.
+
+    Spark streams folders only. A table that is a single file, or lives in a catalog, is taken as
+    an extract: it is copied into the store once, in several files.
+    """
+    spark = store.spark
+    folder = table_folder(spark, location, table) or _extracted(location, table, store)
+    files = len(spark.read.schema(schemas.ddl(schemas.COLUMNS[table])).parquet(folder).inputFiles())
+    per_batch = min(math.ceil(files / _BACKLOG_BATCHES), _MAX_FILES_PER_BATCH)
+    return read_stream(spark, table, folder, per_batch)
 
 
 def start(
     rows: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[DataFrame, Store], None],
+    apply: Callable[[DataFrame, Progress], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``apply(batch, store)``, which must make its changes in one transaction.
+    """Start calling ``apply(batch, progress)``, which must commit its changes with ``progress``.
 
     The query takes what has arrived and stops, or keeps looking at an interval such as
-    ``every="1 minute"``. Its progress is kept in the store under ``name``, so starting it again
-    resumes. Spark may then deliver the last batch once more; as the batch's number is committed
+    ``every="1 minute"``. Its position is kept in the store under ``name``, so starting it again
+    resumes. Spark may then deliver the last batch once more; as the batch's number was committed
     together with its changes, that delivery is skipped.
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        if number > store.snapshot().last_batches.get(name, -1):
-            apply(batch, store.for_batch(name, number))
+        if number > store.snapshot().progress.get(name, -1):
+            apply(batch, {name: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -45,3 +69,15 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _extracted(location: str, table: str, store: Store) -> str:
+    extracts = Folder(store.spark, f"{store.path}/extracts/{table}")
+    for name in extracts.names():
+        if extracts.exists(f"{name}/_SUCCESS"):
+            return extracts / name
+    rows = open_sources(store.spark, location)[table]
+    folder = extracts / extracts.new_subfolder()
+    rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder

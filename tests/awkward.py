@@ -38,6 +38,8 @@ _TEXTS = [
     "Devolvido o mandado",
     "",
 ]
+# Effective rates in hundredths of a percent, most of them on the edge of a grade.
+_RATES = [7900, 8000, 8300, 8500, 8713, 9200, 9700, 9800]
 _DUE_TIMES = ["2024-10-03", "2025-02-13", "2025-03-12 23:59:59", "2025-03-13", "2025-06-01", None]
 
 
@@ -64,7 +66,8 @@ def _add_calendar(court: Court) -> None:
     court.closure((30, 2, 2024), (5, 3, None))
     court.closure((26, 9, None), (30, None, 1999), id_municipio=10)
     court.closure((4, 3, 2025), (12, 3, None), id_orgao_julgador=2, in_suspende_audiencia="N")
-    court.closure((6, 2, 2025), (13, 2, None), id_orgao_julgador=1, id_municipio=10, in_ativo="true")
+    court.closure((6, 2, 2025), (13, 2, None), id_orgao_julgador=1, id_municipio=10)
+    court.closure((14, 2, 2025), in_ativo="true", in_suspende_prazo="true")
     court.closure((1, 3, 2024), (10, 5, None), id_orgao_julgador=3)
     court.closure((23, 9, 2024), id_estado=19)
     court.closure((24, 9, 2024), in_suspende_prazo="N", in_suspende_audiencia="true")
@@ -104,9 +107,11 @@ def _add_runs(court: Court, pick: random.Random, installation: str, runs: int) -
         name, version = f"{installation}-{number}", pick.choice(["2.0", "2.0", "2.1"])
         status = pick.choice(["SUCESSO"] * 7 + ["FALHA", "FALHA: disco", "PARCIAL", "sucesso"])
         processed = pick.choice([0, 3, 100, 100, 800, 20_000])
-        effective = processed * pick.choice([7900, 8000, 8300, 8500, 8713, 9200, 9700, 9800]) // 10_000
+        effective = processed * pick.choice(_RATES) // 10_000
         fields = [seal or "", name, version, status, processed, effective, processed - effective]
         previous, seal = seal, hashlib.sha256("|".join(map(str, fields)).encode()).hexdigest()
+        jump = pick.choice([-1, 1, 45, 46])
+        retried = pick.choice([None, f"base-{pick.randrange(runs + 5)}"] * 3 + [name])
         court.run(
             name,
             ended,
@@ -119,8 +124,8 @@ def _add_runs(court: Court, pick: random.Random, installation: str, runs: int) -
             qtd_classificadas_adiada=processed - effective + (pick.random() < 0.03),
             duracao_ms=pick.choice([300, 900_000, 3_000_000, 3_000_001, 3_600_000, 3_600_001]),
             watermark_entrada_dt_audiencia=datetime(2024, 1, 1, 23),
-            watermark_saida_dt_audiencia=datetime(2024, 1, 1) + timedelta(pick.choice([-1, 1, 45, 46])),
-            id_execucao_reprocessada=pick.choice([None, f"base-{pick.randrange(runs + 5)}"] * 3 + [name]),
+            watermark_saida_dt_audiencia=datetime(2024, 1, 1) + timedelta(days=jump),
+            id_execucao_reprocessada=retried,
             hash_anterior=seal if pick.random() < 0.03 else previous,
             hash_log=seal,
         )
@@ -138,9 +143,9 @@ def _spoil(court: Court, pick: random.Random) -> None:
         schemas.RUN_LOG: len(schemas.RUN_LOG_REQUIRED),
     }
     for table, leading in kept.items():
-        rows = court.rows[table]
+        rows, optional = court.rows[table], list(schemas.COLUMNS[table])[leading:]
         for row in rows:
-            row.update({c: None for c in list(schemas.COLUMNS[table])[leading:] if pick.random() < 0.02})
+            row.update({name: None for name in optional if pick.random() < 0.02})
         if not leading:
             rows.extend(pick.choices(rows, k=len(rows) // 5))
         pick.shuffle(rows)

@@ -59,7 +59,7 @@ class Court:
             self.add(schemas.COURTS, court, f" Vara {court}\t ", town)
             self.add(schemas.ROOMS, court, court)
         for person, flags in enumerate(("", "NS", "SS", "N"), start=1):
-            papers = [{"ds_nome_pessoa": f" Nome {n} ", "in_principal": f} for n, f in enumerate(flags)]
+            papers = [(f" Nome {number} ", flag) for number, flag in enumerate(flags)]
             self.add(schemas.PEOPLE, person, f"Pessoa {person}", f"login{person}", papers)
         for kind in codes.KNOWN_TYPES:
             self.code("tipo_audiencia", kind, f"Tipo{codes.REMOTE_MARKER * (kind > 19)} {kind}")
@@ -85,7 +85,9 @@ class Court:
         self.add(schemas.CASES, case, f"caso-{case}", 1, 1, 1, "D", **columns)
         return case
 
-    def held(self, case: int, kind: int, start: str | datetime, room: int = 1, **columns: Any) -> int:
+    def held(
+        self, case: int, kind: int, start: str | datetime, room: int = 1, **columns: Any
+    ) -> int:
         hearing, begin = next(self._ids), at(start)
         times = begin, begin + timedelta(minutes=30), begin - timedelta(days=30)
         self.add(schemas.HEARINGS, hearing, case, kind, room, JUDGE, "F", *times, **columns)

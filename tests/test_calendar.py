@@ -10,56 +10,62 @@ from docketry.plans.calendar import all_windows
 from docketry.sources import schemas
 from docketry.sources.tables import open_sources
 from tests.court import Court
+from tests.support import rows_of
 
-ONE_DAY = (None, None, None)
 MONDAY = "2024-03-04"
 
-# The hearing's date, the court's rules as (start, end, other columns), and the deadline.
+
+def rule(start, end=(None, None, None), **columns):
+    return start, end, columns
+
+
+# The hearing's date, its deadline, and the court's rules.
 DEADLINES = {
-    "an ordinary week": (MONDAY, [], "2024-03-07"),
-    "over a weekend": ("2024-03-07", [], "2024-03-12"),
-    "from a Saturday": ("2024-03-09", [], "2024-03-13"),
-    "a holiday on the day itself": (MONDAY, [((4, 3, 2024), ONE_DAY, {})], "2024-03-07"),
-    "a yearly holiday": (MONDAY, [((5, 3, None), ONE_DAY, {})], "2024-03-08"),
-    "a holiday of another year": (MONDAY, [((5, 3, 2023), ONE_DAY, {})], "2024-03-07"),
-    "a range with only an end day": (MONDAY, [((5, 3, 2024), (6, None, None), {})], "2024-03-11"),
+    "an ordinary week": (MONDAY, "2024-03-07"),
+    "over a weekend": ("2024-03-07", "2024-03-12"),
+    "from a Saturday": ("2024-03-09", "2024-03-13"),
+    "a holiday on the day itself": (MONDAY, "2024-03-07", rule((4, 3, 2024))),
+    "a yearly holiday": (MONDAY, "2024-03-08", rule((5, 3, None))),
+    "a holiday of another year": (MONDAY, "2024-03-07", rule((5, 3, 2023))),
+    "a range with only an end day": (MONDAY, "2024-03-11", rule((5, 3, 2024), (6, None, None))),
     "a recess and New Year": (
         "2024-12-27",
-        [((20, 12, None), (31, 12, None), {}), ((1, 1, None), ONE_DAY, {})],
         "2025-01-06",
+        rule((20, 12, None), (31, 12, None)),
+        rule((1, 1, None)),
     ),
-    "a dated range across years": ("2024-12-19", [((20, 12, 2024), (20, 1, 2025), {})], "2025-01-23"),
-    "a yearly range across years": ("2024-12-19", [((20, 12, None), (20, 1, None), {})], "2024-12-24"),
-    "the leap day in a leap year": ("2024-02-27", [((29, 2, None), ONE_DAY, {})], "2024-03-04"),
-    "a range to the leap day otherwise": ("2023-02-24", [((27, 2, None), (29, 2, None), {})], "2023-03-01"),
-    "an impossible start": (MONDAY, [((30, 2, 2024), (9, 3, None), {})], "2024-03-07"),
-    "an absurd end year": (MONDAY, [((5, 3, 2024), (5, 3, 2_000_000_000), {})], "2024-03-07"),
-    "another state": (MONDAY, [((5, 3, 2024), ONE_DAY, {"id_estado": 19})], "2024-03-07"),
-    "another town": (MONDAY, [((5, 3, 2024), ONE_DAY, {"id_municipio": 10})], "2024-03-07"),
-    "an inactive rule": (MONDAY, [((5, 3, 2024), ONE_DAY, {"in_ativo": "s"})], "2024-03-07"),
-    "hearings stopped only": (MONDAY, [((5, 3, 2024), ONE_DAY, {"in_suspende_prazo": None})], "2024-03-08"),
-    "the sixtieth day": (MONDAY, [((5, 3, 2024), (30, 4, None), {})], "2024-05-03"),
-    "beyond the sixtieth day": (MONDAY, [((5, 3, 2024), (1, 5, None), {})], None),
-    "closed for millennia": (MONDAY, [((1, 1, 1900), (31, 12, 9999), {})], None),
+    "dated, across years": ("2024-12-19", "2025-01-23", rule((20, 12, 2024), (20, 1, 2025))),
+    "yearly, across years": ("2024-12-19", "2024-12-24", rule((20, 12, None), (20, 1, None))),
+    "the leap day in a leap year": ("2024-02-27", "2024-03-04", rule((29, 2, None))),
+    "up to a missing leap day": ("2023-02-24", "2023-03-01", rule((27, 2, None), (29, 2, None))),
+    "an impossible start": (MONDAY, "2024-03-07", rule((30, 2, 2024), (9, 3, None))),
+    "an absurd end year": (MONDAY, "2024-03-07", rule((5, 3, 2024), (5, 3, 2_000_000_000))),
+    "another state": (MONDAY, "2024-03-07", rule((5, 3, 2024), id_estado=19)),
+    "another town": (MONDAY, "2024-03-07", rule((5, 3, 2024), id_municipio=10)),
+    "an inactive rule": (MONDAY, "2024-03-07", rule((5, 3, 2024), in_ativo="s")),
+    "hearings stopped only": (MONDAY, "2024-03-08", rule((5, 3, 2024), in_suspende_prazo=None)),
+    "the sixtieth day": (MONDAY, "2024-05-03", rule((5, 3, 2024), (30, 4, None))),
+    "beyond the sixtieth day": (MONDAY, None, rule((5, 3, 2024), (1, 5, None))),
+    "closed for millennia": (MONDAY, None, rule((1, 1, 1900), (31, 12, 9999))),
 }
 
 
 @pytest.fixture(scope="module")
 def deadlines(spark, tmp_path_factory):
     court = Court()
-    for own, (name, (day, rules, _)) in enumerate(DEADLINES.items(), start=100):
+    for own, (name, (day, _, *rules)) in enumerate(DEADLINES.items(), start=100):
         court.add(schemas.COURTS, own, name, own)
         court.add(schemas.ROOMS, own, own)
         court.held(court.case(nr_processo=name), 6, f"{day} 10:00", room=own)
         for start, end, columns in rules:
             court.closure(start, end, id_orgao_julgador=own, **columns)
     sources = open_sources(spark, court.write(tmp_path_factory.mktemp("calendar")))
-    return {row.nr_processo: row.dt_limite_janela for row in all_windows(sources, Period()).collect()}
+    return dict(rows_of(all_windows(sources, Period()), "nr_processo", "dt_limite_janela"))
 
 
 @pytest.mark.parametrize("name", DEADLINES)
 def test_deadline(deadlines, name):
-    expected = DEADLINES[name][2]
+    expected = DEADLINES[name][1]
     assert deadlines[name] == (expected and date.fromisoformat(expected))
 
 

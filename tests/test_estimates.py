@@ -32,7 +32,8 @@ def test_postponement_risk_beats_the_base_rate_on_later_hearings(spark, data_dir
 
     postponed = scored.status == "Adiada"
     hits, misses = postponed.sum(), (~postponed).sum()
-    area_under_roc = (scored.prob_adiada.rank()[postponed].sum() - hits * (hits + 1) / 2) / (hits * misses)
+    rank_sum = scored.prob_adiada.rank()[postponed].sum()
+    area_under_roc = (rank_sum - hits * (hits + 1) / 2) / (hits * misses)
     assert len(scored) == len(labels) - len(past)
     assert area_under_roc >= 0.70
     base_error = ((postponed - (past.status == "Adiada").mean()) ** 2).mean()
@@ -56,19 +57,21 @@ def test_the_volume_forecast_beats_the_recent_mean(spark, data_dir):
     location = data_dir / "sf0.1"
     held = select(
         """SELECT id_orgao_julgador, dt_inicio FROM tb_processo_audiencia
-           JOIN tb_sala_fisica USING (id_sala_fisica) JOIN tb_orgao_julgador USING (id_orgao_julgador)
-           WHERE cd_status_audiencia = 'F' AND dt_inicio::DATE BETWEEN '2025-01-17' AND '2025-03-13'""",
+           JOIN tb_sala_fisica USING (id_sala_fisica)
+           JOIN tb_orgao_julgador USING (id_orgao_julgador)
+           WHERE cd_status_audiencia = 'F'
+             AND dt_inicio::DATE BETWEEN '2025-01-17' AND '2025-03-13'""",
         location,
     )
     before = held[held.dt_inicio < "2025-02-14"]
 
     days = models.hearing_volume_forecast(spark, str(location)).toPandas()
 
-    recent_mean = days.id_orgao_julgador.map(before.groupby("id_orgao_julgador").size() / 28).fillna(0)
+    recent_mean = days.id_orgao_julgador.map(before.id_orgao_julgador.value_counts() / 28).fillna(0)
     assert len(days) == 180 * 28
     assert days.qtd_real.sum() == len(held) - len(before)
-    error, plain_error = (((days.qtd_real - guess) ** 2).mean() for guess in (days.qtd_prevista, recent_mean))
-    assert error < 0.5 * plain_error
+    error = ((days.qtd_real - days.qtd_prevista) ** 2).mean()
+    assert error < 0.5 * ((days.qtd_real - recent_mean) ** 2).mean()
 
 
 def test_the_volume_forecast_knows_nothing_from_after_the_cutoff(spark, awkward):
@@ -81,9 +84,10 @@ def test_the_volume_forecast_knows_nothing_from_after_the_cutoff(spark, awkward)
             "if(dt_inicio < '2025-02-14', cd_status_audiencia, 'M') AS cd_status_audiencia",
         )
     )
-    earlier = Sources(spark, lambda table: known_then if table == schemas.HEARINGS else sources[table])
+    earlier = Sources(spark, lambda name: known_then if name == schemas.HEARINGS else sources[name])
 
-    now, then = (rows_of(volume.forecast(s, cutoff, 28).drop("qtd_real")) for s in (sources, earlier))
+    now = rows_of(volume.forecast(sources, cutoff, 28).drop("qtd_real"))
+    then = rows_of(volume.forecast(earlier, cutoff, 28).drop("qtd_real"))
 
     assert now == then
     assert min(expected for *_, expected in now) >= 0
@@ -98,7 +102,8 @@ def test_predicted_durations_beat_each_installations_median(spark, data_dir, sca
     )
     runs = models.run_duration_model(spark, str(data_dir / scale)).toPandas()
 
-    medians = runs.fonte.map(past.groupby("fonte").duracao_ms.median()).fillna(past.duracao_ms.median())
+    own_medians = runs.fonte.map(past.groupby("fonte").duracao_ms.median())
+    medians = own_medians.fillna(past.duracao_ms.median())
     error = (runs.duracao_ms - runs.duracao_prevista_ms).abs().mean()
     assert error < 0.6 * (runs.duracao_ms - medians).abs().mean()
 
@@ -121,16 +126,18 @@ def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir
     location = data_dir / "sf0.01"
     statement = expand(
         """SELECT id_tipo_audiencia,
-                  list_sort(list((epoch_us(dt_desfecho) - epoch_us(dt_inicio)) // 1000000)) AS delays
-           FROM {{first_ruling_after_hearing}} JOIN tb_processo_audiencia USING (id_processo_audiencia)
+                  list_sort(list((epoch_us(dt_desfecho) - epoch_us(dt_inicio)) // 1000000))
+           FROM {{first_ruling_after_hearing}}
+           JOIN tb_processo_audiencia USING (id_processo_audiencia)
            WHERE dt_desfecho IS NOT NULL GROUP BY 1"""
     )
     delays = dict(row.values() for row in run_sql(statement, str(location)).to_pylist())
 
     found = comparison.approx_ruling_delay_quantiles(spark, str(location)).collect()
 
-    assert {kind: count for kind, count, *_ in found} == {kind: len(d) for kind, d in delays.items()}
+    assert len(found) == len(delays)
     for kind, count, *estimates in found:
+        assert count == len(delays[kind])
         for level, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in delays[kind]
             assert bisect_right(delays[kind], estimate) >= (level - 0.005) * count - 1

@@ -69,7 +69,7 @@ def test_phrases_are_no_patterns(spark):
     assert list(spark.sql(f"SELECT {', '.join(tests)}").first()) == [True, False, False, False]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "two\nlines", 7, 1e-9, date(2024, 2, 29)])
+@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "a\nb", 7, 1e-9, date(2024, 2, 29)])
 def test_literals_read_back(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value
 

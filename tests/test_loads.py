@@ -64,7 +64,8 @@ def loaded(after_two_loads, store):
 
 
 def test_loads_follow_the_watermark_and_ignore_scheduled_hearings(after_two_loads):
-    assert rows_of(after_two_loads.read(PUBLISHED), "id_processo_audiencia", "status", "dta_ref") == [
+    published = after_two_loads.read(PUBLISHED)
+    assert rows_of(published, "id_processo_audiencia", "status", "dta_ref") == [
         (ON_TIME, "Efetiva", "2024-03-08"),
         (NEXT_WEEK, "Adiada", "2024-04-01"),
         (STILL_BOOKED, "Programada", "2024-03-08"),
@@ -79,7 +80,8 @@ def test_each_load_is_logged_sealed_and_measured(after_two_loads):
     assert log.count() == 2
     assert run_audit.chain_breaks(log).count() == 0
     metrics = after_two_loads.read(INTEGRITY_METRICS)
-    assert rows_of(metrics, "pct_classificadas_efetiva", "pct_regressao_vs_anterior", "status_alerta") == [
+    figures = "pct_classificadas_efetiva", "pct_regressao_vs_anterior", "status_alerta"
+    assert rows_of(metrics, *figures) == [
         (0.0, -100.0, "ALERTA: Regressão > 5%"),
         (100.0, None, "OK"),
     ]
@@ -113,7 +115,8 @@ def test_dashboards_and_views_read_a_store(spark, location, after_two_loads):
 def test_a_repair_fills_the_gap_and_renews_stale_labels(loaded, sources):
     loads.repair(sources, loaded, Run(LATER), days=8)
 
-    assert rows_of(loaded.read(FACT), "id_processo_audiencia", "classificacao", "nro_reprocessamento") == [
+    fact = loaded.read(FACT)
+    assert rows_of(fact, "id_processo_audiencia", "classificacao", "nro_reprocessamento") == [
         (ON_TIME, "Adiada", 2),
         (PASSED_OVER, "Efetiva", 1),
         (NEXT_WEEK, "Adiada", 2),
@@ -206,7 +209,8 @@ def test_old_successes_are_archived_with_their_metrics_gone(spark, store, tmp_pa
         retention.expire_runs(store, datetime(2025, 3, 14, tzinfo=UTC))
         assert rows_of(store.read(state.RUN_ARCHIVE), "id_execucao") == [("expired",)]
         assert store.read(RUN_LOG).count() == 3
-        assert set(rows_of(store.read(RUN_METRICS), "id_execucao")) == {("just kept",), ("old failure",)}
+        graded = rows_of(store.read(RUN_METRICS), "id_execucao")
+        assert set(graded) == {("just kept",), ("old failure",)}
         assert store.read(INTEGRITY_METRICS).count() == 1
 
     with pytest.raises(ConstraintError, match="without a logged run"):
@@ -214,13 +218,19 @@ def test_old_successes_are_archived_with_their_metrics_gone(spark, store, tmp_pa
 
 
 def test_the_type_mapping_keeps_descriptions_and_refuses_unknown_categories(spark, store):
-    columns = "id_tipo_audiencia int, categoria_regra string, descricao string"
-    type_mapping.upsert_mapping(store, spark.createDataFrame([(5, "Não Mapeado", None)], columns))
+    def edited(category):
+        return spark.sql(
+            "SELECT 5 AS id_tipo_audiencia, :category AS categoria_regra, "
+            "'Definido' AS status_no_documento, 'a rever' AS notas",
+            args={"category": category},
+        )
+
+    type_mapping.upsert_mapping(store, edited("Não Mapeado"))
     type_mapping.upsert_mapping(store, type_mapping.known_types(spark, LATER))
     with pytest.raises(ConstraintError, match="categoria"):
-        type_mapping.upsert_mapping(store, spark.createDataFrame([(6, "Outra", None)], columns))
+        type_mapping.upsert_mapping(store, edited("Outra"))
 
     assert rows_of(store.read(state.TYPE_MAPPING).where("id_tipo_audiencia IN (5, 6)")) == [
-        (5, "UNA", None, "presencial", LATER),
-        (6, "Instrução", "Instrução", "presencial", LATER),
+        (5, "UNA", None, "presencial", "Definido", LATER, None),
+        (6, "Instrução", "Instrução", "presencial", None, LATER, None),
     ]

@@ -41,7 +41,7 @@ def timed_rows(seed: int, count: int) -> list[tuple]:
 def test_timeline_measures(spark, ahead):
     probes, events = timed_rows(1, 300), timed_rows(2, 300)
     history = spark.createDataFrame(events, TIMED)
-    measures = {"lowest": Measure("min", "id"), "highest": Measure("max", "id"), "n": Measure("sum", "1")}
+    measures = {"low": Measure("min", "id"), "high": Measure("max", "id"), "n": Measure("sum", "1")}
     daily = {f"daily_{name}": measure for name, measure in measures.items()}
 
     found = (look_ahead if ahead else look_back)(
@@ -70,8 +70,8 @@ def test_windows_meet_the_events_inside_them(spark):
         (n, key, start, start and start + timedelta(days=pick.choice([0, 2, 12]), hours=5))
         for n, key, start in timed_rows(5, 200)
     ]
-    rows = spark.createDataFrame(spans, "id long, key long, opens timestamp_ntz, closes timestamp_ntz")
-    windows = Windows(rows, "key", "opens", "closes")
+    schema = "id long, key long, opens timestamp_ntz, closes timestamp_ntz"
+    windows = Windows(spark.createDataFrame(spans, schema), "key", "opens", "closes")
 
     days = daily_digest(windows.nearby(spark.createDataFrame(events, TIMED), "time"), "key", "time")
     found = windows.join(days, "time", "left").groupBy("id").agg({"time": "count"})
@@ -103,7 +103,8 @@ def test_business_days(spark):
     expected = []
     for n, calendar, day, span in asked:
         dates = [day + timedelta(days=ahead + 1) for ahead in range(HORIZON_DAYS)]
-        closed = {d for d in dates for c, first, last in closures if c == calendar and first <= d <= last}
+        own = [(first, last) for c, first, last in closures if c == calendar]
+        closed = {d for d in dates for first, last in own if first <= d <= last}
         working = [d for d in dates if d.weekday() < 5 and d not in closed]
         within = sum((d - day).days <= span for d in working) if span <= HORIZON_DAYS else None
         first, *_, tenth = (working + [None] * 10)[:10]
@@ -115,7 +116,8 @@ def test_business_days(spark):
 @pytest.mark.parametrize("n", [1, 3, 7])
 def test_aggregates_over_previous_rows(spark, n):
     pick = random.Random(n)
-    rows = [(i, pick.choice("aaab"), pick.choice([0, 0, 0, 1, 2, 5, 5, 5, i]), i * i) for i in range(200)]
+    busy_days = [0, 0, 0, 1, 2, 5, 5, 5]
+    rows = [(i, pick.choice("aaab"), pick.choice([*busy_days, i]), i * i) for i in range(200)]
     frame = spark.createDataFrame(rows, "id long, key string, day long, value long")
 
     found = over_previous(frame, ["key"], "day", "day, id", n, total="sum(value)")

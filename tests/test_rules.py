@@ -208,7 +208,8 @@ def test_hearings_held_in_turn_are_each_judged_by_their_own_next(spark, tmp_path
     court = Court()
     case, backdated = court.case(), court.case()
     starts = [datetime(2024, 1, 8, 10) + timedelta(weeks=n) for n in range(3)]
-    hearings = [court.held(case, 5, start, dt_marcacao=start - timedelta(days=6)) for start in starts]
+    notice = timedelta(days=6)
+    hearings = [court.held(case, 5, start, dt_marcacao=start - notice) for start in starts]
     court.booked(case, 6, starts[-1] + timedelta(days=1))
     hearings.append(court.held(backdated, 5, START, dt_marcacao=datetime.fromisoformat(SOON)))
 

@@ -62,21 +62,24 @@ def test_calendar_flags_may_be_booleans(spark, one_hearing):
 
 def test_normalised_catalog_tables_give_the_same_reports(spark, awkward):
     flat = open_sources(spark, awkward)
-    courts = flat[schemas.COURTS]
+    cases, courts, people = flat[schemas.CASES], flat[schemas.COURTS], flat[schemas.PEOPLE]
     tables = {name: flat[name] for name in schemas.COURT_TABLES if name != schemas.CATALOGUE} | {
-        "tb_processo": flat[schemas.CASES].select("id_processo", "nr_processo", "id_agrupamento_fase"),
-        "tb_processo_trf": flat[schemas.CASES].withColumnRenamed("id_processo", "id_processo_trf"),
-        "tb_orgao_julgador": courts.selectExpr("* EXCEPT (id_municipio)", "id_orgao_julgador id_localizacao"),
+        "tb_processo": cases.select("id_processo", "nr_processo", "id_agrupamento_fase"),
+        "tb_processo_trf": cases.withColumnRenamed("id_processo", "id_processo_trf"),
+        "tb_orgao_julgador": courts.selectExpr(
+            "* EXCEPT (id_municipio)", "id_orgao_julgador AS id_localizacao"
+        ),
         "tb_localizacao": spark.range(1, 4).selectExpr("id id_localizacao", "id + 10 id_endereco"),
         "tb_endereco": spark.range(1, 3).selectExpr("id + 10 id_endereco", "id + 20 id_cep"),
         "tb_cep": courts.selectExpr("id_orgao_julgador + 20 id_cep", "id_municipio"),
-        "tb_usuario_login": flat[schemas.PEOPLE].drop("documentos"),
-        "tb_pess_doc_identificacao": flat[schemas.PEOPLE].selectExpr(
-            "id_usuario id_pessoa", "inline(documentos)"
+        "tb_usuario_login": people.drop("documentos"),
+        "tb_pess_doc_identificacao": people.selectExpr(
+            "id_usuario AS id_pessoa", "inline(documentos)"
         ),
     }
     for name, description in CODE_LIST_NAMES.items():
-        listing = flat.code_list(name).selectExpr(f"codigo id_{name}", f"descricao {description}", "in_ativo")
+        own_names = {"codigo": f"id_{name}", "descricao": description}
+        listing = flat.code_list(name).withColumnsRenamed(own_names)
         tables[f"tb_{name}"] = listing.drop("in_ativo") if name == "evento" else listing
     for name, rows in tables.items():
         rows.createOrReplaceGlobalTempView(name)
@@ -91,7 +94,7 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     pick = random.Random(1)
     pieces = [*",\"'\\\n\r\t #é;", "\r\n", "\\N", "null", "\ufeff", "\x00", "\u2028", "😀", '""']
     texts = [None, "", *pieces, *("".join(pick.choices(pieces, k=4)) for _ in range(2000))]
-    columns = {"id": "bigint", "a": "string", "moment": "timestamp_ntz", "day": "date", "z": "string"}
+    columns = {"id": "bigint", "a": "string", "at": "timestamp_ntz", "day": "date", "z": "string"}
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(n, text, moment, None, text) for n, text in enumerate(texts)]
 

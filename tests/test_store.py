@@ -96,9 +96,9 @@ def test_the_slower_of_two_writers_fails(store, items):
 
 def test_the_newest_of_many_commits_is_found(store):
     for number in range(20):
-        with store.for_batch("stream", number).transaction():
+        with store.transaction({"stream": number}):
             pass
-        assert store.snapshot().last_batches == {"stream": number}
+        assert store.snapshot().progress == {"stream": number}
 
 
 def test_compaction_keeps_the_rows_and_frees_the_files(store, items):

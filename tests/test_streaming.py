@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from docketry.jobs.run_log import Run
 from docketry.jobs.state import FACT, RUN_LOG
@@ -11,7 +12,7 @@ from docketry.period import WHOLE_HISTORY
 from docketry.sources import schemas
 from docketry.sources.tables import open_sources, table_path
 from docketry.sql_specs import spec
-from docketry.streaming import diligences, docket, labels, regressions
+from docketry.streaming import diligences, docket, labels, queries, regressions
 from docketry.streaming.runner import read_stream
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -67,8 +68,26 @@ def test_fact_load_even_with_hearings_delivered_twice(feed, store):
     first, second = in_halves(schemas.HEARINGS)
     run_with_a_crash(start, store, feed, first, first + second + second)
 
-    feed.assert_leaves(store.read(FACT), "streamed_facts")
-    assert rows_of(store.read(RUN_LOG), "nro_execucao", "status") == [(1, "SUCESSO"), (2, "SUCESSO")]
+    feed.assert_leaves(store.read(FACT), "stream_fact_load")
+    assert rows_of(store.read(RUN_LOG), "status") == [("SUCESSO",), ("SUCESSO",)]
+
+
+def test_a_batch_that_failed_is_logged_and_taken_again(feed, store, monkeypatch):
+    def start():
+        return labels.start_fact_load(feed.stream(schemas.HEARINGS), feed.sources, store, Run())
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    for half in (0, 1):
+        feed.deliver(schemas.HEARINGS, half)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(labels, "label", fail)
+        start().awaitTermination()
+    start().awaitTermination()
+
+    feed.assert_leaves(store.read(FACT), "stream_fact_load")
+    assert rows_of(store.read(RUN_LOG), "nro_execucao", "status") == [(1, "FALHA"), (2, "SUCESSO")]
 
 
 def test_legacy_labels(feed, store):
@@ -77,7 +96,7 @@ def test_legacy_labels(feed, store):
         return labels.start_legacy_labels(movements, feed.sources, store, WHOLE_HISTORY)
 
     run_with_a_crash(start, store, feed, *in_halves(schemas.MOVEMENTS))
-    feed.assert_leaves(store.read(labels.LEGACY_LABELS), "streamed_legacy_labels")
+    feed.assert_leaves(store.read(labels.LEGACY_LABELS), "stream_legacy_labels")
 
 
 def test_case_state(feed, store):
@@ -85,7 +104,7 @@ def test_case_state(feed, store):
         return docket.start_case_state(feed.stream(schemas.MOVEMENTS), store)
 
     run_with_a_crash(start, store, feed, *in_halves(schemas.MOVEMENTS))
-    feed.assert_leaves(store.read(docket.CASE_STATE), "case_state")
+    feed.assert_leaves(store.read(docket.CASE_STATE), "stream_case_signal_state")
 
 
 def test_court_activity_counts_a_repeated_delivery_once(feed, store):
@@ -94,7 +113,7 @@ def test_court_activity_counts_a_repeated_delivery_once(feed, store):
 
     first, second = in_halves(schemas.MOVEMENTS)
     run_with_a_crash(start, store, feed, first, first + second)
-    feed.assert_leaves(store.read(docket.COURT_ACTIVITY), "court_activity")
+    feed.assert_leaves(store.read(docket.COURT_ACTIVITY), "stream_daily_court_activity")
 
 
 def test_diligence_join_whichever_side_comes_first(feed, store):
@@ -105,7 +124,7 @@ def test_diligence_join_whichever_side_comes_first(feed, store):
         return diligences.start_diligence_join(*streams, feed.sources, store, WHOLE_HISTORY)
 
     run_with_a_crash(start, store, feed, *([(table, half) for table in tables] for half in (0, 1)))
-    feed.assert_leaves(store.read(diligences.FIRST_DILIGENCES), "first_diligences")
+    feed.assert_leaves(store.read(diligences.FIRST_DILIGENCES), "stream_hearing_diligence_join")
 
 
 def test_regression_watch_orders_runs_by_time_not_arrival(feed, store):
@@ -113,4 +132,14 @@ def test_regression_watch_orders_runs_by_time_not_arrival(feed, store):
         return regressions.start_regression_watch(feed.stream(schemas.RUN_LOG), store)
 
     run_with_a_crash(start, store, feed, *in_halves(schemas.RUN_LOG))
-    feed.assert_leaves(store.read(regressions.CURRENT_ALERTS), "current_alerts")
+    feed.assert_leaves(store.read(regressions.CURRENT_ALERTS), "stream_run_regressions")
+
+
+def test_a_table_kept_as_a_folder_is_streamed_in_place_and_resumed(spark, feed, store):
+    (feed.folder / f"{schemas.MOVEMENTS}.parquet").symlink_to(feed.folder / schemas.MOVEMENTS)
+    for half in (0, 1):
+        feed.deliver(schemas.MOVEMENTS, half)
+        state = queries.stream_case_signal_state(spark, str(feed.folder), store.path)
+
+    feed.assert_leaves(state, "stream_case_signal_state")
+    assert not Path(store.path, "extracts").exists()
