@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.audits import calendars, completeness, docket
 from docketry.period import DEFAULT_AS_OF, WHOLE_HISTORY, Period
+from docketry.sources.layout import write_by_month
 from docketry.sources.schemas import CALENDAR
 from docketry.sources.tables import checked_sources, open_sources
 
 
-def ingest_sources(spark: SparkSession, location: str) -> DataFrame:
+def ingest_sources(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Check every source table against its declared schema, and count its rows and nulls.
 
-    Raises ``SourceError`` on a missing table, a missing column or an incompatible type.
+    Raises ``SourceError`` on a missing table, a missing column or an incompatible type. With
+    ``output``, the tables are also copied to that new folder, partitioned for incremental loads.
     """
-    return completeness.null_counts(checked_sources(spark, location))
+    sources = checked_sources(spark, location)
+    if output:
+        write_by_month(sources, output)
+        sources = open_sources(spark, output)
+    return completeness.null_counts(sources)
 
 
 def source_reference_audit(spark: SparkSession, location: str) -> DataFrame:

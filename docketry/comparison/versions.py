@@ -78,7 +78,7 @@ def diff_of_sources(
     """The diff with all evidence for the current label, from a single pass over the histories."""
     current_due = population.due_for_current_rule(period.as_of)
     legacy_due = population.due_for_legacy_rule(period.as_of)
-    candidates = sources[HEARINGS] if hearings is None else hearings
+    candidates = population.candidates(sources, period, hearings)
     due = population.held(candidates, period, f"{current_due} OR {legacy_due}")
     wanted = [*CURRENT_RULES.needs, *LEGACY_MILESTONES, *also]
     gathered = with_milestones(due, sources, period, wanted)

@@ -13,7 +13,6 @@ from docketry.plans import milestones, population
 from docketry.plans.calendar import closed_windows, due_hearings
 from docketry.plans.milestones import Milestone, with_milestones
 from docketry.plans.rules import CURRENT_RULES, TERMS, RuleBook
-from docketry.sources.schemas import HEARINGS
 from docketry.sources.tables import Sources
 
 # The legacy window ends at the first instant of the fifth day after the hearing.
@@ -48,7 +47,7 @@ def closed_with_milestones(
     ``hearings`` are the rows of the hearing table to look at, by default all of them. Their
     milestones always come from ``sources``.
     """
-    due = due_hearings(sources[HEARINGS] if hearings is None else hearings, period)
+    due = due_hearings(population.candidates(sources, period, hearings), period)
     return closed_windows(with_milestones(due, sources, period, wanted), sources, period)
 
 
@@ -90,7 +89,7 @@ def classify_legacy(
     hearings: DataFrame | None = None,
 ) -> DataFrame:
     """Label hearings by the legacy rule: effective if any of ``wanted`` came within five days."""
-    candidates = sources[HEARINGS] if hearings is None else hearings
+    candidates = population.candidates(sources, period, hearings)
     due = population.held(candidates, period, population.due_for_legacy_rule(period.as_of))
     gathered = with_milestones(due, sources, period, wanted)
     labelled = gathered.selectExpr("*", f"{legacy_label(wanted)} AS status")

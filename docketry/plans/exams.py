@@ -29,14 +29,16 @@ def report_date(as_of: date) -> date:
     return as_of - timedelta(days=1)
 
 
-def open_exams(sources: Sources) -> DataFrame:
+def open_exams(sources: Sources, due_from: date | None = None) -> DataFrame:
     """Exams awaiting a report from an identified expert who was duly called, with the due time.
 
-    Repeated source rows stay repeated.
+    With ``due_from``, only those due on or after that day. Repeated source rows stay repeated.
     """
     pending = sources[EXAMS].where(one_of("cd_status_pericia", codes.PENDING_EXAM_LABELS))
-    recipients = sources[RECIPIENTS].withColumnRenamed(
-        "id_processo_parte_expediente", "id_proc_parte_exp_ultimo"
+    recipients = (
+        sources.since(RECIPIENTS, due_from)
+        .where(f"{DUE} >= {midnight(due_from)}" if due_from else "true")
+        .withColumnRenamed("id_processo_parte_expediente", "id_proc_parte_exp_ultimo")
     )
     calls = sources[DISPATCHES].where(f"ds_origem_expediente = {literal(codes.EXAM_ORIGIN)}")
     experts = sources[PEOPLE].where(f"array_contains(documentos.in_principal, '{codes.YES}')")
@@ -50,7 +52,7 @@ def open_exams(sources: Sources) -> DataFrame:
 
 def unexpired_exams(sources: Sources, as_of: date) -> DataFrame:
     """The open exams that were not overdue on the report date; these count as a diligence."""
-    return open_exams(sources).where(f"{DUE} >= {midnight(report_date(as_of))}")
+    return open_exams(sources, due_from=report_date(as_of))
 
 
 def exam_panel(sources: Sources, as_of: date) -> DataFrame:

@@ -9,7 +9,7 @@ strictly after its start.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +29,9 @@ from docketry.sources.tables import Sources
 
 @dataclass(frozen=True)
 class Record:
-    """One history of a case: how to get its rows on an as-of date, and how they are timed."""
+    """One history of a case: how to get its rows for a period, and how they are timed."""
 
-    rows: Callable[[Sources, date], DataFrame]
+    rows: Callable[[Sources, Period], DataFrame]
     time: str
     case: str = "id_processo_trf"
     by_day: bool = True
@@ -66,19 +66,27 @@ class Milestone:
         return holds(f"{self.name} <= {midnight('dt_limite_janela')}")
 
 
-def _diligence_dispatches(sources: Sources, _: date) -> DataFrame:
-    return histories.diligence_dispatches(sources[DISPATCHES], sources)
+def _recent(table: str, sources: Sources, period: Period) -> DataFrame:
+    return sources.since(table, period.first_day)
+
+
+def _diligence_dispatches(sources: Sources, period: Period) -> DataFrame:
+    return histories.diligence_dispatches(_recent(DISPATCHES, sources, period), sources)
+
+
+def _active_exams(sources: Sources, period: Period) -> DataFrame:
+    return unexpired_exams(sources, period.as_of)
 
 
 def _document(kind: str) -> str:
     return f"documento = {literal(kind)}"
 
 
-_DOCKET = Record(lambda sources, _: sources[MOVEMENTS], "dt_atualizacao", case="id_processo")
+_DOCKET = Record(partial(_recent, MOVEMENTS), "dt_atualizacao", case="id_processo")
 _DISPATCHES = Record(_diligence_dispatches, "dt_criacao_expediente")
-_ACTIVE_EXAMS = Record(unexpired_exams, "dt_marcacao")
-_ALL_EXAMS = Record(lambda sources, _: sources[EXAMS], "dt_marcacao")
-_BOOKINGS = Record(lambda sources, _: sources[HEARINGS], "dt_marcacao")
+_ACTIVE_EXAMS = Record(_active_exams, "dt_marcacao")
+_ALL_EXAMS = Record(partial(_recent, EXAMS), "dt_marcacao")
+_BOOKINGS = Record(partial(_recent, HEARINGS), "dt_marcacao")
 _SUCCESSORS = replace(_BOOKINGS, by_day=False)
 
 INCOMPETENCE = Milestone("incompetence", _DOCKET, movements.IS_INCOMPETENCE)
@@ -127,7 +135,7 @@ def _history(
     record: Record, wanted: Sequence[Milestone], sources: Sources, period: Period
 ) -> History:
     """Rows that pass no test, or precede every hearing of the period, are dropped at the scan."""
-    rows = record.rows(sources, period.as_of)
+    rows = record.rows(sources, period)
     if LEGACY_OUTCOME in wanted:
         rows = histories.with_code_paths(rows, sources)
     tests = [milestone.test for milestone in wanted]

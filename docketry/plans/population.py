@@ -31,6 +31,11 @@ _SOURCE_NAMES = {
 AS_HEARING_ROW = named({name: _SOURCE_NAMES.get(name, name) for name in COLUMNS[HEARINGS]})
 
 
+def candidates(sources: Sources, period: Period, chosen: DataFrame | None = None) -> DataFrame:
+    """The ``chosen`` rows of the hearing table, by default all that may lie in the period."""
+    return sources.since(HEARINGS, period.first_day) if chosen is None else chosen
+
+
 def with_status(hearings: DataFrame, status: str) -> DataFrame:
     """The rows of the hearing table with this status, under the column names of the reports."""
     return hearings.where(f"cd_status_audiencia = {literal(status)}").selectExpr(

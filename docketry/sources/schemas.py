@@ -126,6 +126,16 @@ CASE_COLUMNS = {
     EXAMS: "id_processo_trf",
 }
 
+# A history may be stored in partitions by this date column: the first day of the month of its time.
+MONTH_PARTITION = "mes_particao"
+PARTITION_TIMES = {
+    MOVEMENTS: "dt_atualizacao",
+    HEARINGS: "greatest(dt_inicio, dt_marcacao)",
+    DISPATCHES: "dt_criacao_expediente",
+    RECIPIENTS: "dt_prazo_legal_parte",
+    EXAMS: "dt_marcacao",
+}
+
 # Some installations store these calendar columns as booleans, others as text.
 CALENDAR_FLAGS = ("in_ativo", "in_suspende_prazo", "in_suspende_audiencia")
 

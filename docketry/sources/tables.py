@@ -8,6 +8,7 @@ A *location* says where the tables are:
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, partial
 
 from pyspark.errors import AnalysisException
@@ -41,7 +42,19 @@ class Sources:
         self._read = cache(read)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table)
+        return self.since(table, None)
+
+    def since(self, table: str, day: date | None) -> DataFrame:
+        """A history without its partitions for months before ``day``, if it is stored that way.
+
+        Earlier rows may remain, so callers still filter by the time itself.
+        """
+        rows, month = self._read(table), schemas.MONTH_PARTITION
+        if table not in schemas.PARTITION_TIMES or month not in rows.columns:
+            return rows
+        if day:
+            rows = rows.where(f"{month} >= {literal(day.replace(day=1))}")
+        return rows.drop(month)
 
     def code_list(self, name: str) -> DataFrame:
         """One list of the stacked catalogue, such as ``tipo_audiencia``."""
@@ -58,8 +71,9 @@ class Sources:
             case = schemas.CASE_COLUMNS.get(table)
             # Dispatches stay whole: an exam may point to one that is filed under another case.
             if case is None or table == schemas.DISPATCHES:
-                return self[table]
-            return prefilter(self[table], hearings.selectExpr(f"id_processo_trf AS {case}"), count)
+                return self._read(table)
+            cases = hearings.selectExpr(f"id_processo_trf AS {case}")
+            return prefilter(self._read(table), cases, count)
 
         return Sources(self.spark, read)
 
@@ -116,14 +130,15 @@ def _read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def _read_checked(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The declared columns in their declared types; further stored columns are left out."""
+    """The declared columns in their declared types, and the month partition if there is one."""
     stored = _read_stored(spark, location, table)
     declared = schemas.COLUMNS[table]
     if stored.dtypes == list(declared.items()):
         return stored
     types = dict(stored.dtypes)
     return stored.selectExpr(
-        *(f"{_as_declared(table, name, types.get(name))} AS {name}" for name in declared)
+        *(f"{_as_declared(table, name, types.get(name))} AS {name}" for name in declared),
+        *types.keys() & {schemas.MONTH_PARTITION},
     )
 
 

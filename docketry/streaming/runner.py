@@ -27,6 +27,7 @@ def read_stream(
         # Spark would otherwise skip a file whose time stamp is a week behind the newest one's.
         .option("maxFileAge", "36500d")
         .parquet(folder)
+        .drop(schemas.MONTH_PARTITION)
     )
 
 

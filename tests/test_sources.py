@@ -1,5 +1,6 @@
 import csv
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,16 +9,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from docketry.audits.queries import ingest_sources
-from docketry.plans.queries import classify_hearings_v1, hearing_deadlines, open_exam_panel
+from docketry.period import Period
+from docketry.plans.classification import classify
+from docketry.plans.queries import (
+    classify_hearings_v1,
+    classify_hearings_v2,
+    hearing_deadlines,
+    open_exam_panel,
+)
 from docketry.sources import schemas, scratch
 from docketry.sources.csv_export import export_csv, read_export
 from docketry.sources.normalized import CODE_LIST_NAMES
 from docketry.sources.tables import SourceError, checked_sources, open_sources, table_path
 from docketry.sql_specs import spec
+from docketry.streaming.queries import stream_daily_court_activity
 from tests.court import Court
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
+def expected(statement: str, location: str) -> pa.Table:
+    return run_sql(spec(statement), location)
+
+
 def replace_column(location: str, table: str, name: str, values: pa.Array | None) -> None:
     stored = pq.read_table(table_path(location, table)).drop_columns(name)
     changed = stored if values is None else stored.append_column(name, values)
@@ -86,7 +99,22 @@ def test_normalised_catalog_tables_give_the_same_reports(spark, awkward):
 
     for query in (classify_hearings_v1, hearing_deadlines, open_exam_panel):
         found = query(spark, "normalized:catalog:global_temp").toArrow()
-        assert_same_rows(found, run_sql(spec(query.__name__), awkward))
+        assert_same_rows(found, expected(query.__name__, awkward))
+
+
+def test_a_copy_by_month_gives_the_same_results_from_fewer_files(spark, awkward, tmp_path):
+    copy, period = str(tmp_path / "copy"), Period(watermark=date(2025, 2, 3))
+    counts = ingest_sources(spark, awkward, copy).toArrow()
+    assert_same_rows(counts, expected("ingest_sources", awkward))
+
+    for query in (classify_hearings_v1, classify_hearings_v2):
+        report = rows_of(query(spark, awkward, period))
+        assert report and rows_of(query(spark, copy, period)) == report
+    activity = stream_daily_court_activity(spark, copy).toArrow()
+    assert_same_rows(activity, expected("stream_daily_court_activity", awkward))
+
+    scans = classify(checked_sources(spark, copy), period)._jdf.queryExecution().sparkPlan()
+    assert len(re.findall(r"PartitionFilters: \[[^]]*>= 2025-0[23]-01", scans.toString())) == 5
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
