@@ -17,7 +17,7 @@ def ingest_sources(spark: SparkSession, location: str, output: str | None = None
     Raises ``SourceError`` on a missing table, a missing column or an incompatible type. With
     ``output``, the tables are also copied to that new folder, partitioned for incremental loads.
     """
-    sources = checked_sources(spark, location)
+    sources = checked_sources(spark, location).open_all()
     if output:
         write_by_month(sources, output)
         sources = open_sources(spark, output)

@@ -1,53 +1,66 @@
-"""Named queries on the run log, which is read from the table ``trilha_execucao`` at a location."""
+"""Named queries on the run log.
+
+They read the gathered logs at a location or, given the path of a ``store``, that store's own log.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.jobs import run_log
-from docketry.jobs.state import INTEGRITY_METRICS, RUN_METRICS
+from docketry.jobs.state import INTEGRITY_METRICS, RUN_LOG, RUN_METRICS
 from docketry.monitoring import alerts, run_audit, run_history
 from docketry.period import DEFAULT_NOW
-from docketry.sources.schemas import RUN_LOG
 from docketry.sources.store import Store
 from docketry.sources.tables import open_sources
 
 
 def latest_runs(
-    spark: SparkSession, location: str, limit: int = run_history.RUNS_LISTED
+    spark: SparkSession,
+    location: str,
+    limit: int = run_history.RUNS_LISTED,
+    store: str | None = None,
 ) -> DataFrame:
     """The newest runs of each installation, with effective rate and change in stored rows."""
-    return run_history.newest_runs(_log(spark, location), limit)
+    return run_history.newest_runs(_log(spark, location, store), limit)
 
 
-def latest_run_by_status(spark: SparkSession, location: str) -> DataFrame:
+def latest_run_by_status(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Each installation's newest successful run per rule version, and its newest failure."""
-    return run_history.newest_by_outcome(_log(spark, location))
+    return run_history.newest_by_outcome(_log(spark, location, store))
 
 
-def watermark_history(spark: SparkSession, location: str, limit: int = 20) -> DataFrame:
+def watermark_history(
+    spark: SparkSession, location: str, limit: int = 20, store: str | None = None
+) -> DataFrame:
     """How far the watermark moved in the newest runs, flagging jumps that suggest data loss."""
-    return run_history.watermark_moves(_log(spark, location), limit)
+    return run_history.watermark_moves(_log(spark, location, store), limit)
 
 
-def daily_effective_rate(spark: SparkSession, location: str, days: int = 90) -> DataFrame:
+def daily_effective_rate(
+    spark: SparkSession, location: str, days: int = 90, store: str | None = None
+) -> DataFrame:
     """The mean effective rate of successful runs per day, on each installation's latest dates."""
-    return run_history.daily_rates(_log(spark, location), days)
+    return run_history.daily_rates(_log(spark, location, store), days)
 
 
-def volume_deviation(spark: SparkSession, location: str, runs: int = 7) -> DataFrame:
+def volume_deviation(
+    spark: SparkSession, location: str, runs: int = 7, store: str | None = None
+) -> DataFrame:
     """Each run's volume against the mean of the runs before it."""
-    return run_history.volume_changes(_log(spark, location), runs)
+    return run_history.volume_changes(_log(spark, location, store), runs)
 
 
-def run_regression(spark: SparkSession, location: str) -> DataFrame:
+def run_regression(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Alert if the effective rate fell between an installation's two latest successful runs."""
-    return alerts.latest_regressions(_log(spark, location))
+    return alerts.latest_regressions(_log(spark, location, store))
 
 
-def active_alerts(spark: SparkSession, location: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def active_alerts(
+    spark: SparkSession, location: str, now: datetime = DEFAULT_NOW, store: str | None = None
+) -> DataFrame:
     """Per installation: silent scheduler, consecutive failures, slow last run, suspected loss."""
-    return alerts.current_alerts(_log(spark, location), now)
+    return alerts.current_alerts(_log(spark, location, store), now)
 
 
 def kpi_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -66,30 +79,32 @@ def update_integrity_metrics(
     return store.read(INTEGRITY_METRICS)
 
 
-def run_log_violations(spark: SparkSession, location: str) -> DataFrame:
+def run_log_violations(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """The runs with an unknown status or origin, or with counts that do not add up.
 
     Raises ``ConstraintError`` if run ids repeat or a required column is empty.
     """
-    log = _log(spark, location)
+    log = _log(spark, location, store)
     run_audit.require_identifiable_runs(log)
     return run_audit.broken_checks(log)
 
 
-def audit_hash_chain(spark: SparkSession, location: str) -> DataFrame:
+def audit_hash_chain(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """The runs that were edited after sealing, or whose predecessor was removed."""
-    return run_audit.chain_breaks(_log(spark, location))
+    return run_audit.chain_breaks(_log(spark, location, store))
 
 
-def recovery_time(spark: SparkSession, location: str) -> DataFrame:
+def recovery_time(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """How long each installation takes from a failed run to the retry that repairs it."""
-    return run_audit.recoveries(_log(spark, location))
+    return run_audit.recoveries(_log(spark, location, store))
 
 
-def rerun_lineage(spark: SparkSession, location: str) -> DataFrame:
+def rerun_lineage(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Trace each retry back through earlier retries to the run that began the incident."""
-    return run_audit.retry_origins(_log(spark, location))
+    return run_audit.retry_origins(_log(spark, location, store))
 
 
-def _log(spark: SparkSession, location: str) -> DataFrame:
-    return open_sources(spark, location)[RUN_LOG]
+def _log(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    if store:
+        return Store(spark, store).read(RUN_LOG)
+    return open_sources(spark, location)[RUN_LOG.name]

@@ -60,6 +60,11 @@ class Sources:
         """One list of the stacked catalogue, such as ``tipo_audiencia``."""
         return self[schemas.CATALOGUE].where(f"catalogo = {literal(name)}")
 
+    def open_all(self) -> "Sources":
+        """Open every court table now, side by side, and return these sources."""
+        concurrently(self.spark, *(partial(self._read, table) for table in schemas.COURT_TABLES))
+        return self
+
     def reopened(self) -> "Sources":
         """The same tables as they are now; an open table does not see files added since."""
         return Sources(self.spark, self._open)
@@ -96,10 +101,8 @@ def open_sources(spark: SparkSession, location: str) -> Sources:
 
 
 def checked_sources(spark: SparkSession, location: str) -> Sources:
-    """Like ``open_sources``, but raises ``SourceError`` unless every court table fits."""
-    sources = Sources(spark, partial(_read_checked, spark, location))
-    concurrently(spark, *(partial(sources.__getitem__, table) for table in schemas.COURT_TABLES))
-    return sources
+    """Like ``open_sources``, but opening a table raises ``SourceError`` unless it fits."""
+    return Sources(spark, partial(_read_checked, spark, location))
 
 
 def table_path(folder: str, table: str) -> str:

@@ -13,7 +13,7 @@ from docketry.operators.combine import aggregate
 from docketry.operators.constraints import Table
 from docketry.operators.intervals import Windows, daily_digest
 from docketry.period import Period
-from docketry.plans import milestones
+from docketry.plans import milestones, population
 from docketry.plans.classification import LEGACY_WINDOW_END, classify_legacy
 from docketry.plans.histories import IS_LEGACY_OUTCOME, with_code_paths
 from docketry.sources.store import Progress, Store
@@ -48,12 +48,17 @@ def start_fact_load(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         with logged(store, run, progress) as attempt:
-            arrived, tally = attempt.tables.stage(batch.distinct(), rows="count(*)")
-            histories = sources.reopened().narrowed_to(arrived, tally["rows"])
-            labelled = label(histories, Period(run.as_of), run.version, arrived)
+            arrived, found = attempt.tables.stage(
+                batch.distinct(), count="count(*)", eve="date_sub(date(min(dt_inicio)), 1)"
+            )
+            # Neither other cases nor anything before the batch's first hearing can matter.
+            histories = sources.reopened().narrowed_to(arrived, found["count"])
+            period = Period(run.as_of, found["eve"] or run.as_of)
+            labelled = label(histories, period, run.version, arrived)
             store_labels(labelled, attempt, publish=False, on_match=_REDELIVERED)
 
-    return runner.start(hearings, store, f"fact-{run.version}", apply, every)
+    held = population.held(hearings, Period(run.as_of)).selectExpr(*population.AS_HEARING_ROW)
+    return runner.start(held, store, f"fact-{run.version}", apply, every)
 
 
 def start_legacy_labels(

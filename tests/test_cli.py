@@ -55,6 +55,9 @@ def test_a_stream_takes_what_has_landed_and_stops(source, store, tmp_path):
     assert rows_of(store.read(CASE_STATE), "qtd_movimentos") == [(1,)]
 
 
-def test_unfit_sources_end_with_a_message_and_an_exit_code(store, tmp_path, capsys):
+def test_a_load_from_unfit_sources_is_logged_as_failed(store, tmp_path, capsys):
     assert main(["load", "--source", str(tmp_path), "--store", store.path]) == 1
     assert "is missing" in capsys.readouterr().err
+
+    assert main(["query", "active_alerts", "--source", str(tmp_path), "--store", store.path]) == 0
+    assert "|false|false|1|0|VERDE|" in capsys.readouterr().out.replace(" ", "")
