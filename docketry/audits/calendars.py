@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from docketry import codes
 from docketry.functions.dates import month_of
 from docketry.operators.business_days import business_days_within, with_business_days
-from docketry.operators.combine import aggregate
-from docketry.operators.sequences import top_per_key
+from docketry.operators.combine import aggregate, top_per_key
 from docketry.period import Period
 from docketry.plans import calendar, population
 from docketry.sources.schemas import COURTS, HEARINGS, ROOMS

@@ -12,9 +12,8 @@ from docketry import codes
 from docketry.functions.expressions import first_match, holds, literal, named
 from docketry.functions.hearing_types import IS_EVALUATED, of_type
 from docketry.functions.ratios import percent
-from docketry.operators.combine import aggregate, tabulate, where_late, with_share
+from docketry.operators.combine import aggregate, tabulate, top_per_key, where_late, with_share
 from docketry.operators.sampling import sample_about
-from docketry.operators.sequences import top_per_key
 from docketry.period import Period
 from docketry.plans import calendar, milestones, population
 from docketry.plans.classification import LEGACY_MILESTONES, decide, legacy_label

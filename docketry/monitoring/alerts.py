@@ -9,8 +9,7 @@ from docketry.functions.ratios import ratio
 from docketry.monitoring import run_terms as terms
 from docketry.monitoring.run_history import last_success_with_previous, successes_with_previous
 from docketry.monitoring.run_terms import PREVIOUS_RATE, RATE, traffic_light
-from docketry.operators.combine import aggregate, join_splittable, stack
-from docketry.operators.sequences import top_per_key
+from docketry.operators.combine import aggregate, join_splittable, stack, top_per_key
 
 _PER_VERSION = ["fonte", "versao_regra"]
 _RATE_CHANGE = RATE - PREVIOUS_RATE

@@ -16,8 +16,8 @@ from docketry.monitoring.run_terms import (
     WATERMARK_DAYS,
     WATERMARK_JUMPED,
 )
-from docketry.operators.combine import aggregate
-from docketry.operators.sequences import over_previous, top_per_key
+from docketry.operators.combine import aggregate, top_per_key
+from docketry.operators.sequences import over_previous
 
 RUNS_LISTED = 50
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from docketry.functions.expressions import literal
-from docketry.operators.sequences import top_per_key
+from docketry.operators.combine import top_per_key
 
 _HASH_RANGE = 1 << 63
 

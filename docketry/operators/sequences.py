@@ -1,46 +1,38 @@
-"""Order-dependent figures per key, without putting all of a key's rows into one task."""
+"""Figures over each row's predecessors, without putting all of a key's rows into one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str = "posicao"
-) -> DataFrame:
-    """The first ``limit`` rows of each key, numbered from 1. ``order`` should be total.
-
-    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` every task cuts its own
-    rows down before the shuffle. Without keys, this is the top of the whole input.
-    """
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    number = f"row_number() OVER ({partition} ORDER BY {order})"
-    return rows.selectExpr("*", f"{number} AS {position}").where(f"{position} <= {limit:d}")
+from docketry.operators.pieces import with_pieces
 
 
 def over_previous(
     rows: DataFrame, keys: Sequence[str], day: str, order: str, n: int, /, **figures: str
 ) -> DataFrame:
-    """Add aggregates over the ``n`` rows of the same key that precede each row in ``order``.
+    """Add aggregates over the ``n`` rows of the same key that precede each row.
 
-    ``day`` must never decrease along ``order``. A first window per key and day settles all rows
-    but each day's first ``n``. Their predecessors are among the first and last ``n`` rows of the
-    days so far, so a second window needs to bring only those edge rows of a key together.
+    ``order`` lists the columns that sort the rows, and ``day`` must never decrease along it. A
+    first window per key and day, or piece of a crowded day, settles all rows but the first ``n``
+    of each. Their predecessors are among the first and last ``n`` rows of the days so far, so a
+    second window needs to bring only those edge rows of a key together.
     """
     key_list = ", ".join(keys)
     frame = f"ORDER BY {order} ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING"
-    in_day = f"PARTITION BY {key_list}, _day"
-    across_edges = f"PARTITION BY {key_list}, if(_opens_day OR _closes_day, NULL, _day)"
-    local = rows.selectExpr("*", f"{day} AS _day").selectExpr(
+    in_day = f"PARTITION BY {key_list}, _day, _piece"
+    across_edges = f"PARTITION BY {key_list}, if(_opens OR _closes, NULL, struct(_day, _piece))"
+
+    days = with_pieces(rows.selectExpr("*", f"{day} AS _day"), [*keys, "_day"], f"struct({order})")
+    local = days.selectExpr(
         "*",
-        f"row_number() OVER ({in_day} ORDER BY {order}) <= {n:d} AS _opens_day",
-        f"lead(_day, {n:d}) OVER ({in_day} ORDER BY {order}) IS NULL AS _closes_day",
+        f"row_number() OVER ({in_day} ORDER BY {order}) <= {n:d} AS _opens",
+        f"lead(_day, {n:d}) OVER ({in_day} ORDER BY {order}) IS NULL AS _closes",
         *(f"{figure} OVER ({in_day} {frame}) AS _local_{name}" for name, figure in figures.items()),
     )
     return local.selectExpr(
         *rows.columns,
         *(
-            f"if(_opens_day, {figure} OVER ({across_edges} {frame}), _local_{name}) AS {name}"
+            f"if(_opens, {figure} OVER ({across_edges} {frame}), _local_{name}) AS {name}"
             for name, figure in figures.items()
         ),
     )

@@ -10,8 +10,9 @@ one window per key would put that case into a single task. Time is cut into hour
 3. A second window per key and hour hands that on from the delegate to the hour's probes.
 
 Histories that are compared by day skip the first step: they are aggregated per key and day,
-partly before the shuffle, and join the delegates. The cost is linear in probes plus events, every
-input is read once, and any number of histories share the same windows.
+partly before the shuffle, and join the delegates. A crowded hour, as from a mass session or a bulk
+booking, is cut into pieces that each have a delegate. The cost is linear in probes plus events,
+and any number of histories share the same windows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from docketry.functions.expressions import named
 from docketry.operators.combine import aggregate, stack
+from docketry.operators.pieces import with_pieces
 
 Keep = Literal["min", "max", "sum"]
 
@@ -31,6 +33,7 @@ _COMBINED = {
     "max": "greatest({0}, {1})",
     "sum": "coalesce({0} + {1}, {0}, {1})",
 }
+_PER_HOUR = "PARTITION BY _key, _hour, _piece"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -43,12 +46,22 @@ class Measure:
     value: str
 
 
+@dataclass(frozen=True)
+class Probes:
+    """Rows that look along the time line of their key, from their wall-clock time."""
+
+    rows: DataFrame
+    key: str
+    time: str
+    row_id: str
+
+
 @dataclass(frozen=True)
 class History:
     """Events with a key and a wall-clock time, and what to measure on them.
 
     With ``by_day`` only dates are compared, and the probe's whole day counts as lying ahead.
-    Otherwise times are compared strictly.
+    Otherwise times are compared strictly, and ``row_id`` lets many equal times be split up.
     """
 
     rows: DataFrame
@@ -56,38 +69,40 @@ class History:
     time: str
     measures: Mapping[str, Measure]
     by_day: bool = False
+    row_id: str = "NULL"
 
 
-def look_ahead(probes: DataFrame, key: str, time: str, histories: Sequence[History]) -> DataFrame:
+def look_ahead(probes: Probes, histories: Sequence[History]) -> DataFrame:
     """Add to each probe the measures of the later events that have its key.
 
     Every probe is kept. Null keys and times, on either side, match nothing.
     """
-    return _sweep(probes, key, time, histories, far_to_near="DESC")
+    return _sweep(probes, histories, far_to_near="DESC")
 
 
-def look_back(probes: DataFrame, key: str, time: str, histories: Sequence[History]) -> DataFrame:
+def look_back(probes: Probes, histories: Sequence[History]) -> DataFrame:
     """Like ``look_ahead``, for the earlier events."""
-    return _sweep(probes, key, time, histories, far_to_near="ASC")
+    return _sweep(probes, histories, far_to_near="ASC")
 
 
-def _sweep(
-    probes: DataFrame, key: str, time: str, histories: Sequence[History], far_to_near: str
-) -> DataFrame:
+def _sweep(probes: Probes, histories: Sequence[History], far_to_near: str) -> DataFrame:
     timed = [history for history in histories if not history.by_day]
     dated = [history for history in histories if history.by_day]
-    rows = stack([_place_probes(probes, key, time), *map(_place_events, timed)])
-    rows = _within_hours(rows, timed, far_to_near)
+    # At equal times a probe lies farther than an event, and so does not see it.
+    at_equal_times = "_probe IS NOT NULL" if far_to_near == "DESC" else "_probe IS NULL"
+
+    rows = stack([_place_probes(probes), *map(_place_events, timed)])
+    rows = with_pieces(rows, ["_key", "_hour"], f"struct(_time, {at_equal_times}, _tie)")
+    rows = _within_hours(rows, timed, f"_time {far_to_near}, {at_equal_times} {far_to_near}")
     if dated:
         days = aggregate(stack(map(_place_events, dated)), ["_key", "_hour"], **_totals(dated))
         rows = stack([rows, days.selectExpr("*", "true AS _delegate")])
-    return _hand_on(_across_hours(rows, histories, far_to_near), histories, probes.columns)
+    return _hand_on(_across_hours(rows, histories, far_to_near), histories, probes.rows.columns)
 
 
-def _within_hours(rows: DataFrame, histories: Sequence[History], far_to_near: str) -> DataFrame:
+def _within_hours(rows: DataFrame, histories: Sequence[History], order: str) -> DataFrame:
     """Keep probes and delegates, each with the measures of the farther rows of its hour."""
-    # At equal times probes come before events, and so do not see them.
-    hour = f"PARTITION BY _key, _hour ORDER BY _time {far_to_near}, _probe NULLS LAST"
+    hour = f"{_PER_HOUR} ORDER BY {order}"
     totals = _totals(histories)
     return rows.selectExpr(
         f"* EXCEPT ({', '.join(['_time', *totals])})",
@@ -101,19 +116,18 @@ def _across_hours(rows: DataFrame, histories: Sequence[History], far_to_near: st
     """Give delegates the measures beyond their hour, and keep the hours that have a probe.
 
     Other rows sit this step out in a partition of their own hour. A day's aggregate, which has no
-    ``_probed``, ranks as later than everything else in that day's last hour.
+    ``_piece``, ranks as later than everything else in that day's last hour.
     """
-    farther = (
-        "PARTITION BY _key, if(_delegate, NULL, _hour) "
-        f"ORDER BY _hour {far_to_near}, _probed IS NULL {far_to_near} {_BEFORE}"
-    )
+    order = ", ".join(f"{term} {far_to_near}" for term in ("_hour", "_piece IS NULL", "_piece"))
+    aside = "if(_delegate, NULL, xxhash64(_hour, _piece))"
+    farther = f"PARTITION BY _key, {aside} ORDER BY {order} {_BEFORE}"
     totals = _totals(histories)
     beyond = [f"{total} OVER ({farther}) AS _beyond_{name}" for name, total in totals.items()]
     return rows.selectExpr("*", *beyond).where("_probed")
 
 
 def _hand_on(rows: DataFrame, histories: Sequence[History], columns: Sequence[str]) -> DataFrame:
-    delegate_first = f"PARTITION BY _key, _hour ORDER BY _delegate DESC {_SO_FAR}"
+    delegate_first = f"{_PER_HOUR} ORDER BY _delegate DESC {_SO_FAR}"
     results = {}
     for history in histories:
         for name, measure in history.measures.items():
@@ -135,14 +149,16 @@ def _hour(time: str, hour_of_day: str | None = None) -> str:
     return f"unix_date(date({time})) * 24L + {hour_of_day or f'hour({time})'}"
 
 
-def _place_probes(probes: DataFrame, key: str, time: str) -> DataFrame:
+def _place_probes(probes: Probes) -> DataFrame:
     """Probes that can match nothing lose their key and are scattered, so they form no group."""
+    key, time, tie = probes.key, probes.time, f"xxhash64({probes.row_id})"
     placeable = f"{key} IS NOT NULL AND {time} IS NOT NULL"
-    return probes.selectExpr(
+    return probes.rows.selectExpr(
         "*",
         f"if({placeable}, {key}, NULL) AS _key",
-        f"if({placeable}, {_hour(time)}, xxhash64(*)) AS _hour",
+        f"if({placeable}, {_hour(time)}, {tie}) AS _hour",
         f"{time} AS _time",
+        f"{tie} AS _tie",
         "true AS _probe",
     )
 
@@ -153,5 +169,6 @@ def _place_events(history: History) -> DataFrame:
         f"{key} AS _key",
         f"{_hour(time, '23' if history.by_day else None)} AS _hour",
         f"{time} AS _time",
+        f"xxhash64({history.row_id}) AS _tie",
         *(f"{measure.value} AS {name}" for name, measure in history.measures.items()),
     )

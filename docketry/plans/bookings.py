@@ -12,7 +12,7 @@ from docketry.functions.dates import days_between
 from docketry.functions.hearing_types import CATEGORY, IS_EVALUATED, category_of, of_type
 from docketry.operators.chains import follow_links
 from docketry.operators.combine import aggregate, join_splittable
-from docketry.operators.timeline import History, Measure, look_ahead, look_back
+from docketry.operators.timeline import History, Measure, Probes, look_ahead, look_back
 from docketry.period import Period
 from docketry.plans import population
 from docketry.plans.calendar import due_hearings
@@ -22,14 +22,15 @@ from docketry.sources.tables import Sources
 # A hearing as a successor. The least of these is the one booked first, then the lowest id.
 BOOKING = "struct(dt_marcacao, id_processo_audiencia, id_tipo_audiencia)"
 
+_ID = "id_processo_audiencia"
+_CASE = "id_processo_trf"
 _COUNT = Measure("sum", "1")
 
 
 def next_bookings(hearings: DataFrame) -> DataFrame:
     """For every hearing, the number of its successors and the first of them."""
     bookings = _bookings(hearings, successor=Measure("min", BOOKING), successors=_COUNT)
-    starts = hearings.selectExpr("id_processo_audiencia", "id_processo_trf", "dt_inicio")
-    return look_ahead(starts, "id_processo_trf", "dt_inicio", [bookings]).selectExpr(
+    return look_ahead(Probes(hearings, _CASE, "dt_inicio", _ID), [bookings]).selectExpr(
         "id_processo_audiencia",
         "coalesce(successors, 0) AS qtd_subsequentes",
         "successor.id_processo_audiencia AS id_audiencia_proxima",
@@ -48,7 +49,7 @@ def booking_ranks(hearings: DataFrame) -> DataFrame:
     booked = hearings.where("id_processo_trf IS NOT NULL AND dt_marcacao IS NOT NULL").selectExpr(
         "id_processo_audiencia", "id_processo_trf", "dt_marcacao"
     )
-    return look_back(booked, "id_processo_trf", "dt_marcacao", [bookings]).selectExpr(
+    return look_back(Probes(booked, _CASE, "dt_marcacao", _ID), [bookings]).selectExpr(
         *booked.columns, "coalesce(earlier, 0) + 1 AS ordem", "previous AS dt_marcacao_anterior"
     )
 
@@ -74,7 +75,7 @@ def rebooking_chains(hearings: DataFrame) -> DataFrame:
     bookings = _bookings(hearings, successor=Measure("min", with_start))
     held = population.with_status(hearings, codes.HELD).where(IS_EVALUATED)
     links = (
-        look_ahead(held, "id_processo", "dt_audiencia", [bookings])
+        look_ahead(population.from_start(held), [bookings])
         .where(f"{CATEGORY} = {category_of('successor.id_tipo_audiencia')}")
         .where("successor.dt_inicio > dt_audiencia")
         .selectExpr(
@@ -96,4 +97,4 @@ def rebooking_chains(hearings: DataFrame) -> DataFrame:
 
 
 def _bookings(hearings: DataFrame, **measures: Measure) -> History:
-    return History(hearings, "id_processo_trf", "dt_marcacao", measures)
+    return History(hearings, _CASE, "dt_marcacao", measures, row_id=_ID)

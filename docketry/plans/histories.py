@@ -12,6 +12,7 @@ from docketry.functions.movements import (
 )
 from docketry.functions.text import starts_with
 from docketry.operators.timeline import History, Measure, look_ahead
+from docketry.plans.population import from_start
 from docketry.sources.schemas import MOVEMENTS
 from docketry.sources.tables import Sources
 
@@ -63,7 +64,7 @@ def with_first_ruling(hearings: DataFrame, sources: Sources) -> DataFrame:
     )
     first = {"ruling": Measure("min", "struct(dt_atualizacao, id_evento)")}
     history = History(rulings, "id_processo", "dt_atualizacao", first)
-    return look_ahead(hearings, "id_processo", "dt_audiencia", [history]).selectExpr(
+    return look_ahead(from_start(hearings), [history]).selectExpr(
         "* EXCEPT (ruling)",
         "ruling.dt_atualizacao AS dt_desfecho",
         "ruling.id_evento",

@@ -23,6 +23,7 @@ from docketry.period import Period
 from docketry.plans import histories
 from docketry.plans.bookings import BOOKING
 from docketry.plans.exams import unexpired_exams
+from docketry.plans.population import from_start
 from docketry.sources.schemas import DISPATCHES, EXAMS, HEARINGS, MOVEMENTS
 from docketry.sources.tables import Sources
 
@@ -35,6 +36,7 @@ class Record:
     time: str
     case: str = "id_processo_trf"
     by_day: bool = True
+    row_id: str = "NULL"
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ _DISPATCHES = Record(_diligence_dispatches, "dt_criacao_expediente")
 _ACTIVE_EXAMS = Record(_active_exams, "dt_marcacao")
 _ALL_EXAMS = Record(partial(_recent, EXAMS), "dt_marcacao")
 _BOOKINGS = Record(partial(_recent, HEARINGS), "dt_marcacao")
-_SUCCESSORS = replace(_BOOKINGS, by_day=False)
+_SUCCESSORS = replace(_BOOKINGS, by_day=False, row_id="id_processo_audiencia")
 
 INCOMPETENCE = Milestone("incompetence", _DOCKET, movements.IS_INCOMPETENCE)
 RULING = Milestone("ruling", _DOCKET, movements.IS_RULING, rough_test=movements.MAY_BE_RULING)
@@ -128,7 +130,7 @@ def with_milestones(
     for milestone in dict.fromkeys(wanted):
         by_record[milestone.record].append(milestone)
     records = [_history(record, group, sources, period) for record, group in by_record.items()]
-    return look_ahead(held, "id_processo", "dt_audiencia", records)
+    return look_ahead(from_start(held), records)
 
 
 def _history(
@@ -150,4 +152,4 @@ def _history(
         return Measure(milestone.keep, value)
 
     measures = {milestone.name: measure(milestone) for milestone in wanted}
-    return History(relevant, record.case, record.time, measures, record.by_day)
+    return History(relevant, record.case, record.time, measures, record.by_day, record.row_id)

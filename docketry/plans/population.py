@@ -12,6 +12,7 @@ from docketry import codes
 from docketry.functions.dates import midnight
 from docketry.functions.expressions import first_match, literal, named
 from docketry.functions.hearing_types import IS_EVALUATED, of_type
+from docketry.operators.timeline import Probes
 from docketry.period import Period
 from docketry.sources.schemas import CASES, COLUMNS, COURTS, HEARINGS, PEOPLE, ROOMS
 from docketry.sources.tables import Sources
@@ -50,6 +51,11 @@ def held(hearings: DataFrame, period: Period, condition: str = "true") -> DataFr
     return with_status(hearings, codes.HELD).where(f"{in_period(period)} AND ({condition})")
 
 
+def from_start(hearings: DataFrame) -> Probes:
+    """Hearings ``with_status``, looking along their case's time line from their start."""
+    return Probes(hearings, "id_processo", "dt_audiencia", "id_processo_audiencia")
+
+
 def in_period(period: Period) -> str:
     """Whether the hearing's date is after the watermark."""
     return f"dt_audiencia >= {midnight(period.first_day)}"

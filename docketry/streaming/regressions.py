@@ -5,9 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketry.functions.ratios import percent
 from docketry.monitoring.run_terms import NEWEST_FIRST, SUCCEEDED, regression_alert
-from docketry.operators.combine import aggregate
+from docketry.operators.combine import aggregate, top_per_key
 from docketry.operators.constraints import Table
-from docketry.operators.sequences import top_per_key
 from docketry.sources.schemas import RUN_LOG_COLUMNS, ddl
 from docketry.sources.store import Progress, Store
 from docketry.streaming import runner

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from docketry.operators import pieces
 from docketry.operators.business_days import (
     HORIZON_DAYS,
     business_days_within,
@@ -17,7 +18,7 @@ from docketry.operators.combine import join_splittable, tabulate, where_late
 from docketry.operators.intervals import Windows, daily_digest
 from docketry.operators.sampling import sample_about, sample_exactly
 from docketry.operators.sequences import over_previous
-from docketry.operators.timeline import History, Measure, look_ahead, look_back
+from docketry.operators.timeline import History, Measure, Probes, look_ahead, look_back
 from tests.support import rows_of
 
 TIMED = "id long, key long, time timestamp_ntz"
@@ -37,6 +38,16 @@ def timed_rows(seed: int, count: int) -> list[tuple]:
     return [(n, pick.choice([1] * 8 + [*range(2, 12), None]), time()) for n in range(count)]
 
 
+@pytest.fixture(params=["whole groups", "groups in pieces"])
+def cutting(request, monkeypatch):
+    """Run a test as it is, and with nearly every group counting as crowded."""
+    if request.param == "groups in pieces":
+        monkeypatch.setattr(pieces, "_SAMPLE_SHARE", 0.4)
+        monkeypatch.setattr(pieces, "_CROWDED", 1)
+        monkeypatch.setattr(pieces, "_is_small", lambda rows: False)
+
+
+@pytest.mark.usefixtures("cutting")
 @pytest.mark.parametrize("ahead", [True, False])
 def test_timeline_measures(spark, ahead):
     probes, events = timed_rows(1, 300), timed_rows(2, 300)
@@ -45,10 +56,11 @@ def test_timeline_measures(spark, ahead):
     daily = {f"daily_{name}": measure for name, measure in measures.items()}
 
     found = (look_ahead if ahead else look_back)(
-        spark.createDataFrame(probes, TIMED),
-        "key",
-        "time",
-        [History(history, "key", "time", measures), History(history, "key", "time", daily, True)],
+        Probes(spark.createDataFrame(probes, TIMED), "key", "time", "id"),
+        [
+            History(history, "key", "time", measures, row_id="id"),
+            History(history, "key", "time", daily, by_day=True),
+        ],
     )
 
     def measured(ids: list[int]) -> tuple:
@@ -113,6 +125,7 @@ def test_business_days(spark):
     assert rows_of(found, "id", *figures) == expected
 
 
+@pytest.mark.usefixtures("cutting")
 @pytest.mark.parametrize("n", [1, 3, 7])
 def test_aggregates_over_previous_rows(spark, n):
     pick = random.Random(n)

@@ -40,22 +40,30 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def skewed(spark, data_dir) -> Sources:
-    """The sample tables with a third of every history in one case or installation."""
+# What a third of each table's rows get: one case or installation, or one instant as well.
+ONE_KEY = {table: {case: "1"} for table, case in schemas.CASE_COLUMNS.items()} | {
+    schemas.RUN_LOG: {
+        "fonte": "'hot'",
+        "hash_anterior": "NULL",
+        "dt_execucao": "timestamp_seconds(pmod(hash(id_execucao), 30 * 86400))",
+    }
+}
+_NOON = "TIMESTAMP_NTZ'2024-06-03 12:00'"
+_INSTANTS = {
+    schemas.HEARINGS: {"dt_inicio": _NOON, "dt_marcacao": _NOON},
+    schemas.MOVEMENTS: {"dt_atualizacao": _NOON},
+    schemas.RUN_LOG: {"dt_execucao": "timestamp_seconds(0)"},
+}
+ONE_INSTANT = {table: hot | _INSTANTS.get(table, {}) for table, hot in ONE_KEY.items()}
+
+
+@pytest.fixture(scope="module", params=[ONE_KEY, ONE_INSTANT], ids=["one key", "one instant"])
+def skewed(request, spark, data_dir) -> Sources:
     sample = open_sources(spark, str(data_dir / "sf0.1"))
 
     def read(table: str) -> DataFrame:
-        rows = sample[table]
-        if table == schemas.RUN_LOG:
-            hot = {
-                "fonte": "'hot'",
-                "hash_anterior": "NULL",
-                "dt_execucao": "timestamp_seconds(pmod(hash(id_execucao), 30 * 86400))",
-            }
-        elif table in schemas.CASE_COLUMNS:
-            hot = {schemas.CASE_COLUMNS[table]: "1"}
-        else:
+        rows, hot = sample[table], request.param.get(table)
+        if not hot:
             return rows
         values = {name: f"if(pmod(hash(*), 3) = 0, {value}, {name})" for name, value in hot.items()}
         changed = rows.selectExpr(*(f"{values.get(c, c)} AS {c}" for c in rows.columns))
