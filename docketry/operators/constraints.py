@@ -62,7 +62,9 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Raise ``ConstraintError``, quoting one offending row, unless there is none."""
-    for offender in offenders.take(1):
+    # One parallel pass; ``take`` would try ever more partitions in turn to find nothing.
+    (offender,) = offenders.selectExpr("first(struct(*))").first()
+    if offender is not None:
         raise ConstraintError(f"{problem}, such as {offender.asDict()}")
 
 

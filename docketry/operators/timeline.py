@@ -127,6 +127,7 @@ def _across_hours(rows: DataFrame, histories: Sequence[History], far_to_near: st
 
 
 def _hand_on(rows: DataFrame, histories: Sequence[History], columns: Sequence[str]) -> DataFrame:
+    """Combine what each probe saw of its own hour with what its delegate learned."""
     delegate_first = f"{_PER_HOUR} ORDER BY _delegate DESC {_SO_FAR}"
     results = {}
     for history in histories:

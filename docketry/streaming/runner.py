@@ -11,8 +11,8 @@ from docketry.sources.folder import Folder
 from docketry.sources.store import Progress, Store
 from docketry.sources.tables import open_sources, table_folder
 
-# A backlog is taken in at least this many batches of at most this many files, so that a stop
-# loses little work.
+# A backlog is taken in about this many batches, or in more if they would exceed this many files,
+# so that a stop loses little work.
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 

@@ -184,6 +184,35 @@ def test_repeating_a_legacy_load_adds_nothing(store, sources):
         assert store.read(PUBLISHED).count() == 3
 
 
+def test_real_stores_reconcile_as_the_replay_predicts(spark, location, after_two_loads, store):
+    for as_of in (FRIDAY, LATER):
+        loads.publish_legacy(open_sources(spark, location), store, as_of)
+
+    stored = dashboards.volume_reconciliation(spark, location, after_two_loads.path, store.path)
+    replayed = dashboards.volume_reconciliation(spark, location, load_dates=(FRIDAY, LATER))
+
+    march = date(2024, 3, 1)
+    expected = [(1, march, 2, 2, 0.0, "VERDE"), (2, march, 1, 0, 100.0, "VERMELHO")]
+    assert rows_of(stored) == rows_of(replayed) == expected
+
+
+def test_scheduled_hearings_leave_the_agenda_when_held_or_cancelled(spark, store, tmp_path):
+    court = Court()
+    held, cancelled = (court.booked(court.case(), 8, "2024-02-01") for _ in range(2))
+    loads.publish_agenda(open_sources(spark, court.write(tmp_path / "before")), store, FRIDAY)
+    for hearing, status in zip(court.rows[schemas.HEARINGS], "FC", strict=True):
+        hearing["cd_status_audiencia"] = status
+    after = open_sources(spark, court.write(tmp_path / "after"))
+
+    def agenda():
+        return rows_of(store.read(PUBLISHED), "id_processo_audiencia", "status")
+
+    loads.load(after, store, Run(LATER))
+    assert agenda() == [(held, "Efetiva"), (cancelled, "Programada")]
+    loads.publish_agenda(after, store, LATER)
+    assert agenda() == [(held, "Efetiva")]
+
+
 def test_unknown_versions_and_origins_are_refused(store, sources):
     with pytest.raises(ValueError, match="unknown origin"):
         Run(origin="cron")

@@ -1,8 +1,10 @@
 import csv
 import random
 import re
+import tempfile
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -151,3 +153,18 @@ def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
 def test_a_written_table_never_replaces_an_existing_folder(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         scratch.write_table(spark.range(1), str(tmp_path))
+
+
+def test_scratch_space_lies_in_the_shared_folder_that_the_session_names(spark):
+    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, tempfile.gettempdir())
+    paths = {scratch.scratch_path(spark, "table") for _ in range(2)}
+    assert len(paths) == 2
+    assert all(path.startswith(shared.rstrip("/") + "/") for path in paths)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.scratch_path(cluster, "table")
