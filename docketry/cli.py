@@ -147,8 +147,9 @@ class Commands:
         run_log.refresh_run_metrics(self._store(), self._store().read(state.RUN_LOG))
 
     def map_types(self) -> None:
-        """Bring the mapping of hearing types in line with the rules."""
-        type_mapping.upsert_mapping(self._store(), type_mapping.known_types(self.spark, self.as_of))
+        """Bring the mapping of hearing types in line with the rules and the catalogue."""
+        types = type_mapping.all_types(self._sources(), self.as_of)
+        type_mapping.upsert_mapping(self._store(), types)
 
     def prune(self) -> DataFrame:
         """Delete old facts, and first-pass facts of versions other than the given one."""
@@ -187,11 +188,19 @@ class Commands:
         )
 
 
+# Commands that need the source tables besides a store, and those that need only the store.
 _SOURCE_COMMANDS = (
-    *("load", "repair", "rollback", "rebuild"),
-    *("publish_legacy", "publish_agenda", "missed", "stream"),
+    "load",
+    "repair",
+    "rollback",
+    "rebuild",
+    "publish_legacy",
+    "publish_agenda",
+    "map_types",
+    "missed",
+    "stream",
 )
-_STORE_COMMANDS = ("validate", "check", "grade", "map_types", "prune", "expire", "compact", "sql")
+_STORE_COMMANDS = ("validate", "check", "grade", "prune", "expire", "compact", "sql")
 _STREAMS = ("fact", "legacy-labels", "case-state", "court-activity", "diligences", "regressions")
 
 

@@ -21,7 +21,7 @@ from docketry.jobs.state import (
     TYPE_MAPPING,
     of_version,
 )
-from docketry.jobs.type_mapping import known_types
+from docketry.jobs.type_mapping import all_types
 from docketry.operators.combine import stack
 from docketry.period import DEFAULT_LOAD_DATES, DEFAULT_NOW, WHOLE_HISTORY, Period, utc_midnight
 from docketry.plans.classification import classify
@@ -60,10 +60,11 @@ def type_distribution(
     if store:
         tables = Store(spark, store).snapshot()
         return facts.labels_per_type(tables.read(FACT), tables.read(TYPE_MAPPING))
-    diff = diff_of_sources(open_sources(spark, location), period)
+    sources = open_sources(spark, location)
+    diff = diff_of_sources(sources, period)
     labels = diff.selectExpr("*", "explode(array(class_v1, class_v2)) AS classificacao")
     fact = labels.where("classificacao IS NOT NULL")
-    return facts.labels_per_type(fact, known_types(spark, period.as_of))
+    return facts.labels_per_type(fact, all_types(sources, period.as_of))
 
 
 def signal_drift(

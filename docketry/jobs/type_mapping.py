@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry import codes
-from docketry.functions.expressions import listed, literal
+from docketry.functions.expressions import listed, literal, one_of
 from docketry.functions.hearing_types import CATEGORY, VARIANT
 from docketry.jobs.state import TYPE_MAPPING
+from docketry.operators.combine import stack
 from docketry.sources.store import Store
+from docketry.sources.tables import Sources
 
 
 def known_types(spark: SparkSession, confirmed_on: date) -> DataFrame:
@@ -24,6 +26,17 @@ def known_types(spark: SparkSession, confirmed_on: date) -> DataFrame:
     )
 
 
+def all_types(sources: Sources, confirmed_on: date) -> DataFrame:
+    """The ``known_types``, and the catalogue's other active types as unmapped and unconfirmed."""
+    others = sources.code_list("tipo_audiencia").where(
+        f"in_ativo = {literal(codes.YES)} AND NOT {one_of('codigo', codes.KNOWN_TYPES)}"
+    )
+    unmapped = others.selectExpr(
+        "codigo AS id_tipo_audiencia", f"{literal(codes.UNMAPPED)} AS categoria_regra", "descricao"
+    )
+    return stack([known_types(sources.spark, confirmed_on), unmapped])
+
+
 def upsert_mapping(store: Store, types: DataFrame) -> None:
     """Upsert types into the mapping, keeping the stored columns that people maintain by hand."""
     kept = {name: f"old.{name}" for name in ("descricao", "status_no_documento")}

@@ -25,7 +25,7 @@ _TIMES_OF_DAY = [
     timedelta(hours=23, minutes=59, seconds=59),
     timedelta(hours=23, minutes=59, seconds=59.5),
 ]
-_TYPES = [3, 22, 5, 5, 7, 31, 6, 6, 27, 8, 10, 10, 25, 4, 1, 2, 99]
+_TYPES = [3, 22, 5, 5, 7, 31, 6, 6, 27, 8, 10, 10, 25, 4, 1, 2, 38, 39, 99]
 _MOVEMENT_CODES = [51, 51, 60, 60, 219, 220, 466, 473, 458, 941, 50126, 970, 970, 7001]
 _TEXTS = [
     "Conclusos para sentença",
@@ -46,6 +46,8 @@ _DUE_TIMES = ["2024-10-03", "2025-02-13", "2025-03-12 23:59:59", "2025-03-13", "
 def awkward_court(seed: int = 7) -> Court:
     pick = random.Random(seed)
     court = Court()
+    court.code("tipo_audiencia", 38, None)
+    court.code("tipo_audiencia", 39, "Tipo extinto", active="N")
     _add_calendar(court)
     for number in range(400):
         _add_case(court, pick, size=60 if number == 0 else 1)

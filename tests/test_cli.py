@@ -37,7 +37,8 @@ def test_a_query_takes_the_dates_and_exports_its_result(spark, source, tmp_path)
 def test_a_store_is_loaded_maintained_and_queried(source, store, capsys):
     on_store = ["--store", store.path, "--as-of", "2024-04-01"]
     assert main(["load", "--source", source, *on_store, "--origin", "CRON", "--user", "night"]) == 0
-    for command in ("map-types", "grade", "expire", "compact", "prune", "validate"):
+    assert main(["map-types", "--source", source, *on_store]) == 0
+    for command in ("grade", "expire", "compact", "prune", "validate"):
         assert main([command, *on_store]) == 0
     capsys.readouterr()
 
