@@ -1,5 +1,6 @@
 WITH uses AS (
-    SELECT 'tipo_audiencia' AS catalogo, id_tipo_audiencia AS codigo, id_processo_trf AS id, 1 AS used
+    SELECT 'tipo_audiencia' AS catalogo, id_tipo_audiencia AS codigo, id_processo_trf AS id,
+           1 AS used
     FROM tb_processo_audiencia
     UNION ALL SELECT 'tipo_processo_documento', id_tipo_processo_documento, id_processo_trf, 1
     FROM tb_processo_expediente

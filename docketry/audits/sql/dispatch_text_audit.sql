@@ -1,6 +1,7 @@
 WITH by_text AS (
     SELECT DISTINCT id_processo, dt_atualizacao::DATE AS dia, 1 AS in_text FROM tb_processo_evento
-    WHERE id_evento = 60 AND regexp_matches(lower(ds_texto_final_externo), 'ofício|carta precatória|mandado')
+    WHERE id_evento = 60 AND regexp_matches(lower(ds_texto_final_externo),
+      'ofício|carta precatória|mandado')
 ), by_type AS (
     SELECT DISTINCT id_processo_trf AS id_processo, dt_criacao_expediente::DATE AS dia, 1 AS typed
     FROM {{diligence_documents}}

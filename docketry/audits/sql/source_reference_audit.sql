@@ -11,14 +11,17 @@ WITH refs AS (
            id_processo_expediente IN (SELECT d.id_processo_expediente FROM tb_processo_expediente d)
            FROM tb_proc_parte_expediente
     UNION ALL SELECT 'last recipient', id_proc_parte_exp_ultimo,
-           id_proc_parte_exp_ultimo IN (SELECT id_processo_parte_expediente FROM tb_proc_parte_expediente)
+           id_proc_parte_exp_ultimo IN (SELECT id_processo_parte_expediente
+               FROM tb_proc_parte_expediente)
            FROM tb_processo_pericia
 )
-SELECT r.tabela, coluna, count(refs.tabela) AS qtd_linhas, count(refs.tabela) - count(id) AS qtd_nulos,
+SELECT r.tabela, coluna, count(refs.tabela) AS qtd_linhas,
+       count(refs.tabela) - count(id) AS qtd_nulos,
        count(id) FILTER (NOT found) AS qtd_orfas,
        count(DISTINCT id) FILTER (NOT found) AS qtd_chaves_ausentes
 FROM (VALUES ('tb_processo_evento', 'id_processo'), ('tb_processo_audiencia', 'id_processo_trf'),
-             ('tb_processo_expediente', 'id_processo_trf'), ('tb_processo_pericia', 'id_processo_trf'),
+             ('tb_processo_expediente', 'id_processo_trf'),
+             ('tb_processo_pericia', 'id_processo_trf'),
              ('tb_proc_parte_expediente', 'id_processo_expediente'),
              ('tb_processo_pericia', 'id_proc_parte_exp_ultimo')) AS r(tabela, coluna)
 LEFT JOIN refs ON refs.tabela = if(coluna = 'id_proc_parte_exp_ultimo', 'last recipient', r.tabela)

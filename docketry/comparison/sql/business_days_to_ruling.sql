@@ -9,4 +9,5 @@ WITH counts AS (
     SELECT c.*, sum(o.qtd) FILTER (o.dias_uteis <= c.dias_uteis) AS so_far, sum(o.qtd) AS total
     FROM counts c JOIN counts o USING (categoria) GROUP BY ALL
 )
-SELECT categoria, dias_uteis, qtd, (20000 * so_far + total) // nullif(2 * total, 0) / 100 AS pct_acumulado FROM reached
+SELECT categoria, dias_uteis, qtd,
+       (20000 * so_far + total) // nullif(2 * total, 0) / 100 AS pct_acumulado FROM reached

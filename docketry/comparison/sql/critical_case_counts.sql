@@ -1,4 +1,5 @@
-SELECT count(v1.status) FILTER (categoria = 'Inicial' AND v2.status = 'Adiada' AND qtd_subsequentes = 0)
+SELECT count(v1.status) FILTER (categoria = 'Inicial' AND v2.status = 'Adiada'
+           AND qtd_subsequentes = 0)
            AS qtd_inicial_sem_subsequente,
        count(*) FILTER (categoria = 'Instrução' AND regra_aplicada = 'R9') AS qtd_instrucao_omissao,
        count(*) FILTER (v2.status = 'Efetiva' AND fl_sentenca_terminativa) AS qtd_terminativa,

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT escopo, count(tipo_delta) AS n, count(class_v1) AS qtd_v1, count(class_v2) AS qtd_v2,
-           count(*) FILTER (tipo_delta = 'Igual') AS same, count(*) FILTER (tipo_delta = 'Mudou') AS changed,
+           count(*) FILTER (tipo_delta = 'Igual') AS same,
+           count(*) FILTER (tipo_delta = 'Mudou') AS changed,
            count(*) FILTER (class_v2 = 'Efetiva') * qtd_v1
                - count(*) FILTER (class_v1 = 'Efetiva') * qtd_v2 AS gap,
            qtd_v1 * qtd_v2 AS base

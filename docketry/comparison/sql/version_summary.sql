@@ -3,4 +3,5 @@ WITH counts AS (
     FROM {{legacy_labels}}
     UNION ALL SELECT 'v2', count(*), count(*) FILTER (status = 'Efetiva') FROM {{current_labels}}
 )
-SELECT *, total - efetivas AS adiadas, (20000 * efetivas + total) // nullif(2 * total, 0) / 100 AS pct_efetiva FROM counts
+SELECT *, total - efetivas AS adiadas,
+       (20000 * efetivas + total) // nullif(2 * total, 0) / 100 AS pct_efetiva FROM counts

@@ -9,6 +9,7 @@ WITH months AS MATERIALIZED (
     FROM months m LEFT JOIN months p
       ON p.id_orgao_julgador = m.id_orgao_julgador AND p.mes + INTERVAL 1 MONTH = m.mes
 )
-SELECT * EXCLUDE (gap, base), (20000 * qtd_efetiva + qtd) // nullif(2 * qtd, 0) / 100 AS pct_efetiva,
+SELECT * EXCLUDE (gap, base),
+       (20000 * qtd_efetiva + qtd) // nullif(2 * qtd, 0) / 100 AS pct_efetiva,
        sign(gap) * ((20000 * abs(gap) + base) // nullif(2 * base, 0)) / 100 AS delta_pct
 FROM paired

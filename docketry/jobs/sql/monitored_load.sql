@@ -1,8 +1,10 @@
 -- The run ids are left out, as they are new each time.
 SELECT n::INT AS nro_execucao, 'SUCESSO' AS status,
        count(*) FILTER (f.nro_execucao = n) AS qtd_audiencias_processadas,
-       count(*) FILTER (f.nro_execucao = n AND classificacao = 'Efetiva') AS qtd_classificadas_efetiva,
-       count(*) FILTER (f.nro_execucao = n AND classificacao = 'Adiada') AS qtd_classificadas_adiada,
+       count(*) FILTER (f.nro_execucao = n AND classificacao = 'Efetiva')
+           AS qtd_classificadas_efetiva,
+       count(*) FILTER (f.nro_execucao = n AND classificacao = 'Adiada')
+           AS qtd_classificadas_adiada,
        coalesce(max(held_on) FILTER (f.nro_execucao < n), DATE '2000-01-01') AS watermark_entrada,
        max(held_on) AS watermark_saida,
        count(*) FILTER (f.nro_execucao < n) AS qtd_audiencias_antes,

@@ -5,9 +5,11 @@ WITH legacy AS (
       ON escopo = 'todos' OR categoria IS NOT NULL
     GROUP BY escopo
 ), counts AS (
-    SELECT *, abs(qtd_v1 - qtd_v2) AS missing, abs(e1 * qtd_v2 - e2 * qtd_v1) AS gap, qtd_v1 * qtd_v2 AS base
+    SELECT *, abs(qtd_v1 - qtd_v2) AS missing, abs(e1 * qtd_v2 - e2 * qtd_v1) AS gap,
+           qtd_v1 * qtd_v2 AS base
     FROM legacy,
-         (SELECT count(*) AS qtd_v2, count(*) FILTER (status = 'Efetiva') AS e2 FROM {{current_labels}})
+         (SELECT count(*) AS qtd_v2, count(*) FILTER (status = 'Efetiva') AS e2
+             FROM {{current_labels}})
 )
 SELECT escopo, qtd_v1, qtd_v2,
        (20000 * e1 + qtd_v1) // nullif(2 * qtd_v1, 0) / 100 AS pct_v1,

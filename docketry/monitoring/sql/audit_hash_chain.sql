@@ -2,7 +2,8 @@ FROM (
     SELECT id_execucao, fonte,
            hash_log IS DISTINCT FROM sha256(concat(
                hash_anterior, '|', id_execucao, '|', versao_regra, '|', status, '|',
-               qtd_audiencias_processadas, '|', qtd_classificadas_efetiva, '|', qtd_classificadas_adiada
+               qtd_audiencias_processadas, '|', qtd_classificadas_efetiva, '|',
+               qtd_classificadas_adiada
            )) AS fl_conteudo_alterado,
            if(hash_anterior IS NULL,
               dt_execucao > min(dt_execucao) OVER (PARTITION BY fonte),

@@ -1,5 +1,6 @@
 SELECT id_execucao, fonte,
-       row_number() OVER (PARTITION BY fonte ORDER BY dt_execucao DESC, id_execucao DESC)::INT AS posicao,
+       row_number() OVER (PARTITION BY fonte ORDER BY dt_execucao DESC, id_execucao DESC)::INT
+           AS posicao,
        versao_regra, dt_execucao, usuario, origem_execucao, qtd_audiencias_processadas,
        (20000 * qtd_classificadas_efetiva + qtd_audiencias_processadas)
            // nullif(2 * qtd_audiencias_processadas, 0) / 100 AS pct_efetiva,

@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     SELECT id_execucao, id_execucao AS origin, dt_execucao AS began, 0 AS hops
     FROM trilha_execucao ANTI JOIN links USING (id_execucao)
     UNION ALL
-    SELECT l.id_execucao, origin, began, hops + 1 FROM walk w JOIN links l ON l.target = w.id_execucao
+    SELECT l.id_execucao, origin, began, hops + 1 FROM walk w JOIN links l
+               ON l.target = w.id_execucao
 )
 SELECT id_execucao, fonte, origin AS id_execucao_origem, hops AS nro_tentativa,
        (epoch_us(dt_execucao) - epoch_us(began)) / 1e6 AS segundos_desde_origem

@@ -1,5 +1,6 @@
 -- Each successful run against its installation's previous one; the exact change is 100 gap / base.
-SELECT *, qtd_classificadas_efetiva::HUGEINT AS e, nullif(qtd_audiencias_processadas, 0)::HUGEINT AS p,
+SELECT *, qtd_classificadas_efetiva::HUGEINT AS e,
+       nullif(qtd_audiencias_processadas, 0)::HUGEINT AS p,
        lag(e) OVER runs AS e0, lag(p) OVER runs AS p0, lag(dt_execucao) OVER runs AS previous_time,
        e * p0 - e0 * p AS gap, p * p0 AS base,
        (20000 * e + p) // nullif(2 * p, 0) / 100 AS rate,

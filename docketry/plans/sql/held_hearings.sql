@@ -12,6 +12,7 @@ JOIN tb_orgao_julgador court ON court.id_orgao_julgador = room.id_orgao_julgador
 JOIN tb_usuario_login judge ON judge.id_usuario = h.id_pessoa_realizador
 JOIN tb_catalogo kind ON kind.catalogo = 'tipo_audiencia' AND kind.codigo = h.id_tipo_audiencia
 JOIN tb_catalogo class ON class.catalogo = 'classe_judicial' AND class.codigo = c.id_classe_judicial
-JOIN tb_catalogo phase ON phase.catalogo = 'agrupamento_fase' AND phase.codigo = c.id_agrupamento_fase
+JOIN tb_catalogo phase ON phase.catalogo = 'agrupamento_fase'
+  AND phase.codigo = c.id_agrupamento_fase
 WHERE h.cd_status_audiencia = 'F' AND c.cd_processo_status = 'D' AND phase.in_ativo = 'S'
   AND h.dt_inicio::DATE > DATE '2000-01-01'

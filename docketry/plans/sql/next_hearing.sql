@@ -1,5 +1,6 @@
 SELECT h.id_processo_audiencia,
-       count(s.id_processo_audiencia) OVER (PARTITION BY h.id_processo_audiencia) AS qtd_subsequentes,
+       count(s.id_processo_audiencia) OVER (PARTITION BY h.id_processo_audiencia)
+           AS qtd_subsequentes,
        s.id_processo_audiencia AS id_audiencia_proxima,
        s.id_tipo_audiencia AS id_tipo_audiencia_proxima,
        s.dt_marcacao AS dt_marcacao_proxima

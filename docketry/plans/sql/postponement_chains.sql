@@ -10,7 +10,8 @@ WITH RECURSIVE typed AS (
 ), walk AS (
     SELECT *, 1 AS hops FROM links
     UNION ALL
-    SELECT w.id_processo_audiencia, w.id_processo_trf, w.dt_inicio, l.target, l.target_start, hops + 1
+    SELECT w.id_processo_audiencia, w.id_processo_trf, w.dt_inicio, l.target, l.target_start,
+           hops + 1
     FROM walk w JOIN links l ON l.id_processo_audiencia = w.target
 )
 SELECT id_processo_audiencia, id_processo_trf, arg_max(target, hops) AS id_audiencia_final,

@@ -9,7 +9,7 @@ from docketry.functions.expressions import literal
 from docketry.jobs.labelling import label
 from docketry.jobs.loads import RECALCULATED, store_labels
 from docketry.jobs.run_log import Run, logged
-from docketry.operators.combine import aggregate
+from docketry.operators.combine import aggregate, top_per_key
 from docketry.operators.constraints import Table
 from docketry.operators.intervals import Windows, daily_digest
 from docketry.period import Period
@@ -33,6 +33,9 @@ LEGACY_LABELS = Table(
     cluster_by=month_of("dt_audiencia"),
 )
 
+# Of several versions of a hearing in one batch, the one that ended last counts.
+_LAST_ENDED_FIRST = "dt_fim DESC, dt_inicio DESC, id_tipo_audiencia, id_sala_fisica"
+
 # A hearing that merely arrives twice, with the same result, has not been reprocessed.
 _RESULT = ("data_calculo", "classificacao", "hash_condicoes_sinal")
 _SAME_RESULT = " AND ".join(f"old.{name} <=> new.{name}" for name in _RESULT)
@@ -48,8 +51,9 @@ def start_fact_load(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         with logged(store, run, progress) as attempt:
+            latest = top_per_key(batch, ["id_processo_audiencia"], _LAST_ENDED_FIRST, 1)
             arrived, found = attempt.tables.stage(
-                batch.distinct(), count="count(*)", eve="date_sub(date(min(dt_inicio)), 1)"
+                latest, count="count(*)", eve="date_sub(date(min(dt_inicio)), 1)"
             )
             # Neither other cases nor anything before the batch's first hearing can matter.
             histories = sources.reopened().narrowed_to(arrived, found["count"])

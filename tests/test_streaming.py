@@ -14,6 +14,7 @@ from docketry.sources.tables import open_sources, table_path
 from docketry.sql_specs import spec
 from docketry.streaming import diligences, docket, labels, queries, regressions
 from docketry.streaming.runner import read_stream
+from tests.court import Court
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -72,6 +73,21 @@ def test_fact_load_even_with_hearings_delivered_twice(feed, store):
     assert rows_of(store.read(RUN_LOG), "status") == [("SUCESSO",), ("SUCESSO",)]
 
 
+def test_of_two_versions_of_a_hearing_in_one_batch_the_later_counts(spark, store, tmp_path):
+    court = Court()
+    case = court.case()
+    hearing = court.held(case, 6, "2024-03-04 10:00")
+    court.held(case, 8, "2024-03-04 11:00", id_processo_audiencia=hearing)
+    feed = Feed(spark, court.write(tmp_path / "source"), tmp_path)
+    for half in (0, 1):
+        feed.deliver(schemas.HEARINGS, half)
+
+    hearings = feed.stream(schemas.HEARINGS)
+    labels.start_fact_load(hearings, feed.sources, store, Run()).awaitTermination()
+
+    assert rows_of(store.read(FACT), "regra_aplicada") == [("R1.5",)]
+
+
 def test_a_batch_that_failed_is_logged_and_taken_again(feed, store, monkeypatch):
     def start():
         return labels.start_fact_load(feed.stream(schemas.HEARINGS), feed.sources, store, Run())
