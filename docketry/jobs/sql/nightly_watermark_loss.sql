@@ -11,8 +11,8 @@ WITH RECURSIVE nights AS MATERIALIZED (
     SELECT night.n, night.dt_carga,
            len([d FOR d IN days IF d > l.watermark_saida]),
            len([d FOR d IN days IF d <= l.watermark_saida]),
-           l.watermark_saida, coalesce(list_max([d FOR d IN days IF d > l.watermark_saida]),
-               l.watermark_saida)
+           l.watermark_saida,
+           coalesce(list_max([d FOR d IN days IF d > l.watermark_saida]), l.watermark_saida)
     FROM loads l JOIN nights night ON night.n = l.n + 1
 )
 SELECT * EXCLUDE (n) FROM loads WHERE n > 0

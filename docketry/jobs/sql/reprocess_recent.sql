@@ -2,8 +2,8 @@ WITH stored AS MATERIALIZED (
     FROM {{fact_rows 2024-10-04}}
 ), both_runs AS (
     FROM stored UNION ALL
-    FROM {{fact_rows}} WHERE held_on > (SELECT coalesce(max(held_on) - 45, DATE '2000-01-01')
-    FROM stored)
+    FROM {{fact_rows}}
+    WHERE held_on > (SELECT coalesce(max(held_on) - 45, DATE '2000-01-01') FROM stored)
 )
 SELECT id_processo_audiencia, versao_regra, classificacao, regra_aplicada, hash_condicoes_sinal,
        data_calculo, (count(*) OVER hearing)::INT AS nro_reprocessamento,
