@@ -95,18 +95,16 @@ def population_summary(sources: Sources) -> DataFrame:
 
 def code_counts(sources: Sources) -> DataFrame:
     """Every listed or used code with its number of uses and of cases that use it."""
-    uses = {
-        name: sources[table]
-        .where(f"{code} IS NOT NULL")
-        .selectExpr(f"{code} AS codigo", f"{schemas.CASE_COLUMNS[table]} AS id_processo")
-        for name, (table, code) in _CODE_USES.items()
-    }
-    used = aggregate(
-        stack_tagged("catalogo", uses),
-        ["catalogo", "codigo"],
-        uses="count(*)",
-        cases="count(DISTINCT id_processo)",
-    )
+
+    def uses(table: str, code: str) -> DataFrame:
+        return aggregate(
+            sources[table].where(f"{code} IS NOT NULL"),
+            [f"{code} AS codigo"],
+            uses="count(*)",
+            cases=f"count(DISTINCT {schemas.CASE_COLUMNS[table]})",
+        )
+
+    used = stack_tagged("catalogo", {name: uses(*place) for name, place in _CODE_USES.items()})
     listed = sources[schemas.CATALOGUE].where(one_of("catalogo", _CODE_USES))
     return (
         listed.selectExpr("*", "true AS listed")

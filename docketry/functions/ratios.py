@@ -27,7 +27,10 @@ class Ratio:
     @property
     def rounded(self) -> str:
         """The quotient as a double with two places, halves going away from zero."""
-        return f"(round({self.numerator} * 1000 DIV {self._divisor}, -1) / 1e3)"
+        scaled = f"{self.numerator} * 1000"
+        # Dividing decimals is slow, and only needed for numbers beyond a bigint.
+        quick = f"try_cast({scaled} AS BIGINT) DIV try_cast({self._divisor} AS BIGINT)"
+        return f"(round(coalesce({quick}, {scaled} DIV {self._divisor}), -1) / 1e3)"
 
     def above(self, limit: int) -> str:
         """Whether the exact quotient exceeds ``limit``."""
@@ -42,7 +45,8 @@ class Ratio:
         return f"nullif({self.denominator}, 0)"
 
     def _side_of(self, limit: int) -> str:
-        return f"sign({self.numerator} - {self.denominator} * {limit:d}) * sign({self._divisor})"
+        excess = f"({self.numerator} - {self._divisor} * {limit:d})"
+        return f"{excess} * if({self.denominator} < 0, -1, 1)"
 
 
 def ratio(numerator: str, denominator: str) -> Ratio:
