@@ -54,7 +54,8 @@ def shuffle_into_shards(
 
     block = F.floor(F.col("bucket") / _BUCKETS_PER_BLOCK)
     starts = with_total_before(keys.groupBy(bucket).count(), F.col("count"), block, ["bucket"])
-    scattered = records.select("row", "key.high", "key.low", "copy", bucket)
+    row = F.col("row").cast(docs.schema.toNullable())
+    scattered = records.select(row, "key.high", "key.low", "copy", bucket)
     placed = (
         scattered.groupBy("bucket")
         .cogroup(starts.groupBy("bucket"))

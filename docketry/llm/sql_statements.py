@@ -3,9 +3,9 @@
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT row_number() OVER () AS row_id, vec_id,
-           list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS whole
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS whole
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.row_id, q.vec_id AS query_id, c.vec_id,
            list_dot_product(q.whole, c.whole)::BIGINT AS score
@@ -40,7 +40,7 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS text_id, source, text,
            regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(text, chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM (SELECT DISTINCT source, coalesce(text, '') AS text FROM documents)
 ), words AS (
     SELECT text_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts

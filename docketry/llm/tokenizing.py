@@ -18,7 +18,7 @@ _CACHED_WORDS = 800_000
 _WORDS_PER_CALL = 256
 
 # First bytes in UTF-8 of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _SENTENCE_ENDS = tuple(b".!?\n")
 
 
@@ -56,17 +56,20 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._starts_word = np.arange(256) > ord(" ")
+        self._starts_word[_WIDE_SPACE_LEADS] = False
+        # Special tokens are taken out first, so the white space before one is not before a word.
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
+            self._starts_word[added.content.encode()[0]] = False
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> Tokens:
         """The tokens of texts without nulls, each text followed by ``end_id``."""
         data, offsets = from_binary(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        following = data[blanks + 1]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = (following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)
+        is_cut[blanks] = self._starts_word[data[blanks + 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -5,7 +5,7 @@ Whatever concerns spelling is worked out once per distinct word of a batch.
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,15 +14,16 @@ import pyarrow.compute as pc
 
 from docketry.llm.batches import from_binary, run_starts
 
+# Of equally good splits a tree takes the first, so features that length does not dilute lead.
 FEATURES = (
-    "words",
-    "insult_density",
-    "word_density",
-    "word_total",
+    "stem_peak",
     "word_peak",
-    "stem_density",
     "stem_total",
-    "stem_peak",
+    "word_total",
+    "stem_density",
+    "word_density",
+    "insult_density",
+    "words",
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -45,7 +46,7 @@ SECOND_PERSON = (
 )
 
 # Inflected forms of a word share its first letters.
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = range(3, 8)
 _STRONG_TERM = 0.5
 
 # Digits and signs that stand in for letters.
@@ -65,12 +66,14 @@ class Lexicon:
     terms: list[str]
     strengths: np.ndarray
 
-    def look_up(self, terms: pa.Array, at: np.ndarray, column: np.ndarray) -> np.ndarray:
-        """The strength of ``terms[at]`` in the given columns; 0 if it is not listed."""
-        rows = pc.index_in(terms, pa.array(self.terms, pa.string())).fill_null(-1).to_numpy()[at]
-        listed = np.flatnonzero(rows >= 0)
+    def look_up(self, forms: Iterable[pa.Array], at: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """For the spellings ``at``, the highest strength of any of their forms; 0 if unlisted."""
+        terms = pa.array(self.terms, pa.string())
+        rows = np.array([pc.index_in(form, terms).fill_null(-1) for form in forms])
+        listed = np.flatnonzero((rows >= 0).any(axis=0)[at])
+        with_zeros = np.pad(self.strengths, ((0, 1), (0, 0)))
         strengths = np.zeros(len(at))
-        strengths[listed] = self.strengths[rows[listed], column[listed]]
+        strengths[listed] = with_zeros[rows[:, at[listed]], column[listed]].max(axis=0)
         return strengths
 
 
@@ -128,8 +131,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon, column: np.ndarray) -> np.n
         return highest
 
     columns = column[words.text]
-    by_word = lexicon.look_up(words.plain, words.spelling, columns)
-    by_stem = np.max([lexicon.look_up(s, words.spelling, columns) for s in words.stems()], axis=0)
+    by_word = lexicon.look_up([words.plain], words.spelling, columns)
+    by_stem = lexicon.look_up(words.stems(), words.spelling, columns)
     features = {"words": np.log(count)}
     for name, strengths in (("word", by_word), ("stem", by_stem)):
         at = np.flatnonzero(strengths)
