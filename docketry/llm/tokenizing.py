@@ -70,6 +70,7 @@ class WordTokenizer:
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[blanks] = self._starts_word[data[blanks + 1]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
