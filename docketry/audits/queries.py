@@ -8,7 +8,7 @@ from docketry.audits import calendars, completeness, docket
 from docketry.period import DEFAULT_AS_OF, WHOLE_HISTORY, Period
 from docketry.sources.layout import write_by_month
 from docketry.sources.schemas import CALENDAR
-from docketry.sources.tables import checked_sources, open_sources
+from docketry.sources.tables import open_sources
 
 
 def ingest_sources(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def ingest_sources(spark: SparkSession, location: str, output: str | None = None
     Raises ``SourceError`` on a missing table, a missing column or an incompatible type. With
     ``output``, the tables are also copied to that new folder, partitioned for incremental loads.
     """
-    sources = checked_sources(spark, location).open_all()
+    sources = open_sources(spark, location).open_all()
     if output:
         write_by_month(sources, output)
         sources = open_sources(spark, output)

@@ -19,7 +19,7 @@ from docketry.session import build_session
 from docketry.sources import schemas
 from docketry.sources.csv_export import export_csv
 from docketry.sources.store import Store
-from docketry.sources.tables import SourceError, Sources, checked_sources, table_path
+from docketry.sources.tables import SourceError, Sources, open_sources, table_path
 from docketry.streaming import diligences, docket, labels, regressions
 from docketry.streaming.runner import read_stream
 
@@ -172,7 +172,7 @@ class Commands:
         return self.spark.sql(self.options.statement)
 
     def _sources(self) -> Sources:
-        return checked_sources(self.spark, self.options.source)
+        return open_sources(self.spark, self.options.source)
 
     def _store(self) -> Store:
         return Store(self.spark, self.options.store)

@@ -28,6 +28,11 @@ class Folder:
         """Whether the path exists and is no plain file."""
         return self._files.isDirectory(self._as_path(self.path))
 
+    def stamp(self) -> tuple[int, int]:
+        """When the path last changed, and its length."""
+        status = self._files.getFileStatus(self._as_path(self.path))
+        return status.getModificationTime(), status.getLen()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):

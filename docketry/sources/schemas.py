@@ -135,6 +135,7 @@ PARTITION_TIMES = {
     RECIPIENTS: "dt_prazo_legal_parte",
     EXAMS: "dt_marcacao",
 }
+PARTITION_COLUMNS = (MONTH_PARTITION,)
 
 # Some installations store these calendar columns as booleans, others as text.
 CALENDAR_FLAGS = ("in_ativo", "in_suspende_prazo", "in_suspende_audiencia")

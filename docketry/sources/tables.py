@@ -9,10 +9,11 @@ A *location* says where the tables are:
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from docketry import codes
 from docketry.functions.expressions import first_match, literal
@@ -84,25 +85,23 @@ class Sources:
 
 
 def open_sources(spark: SparkSession, location: str) -> Sources:
-    """The tables at a location.
+    """The tables at a location. Opening one raises ``SourceError`` unless it fits its schema."""
+    return Sources(spark, lambda table: as_declared(table, _read_stored(spark, location, table)))
 
-    Parquet files are not opened until a query runs. Use ``checked_sources`` to learn up front
-    that a column is missing, which would otherwise read as null.
-    """
-
-    def read(table: str) -> DataFrame:
-        # Only the calendar has columns whose stored type varies.
-        if not _is_plain(location) or table == schemas.CALENDAR:
-            return _read_checked(spark, location, table)
-        schema = schemas.ddl(schemas.COLUMNS[table])
-        return spark.read.schema(schema).parquet(table_path(location, table))
 
-    return Sources(spark, read)
+def as_declared(table: str, stored: DataFrame) -> DataFrame:
+    """The declared columns in their declared types, and the partition columns if there are any.
 
-
-def checked_sources(spark: SparkSession, location: str) -> Sources:
-    """Like ``open_sources``, but opening a table raises ``SourceError`` unless it fits."""
-    return Sources(spark, partial(_read_checked, spark, location))
+    A missing column must be refused: it would read as null and change labels without a trace.
+    """
+    declared = schemas.COLUMNS[table]
+    if stored.dtypes == list(declared.items()):
+        return stored
+    types = dict(stored.dtypes)
+    return stored.selectExpr(
+        *(f"{_declared_column(table, name, types.get(name))} AS {name}" for name in declared),
+        *(name for name in schemas.PARTITION_COLUMNS if name in types),
+    )
 
 
 def table_path(folder: str, table: str) -> str:
@@ -127,25 +126,20 @@ def _read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
     try:
         if location.startswith(CATALOG_PREFIX):
             return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{table}")
-        return spark.read.parquet(table_path(location, table))
+        path = Folder(spark, table_path(location, table))
+        stamp = path.stamp() if path.exists(".") else None
+        return spark.read.schema(_stored_schema(spark, path.path, stamp)).parquet(path.path)
     except AnalysisException as error:
         raise SourceError(f"table {table} is missing from {location}") from error
 
 
-def _read_checked(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The declared columns in their declared types, and the month partition if there is one."""
-    stored = _read_stored(spark, location, table)
-    declared = schemas.COLUMNS[table]
-    if stored.dtypes == list(declared.items()):
-        return stored
-    types = dict(stored.dtypes)
-    return stored.selectExpr(
-        *(f"{_as_declared(table, name, types.get(name))} AS {name}" for name in declared),
-        *types.keys() & {schemas.MONTH_PARTITION},
-    )
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int] | None) -> StructType:
+    """Reading a schema takes a Spark job, so it is repeated only once the path has changed."""
+    return spark.read.parquet(path).schema
 
 
-def _as_declared(table: str, name: str, stored_type: str | None) -> str:
+def _declared_column(table: str, name: str, stored_type: str | None) -> str:
     declared = schemas.COLUMNS[table][name]
     if stored_type is None:
         raise SourceError(f"table {table} lacks the column {name}")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.sources import schemas
 from docketry.sources.folder import Folder
 from docketry.sources.store import Progress, Store
-from docketry.sources.tables import open_sources, table_folder
+from docketry.sources.tables import as_declared, open_sources, table_folder
 
 # A backlog is taken in about this many batches, or in more if they would exceed this many files,
 # so that a stop loses little work.
@@ -20,14 +20,18 @@ _MAX_FILES_PER_BATCH = 10_000
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of a source table's rows."""
+    """The Parquet files that arrive in ``folder``, as a stream of a source table's rows.
+
+    Raises ``SourceError`` if what has arrived so far does not fit the table's schema.
+    """
+    if not _arrived(spark, table, folder).isEmpty():
+        as_declared(table, spark.read.parquet(folder, recursiveFileLookup=True))
     return (
         spark.readStream.schema(schemas.ddl(schemas.COLUMNS[table]))
         .option("maxFilesPerTrigger", files_per_batch or _MAX_FILES_PER_BATCH)
         # Spark would otherwise skip a file whose time stamp is a week behind the newest one's.
         .option("maxFileAge", "36500d")
-        .parquet(folder)
-        .drop(schemas.MONTH_PARTITION)
+        .parquet(folder, recursiveFileLookup=True)
     )
 
 
@@ -39,7 +43,7 @@ def table_stream(location: str, table: str, store: Store) -> DataFrame:
     """
     spark = store.spark
     folder = table_folder(spark, location, table) or _extracted(location, table, store)
-    files = len(spark.read.schema(schemas.ddl(schemas.COLUMNS[table])).parquet(folder).inputFiles())
+    files = len(_arrived(spark, table, folder).inputFiles())
     per_batch = min(math.ceil(files / _BACKLOG_BATCHES), _MAX_FILES_PER_BATCH)
     return read_stream(spark, table, folder, per_batch)
 
@@ -72,6 +76,11 @@ def start(
     )
 
 
+def _arrived(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    reader = spark.read.schema(schemas.ddl(schemas.COLUMNS[table]))
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def _extracted(location: str, table: str, store: Store) -> str:
     extracts = Folder(store.spark, f"{store.path}/extracts/{table}")
     for name in extracts.names():

@@ -22,9 +22,10 @@ from docketry.plans.queries import (
 from docketry.sources import schemas, scratch
 from docketry.sources.csv_export import export_csv, read_export
 from docketry.sources.normalized import CODE_LIST_NAMES
-from docketry.sources.tables import SourceError, checked_sources, open_sources, table_path
+from docketry.sources.tables import SourceError, open_sources, table_path
 from docketry.sql_specs import spec
-from docketry.streaming.queries import stream_daily_court_activity
+from docketry.streaming.queries import stream_case_signal_state, stream_daily_court_activity
+from docketry.streaming.runner import read_stream
 from tests.court import Court
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -63,9 +64,31 @@ def test_a_column_that_does_not_fit_is_named(spark, one_hearing, values, message
         ingest_sources(spark, one_hearing)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [
+        (classify_hearings_v2, schemas.MOVEMENTS, "id_evento"),
+        (classify_hearings_v1, schemas.MOVEMENTS, "id_evento"),
+        (open_exam_panel, schemas.EXAMS, "cd_status_pericia"),
+        (stream_case_signal_state, schemas.MOVEMENTS, "id_evento"),
+    ],
+)
+def test_a_column_that_goes_missing_stops_a_query(spark, one_hearing, query, table, column):
+    assert column in open_sources(spark, one_hearing)[table].columns
+    replace_column(one_hearing, table, column, None)
+    with pytest.raises(SourceError, match=f"lacks the column {column}"):
+        query(spark, one_hearing)
+
+
+def test_a_landing_folder_is_checked_before_it_is_streamed(spark, tmp_path):
+    pq.write_table(pa.table({"id_processo": [1]}), tmp_path / "first.parquet")
+    with pytest.raises(SourceError, match="lacks the column id_evento"):
+        read_stream(spark, schemas.MOVEMENTS, str(tmp_path))
+
+
 def test_narrower_integers_are_widened(spark, one_hearing):
     replace_column(one_hearing, schemas.CASES, "id_processo", pa.array([1], pa.int16()))
-    cases = checked_sources(spark, one_hearing)[schemas.CASES]
+    cases = open_sources(spark, one_hearing)[schemas.CASES]
     assert cases.dtypes == list(schemas.COLUMNS[schemas.CASES].items())
 
 
@@ -115,7 +138,7 @@ def test_a_copy_by_month_gives_the_same_results_from_fewer_files(spark, awkward,
     activity = stream_daily_court_activity(spark, copy).toArrow()
     assert_same_rows(activity, expected("stream_daily_court_activity", awkward))
 
-    scans = classify(checked_sources(spark, copy), period)._jdf.queryExecution().sparkPlan()
+    scans = classify(open_sources(spark, copy), period)._jdf.queryExecution().sparkPlan()
     assert len(re.findall(r"PartitionFilters: \[[^]]*>= 2025-0[23]-01", scans.toString())) == 5
 
 
