@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from docketry import codes
+from docketry.functions.dates import midnight
 from docketry.functions.expressions import first_match, literal, named
 from docketry.functions.hearing_types import of_type
 from docketry.functions.ratios import percent
@@ -15,7 +16,7 @@ from docketry.period import Period
 from docketry.plans import calendar, milestones, population
 from docketry.plans.classification import apply_rules, classify, closed_with_milestones, decide
 from docketry.plans.rules import CURRENT_RULES, DECIDED_BY_DEFAULT, RuleBook
-from docketry.sources.schemas import HEARINGS, MOVEMENTS
+from docketry.sources.schemas import MOVEMENTS
 from docketry.sources.scratch import write_table
 from docketry.sources.tables import Sources
 
@@ -32,7 +33,7 @@ _RESOLUTIONS = {
 
 def rule_counts(sources: Sources, period: Period) -> DataFrame:
     """Every due hearing under its deciding rule, or under the reason it is held back."""
-    due = calendar.due_hearings(sources[HEARINGS], period)
+    due = calendar.due_hearings(population.candidates(sources, period), period)
     gathered = milestones.with_milestones(due, sources, period, CURRENT_RULES.needs)
     decided = decide(calendar.with_window(gathered, sources, calendar.years_of(due)))
     held_back = first_match(
@@ -69,7 +70,7 @@ def sample_per_rule(labelled: DataFrame, size: int, seed: int) -> DataFrame:
 
 def direct_resolutions(sources: Sources, period: Period) -> DataFrame:
     """Single sessions postponed by default, by how their case ended within the window."""
-    sessions = sources[HEARINGS].where(of_type(*codes.SINGLE_SESSION_TYPES))
+    sessions = population.candidates(sources, period).where(of_type(*codes.SINGLE_SESSION_TYPES))
     labelled = classify(sources, period, also=[*_RESOLUTIONS.values()], hearings=sessions)
     ending = first_match({name: act.in_window for name, act in _RESOLUTIONS.items()}, "nenhum")
     group = f"if({DECIDED_BY_DEFAULT}, {ending}, NULL) AS desfecho"
@@ -120,7 +121,10 @@ def overlooked_movements(sources: Sources, period: Period) -> DataFrame:
         "categoria", "id_processo", "date(dt_audiencia) AS dt_audiencia", "dt_fim_janela"
     )
     windows = calendar.as_windows(write_table(aggregate(by_default, window, hearings="count(*)")))
-    coded = windows.nearby(sources[MOVEMENTS].where("id_evento IS NOT NULL"), "dt_atualizacao")
+    coded = sources.since(MOVEMENTS, period.first_day).where(
+        f"dt_atualizacao BETWEEN {midnight(period.first_day)} AND {midnight(period.as_of)} "
+        "AND id_evento IS NOT NULL"
+    )
     days = daily_digest(coded, "id_processo", "dt_atualizacao", ["id_evento"])
     found = windows.join(days, "dt_atualizacao").selectExpr(*window, "hearings", "id_evento")
 

@@ -20,9 +20,10 @@ _QUANTILES = {"p50_segundos": 0.5, "p90_segundos": 0.9, "p99_segundos": 0.99}
 
 def ruling_day_distribution(sources: Sources, period: Period) -> DataFrame:
     """Hearings per category and number of business days until their first ruling."""
-    due = calendar.due_hearings(sources[HEARINGS], period)
+    due = calendar.due_hearings(population.candidates(sources, period), period)
     years = calendar.years_of(due)
-    hearings = calendar.with_window(with_first_ruling(due, sources), sources, years)
+    ruled = with_first_ruling(due, sources, period.first_day)
+    hearings = calendar.with_window(ruled, sources, years)
     waited = business_days_within(days_between("dt_audiencia", "dt_desfecho"))
     counts = aggregate(hearings, ["categoria", f"{waited} AS dias_uteis"], qtd="count(*)")
     reached = percent(
@@ -50,7 +51,7 @@ def ruling_delay_quantiles(sources: Sources) -> DataFrame:
 
 def municipal_delays(sources: Sources, period: Period) -> DataFrame:
     """Per court, how far deadlines would move up if municipal rules were ignored."""
-    due = calendar.due_hearings(sources[HEARINGS], period)
+    due = calendar.due_hearings(population.candidates(sources, period), period)
     years = calendar.years_of(due)
     real = calendar.with_window(due, sources, years).selectExpr(
         "id_orgao_julgador", "dt_audiencia", "dt_limite_janela"

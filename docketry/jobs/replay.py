@@ -26,7 +26,8 @@ _DAY = "date(dt_audiencia)"
 
 def ready_hearings(sources: Sources, period: Period) -> DataFrame:
     """The hearings that the current rule labels, with the first as-of date each was ``ready``."""
-    hearings = closed_windows(due_hearings(sources[HEARINGS], period), sources, period)
+    due = due_hearings(population.candidates(sources, period), period)
+    hearings = closed_windows(due, sources, period)
     waited = f"date_add(date(dt_fim), {population.CURRENT_WAIT_DAYS})"
     return hearings.selectExpr(
         *_HEARING, "dt_limite_janela", f"greatest(date_add(dt_limite_janela, 1), {waited}) AS ready"

@@ -34,11 +34,6 @@ class Windows:
         joined = self._by_week().join(placed, F.expr(inside), how)
         return joined.drop("_week", "_event_key", "_event_week")
 
-    def nearby(self, events: DataFrame, time: str) -> DataFrame:
-        """The events in a week that some window touches: a cheap cut before digesting them."""
-        placed = events.selectExpr("*", f"{_week(time)} AS _week")
-        return placed.join(self._by_week(), [self.key, "_week"], "left_semi").drop("_week")
-
     def _by_week(self) -> DataFrame:
         weeks = f"sequence({_week(self.start)}, {_week(self.end)})"
         return self.rows.selectExpr("*", f"explode_outer({weeks}) AS _week")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.combine import aggregate, top_per_key
+from docketry.sources.scratch import write_table
 
 _SKEW_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
@@ -23,12 +24,13 @@ def with_pieces(rows: DataFrame, groups: Sequence[str], position: str) -> DataFr
     """Add ``_piece``, a number that never decreases along ``position`` within a group.
 
     A crowded group is cut at the positions of some sampled rows, so its pieces are of similar
-    size whatever the distribution; any other group is a single piece. Sampling reads ``rows`` a
-    second time, and is skipped if all of them together are too few to count as skewed.
+    size whatever the distribution; any other group is a single piece. The rows are written
+    once and that table is sampled, so their sources are not scanned again. None of this is needed
+    if all rows together are too few to count as skewed.
     """
-    uncut = rows.selectExpr("*", "0 AS _piece")
     if _is_small(rows):
-        return uncut
+        return rows.selectExpr("*", "0 AS _piece")
+    uncut = write_table(rows).selectExpr("*", "0 AS _piece")
     placed = uncut.selectExpr("*", f"{position} AS _position")
     searched = placed.join(F.broadcast(_cut_points(placed, groups)), list(groups), "left")
     # A binary search for the number of cuts before the row, unrolled to stay in generated code.

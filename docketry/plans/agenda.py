@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from docketry import codes
 from docketry.functions.expressions import literal
-from docketry.operators.combine import aggregate, join_splittable
+from docketry.operators.combine import aggregate, join_splittable, prefilter
 from docketry.plans import population
 from docketry.sources.schemas import HEARINGS, MOVEMENTS
 from docketry.sources.tables import Sources
@@ -18,12 +18,13 @@ def scheduled_hearings(sources: Sources, as_of: date) -> DataFrame:
     A gap in the context leaves a null here instead of dropping the hearing: its judge, for one,
     is often not known yet.
     """
+    booked = population.with_status(sources[HEARINGS], codes.BOOKED)
+    docket = sources[MOVEMENTS].where("id_processo IS NOT NULL")
     last_movements = aggregate(
-        sources[MOVEMENTS].where("id_processo IS NOT NULL"),
+        prefilter(docket, booked.select("id_processo"), booked.count()),
         ["id_processo"],
         dt_ult_mov="date(max(dt_atualizacao))",
     )
-    booked = population.with_status(sources[HEARINGS], codes.BOOKED)
     dated = join_splittable(booked, last_movements, ["id_processo"], "left")
     return population.with_optional_context(dated, sources).selectExpr(
         "*", f"{literal(codes.SCHEDULED)} AS status", f"{literal(as_of.isoformat())} AS dta_ref"

@@ -16,7 +16,6 @@ from docketry.operators.timeline import History, Measure, Probes, look_ahead, lo
 from docketry.period import Period
 from docketry.plans import population
 from docketry.plans.calendar import due_hearings
-from docketry.sources.schemas import HEARINGS
 from docketry.sources.tables import Sources
 
 # A hearing as a successor. The least of these is the one booked first, then the lowest id.
@@ -56,10 +55,11 @@ def booking_ranks(hearings: DataFrame) -> DataFrame:
 
 def openings_without_successor(sources: Sources, period: Period) -> DataFrame:
     """Opening hearings that started no earlier than the last booking in their case."""
+    hearings = population.candidates(sources, period)
     last_bookings = aggregate(
-        sources[HEARINGS], ["id_processo_trf AS id_processo"], last_booking="max(dt_marcacao)"
+        hearings, ["id_processo_trf AS id_processo"], last_booking="max(dt_marcacao)"
     )
-    openings = due_hearings(sources[HEARINGS], period).where(of_type(*codes.OPENING_TYPES))
+    openings = due_hearings(hearings, period).where(of_type(*codes.OPENING_TYPES))
     final = join_splittable(openings, last_bookings, ["id_processo"]).where(
         "last_booking IS NULL OR last_booking <= dt_audiencia"
     )

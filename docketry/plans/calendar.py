@@ -14,7 +14,7 @@ from docketry.operators.combine import aggregate
 from docketry.operators.intervals import Windows
 from docketry.period import Period
 from docketry.plans import population
-from docketry.sources.schemas import CALENDAR, COURTS, HEARINGS
+from docketry.sources.schemas import CALENDAR, COURTS
 from docketry.sources.tables import Sources
 
 WINDOW_BUSINESS_DAYS = 3
@@ -96,7 +96,7 @@ def due_hearings(hearings: DataFrame, period: Period) -> DataFrame:
 
 def all_windows(sources: Sources, period: Period) -> DataFrame:
     """Every due hearing ``with_window``, whether that is closed, open or without a deadline."""
-    due = due_hearings(sources[HEARINGS], period)
+    due = due_hearings(population.candidates(sources, period), period)
     return with_window(due, sources, years_of(due))
 
 

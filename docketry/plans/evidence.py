@@ -59,11 +59,12 @@ def outcome_flags(sources: Sources, period: Period) -> DataFrame:
 
 def diligence_counts(sources: Sources, period: Period) -> DataFrame:
     """For each hearing with a closed window, how many diligences of each kind fall inside it."""
-    dispatches = diligence_dispatches(sources[DISPATCHES], sources).selectExpr(
+    since = period.first_day
+    dispatches = diligence_dispatches(sources.since(DISPATCHES, since), sources).selectExpr(
         "id_processo_trf AS id_processo", "dt_criacao_expediente AS dt_ato", "documento"
     )
     exams = (
-        unexpired_exams(sources, period.as_of)
+        unexpired_exams(sources, period.as_of, since)
         .distinct()
         .selectExpr(
             "id_processo_trf AS id_processo", "dt_marcacao AS dt_ato", f"'{_EXAM}' AS documento"
@@ -73,7 +74,7 @@ def diligence_counts(sources: Sources, period: Period) -> DataFrame:
     groups = ["documento", f"dt_ato > {last_second('date(dt_ato)')} AS after_hours"]
     days = daily_digest(dispatches.union(exams), "id_processo", "dt_ato", groups, acts="count(*)")
 
-    hearings = closed_windows(due_hearings(sources[HEARINGS], period), sources, period)
+    hearings = closed_windows(due_hearings(sources.since(HEARINGS, since), period), sources, period)
     counts = {
         name: f"sum(if(documento = {literal(kind)}, acts, 0))"
         for name, kind in _DILIGENCE_COUNTS.items()

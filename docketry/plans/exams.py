@@ -8,7 +8,7 @@ from docketry import codes
 from docketry.functions.dates import day_month_year, days_between, midnight
 from docketry.functions.expressions import first_match, literal, one_of, translated
 from docketry.operators.combine import aggregate
-from docketry.sources.schemas import CASES, COLUMNS, COURTS, DISPATCHES, EXAMS, PEOPLE, RECIPIENTS
+from docketry.sources.schemas import CASES, COLUMNS, COURTS, EXAMS, PEOPLE, RECIPIENTS
 from docketry.sources.tables import Sources
 
 DUE = "dt_prazo_legal_parte"
@@ -29,18 +29,23 @@ def report_date(as_of: date) -> date:
     return as_of - timedelta(days=1)
 
 
-def open_exams(sources: Sources, due_from: date | None = None) -> DataFrame:
+def open_exams(
+    sources: Sources, due_from: date | None = None, since: date | None = None
+) -> DataFrame:
     """Exams awaiting a report from an identified expert who was duly called, with the due time.
 
-    With ``due_from``, only those due on or after that day. Repeated source rows stay repeated.
+    With ``due_from``, only those due on or after that day. Exams booked before ``since`` may be
+    left out. Repeated source rows stay repeated.
     """
-    pending = sources[EXAMS].where(one_of("cd_status_pericia", codes.PENDING_EXAM_LABELS))
+    pending = sources.since(EXAMS, since).where(
+        one_of("cd_status_pericia", codes.PENDING_EXAM_LABELS)
+    )
     recipients = (
         sources.since(RECIPIENTS, due_from)
         .where(f"{DUE} >= {midnight(due_from)}" if due_from else "true")
         .withColumnRenamed("id_processo_parte_expediente", "id_proc_parte_exp_ultimo")
     )
-    calls = sources[DISPATCHES].where(f"ds_origem_expediente = {literal(codes.EXAM_ORIGIN)}")
+    calls = sources.expert_calls()
     experts = sources[PEOPLE].where(f"array_contains(documentos.in_principal, '{codes.YES}')")
     return (
         pending.join(recipients, "id_proc_parte_exp_ultimo")
@@ -50,9 +55,9 @@ def open_exams(sources: Sources, due_from: date | None = None) -> DataFrame:
     )
 
 
-def unexpired_exams(sources: Sources, as_of: date) -> DataFrame:
+def unexpired_exams(sources: Sources, as_of: date, since: date | None = None) -> DataFrame:
     """The open exams that were not overdue on the report date; these count as a diligence."""
-    return open_exams(sources, due_from=report_date(as_of))
+    return open_exams(sources, report_date(as_of), since)
 
 
 def exam_panel(sources: Sources, as_of: date) -> DataFrame:

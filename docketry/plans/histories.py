@@ -1,5 +1,7 @@
 """Movements and dispatches as the rules read them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from docketry import codes
@@ -51,13 +53,16 @@ def with_code_paths(docket: DataFrame, sources: Sources) -> DataFrame:
     return docket.join(listed, "id_evento", "left")
 
 
-def with_first_ruling(hearings: DataFrame, sources: Sources) -> DataFrame:
+def with_first_ruling(
+    hearings: DataFrame, sources: Sources, since: date | None = None
+) -> DataFrame:
     """Add time, code and kind of the first ruling after each hearing's start, however late.
 
     Taking distinct rulings first folds any mass of repeated rows before it can meet in one task.
+    If no hearing lies before ``since``, passing it spares the older months of the docket.
     """
     rulings = (
-        sources[MOVEMENTS]
+        sources.since(MOVEMENTS, since)
         .where(f"{MAY_BE_RULING} AND {IS_RULING}")
         .selectExpr("id_processo", "dt_atualizacao", "id_evento")
         .distinct()

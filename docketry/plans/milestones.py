@@ -77,7 +77,7 @@ def _diligence_dispatches(sources: Sources, period: Period) -> DataFrame:
 
 
 def _active_exams(sources: Sources, period: Period) -> DataFrame:
-    return unexpired_exams(sources, period.as_of)
+    return unexpired_exams(sources, period.as_of, period.first_day)
 
 
 def _document(kind: str) -> str:

@@ -79,7 +79,8 @@ def scheduled_agenda(
 def held_hearings(spark: SparkSession, location: str, period: Period = WHOLE_HISTORY) -> DataFrame:
     """The base population: held hearings with their case, court, judge, class and phase."""
     sources = open_sources(spark, location)
-    return population.with_context(population.held(sources[HEARINGS], period), sources).selectExpr(
+    held = population.held(population.candidates(sources, period), period)
+    return population.with_context(held, sources).selectExpr(
         "id_processo_audiencia",
         "id_processo",
         "nr_processo",

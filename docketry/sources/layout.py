@@ -1,15 +1,18 @@
 """Copying the source tables into the layout that suits incremental loads.
 
 Spark cannot use Parquet statistics to skip rows by a wall-clock time, so on plain files even a
-nightly load scans every history from its beginning. Partitions by month can be skipped.
+nightly load scans every history from its beginning. Partitions by month can be skipped. The few
+calls to experts, which every load needs in full, are kept apart from the other dispatches.
 """
 
 from functools import partial
 
 from docketry.functions.dates import month_of
+from docketry.functions.expressions import holds, named
 from docketry.session import concurrently
-from docketry.sources.schemas import COURT_TABLES, MONTH_PARTITION, PARTITION_TIMES
-from docketry.sources.tables import Sources, table_path
+from docketry.sources import schemas
+from docketry.sources.schemas import COURT_TABLES, PARTITION_TIMES
+from docketry.sources.tables import IS_EXPERT_CALL, Sources, table_path
 
 
 def write_by_month(sources: Sources, folder: str) -> None:
@@ -21,7 +24,9 @@ def _write(sources: Sources, table: str, folder: str) -> None:
     writer = sources[table].write
     # A partitioned write of no rows would leave no file, and so no schema.
     if table in PARTITION_TIMES and not sources[table].isEmpty():
-        month = f"{month_of(PARTITION_TIMES[table])} AS {MONTH_PARTITION}"
-        by_month = sources[table].selectExpr("*", month).hint("rebalance", MONTH_PARTITION)
-        writer = by_month.write.partitionBy(MONTH_PARTITION)
+        parts = {schemas.MONTH_PARTITION: month_of(PARTITION_TIMES[table])}
+        if table == schemas.DISPATCHES:
+            parts = {schemas.CALL_PARTITION: f"int({holds(IS_EXPERT_CALL)})", **parts}
+        placed = sources[table].selectExpr("*", *named(parts)).hint("rebalance", *parts)
+        writer = placed.write.partitionBy(*parts)
     writer.parquet(table_path(folder, table))

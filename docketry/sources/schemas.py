@@ -135,7 +135,10 @@ PARTITION_TIMES = {
     RECIPIENTS: "dt_prazo_legal_parte",
     EXAMS: "dt_marcacao",
 }
-PARTITION_COLUMNS = (MONTH_PARTITION,)
+
+# Dispatches may also be partitioned by this column, which is 1 for calls to experts and else 0.
+CALL_PARTITION = "pericia_particao"
+PARTITION_COLUMNS = (CALL_PARTITION, MONTH_PARTITION)
 
 # Some installations store these calendar columns as booleans, others as text.
 CALENDAR_FLAGS = ("in_ativo", "in_suspende_prazo", "in_suspende_audiencia")

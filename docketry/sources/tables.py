@@ -26,6 +26,8 @@ from docketry.sources.normalized import flattened
 CATALOG_PREFIX = "catalog:"
 NORMALIZED_PREFIX = "normalized:"
 
+IS_EXPERT_CALL = f"ds_origem_expediente = {literal(codes.EXAM_ORIGIN)}"
+
 # Stored types that can be widened to a declared type without changing a value.
 _NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
 
@@ -55,7 +57,14 @@ class Sources:
             return rows
         if day:
             rows = rows.where(f"{month} >= {literal(day.replace(day=1))}")
-        return rows.drop(month)
+        return rows.drop(*schemas.PARTITION_COLUMNS)
+
+    def expert_calls(self) -> DataFrame:
+        """The dispatches that call an expert. An old one may serve a new exam, so all are read."""
+        rows = self._read(schemas.DISPATCHES)
+        if schemas.CALL_PARTITION in rows.columns:
+            rows = rows.where(f"{schemas.CALL_PARTITION} = 1")
+        return rows.where(IS_EXPERT_CALL).drop(*schemas.PARTITION_COLUMNS)
 
     def code_list(self, name: str) -> DataFrame:
         """One list of the stacked catalogue, such as ``tipo_audiencia``."""

@@ -85,7 +85,7 @@ def test_windows_meet_the_events_inside_them(spark):
     schema = "id long, key long, opens timestamp_ntz, closes timestamp_ntz"
     windows = Windows(spark.createDataFrame(spans, schema), "key", "opens", "closes")
 
-    days = daily_digest(windows.nearby(spark.createDataFrame(events, TIMED), "time"), "key", "time")
+    days = daily_digest(spark.createDataFrame(events, TIMED), "key", "time")
     found = windows.join(days, "time", "left").groupBy("id").agg({"time": "count"})
 
     def busy_days(key, start, end) -> int:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from docketry.comparison import versions
 from docketry.monitoring import alerts, run_audit, run_history
+from docketry.operators import pieces
 from docketry.operators.combine import MAX_BROADCAST_KEYS, prefilter
 from docketry.period import WHOLE_HISTORY
 from docketry.plans import bookings, evidence
 from docketry.plans.classification import classify, classify_legacy, report_items
+from docketry.plans.queries import first_ruling_after_hearing
 from docketry.sources import schemas
 from docketry.sources.scratch import write_table
 from docketry.sources.tables import Sources, open_sources
@@ -123,6 +125,22 @@ def test_the_docket_is_scanned_once_and_generated_code_fits_the_jit(spark, data_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_cutting_crowded_hours_does_not_scan_the_docket_again(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(run_for_plan(rows))
+        return write_table(rows)
+
+    monkeypatch.setattr(pieces, "write_table", recording)
+    with settings(spark, AS_IF_LARGE):
+        plans.append(run_for_plan(first_ruling_after_hearing(spark, str(data_dir / "sf0.01"))))
+
+    scans = [node for plan in plans for node, _ in nodes(plan) if node.nodeName().startswith("Scan")]
+    assert len(plans) == 2
+    assert sum("id_evento" in scan.schema().fieldNames() for scan in scans) == 1
+
+
 def test_a_prefilter_broadcasts_short_lists_only(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert prefilter(rows, wanted, 3).count() == 3

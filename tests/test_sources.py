@@ -11,12 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from docketry.audits.queries import ingest_sources
+from docketry.comparison.queries import (
+    business_days_to_ruling,
+    default_rule_movements,
+    municipal_calendar_impact,
+)
+from docketry.jobs.queries import nightly_watermark_loss
 from docketry.period import Period
-from docketry.plans.classification import classify
 from docketry.plans.queries import (
     classify_hearings_v1,
     classify_hearings_v2,
+    diligences_in_window,
     hearing_deadlines,
+    hearing_signals,
     open_exam_panel,
 )
 from docketry.sources import schemas, scratch
@@ -29,6 +36,8 @@ from docketry.streaming.runner import read_stream
 from tests.court import Court
 from tests.support import assert_same_rows, rows_of, run_sql
 
+RECENT = Period(watermark=date(2025, 2, 3))
+
 
 def expected(statement: str, location: str) -> pa.Table:
     return run_sql(spec(statement), location)
@@ -127,19 +136,56 @@ def test_normalised_catalog_tables_give_the_same_reports(spark, awkward):
         assert_same_rows(found, expected(query.__name__, awkward))
 
 
-def test_a_copy_by_month_gives_the_same_results_from_fewer_files(spark, awkward, tmp_path):
-    copy, period = str(tmp_path / "copy"), Period(watermark=date(2025, 2, 3))
+@pytest.fixture(scope="module")
+def by_month(spark, awkward, tmp_path_factory):
+    copy = str(tmp_path_factory.mktemp("by_month"))
     counts = ingest_sources(spark, awkward, copy).toArrow()
     assert_same_rows(counts, expected("ingest_sources", awkward))
+    return copy
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        classify_hearings_v1,
+        classify_hearings_v2,
+        diligences_in_window,
+        business_days_to_ruling,
+        default_rule_movements,
+    ],
+)
+def test_a_copy_by_month_gives_the_same_results(spark, awkward, by_month, query):
+    report = rows_of(query(spark, awkward, RECENT))
+    assert report and rows_of(query(spark, by_month, RECENT)) == report
+
 
-    for query in (classify_hearings_v1, classify_hearings_v2):
-        report = rows_of(query(spark, awkward, period))
-        assert report and rows_of(query(spark, copy, period)) == report
-    activity = stream_daily_court_activity(spark, copy).toArrow()
+def test_a_copy_by_month_can_be_streamed(spark, awkward, by_month):
+    activity = stream_daily_court_activity(spark, by_month).toArrow()
     assert_same_rows(activity, expected("stream_daily_court_activity", awkward))
 
-    scans = classify(open_sources(spark, copy), period)._jdf.queryExecution().sparkPlan()
-    assert len(re.findall(r"PartitionFilters: \[[^]]*>= 2025-0[23]-01", scans.toString())) == 5
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        hearing_signals,
+        hearing_deadlines,
+        diligences_in_window,
+        business_days_to_ruling,
+        municipal_calendar_impact,
+        default_rule_movements,
+        nightly_watermark_loss,
+    ],
+)
+def test_every_scan_of_a_history_skips_partitions(spark, by_month, query):
+    leaves = query(spark, by_month, RECENT)._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    filters = [
+        scan.metadata().apply("PartitionFilters")
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet") and scan.relation().partitionSchema().size()
+    ]
+    skipping = rf">= 2025-0[23]-01|{schemas.CALL_PARTITION}#\d+ = 1"
+    assert filters and all(re.search(skipping, found) for found in filters)
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
