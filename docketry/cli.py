@@ -260,6 +260,6 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.parquet:
         result.write.parquet(options.parquet)
     elif options.csv:
-        print(export_csv(result, options.csv))
+        export_csv(result, options.csv)
     else:
         result.show(50, truncate=False)

@@ -1,13 +1,13 @@
 """CSV exports that give back exactly the values that went in.
 
-Each export goes to the next numbered subfolder, and the highest complete one is *the* export.
-An earlier export is thus replaced only once its successor is whole, and a mistyped folder name
-can never wipe out someone's files.
+An export is a folder of numbered CSV files that any tool can read. The next export writes its
+files under the same names, once all of them are complete. A folder that is not marked as an
+export's is refused, so a mistyped name can never cost someone their files.
 """
 
-import re
 import uuid
 from collections.abc import Mapping
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,24 +30,47 @@ _DIALECT = {
 # A file with line breaks inside its values cannot be split, so files are kept to a task's size.
 _ROWS_PER_FILE = 500_000
 
-_EXPORT_NAME = re.compile(r"export-(\d{6})")
+_MARKER = "_EXPORT"
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write the rows as the folder's new export and return the path of its CSV files."""
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Write the rows to a new or empty folder, or in place of an earlier export.
+
+    No file is removed: those that a smaller export does not need keep only their header.
+    """
     target = Folder(rows.sparkSession, folder)
-    numbers = [int(found[1]) for found in map(_EXPORT_NAME.fullmatch, target.names()) if found]
-    path = target / f"export-{max(numbers, default=0) + 1:06d}"
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
-    return path
+    if not target.exists(_MARKER):
+        if target.names():
+            raise FileExistsError(f"{folder} holds files that are not an earlier export")
+        target.create_text(_MARKER, "The next export replaces the files rows-*.csv here.\n")
+    try:
+        parts = _write_aside(rows, target)
+        earlier = sum(1 for _ in takewhile(target.exists, map(_file_name, count())))
+        if earlier > len(parts):
+            (empty,) = _write_aside(rows.limit(0), target)
+            header = target.read_text(empty)
+            for number in range(len(parts), earlier):
+                parts.append(f"{empty}-{number}")
+                target.create_text(parts[-1], header)
+        for number, part in enumerate(parts):
+            target.put(part, _file_name(number))
+    finally:
+        target.remove_new_subfolders()
 
 
 def read_export(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """The folder's newest complete export."""
-    source = Folder(spark, folder)
-    for name in reversed(source.names()):
-        if _EXPORT_NAME.fullmatch(name) and source.exists(f"{name}/_SUCCESS"):
-            # Any text equal to nullValue reads as null, even in quotes, so it must match none.
-            reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-            return reader.schema(ddl(columns)).csv(source / name, mode="FAILFAST")
-    raise FileNotFoundError(f"no complete export in {folder}")
+    """The rows of an export."""
+    # Any text equal to nullValue reads as null, even in quotes, so it must match none.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.schema(ddl(columns)).csv(folder, mode="FAILFAST", pathGlobFilter="rows-*.csv")
+
+
+def _write_aside(rows: DataFrame, target: Folder) -> list[str]:
+    """Write CSV files to a subfolder that readers skip, and return their relative paths."""
+    aside = target.new_subfolder("_")
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(target / aside)
+    return [f"{aside}/{name}" for name in target.names(aside) if name.endswith(".csv")]
+
+
+def _file_name(number: int) -> str:
+    return f"rows-{number:05d}.csv"

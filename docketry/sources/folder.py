@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -59,6 +60,15 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._as_path(self / name)):
             raise FileExistsError(self / name)
 
+    def put(self, new_file: str, name: str) -> None:
+        """Move a file out of a ``new_subfolder`` to ``name``, in place of any file of that name."""
+        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        paths = (self._files.makeQualified(self._as_path(self / file)) for file in (new_file, name))
+        context.rename(*paths, options)
+
     def new_subfolder(self, prefix: str = "") -> str:
         """A relative path, starting with ``prefix``, that nothing has used before."""
         name = f"{prefix}{uuid.uuid4().hex}"

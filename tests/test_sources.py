@@ -3,7 +3,6 @@ import random
 import re
 import tempfile
 from datetime import date, datetime
-from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -197,11 +196,11 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(n, text, moment, None, text) for n, text in enumerate(texts)]
 
-    path = export_csv(spark.createDataFrame(rows, schemas.ddl(columns)), str(tmp_path))
+    export_csv(spark.createDataFrame(rows, schemas.ddl(columns)), str(tmp_path))
 
     assert rows_of(read_export(spark, str(tmp_path), columns)) == rows
     elsewhere = []
-    for file in Path(path).glob("*.csv"):
+    for file in tmp_path.glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             elsewhere += [(int(row["id"]), row["z"]) for row in csv.DictReader(lines)]
     assert sorted(elsewhere) == [(n, text or "") for n, text in enumerate(texts)]
@@ -209,16 +208,25 @@ def test_csv_gives_back_every_value(spark, tmp_path):
 
 def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
     folder, columns = str(tmp_path), {"id": "bigint"}
+    export_csv(spark.range(0, 5, numPartitions=3), folder)
     (tmp_path / "notes.txt").write_text("someone else's file")
-    export_csv(spark.range(5), folder)
-    export_csv(spark.range(2), folder)
+    export_csv(spark.range(0, 2, numPartitions=1), folder)
     with pytest.raises(Exception, match="broken"):
         export_csv(spark.range(3).selectExpr("bigint(raise_error('broken')) AS id"), folder)
 
     assert rows_of(read_export(spark, folder, columns)) == [(0,), (1,)]
+    files = [file.read_text().splitlines() for file in tmp_path.rglob("*.csv")]
+    assert [row["id"] for lines in files for row in csv.DictReader(lines)] == ["0", "1"]
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "rows-00000.csv").write_text("someone else's file")
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export_csv(spark.range(5), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["someone else's file"]
+
+
 def test_a_written_table_never_replaces_an_existing_folder(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         scratch.write_table(spark.range(1), str(tmp_path))
