@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,11 +160,16 @@ class Commands:
         retention.expire_runs(self._store(), self.now)
 
     def compact(self) -> None:
-        """Merge the small files of the log and its metrics, and list files no longer in use."""
+        """Merge the small files of the log and its metrics."""
         with self._store().transaction() as tables:
             for table in (state.RUN_LOG, state.INTEGRITY_METRICS, state.RUN_METRICS):
                 tables.compact(table)
-        print(*self._store().snapshot().unreferenced_files(), sep="\n")
+
+    def expired_files(self) -> None:
+        """List the data files that no table has needed for some days, and that may be deleted."""
+        since = datetime.now(UTC) - timedelta(days=self.options.grace_days)
+        for file in self._store().snapshot().expired_files(since):
+            print(file)
 
     def sql(self) -> DataFrame:
         """Run a SQL query over the store's tables and views."""
@@ -200,7 +205,16 @@ _SOURCE_COMMANDS = (
     "missed",
     "stream",
 )
-_STORE_COMMANDS = ("validate", "check", "grade", "prune", "expire", "compact", "sql")
+_STORE_COMMANDS = (
+    "validate",
+    "check",
+    "grade",
+    "prune",
+    "expire",
+    "compact",
+    "expired_files",
+    "sql",
+)
 _STREAMS = ("fact", "legacy-labels", "case-state", "court-activity", "diligences", "regressions")
 
 
@@ -235,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     parsers["stream"].add_argument("--landing", help="where files arrive; default the source")
     parsers["stream"].add_argument("--every", help="keep running, e.g. '1 minute'")
     parsers["stream"].add_argument("--files-per-batch", type=int)
+    parsers["expired_files"].add_argument("--grace-days", type=float, default=7)
     parsers["sql"].add_argument("statement")
     return parser
 

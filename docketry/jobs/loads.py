@@ -43,7 +43,8 @@ def latest_published(tables: Snapshot) -> date | None:
     """The date of the latest labelled hearing in the published table: the watermark, if any."""
     if tables.is_empty(PUBLISHED):
         return None
-    labelled = tables.read(PUBLISHED).where(IS_LABELLED)
+    newest_month = sorted(tables.partitions(PUBLISHED))[-1:]
+    labelled = tables.read(PUBLISHED, newest_month).where(IS_LABELLED)
     return labelled.selectExpr("date(max(dt_audiencia))").first()[0]
 
 
@@ -127,12 +128,12 @@ def store_labels(
 
     def update_fact() -> int:
         if any_rows:
-            tables.upsert(FACT, batch, on_match)
+            tables.upsert(FACT, batch, on_match, staged=True)
         return tables.count(FACT)
 
     def update_published() -> date | None:
         if any_rows and publish:
-            tables.upsert(PUBLISHED, batch)
+            tables.upsert(PUBLISHED, batch, staged=True)
         return latest_published(tables)
 
     facts_after, watermark = concurrently(tables.spark, update_fact, update_published)

@@ -58,7 +58,10 @@ PUBLISHED = Table(
     key=("id_processo_audiencia",),
     required=("status",),
     checks={"status": one_of("status", (codes.EFFECTIVE, codes.POSTPONED, codes.SCHEDULED))},
-    cluster_by=_BY_MONTH,
+    # The agenda lies apart, so the newest partition holds the watermark.
+    cluster_by=f"if({IS_LABELLED}, {_BY_MONTH}, NULL)",
+    partitioned=True,
+    rows_move=True,
 )
 
 # The log takes runs gathered from elsewhere as they are; its checks are reported, not enforced.

@@ -20,6 +20,9 @@ class Table:
     ``defaults`` fill columns that incoming rows lack, ``generated`` columns are always computed
     from the others, and rows with equal ``cluster_by`` are written to the same files. A table
     without a ``key`` can be appended to, but not upserted.
+
+    If ``partitioned``, a file holds one value of ``cluster_by`` only, a date or a number, so it
+    can be skipped unopened. Unless ``rows_move``, a key always stays in the same partition.
     """
 
     name: str
@@ -30,6 +33,13 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     generated: Mapping[str, str] = field(default_factory=dict)
     cluster_by: str | None = None
+    partitioned: bool = False
+    rows_move: bool = False
+
+    @property
+    def partitions(self) -> str:
+        """Aggregate: the partitions that rows in this table's columns fall into."""
+        return f"collect_set(string({self.cluster_by}))"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's columns and types, with its defaults filled in."""

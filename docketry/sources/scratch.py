@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 from typing import Any
 
@@ -20,24 +20,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write rows as a new Parquet table, in scratch space by default, and read them back.
 
     This cuts the lineage: later steps neither repeat the work nor guess the table's size.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_measured(
-    rows: DataFrame, figures: Mapping[str, str], path: str | None = None
+    rows: DataFrame,
+    figures: Mapping[str, str],
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``write_table``, also returning aggregates of the rows that are taken during the write."""
     observation = Observation()
     observed = rows.observe(observation, *map(F.expr, named(figures)))
-    return write_table(observed, path), observation.get
+    return write_table(observed, path, partition_by), observation.get
 
 
 def _shared_folder(spark: SparkSession) -> str:

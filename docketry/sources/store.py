@@ -9,14 +9,17 @@ A store takes one writer at a time. A second one fails when it finds its commit
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.expressions import holds
+from docketry.functions.expressions import holds, named
 from docketry.operators.constraints import ConstraintError, Table, repeated_keys, require_none
 from docketry.session import concurrently
 from docketry.sources.folder import Folder
@@ -28,6 +31,9 @@ Progress = Mapping[str, int]
 
 _Step = Callable[[DataFrame], DataFrame]
 
+_CLUSTER = "grupo"
+_PARTITION_OF_FILE = re.compile(rf"/{_CLUSTER}=([\d-]+)/")
+
 
 class Snapshot:
     """All tables of a store as one commit left them, and how far each stream had come."""
@@ -36,14 +42,18 @@ class Snapshot:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._number = _newest_commit(self._folder)
-        commit = json.loads(self._folder.read_text(_commit(self._number))) if self._number else {}
+        commit = self._read_commit(self._number)
         self._files: dict[str, list[str]] = commit.get("files", {})
         self.schemas: dict[str, str] = commit.get("schemas", {})
         self.progress: dict[str, int] = commit.get("progress", {})
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; a table that was never written is empty."""
-        return self._scan(table, self._files.get(table.name, []))
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or at least those of some partitions. An unwritten table is empty."""
+        return self._scan(table, self._files_of(table, partitions))
+
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions that have rows, null aside; known without running a job."""
+        return set(map(_partition, self._files_of(table))) - {None}
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows; known without running a job."""
@@ -53,19 +63,33 @@ class Snapshot:
         """The number of rows, which Parquet keeps in its footers."""
         return 0 if self.is_empty(table) else self.read(table).count()
 
-    def unreferenced_files(self) -> list[str]:
-        """Data files that only older commits or unfinished writers know.
+    def skip_lost_files(self, table: Table) -> int:
+        """Let this snapshot read a table without its files that are gone; returns how many are."""
+        listed = self._files_of(table)
+        self._files[table.name] = list(filter(self._folder.exists, listed))
+        return len(listed) - len(self._files[table.name])
 
-        Nothing here deletes them, since a reader may still be at work on an older commit.
+    def expired_files(self, readers_since: datetime) -> list[str]:
+        """The data files that may be deleted if no reader began before ``readers_since``.
+
+        Only files that an older commit names are listed, never those of a writer still at work.
         """
-        live = {file for files in self._files.values() for file in files}
-        found = (
-            file
-            for table in self._folder.names("data")
-            for write in self._folder.names(f"data/{table}")
-            for file in self._data_files(f"data/{table}/{write}")
-        )
-        return [self._folder / file for file in found if file not in live]
+        needed, older, in_use = set(), set(), True
+        for number in range(self._number, 0, -1):
+            (needed if in_use else older).update(*self._read_commit(number)["files"].values())
+            committed_ms, _ = Folder(self.spark, self._folder / _commit(number)).stamp()
+            in_use &= committed_ms > readers_since.timestamp() * 1000
+        return [self._folder / file for file in sorted(older - needed) if self._folder.exists(file)]
+
+    def _read_commit(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_commit(number))) if number else {}
+
+    def _files_of(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        files = self._files.get(table.name, [])
+        if partitions is None:
+            return files
+        wanted = {*partitions, None}
+        return [file for file in files if _partition(file) in wanted]
 
     def _scan(self, table: Table, files: Sequence[str]) -> DataFrame:
         if not files:
@@ -74,10 +98,6 @@ class Snapshot:
         paths = [self._folder / file for file in files]
         return self.spark.read.schema(ddl(table.columns)).parquet(*paths)
 
-    def _data_files(self, subfolder: str) -> list[str]:
-        names = self._folder.names(subfolder)
-        return [f"{subfolder}/{name}" for name in names if name.endswith(".parquet")]
-
 
 class Transaction(Snapshot):
     """Changes that ``read`` shows at once, and other readers after the commit.
@@ -106,18 +126,31 @@ class Transaction(Snapshot):
         self._files[table.name] = []
 
     def upsert(
-        self, table: Table, rows: DataFrame, on_match: Mapping[str, str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        on_match: Mapping[str, str] | None = None,
+        *,
+        staged: bool = False,
     ) -> None:
         """Insert rows or, where the key is stored already, replace the stored row.
 
         ``on_match`` overrides single columns of matched rows by expressions over ``old`` and
-        ``new``. Rows that repeat a key or break a constraint are refused.
+        ``new``. Rows that repeat a key or break a constraint are refused. Rows that are
+        ``staged`` are cheap to read again, and are written to the table only once.
         """
         lead = table.key[0]
-        written, found = self._write(table, rows, _lowest=f"min({lead})", _highest=f"max({lead})")
-        if not written:
+        figures = {"_lowest": f"min({lead})", "_highest": f"max({lead})"}
+        if table.partitioned and not table.rows_move:
+            figures["_partitions"] = table.partitions
+        if staged:
+            batch, written = table.conform(rows), None
+            found = batch.selectExpr("count(*) AS _rows", *named(figures)).first().asDict()
+        else:
+            written, found = self._write(table, rows, **figures)
+            batch = self._scan(table, written)
+        if not found["_rows"]:
             return
-        batch = self._scan(table, written)
 
         def matched(stored: DataFrame) -> DataFrame:
             # The range lets Parquet statistics skip old files, as ids mostly grow with time.
@@ -127,11 +160,12 @@ class Transaction(Snapshot):
         _, touched = concurrently(
             self.spark,
             lambda: require_none(repeated_keys(batch, table.key), f"{table.name}: repeated keys"),
-            lambda: self._files_holding(table, matched),
+            lambda: self._files_holding(table, matched, found.get("_partitions")),
         )
         if touched:
-            merged = _merge(table, self._scan(table, touched), batch, on_match or {})
-            written, _ = self._write(table, merged)
+            batch = _merge(table, self._scan(table, touched), batch, on_match or {})
+        if touched or staged:
+            written, _ = self._write(table, batch)
         self._swap(table, touched, written)
 
     def delete(self, table: Table, condition: str) -> None:
@@ -166,22 +200,28 @@ class Transaction(Snapshot):
         """Write files that no commit lists yet, checking and measuring the rows on their way."""
         rows = table.conform(rows)
         if table.cluster_by:
-            clustered = rows.selectExpr("*", f"{table.cluster_by} AS _cluster")
-            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+            rows = rows.selectExpr("*", f"{table.cluster_by} AS {_CLUSTER}")
+            rows = rows.hint("rebalance", _CLUSTER)
+        folders = [_CLUSTER] if table.partitioned else []
         subfolder = self._folder.new_subfolder(f"data/{table.name}/")
         figures = {"_rows": "count(*)", **table.breach_counts, **figures}
-        _, found = write_measured(rows, figures, self._folder / subfolder)
+        written, found = write_measured(
+            rows.select(*table.columns, *folders), figures, self._folder / subfolder, folders
+        )
         if broken := {name: found[name] for name in table.breaches if found[name]}:
             raise ConstraintError(f"{table.name}: rows per broken constraint: {broken}")
-        return self._data_files(subfolder) if found["_rows"] else [], found
+        paths = map(unquote, written.inputFiles() if found["_rows"] else [])
+        return [path[path.rindex(subfolder) :] for path in paths], found
 
-    def _files_holding(self, table: Table, pick: _Step) -> list[str]:
+    def _files_holding(
+        self, table: Table, pick: _Step, partitions: Collection[str] | None = None
+    ) -> list[str]:
         """The files that hold a row which ``pick`` lets through."""
-        if self.is_empty(table):
+        if not (files := self._files_of(table, partitions)):
             return []
-        picked = pick(self.read(table).selectExpr("*", "_metadata.file_name AS _file"))
-        names = {name for (name,) in picked.selectExpr("_file").distinct().collect()}
-        return [file for file in self._files[table.name] if file.rpartition("/")[2] in names]
+        picked = pick(self._scan(table, files).selectExpr("*", "_metadata.file_path AS _file"))
+        paths = (unquote(path) for (path,) in picked.selectExpr("_file").distinct().collect())
+        return sorted(path[path.rindex(f"data/{table.name}/") :] for path in paths)
 
     def _rewrite(self, table: Table, files: Sequence[str], change: _Step) -> None:
         if files:
@@ -199,6 +239,20 @@ class Store:
         self.spark = spark
         self.path = path or scratch_path(spark, "store")
 
+    @classmethod
+    def new(cls, spark: SparkSession, path: str | None = None) -> "Store":
+        """A store to build a starting state in. A folder that holds anything is refused."""
+        if path and Folder(spark, path).names():
+            raise FileExistsError(f"{path} is not empty, and this job needs a new store")
+        return cls(spark, path)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Store":
+        """A store to report on. A mistyped path is refused, as it would read as empty tables."""
+        if not _newest_commit(Folder(spark, path)):
+            raise FileNotFoundError(f"there is no store in {path}")
+        return cls(spark, path)
+
     def snapshot(self) -> Snapshot:
         """A consistent view of all tables, which later commits do not disturb."""
         return Snapshot(self.spark, self.path)
@@ -224,6 +278,11 @@ def _commit(number: int) -> str:
     return f"commits/{number:010d}.json"
 
 
+def _partition(file: str) -> str | None:
+    found = _PARTITION_OF_FILE.search(file)
+    return found and found[1]
+
+
 def _newest_commit(folder: Folder) -> int:
     """Commits are numbered from 1 without gaps, so a few probes replace a long listing."""
     found, step = 0, 1

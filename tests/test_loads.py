@@ -136,8 +136,8 @@ def test_a_failed_load_changes_nothing_and_its_retry_is_linked(loaded, sources,
     before = [rows_of(loaded.read(table)) for table in untouched]
     upsert = Transaction.upsert
 
-    def fail_on_publishing(tables, table, *arguments):
-        upsert(tables, table, *arguments)
+    def fail_on_publishing(tables, table, *arguments, **options):
+        upsert(tables, table, *arguments, **options)
         if table is PUBLISHED:
             raise OSError("disk full")
 

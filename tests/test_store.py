@@ -1,8 +1,11 @@
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from docketry.operators.constraints import ConstraintError, Table, violation_counts
+from docketry.sources.store import Store, Transaction
 from tests.support import rows_of
 
 STOCK = Table(
@@ -110,7 +113,38 @@ def test_compaction_keeps_the_rows_and_frees_the_files(store, items):
 
     assert len(store.read(STOCK).inputFiles()) == 1
     assert store.snapshot().count(STOCK) == 3
-    assert set(map(Path, store.snapshot().unreferenced_files())) == small_files
+    assert set(map(Path, store.snapshot().expired_files(datetime.now(UTC)))) == small_files
+
+
+def test_files_of_deleted_rows_expire_once_no_reader_can_need_them(spark, store, items):
+    put(store, items((1, "red", 1), (2, "blue", 1)).coalesce(1))
+    with store.transaction() as tables:
+        tables.delete(STOCK, "colour = 'blue'")
+    assert store.snapshot().expired_files(datetime.now(UTC) - timedelta(hours=1)) == []
+
+    for file in store.snapshot().expired_files(datetime.now(UTC)):
+        Path(file).unlink()
+    on_disk = spark.read.parquet(*map(str, data_files(store)))
+    assert rows_of(on_disk) == rows_of(store.read(STOCK)) == [(1, "red", 1, 2)]
+
+
+def test_staged_rows_are_written_to_the_table_once(store, items, monkeypatch):
+    put(store, items((1, "red", 1)))
+    write, writes = Transaction._write, []
+    monkeypatch.setattr(Transaction, "_write", lambda *given: writes.append(1) or write(*given))
+    put(store, items((1, "blue", 1), (2, "red", 1)), staged=True)
+    assert len(writes) == 1
+    assert rows_of(store.read(STOCK), "item", "colour") == [(1, "blue"), (2, "red")]
+
+
+def test_a_row_may_move_to_another_partition(spark, tmp_path, items):
+    store = Store(spark, str(tmp_path / "100% awkward é"))
+    by_amount = replace(STOCK, cluster_by="amount", partitioned=True, rows_move=True)
+    for rows in (items((1, "red", 1), (2, "red", None), (3, "red", 3)), items((1, "blue", 2))):
+        with store.transaction() as tables:
+            tables.upsert(by_amount, rows)
+    assert store.snapshot().partitions(by_amount) == {"2", "3"}
+    assert rows_of(store.snapshot().read(by_amount, ["2"]), "item") == [(1,), (2,)]
 
 
 def test_violations_are_counted_per_constraint(spark, items):
