@@ -117,8 +117,8 @@ def store_labels(
     attempt: Attempt,
     publish: bool,
     on_match: Mapping[str, str] = RECALCULATED,
-) -> None:
-    """Upsert rows of ``label`` as part of a run, and note the figures for its log row."""
+) -> DataFrame:
+    """Upsert rows of ``label`` as part of a run, note its figures, and return the rows stored."""
     tables = attempt.tables
     rows = labelled.withColumn("id_execucao", F.lit(attempt.id))
     (batch, counts), facts_before = concurrently(
@@ -143,6 +143,7 @@ def store_labels(
         qtd_audiencias_depois=facts_after,
         watermark_saida_dt_audiencia=watermark,
     )
+    return batch
 
 
 def _load_after(

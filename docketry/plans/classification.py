@@ -16,7 +16,8 @@ from docketry.plans.rules import CURRENT_RULES, TERMS, RuleBook
 from docketry.sources.tables import Sources
 
 # The legacy window ends at the first instant of the fifth day after the hearing.
-LEGACY_WINDOW_END = midnight("date_add(date(dt_audiencia), 5)")
+LEGACY_WINDOW_DAYS = 5
+LEGACY_WINDOW_END = midnight(f"date_add(date(dt_audiencia), {LEGACY_WINDOW_DAYS})")
 LEGACY_MILESTONES = (milestones.LEGACY_OUTCOME, milestones.LEGACY_BOOKING)
 
 REPORT_COLUMNS = {

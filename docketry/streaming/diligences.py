@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.functions.dates import month_of
+from docketry.operators.business_days import HORIZON_DAYS
 from docketry.operators.combine import aggregate, stack
 from docketry.operators.constraints import Table
 from docketry.operators.intervals import daily_digest
 from docketry.period import Period
+from docketry.plans import population
 from docketry.plans.calendar import as_windows, closed_windows, due_hearings
 from docketry.plans.histories import diligence_dispatches
 from docketry.session import concurrently
+from docketry.sources.schemas import COLUMNS, DISPATCHES, ddl
 from docketry.sources.store import Progress, Store
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
+from docketry.streaming.months import months_near
+from docketry.streaming.waiting import WaitingRoom
 
 _CREATED = "dt_criacao_expediente"
 _ID = "id_processo_expediente"
@@ -34,16 +40,22 @@ SEEN_WINDOWS = Table(
         "dt_audiencia": "timestamp_ntz",
         "dt_fim_janela": "timestamp_ntz",
     },
+    cluster_by=month_of("dt_audiencia"),
+    partitioned=True,
 )
 SEEN_DISPATCHES = Table(
     name="diligencia_recebida",
     columns={"id_processo": "bigint", _ID: "bigint", _CREATED: "timestamp_ntz"},
+    cluster_by=month_of(_CREATED),
+    partitioned=True,
 )
 
 FIRST_DILIGENCES = Table(
     name="primeira_diligencia",
     columns={"id_processo_audiencia": "bigint", _ID: "bigint", _CREATED: "timestamp_ntz"},
     key=("id_processo_audiencia",),
+    cluster_by="shiftright(id_processo_audiencia, 22)",
+    partitioned=True,
 )
 
 
@@ -55,27 +67,43 @@ def start_diligence_join(
     period: Period,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep in ``FIRST_DILIGENCES`` the earliest diligence document in each closed window."""
+    """Keep in ``FIRST_DILIGENCES`` the earliest diligence document in each closed window.
 
-    def apply(batch: DataFrame, progress: Progress) -> None:
+    Each side of a batch meets only the months of the other that a window can span.
+    """
+    waiting = WaitingRoom(FIRST_DILIGENCES.name, period.as_of)
+
+    def match(held: DataFrame, issued: DataFrame, progress: Progress) -> None:
         static = sources.reopened()
-        windows = closed_windows(due_hearings(_side(batch, "hearing"), period), static, period)
-        days = _first_of_each_day(diligence_dispatches(_side(batch, "dispatch"), static))
-        with store.transaction(progress) as tables:
-            known_windows = tables.read(SEEN_WINDOWS)
+        windows = closed_windows(due_hearings(held, period), static, period)
+        days = _first_of_each_day(diligence_dispatches(issued, static))
+        with store.transaction({**progress, **waiting.progress}) as tables:
+            before = store.snapshot()
             new_windows, new_days = concurrently(
                 store.spark,
                 lambda: tables.append(SEEN_WINDOWS, windows),
                 lambda: tables.append(SEEN_DISPATCHES, days),
             )
+            ahead, behind, _ = concurrently(
+                store.spark,
+                lambda: months_near(new_windows, "dt_audiencia", days_after=HORIZON_DAYS),
+                lambda: months_near(new_days, _CREATED, days_before=HORIZON_DAYS),
+                lambda: waiting.update(tables, held, new_windows),
+            )
             matches = [
-                as_windows(new_windows).join(tables.read(SEEN_DISPATCHES), _CREATED),
-                as_windows(known_windows).join(new_days, _CREATED),
+                as_windows(new_windows).join(tables.read(SEEN_DISPATCHES, ahead), _CREATED),
+                as_windows(before.read(SEEN_WINDOWS, behind)).join(new_days, _CREATED),
             ]
             firsts = aggregate(stack(matches), FIRST_DILIGENCES.key, **_FIRST_DISPATCH)
             tables.upsert(FIRST_DILIGENCES, firsts, _EARLIER_DISPATCH)
 
-    sides = {"hearing": hearings, "dispatch": dispatches}
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        match(_side(batch, "hearing"), _side(batch, "dispatch"), progress)
+
+    no_dispatches = store.spark.createDataFrame([], ddl(COLUMNS[DISPATCHES])).limit(0)
+    waiting.take_up(store, lambda held, progress: match(held, no_dispatches, progress))
+    held = population.held(hearings, period).selectExpr(*population.AS_HEARING_ROW)
+    sides = {"hearing": held, "dispatch": dispatches}
     both = stack(rows.selectExpr(f"struct(*) AS {name}") for name, rows in sides.items())
     return runner.start(both, store, FIRST_DILIGENCES.name, apply, every)
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.functions import movements
-from docketry.functions.expressions import literal
+from docketry.functions.dates import month_of
 from docketry.operators.combine import aggregate, prefilter, stack
 from docketry.operators.constraints import Table
 from docketry.plans.population import case_courts
-from docketry.sources.schemas import COLUMNS, MOVEMENTS
-from docketry.sources.store import Progress, Store
+from docketry.sources.store import Progress, Snapshot, Store
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
 
@@ -33,6 +32,9 @@ CASE_STATE = Table(
         **dict.fromkeys(_LATEST_TIMES, "timestamp_ntz"),
     },
     key=("id_processo",),
+    # Ids grow with time and old cases rest, so a batch concerns few of these ranges.
+    cluster_by="shiftright(id_processo, 20)",
+    partitioned=True,
 )
 
 COURT_ACTIVITY = Table(
@@ -43,13 +45,23 @@ COURT_ACTIVITY = Table(
         **dict.fromkeys(_DAILY_COUNTS, "bigint"),
     },
     key=("id_orgao_julgador", "dia"),
+    cluster_by=month_of("dia"),
+    partitioned=True,
 )
 
-# Every movement counted so far, whole: a digest of its text would take more room than Parquet does.
+# Every movement counted so far. Its digest need only tell it from others of the same case and time.
+_MOVEMENT = {
+    "id_processo": "bigint",
+    "id_evento": "int",
+    "dt_atualizacao": "timestamp_ntz",
+    "hash_texto": "bigint",
+}
 SEEN_MOVEMENTS = Table(
     name="movimento_contado",
-    columns={**COLUMNS[MOVEMENTS], "dia": "date"},
+    columns={**_MOVEMENT, "dia": "date"},
     generated={"dia": "date(dt_atualizacao)"},
+    cluster_by=month_of("dt_atualizacao"),
+    partitioned=True,
 )
 
 
@@ -79,19 +91,22 @@ def start_court_activity(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         with store.transaction(progress) as tables:
-            new = tables.append(SEEN_MOVEMENTS, _unseen(batch, tables.read(SEEN_MOVEMENTS)))
+            new = tables.append(SEEN_MOVEMENTS, _unseen(batch, tables))
             tables.upsert(COURT_ACTIVITY, _daily_counts(new, sources.reopened()), added)
 
-    return runner.start(_placed(docket), store, COURT_ACTIVITY.name, apply, every)
+    digest = "xxhash64(ds_texto_final_externo, ds_texto_final_externo IS NULL) AS hash_texto"
+    narrow = _placed(docket).selectExpr("*", digest).select(*_MOVEMENT)
+    return runner.start(narrow, store, COURT_ACTIVITY.name, apply, every)
 
 
-def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's distinct rows that are new. Only the dates that it spans are read of the rest."""
-    count, first, last = batch.selectExpr(
-        "count(*)", "date(min(dt_atualizacao))", "date(max(dt_atualizacao))"
+def _unseen(batch: DataFrame, tables: Snapshot) -> DataFrame:
+    """The batch's distinct rows that are new. Only its own dates are read of those seen before."""
+    count, months, days = batch.selectExpr(
+        "count(*)", SEEN_MOVEMENTS.partitions, "collect_set(string(date(dt_atualizacao)))"
     ).first()
-    in_span = seen.where(f"dia BETWEEN {literal(first)} AND {literal(last)}")
-    rivals = prefilter(in_span, batch.selectExpr("id_processo", "dt_atualizacao"), count)
+    dates = ", ".join(["NULL", *(f"DATE'{day}'" for day in days)])
+    seen = tables.read(SEEN_MOVEMENTS, months).where(f"dia IN ({dates})")
+    rivals = prefilter(seen, batch.selectExpr("id_processo", "dt_atualizacao"), count)
     copies = aggregate(stack([batch, rivals]), batch.columns, stored="count(dia)")
     return copies.where("stored = 0")
 

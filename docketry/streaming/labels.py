@@ -14,11 +14,13 @@ from docketry.operators.constraints import Table
 from docketry.operators.intervals import Windows, daily_digest
 from docketry.period import Period
 from docketry.plans import milestones, population
-from docketry.plans.classification import LEGACY_WINDOW_END, classify_legacy
+from docketry.plans.classification import LEGACY_WINDOW_DAYS, LEGACY_WINDOW_END, classify_legacy
 from docketry.plans.histories import IS_LEGACY_OUTCOME, with_code_paths
-from docketry.sources.store import Progress, Store
+from docketry.sources.store import Progress, Store, Transaction
 from docketry.sources.tables import Sources
 from docketry.streaming import runner
+from docketry.streaming.months import months_near
+from docketry.streaming.waiting import WaitingRoom
 
 LEGACY_LABELS = Table(
     name="rotulo_legado",
@@ -31,8 +33,20 @@ LEGACY_LABELS = Table(
     },
     key=("id_processo_audiencia",),
     cluster_by=month_of("dt_audiencia"),
+    partitioned=True,
 )
 
+# Each case's first outcome of a day in each batch, for hearings that become due after it arrived.
+SEEN_OUTCOMES = Table(
+    name="desfecho_recebido",
+    columns={"id_processo": "bigint", "dt_atualizacao": "timestamp_ntz"},
+    cluster_by=month_of("dt_atualizacao"),
+    partitioned=True,
+)
+
+_TURNED = f"{literal(codes.EFFECTIVE)} AS status"
+_EARLIEST = {"dt_primeiro_desfecho": "least(old.dt_primeiro_desfecho, new.dt_primeiro_desfecho)"}
+
 # Of several versions of a hearing in one batch, the one that ended last counts.
 _LAST_ENDED_FIRST = "dt_fim DESC, dt_inicio DESC, id_tipo_audiencia, id_sala_fisica"
 
@@ -47,10 +61,14 @@ _REDELIVERED = {
 def start_fact_load(
     hearings: DataFrame, sources: Sources, store: Store, run: Run, every: str | None = None
 ) -> StreamingQuery:
-    """Label each batch of hearings against the complete sources, upsert the fact and log it."""
+    """Label each batch of hearings against the complete sources, upsert the fact and log it.
+
+    Hearings that arrive before they can be labelled wait for a start with a later as-of date.
+    """
+    waiting = WaitingRoom(f"fact-{run.version}", run.as_of)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        with logged(store, run, progress) as attempt:
+        with logged(store, run, {**progress, **waiting.progress}) as attempt:
             latest = top_per_key(batch, ["id_processo_audiencia"], _LAST_ENDED_FIRST, 1)
             arrived, found = attempt.tables.stage(
                 latest, count="count(*)", eve="date_sub(date(min(dt_inicio)), 1)"
@@ -59,10 +77,12 @@ def start_fact_load(
             histories = sources.reopened().narrowed_to(arrived, found["count"])
             period = Period(run.as_of, found["eve"] or run.as_of)
             labelled = label(histories, period, run.version, arrived)
-            store_labels(labelled, attempt, publish=False, on_match=_REDELIVERED)
+            stored = store_labels(labelled, attempt, publish=False, on_match=_REDELIVERED)
+            waiting.update(attempt.tables, arrived, stored)
 
+    waiting.take_up(store, apply)
     held = population.held(hearings, Period(run.as_of)).selectExpr(*population.AS_HEARING_ROW)
-    return runner.start(held, store, f"fact-{run.version}", apply, every)
+    return runner.start(held, store, waiting.stream, apply, every)
 
 
 def start_legacy_labels(
@@ -70,26 +90,44 @@ def start_legacy_labels(
 ) -> StreamingQuery:
     """Keep ``LEGACY_LABELS`` current as movements arrive; a label never turns back.
 
-    On the first start, the period's hearings are labelled from judgment bookings alone.
+    Each start first adds the period's hearings that the table lacks, labelled from the judgment
+    bookings and from the outcomes that have arrived so far.
     """
-    if store.snapshot().is_empty(LEGACY_LABELS):
-        by_bookings = classify_legacy(sources, period, [milestones.LEGACY_BOOKING])
-        with store.transaction() as tables:
-            tables.append(LEGACY_LABELS, by_bookings)
+    with store.transaction() as tables:
+        _add_due_hearings(tables, classify_legacy(sources, period, [milestones.LEGACY_BOOKING]))
 
     def apply(outcomes: DataFrame, progress: Progress) -> None:
         with store.transaction(progress) as tables:
-            hearings = tables.read(LEGACY_LABELS)
-            windows = Windows(hearings, "id_processo", "dt_audiencia", LEGACY_WINDOW_END)
-            days = daily_digest(outcomes, "id_processo", "dt_atualizacao")
-            turned = aggregate(
-                windows.join(days, "dt_atualizacao"),
-                ["id_processo_audiencia", "id_processo", "dt_audiencia"],
-                dt_primeiro_desfecho="min(dt_atualizacao)",
-            ).selectExpr("*", f"{literal(codes.EFFECTIVE)} AS status")
-            earliest = "least(old.dt_primeiro_desfecho, new.dt_primeiro_desfecho)"
-            tables.upsert(LEGACY_LABELS, turned, {"dt_primeiro_desfecho": earliest})
+            digest = daily_digest(outcomes, "id_processo", "dt_atualizacao")
+            days = tables.append(SEEN_OUTCOMES, digest)
+            months = months_near(days, "dt_atualizacao", days_before=LEGACY_WINDOW_DAYS)
+            _turn_effective(tables, tables.read(LEGACY_LABELS, months), days)
 
     outcomes = with_code_paths(docket, sources).where(IS_LEGACY_OUTCOME)
     narrow = outcomes.select("id_processo", "dt_atualizacao")
     return runner.start(narrow, store, LEGACY_LABELS.name, apply, every)
+
+
+def _add_due_hearings(tables: Transaction, by_bookings: DataFrame) -> None:
+    if tables.is_empty(LEGACY_LABELS):
+        added = tables.append(LEGACY_LABELS, by_bookings)
+    else:
+        stored, key = tables.read(LEGACY_LABELS), list(LEGACY_LABELS.key)
+        due, _ = tables.stage(LEGACY_LABELS.conform(by_bookings), count="count(*)")
+        effective = f"status = {literal(codes.EFFECTIVE)}"
+        booked_since = stored.where(f"NOT {effective}").join(due.where(effective), key, "left_semi")
+        tables.upsert(LEGACY_LABELS, booked_since.selectExpr("* EXCEPT (status)", _TURNED))
+        added = tables.append(LEGACY_LABELS, due.join(stored, key, "left_anti"))
+    if not tables.is_empty(SEEN_OUTCOMES):
+        months = months_near(added, "dt_audiencia", days_after=LEGACY_WINDOW_DAYS)
+        _turn_effective(tables, added, tables.read(SEEN_OUTCOMES, months))
+
+
+def _turn_effective(tables: Transaction, hearings: DataFrame, outcomes: DataFrame) -> None:
+    windows = Windows(hearings, "id_processo", "dt_audiencia", LEGACY_WINDOW_END)
+    turned = aggregate(
+        windows.join(outcomes, "dt_atualizacao"),
+        ["id_processo_audiencia", "id_processo", "dt_audiencia"],
+        dt_primeiro_desfecho="min(dt_atualizacao)",
+    )
+    tables.upsert(LEGACY_LABELS, turned.selectExpr("*", _TURNED), _EARLIEST)

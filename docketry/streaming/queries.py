@@ -1,6 +1,6 @@
 """Named queries that run a stream over all that has arrived, and return the table it keeps.
 
-With the same ``output`` store, a later call resumes and takes only the files that are new.
+With the same ``output`` store, a later call resumes and takes only the rows that are new.
 """
 
 from datetime import date

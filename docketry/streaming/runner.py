@@ -6,10 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.operators.combine import aggregate, stack
 from docketry.sources import schemas
 from docketry.sources.folder import Folder
+from docketry.sources.scratch import write_measured
 from docketry.sources.store import Progress, Store
-from docketry.sources.tables import as_declared, open_sources, table_folder
+from docketry.sources.tables import SourceError, as_declared, open_sources, table_folder
 
 # A backlog is taken in about this many batches, or in more if they would exceed this many files,
 # so that a stop loses little work.
@@ -39,7 +41,8 @@ def table_stream(location: str, table: str, store: Store) -> DataFrame:
     """A source table as a stream that feeds ``store``.
 
     Spark streams folders only. A table that is a single file, or lives in a catalog, is taken as
-    an extract: it is copied into the store once, in several files.
+    an extract: each call copies into the store the rows that the table has gained. If it has lost
+    or changed any, ``SourceError`` is raised, since a stream cannot take a row back.
     """
     spark = store.spark
     folder = table_folder(spark, location, table) or _extracted(location, table, store)
@@ -82,12 +85,25 @@ def _arrived(spark: SparkSession, table: str, folder: str) -> DataFrame:
 
 
 def _extracted(location: str, table: str, store: Store) -> str:
-    extracts = Folder(store.spark, f"{store.path}/extracts/{table}")
-    for name in extracts.names():
-        if extracts.exists(f"{name}/_SUCCESS"):
-            return extracts / name
+    extracts = Folder(store.spark, f"{store.path}/extracts")
     rows = open_sources(store.spark, location)[table]
-    folder = extracts / extracts.new_subfolder()
-    rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return folder
+    if extracts.exists(table):
+        rows = _gained(table, rows, _arrived(store.spark, table, extracts / table))
+    count = rows.count()
+    if count or not extracts.exists(table):
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(count / _BACKLOG_BATCHES))
+        writer.parquet(extracts / table, mode="append")
+    return extracts / table
+
+
+def _gained(table: str, rows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows that have not been delivered yet, repeated ones as often as they are missing."""
+    signed = [rows.selectExpr("*", "1 AS _sign"), delivered.selectExpr("*", "-1 AS _sign")]
+    balances = aggregate(stack(signed), rows.columns, _more="sum(_sign)").where("_more != 0")
+    differing, found = write_measured(balances, {"gone": "count_if(_more < 0)"})
+    if found["gone"]:
+        raise SourceError(
+            f"{found['gone']} rows of {table} were changed or removed after they were streamed; "
+            "stream it into a new store"
+        )
+    return differing.selectExpr("*", "explode(sequence(1, _more))").select(*rows.columns)

@@ -1,5 +1,7 @@
 """Every stream gets shuffled rows, is stopped midway, and is handed its last batch once more."""
 
+import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from docketry.jobs.run_log import Run
 from docketry.jobs.state import FACT, RUN_LOG
-from docketry.period import WHOLE_HISTORY
+from docketry.period import WHOLE_HISTORY, Period
 from docketry.sources import schemas
-from docketry.sources.tables import open_sources, table_path
+from docketry.sources.store import Snapshot
+from docketry.sources.tables import SourceError, open_sources, table_path
 from docketry.sql_specs import spec
-from docketry.streaming import diligences, docket, labels, queries, regressions
+from docketry.streaming import diligences, docket, labels, queries, regressions, runner
 from docketry.streaming.runner import read_stream
 from tests.court import Court
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -159,3 +162,98 @@ def test_a_table_kept_as_a_folder_is_streamed_in_place_and_resumed(spark, feed,
 
     feed.assert_leaves(state, "stream_case_signal_state")
     assert not Path(store.path, "extracts").exists()
+
+
+EARLIER = date(2025, 2, 9)
+
+
+@pytest.mark.parametrize(
+    ("query", "tables", "earlier"),
+    [
+        (queries.stream_fact_load, [schemas.HEARINGS], {"as_of": EARLIER}),
+        (queries.stream_legacy_labels, [schemas.MOVEMENTS], {"period": Period(EARLIER)}),
+        (queries.stream_case_signal_state, [schemas.MOVEMENTS], {}),
+        (queries.stream_daily_court_activity, [schemas.MOVEMENTS], {}),
+        (
+            queries.stream_hearing_diligence_join,
+            [schemas.HEARINGS, schemas.DISPATCHES],
+            {"period": Period(EARLIER)},
+        ),
+        (queries.stream_run_regressions, [schemas.RUN_LOG], {}),
+    ],
+)
+def test_a_single_file_that_grew_is_resumed_on_a_later_date(
+    spark, feed, store, monkeypatch, query, tables, earlier
+):
+    monkeypatch.setattr(runner, "_BACKLOG_BATCHES", 1)
+    location = shutil.copytree(feed.location, str(feed.folder / "source"))
+    for table in tables:
+        rows = pq.read_table(table_path(location, table))
+        # Whole cases arrive together, so that a hearing's successors are there with it.
+        owners = rows[schemas.CASE_COLUMNS.get(table, "duracao_ms")].to_pylist()
+        some = rows.filter([(owner or 0) % 2 == 0 for owner in owners])
+        pq.write_table(some, table_path(location, table))
+    assert query(spark, location, output=store.path, **earlier).count()
+
+    shutil.copytree(feed.location, location, dirs_exist_ok=True)
+    feed.assert_leaves(query(spark, location, output=store.path), query.__name__)
+
+
+def test_a_single_file_that_lost_rows_is_refused(spark, store, tmp_path):
+    court = Court()
+    court.movement(court.case(), 219, "2024-03-05 10:00")
+    for _ in range(2):
+        state = queries.stream_case_signal_state(spark, court.write(tmp_path), store.path)
+    assert rows_of(state, "qtd_movimentos") == [(1,)]
+
+    court.rows[schemas.MOVEMENTS][0]["id_evento"] = 60
+    with pytest.raises(SourceError, match="changed or removed"):
+        queries.stream_case_signal_state(spark, court.write(tmp_path), store.path)
+
+
+@pytest.mark.parametrize(
+    ("query", "most_read"),
+    [
+        (queries.stream_case_signal_state, 1),
+        (queries.stream_daily_court_activity, 2),
+        (queries.stream_hearing_diligence_join, 4),
+        (queries.stream_legacy_labels, 1),
+    ],
+)
+def test_a_batch_of_one_day_opens_few_files_and_rewrites_one(
+    spark, store, tmp_path, monkeypatch, query, most_read
+):
+    monkeypatch.setattr(runner, "_BACKLOG_BATCHES", 1)
+    court = Court()
+
+    def act(month, hour):
+        court.movement(month << 24, 219, f"2024-{month:02}-15 {hour}:00")
+        court.dispatch(month << 24, "Ofício", f"2024-{month:02}-15 {hour}:00")
+
+    for month in range(1, 13):
+        court.case(id_processo=month << 24)
+        court.held(month << 24, 6, f"2024-{month:02}-15 10:00", id_processo_audiencia=month << 24)
+        act(month, 12)
+    query(spark, court.write(tmp_path), output=store.path)
+
+    def live_files():
+        return {file for files in store.snapshot()._files.values() for file in files}
+
+    state, opened, scan, start = live_files(), set(), Snapshot._scan, runner.start
+
+    def recording(tables, table, files):
+        opened.update(files)
+        return scan(tables, table, files)
+
+    def start_recording(*arguments):
+        monkeypatch.setattr(Snapshot, "_scan", recording)
+        running = start(*arguments)
+        running.awaitTermination()
+        monkeypatch.setattr(Snapshot, "_scan", scan)
+        return running
+
+    act(6, 11)
+    monkeypatch.setattr(runner, "start", start_recording)
+    query(spark, court.write(tmp_path), output=store.path)
+    assert len(state) >= 12
+    assert len(state & opened) <= most_read and len(state - live_files()) == 1
