@@ -18,7 +18,7 @@ from docketry.period import FIRST_WATERMARK, Period, utc_midnight
 from docketry.session import build_session
 from docketry.sources import schemas
 from docketry.sources.csv_export import export_csv
-from docketry.sources.store import Store
+from docketry.sources.store import Snapshot, Store
 from docketry.sources.tables import SourceError, Sources, open_sources, table_path
 from docketry.streaming import diligences, docket, labels, regressions
 from docketry.streaming.runner import read_stream
@@ -34,6 +34,13 @@ _QUERY_PACKAGES = (
     "models",
 )
 
+# Options of the query command, and the parameters of which a query needs one to use them.
+_QUERY_OPTIONS = {
+    "as_of": {"period", "as_of", "now", "load_dates"},
+    "watermark": {"period"},
+    **{name: {name} for name in ("load_dates", "version", "store", "legacy_store", "output")},
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the packages' ``queries`` modules, by name."""
@@ -54,7 +61,7 @@ class Commands:
         self.options = options
         self.now = utc_midnight(options.as_of) if options.as_of else datetime.now(UTC)
         self.as_of = options.as_of or date.today()
-        self.period = Period(self.as_of, options.watermark)
+        self.period = Period(self.as_of, options.watermark or FIRST_WATERMARK)
         self.version = options.version or state.CURRENT_VERSION
 
     def query(self) -> DataFrame:
@@ -67,6 +74,7 @@ class Commands:
             "load_dates": self.options.load_dates or [self.as_of],
             "version": self.options.version,
             "store": self.options.store,
+            "legacy_store": self.options.legacy_store,
             "output": self.options.output,
         }
         taken = inspect.signature(function).parameters
@@ -100,7 +108,7 @@ class Commands:
 
     def missed(self) -> DataFrame:
         """List the hearings that the store's watermark has passed over."""
-        tables = self._store().snapshot()
+        tables = self._tables()
         watermark = loads.latest_published(tables) or FIRST_WATERMARK
         ready = replay.ready_hearings(self._sources(), self.period)
         return integrity.passed_over(ready, tables, watermark)
@@ -135,12 +143,13 @@ class Commands:
         query.awaitTermination()
 
     def validate(self) -> DataFrame:
-        """Compare the facts of a version with the published table."""
-        return integrity.validate(self._store().snapshot(), self.version)
+        """Compare the facts of a version with what the legacy store has published."""
+        legacy = Store.existing(self.spark, self.options.legacy_store).snapshot()
+        return integrity.validate(legacy, self._tables(), self.version)
 
     def check(self) -> DataFrame:
         """Count the stored rows that break each constraint."""
-        return integrity.constraint_violations(self._store().snapshot())
+        return integrity.constraint_violations(self._tables())
 
     def grade(self) -> None:
         """Grade the store's own runs on rate, rate drop and duration."""
@@ -168,12 +177,12 @@ class Commands:
     def expired_files(self) -> None:
         """List the data files that no table has needed for some days, and that may be deleted."""
         since = datetime.now(UTC) - timedelta(days=self.options.grace_days)
-        for file in self._store().snapshot().expired_files(since):
+        for file in self._tables().expired_files(since):
             print(file)
 
     def sql(self) -> DataFrame:
         """Run a SQL query over the store's tables and views."""
-        register_views(self._store().snapshot())
+        register_views(self._tables())
         return self.spark.sql(self.options.statement)
 
     def _sources(self) -> Sources:
@@ -182,12 +191,15 @@ class Commands:
     def _store(self) -> Store:
         return Store(self.spark, self.options.store)
 
+    def _tables(self) -> Snapshot:
+        return Store.existing(self.spark, self.options.store).snapshot()
+
     def _run(self, version: str | None = None, origin: str | None = None) -> run_log.Run:
         options = self.options
         return run_log.Run(
             self.as_of,
             version or self.version,
-            origin or options.origin,
+            origin or options.origin or codes.REGULAR_ORIGIN,
             options.user,
             options.installation,
         )
@@ -215,17 +227,15 @@ _STORE_COMMANDS = (
     "expired_files",
     "sql",
 )
+_LOGGED_COMMANDS = ("load", "repair", "rollback", "rebuild", "stream")
 _STREAMS = ("fact", "legacy-labels", "case-state", "court-activity", "diligences", "regressions")
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--as-of", type=date.fromisoformat, help="the run's date; default today")
-    shared.add_argument("--watermark", type=date.fromisoformat, default=FIRST_WATERMARK)
+    shared.add_argument("--watermark", type=date.fromisoformat, help="skip hearings up to it")
     shared.add_argument("--version", choices=VERSIONS, help="the rule version")
-    shared.add_argument("--origin", choices=codes.RUN_ORIGINS, default=codes.REGULAR_ORIGIN)
-    shared.add_argument("--user", help="who to log the run under; default the session's user")
-    shared.add_argument("--installation", default="local", help="the run log's 'fonte'")
     shared.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
     shared.add_argument("--csv", metavar="FOLDER", help="export the result to a folder")
 
@@ -241,6 +251,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--source", required=True, help="location of the source tables")
         parsers[name] = command
 
+    for name in _LOGGED_COMMANDS:
+        parsers[name].add_argument("--origin", choices=codes.RUN_ORIGINS)
+        parsers[name].add_argument("--user", help="who to log the run under; default the session's")
+        parsers[name].add_argument("--installation", default="local", help="the run log's 'fonte'")
+    for name in ("query", "validate"):
+        parsers[name].add_argument(
+            "--legacy-store", required=name != "query", help="folder of the legacy load's tables"
+        )
     parsers["query"].add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     parsers["query"].add_argument("--output", help="where a query that writes tables keeps them")
     parsers["query"].add_argument("--load-dates", type=date.fromisoformat, nargs="+")
@@ -256,14 +274,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and (unused := _unused_options(options)):
+        parser.error(f"the query {options.name} does not take {', '.join(unused)}")
     if options.command == "list":
         for name, function in named_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return 0
     try:
         result = getattr(Commands(build_session(), options), options.command.replace("-", "_"))()
-    except (SourceError, ConstraintError) as error:
+    except (SourceError, ConstraintError, FileExistsError, FileNotFoundError) as error:
         print(f"docketry: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -271,6 +292,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _unused_options(options: argparse.Namespace) -> list[str]:
+    taken = inspect.signature(named_queries()[options.name]).parameters
+    given = (name for name in _QUERY_OPTIONS if getattr(options, name))
+    return [f"--{name.replace('_', '-')}" for name in given if _QUERY_OPTIONS[name].isdisjoint(taken)]
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.parquet:
         result.write.parquet(options.parquet)

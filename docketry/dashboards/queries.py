@@ -1,7 +1,7 @@
 """Named queries on the facts.
 
-Given the path of a ``store``, they read the tables that its loads left. Without one, they derive
-from the source tables just the rows that such loads would leave and that the figure needs.
+Given the path of a ``store``, they read the tables that its loads left. Without one, figures on
+the loads run these loads in scratch space first, and figures on the labels calculate the labels.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.comparison.versions import diff_of_sources
 from docketry.dashboards import facts
-from docketry.jobs import replay
+from docketry.jobs import loads
 from docketry.jobs.labelling import label
 from docketry.jobs.state import (
     CURRENT_VERSION,
@@ -22,8 +22,7 @@ from docketry.jobs.state import (
     of_version,
 )
 from docketry.jobs.type_mapping import all_types
-from docketry.operators.combine import stack
-from docketry.period import DEFAULT_LOAD_DATES, DEFAULT_NOW, WHOLE_HISTORY, Period, utc_midnight
+from docketry.period import DEFAULT_LOAD_DATES, DEFAULT_NOW, WHOLE_HISTORY, Period
 from docketry.plans.classification import classify
 from docketry.session import concurrently
 from docketry.sources.store import Store
@@ -58,7 +57,7 @@ def type_distribution(
     Without a store, these are the current version and its rollback.
     """
     if store:
-        tables = Store(spark, store).snapshot()
+        tables = Store.existing(spark, store).snapshot()
         return facts.labels_per_type(tables.read(FACT), tables.read(TYPE_MAPPING))
     sources = open_sources(spark, location)
     diff = diff_of_sources(sources, period)
@@ -113,18 +112,18 @@ def volume_reconciliation(
     load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
 ) -> DataFrame:
     """Locate data loss: rows that the legacy load published against facts, per court and month."""
-    sources, period = open_sources(spark, location), Period(max(load_dates))
 
     def published() -> DataFrame:
         if legacy_store:
-            return Store(spark, legacy_store).read(PUBLISHED).where(IS_LABELLED)
-        ready = replay.ready_legacy_hearings(sources, period)
-        return replay.with_fate(ready, load_dates).where("loaded")
+            return Store.existing(spark, legacy_store).read(PUBLISHED).where(IS_LABELLED)
+        sources, legacy = open_sources(spark, location), Store(spark)
+        for as_of in load_dates:
+            loads.publish_legacy(sources, legacy, as_of)
+        return legacy.read(PUBLISHED)
 
     def fact() -> DataFrame:
-        if store:
-            return of_version(Store(spark, store).read(FACT), CURRENT_VERSION)
-        return replay.with_fate(replay.ready_hearings(sources, period), load_dates).where("loaded")
+        tables = loads.stored_or_loaded(spark, location, store, load_dates)
+        return of_version(tables.read(FACT), CURRENT_VERSION)
 
     return facts.volume_gaps(*concurrently(spark, published, fact))
 
@@ -133,20 +132,12 @@ def _fact(
     spark: SparkSession, location: str, period: Period, version: str, store: str | None
 ) -> DataFrame:
     if store:
-        return of_version(Store(spark, store).read(FACT), version)
+        return of_version(Store.existing(spark, store).read(FACT), version)
     return label(open_sources(spark, location), period, version)
 
 
 def _last_days_facts(
     spark: SparkSession, location: str, now: datetime, store: str | None, load_dates: Sequence[date]
 ) -> DataFrame:
-    since = now - timedelta(days=1)
-    if store:
-        fact = of_version(Store(spark, store).read(FACT), CURRENT_VERSION)
-    else:
-        sources = open_sources(spark, location)
-        ready = replay.ready_hearings(sources, Period(max(load_dates)))
-        *earlier, last = replay.load_periods(ready, load_dates)
-        recent = [period for period in earlier if utc_midnight(period.as_of) >= since]
-        fact = stack(label(sources, period, CURRENT_VERSION) for period in [*recent, last])
-    return facts.calculated_since(fact, since)
+    fact = loads.stored_or_loaded(spark, location, store, load_dates).read(FACT)
+    return facts.calculated_since(of_version(fact, CURRENT_VERSION), now - timedelta(days=1))

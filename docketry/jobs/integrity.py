@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from docketry.comparison.versions import count_per_scope
 from docketry.functions.dates import month_of
 from docketry.functions.expressions import literal
+from docketry.functions.hearing_types import IS_EVALUATED
 from docketry.functions.ratios import percent
 from docketry.jobs import state
 from docketry.jobs.state import FACT, IS_EFFECTIVE, IS_LABELLED
@@ -29,28 +30,35 @@ _VERDICT = f"""
 """
 
 
-def validate(tables: Snapshot, version: str) -> DataFrame:
-    """Per scope, volume and rate of a version's first-pass facts against the published table."""
-    published = tables.read(state.PUBLISHED).where(IS_LABELLED)
-    first_pass = state.of_version(tables.read(FACT), version).where("nro_reprocessamento = 1")
-    sides = {"v1": published.withColumnRenamed("status", "classificacao"), "v2": first_pass}
+def validate(legacy: Snapshot, tables: Snapshot, version: str) -> DataFrame:
+    """Per scope, volume and rate of a version's first-pass facts against a published table."""
+    sides = {"v1": _published_labels(legacy), "v2": _first_pass(tables, version)}
     conditions = {
         "qtd_v1": "side = 'v1'",
         "qtd_v2": "side = 'v2'",
         "effective_v1": f"side = 'v1' AND {IS_EFFECTIVE}",
         "effective_v2": f"side = 'v2' AND {IS_EFFECTIVE}",
     }
-    rate_v1, rate_v2 = percent("effective_v1", "qtd_v1"), percent("effective_v2", "qtd_v2")
-    figures = count_per_scope(stack_tagged("side", sides), conditions).selectExpr(
-        "escopo",
-        "qtd_v1",
-        "qtd_v2",
-        f"{rate_v1.rounded} AS pct_v1",
-        f"{rate_v2.rounded} AS pct_v2",
-        f"{VOLUME_GAP} AS delta_qtd",
-        f"abs({(rate_v1 - rate_v2).rounded}) AS delta_pct",
+    return _with_verdict(count_per_scope(stack_tagged("side", sides), conditions))
+
+
+def compare_stores(legacy: Snapshot, tables: Snapshot, version: str) -> DataFrame:
+    """One row like ``validate``'s for the evaluated types, that also matches hearing by hearing."""
+    published = _published_labels(legacy).where(IS_EVALUATED)
+    old, new = (
+        rows.selectExpr("id_processo_audiencia", f"{IS_EFFECTIVE} AS {side}")
+        for side, rows in (("v1", published), ("v2", _first_pass(tables, version)))
     )
-    return figures.selectExpr("*", f"{_VERDICT} AS status_alerta")
+    counts = old.join(new, "id_processo_audiencia", "full").selectExpr(
+        "count(v1) AS qtd_v1",
+        "count(v2) AS qtd_v2",
+        "count_if(v2 IS NULL) AS qtd_so_v1",
+        "count_if(v1 IS NULL) AS qtd_so_v2",
+        "count_if(v1 != v2) AS qtd_divergentes",
+        "count_if(v1) AS effective_v1",
+        "count_if(v2) AS effective_v2",
+    )
+    return _with_verdict(counts)
 
 
 def rebuild_effect(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -68,8 +76,9 @@ def rebuild_effect(before: DataFrame, after: DataFrame) -> DataFrame:
 def counts_per_run(tables: Snapshot) -> DataFrame:
     """Each logged run's volume beside the fact rows that still name it as their source.
 
-    Rows go missing when a later run recalculates them or retention removes them.
+    Rows go missing when a later run recalculates them, retention removes them or a file is lost.
     """
+    tables.skip_lost_files(FACT)
     stored = aggregate(
         tables.read(FACT), ["id_execucao"], facts="count(*)", effective=f"count_if({IS_EFFECTIVE})"
     )
@@ -81,6 +90,7 @@ def counts_per_run(tables: Snapshot) -> DataFrame:
         "coalesce(facts, 0) AS qtd_no_fato",
         "coalesce(effective, 0) AS qtd_efetiva",
         "coalesce(facts - effective, 0) AS qtd_adiada",
+        "qtd_audiencias_processadas - coalesce(facts, 0) AS qtd_faltante",
     )
 
 
@@ -92,9 +102,32 @@ def passed_over(ready: DataFrame, tables: Snapshot, watermark: date) -> DataFram
 
 
 def constraint_violations(tables: Snapshot) -> DataFrame:
-    """How often each constraint of each stored table is broken, foreign keys included."""
+    """How often each constraint of each stored table is broken, and how many files it has lost."""
+    lost = (f"({literal(table.name)}, {tables.skip_lost_files(table)}L)" for table in state.TABLES)
+    files = tables.spark.sql(
+        f"SELECT tabela, 'arquivo_perdido' AS regra, qtd FROM VALUES {', '.join(lost)} t(tabela, qtd)"
+    )
     parents = {state.RUN_METRICS.name: {"id_execucao": tables.read(state.RUN_LOG)}}
-    return stack(
-        violation_counts(table, tables.read(table), parents.get(table.name))
-        for table in state.TABLES
+    rows = (violation_counts(t, tables.read(t), parents.get(t.name)) for t in state.TABLES)
+    return stack([files, *rows])
+
+
+def _published_labels(tables: Snapshot) -> DataFrame:
+    labelled = tables.read(state.PUBLISHED).where(IS_LABELLED)
+    return labelled.withColumnRenamed("status", "classificacao")
+
+
+def _first_pass(tables: Snapshot, version: str) -> DataFrame:
+    return state.of_version(tables.read(FACT), version).where("nro_reprocessamento = 1")
+
+
+def _with_verdict(counts: DataFrame) -> DataFrame:
+    rate_v1, rate_v2 = percent("effective_v1", "qtd_v1"), percent("effective_v2", "qtd_v2")
+    figures = counts.selectExpr(
+        "* EXCEPT (effective_v1, effective_v2)",
+        f"{rate_v1.rounded} AS pct_v1",
+        f"{rate_v2.rounded} AS pct_v2",
+        f"{VOLUME_GAP} AS delta_qtd",
+        f"abs({(rate_v1 - rate_v2).rounded}) AS delta_pct",
     )
+    return figures.selectExpr("*", f"{_VERDICT} AS status_alerta")

@@ -9,12 +9,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import codes
-from docketry.jobs import state
-from docketry.jobs.integrity import validate
+from docketry.jobs import integrity, state
 from docketry.jobs.labelling import LEGACY_VERSION, label
 from docketry.jobs.run_log import Attempt, Run, logged
 from docketry.jobs.state import CURRENT_VERSION, FACT, IS_EFFECTIVE, IS_LABELLED, PUBLISHED
@@ -23,7 +22,7 @@ from docketry.period import FIRST_WATERMARK, Period
 from docketry.plans.agenda import scheduled_hearings
 from docketry.session import concurrently
 from docketry.sources.store import Snapshot, Store
-from docketry.sources.tables import Sources
+from docketry.sources.tables import Sources, open_sources
 
 # A run's counts, under their names in the log.
 LABEL_COUNTS = {
@@ -62,6 +61,15 @@ def backfill(sources: Sources, store: Store, load_dates: Iterable[date]) -> Stor
     return store
 
 
+def stored_or_loaded(
+    spark: SparkSession, location: str, store: str | None, load_dates: Iterable[date]
+) -> Snapshot:
+    """The tables of an existing store or, without one, of loads that run in scratch space."""
+    if store:
+        return Store.existing(spark, store).snapshot()
+    return backfill(open_sources(spark, location), Store(spark), load_dates).snapshot()
+
+
 def fill_fact(
     sources: Sources, store: Store, period: Period, version: str = CURRENT_VERSION
 ) -> None:
@@ -95,7 +103,8 @@ def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
             attempt.tables.clear(table)
         attempt.tables.delete(PUBLISHED, IS_LABELLED)
         _load_after(FIRST_WATERMARK, sources, run, attempt)
-    return validate(store.snapshot(), run.version)
+    tables = store.snapshot()
+    return integrity.validate(tables, tables, run.version)
 
 
 def publish_legacy(sources: Sources, store: Store, as_of: date) -> None:

@@ -3,6 +3,8 @@
 Each starts from the source tables and an empty store, by default in scratch space, and replays a
 history of loads first where its job needs one. That is how a new installation is backfilled and
 how a procedure is rehearsed. To run one job on an existing store, call ``docketry.jobs.loads``.
+
+Audits also take an existing ``store``. They then run no load and change nothing.
 """
 
 import logging
@@ -17,10 +19,11 @@ from docketry.jobs.labelling import LEGACY_VERSION, ROLLBACK_VERSION, label
 from docketry.jobs.run_log import Run
 from docketry.jobs.state import CURRENT_VERSION, FACT, PUBLISHED, RUN_LOG
 from docketry.monitoring.run_terms import REPAIR_DAYS
+from docketry.operators.constraints import Table
 from docketry.period import DEFAULT_AS_OF, DEFAULT_LOAD_DATES, WHOLE_HISTORY, Period, utc_midnight
 from docketry.plans.rules import AUDIT_FLAGS
 from docketry.session import concurrently
-from docketry.sources.store import Store
+from docketry.sources.store import Snapshot, Store
 from docketry.sources.tables import open_sources
 
 _logger = logging.getLogger(__name__)
@@ -70,7 +73,7 @@ def reprocess_recent(
 ) -> DataFrame:
     """After some loads, reclassify from ``days`` behind the watermark on; returns the fact."""
     sources = open_sources(spark, location)
-    store = loads.backfill(sources, Store(spark, output), load_dates)
+    store = loads.backfill(sources, Store.new(spark, output), load_dates)
     loads.repair(sources, store, Run(as_of), days)
     return store.read(FACT).selectExpr(
         *FACT.key,
@@ -91,7 +94,7 @@ def rollback_rule_version(
     output: str | None = None,
 ) -> DataFrame:
     """Load a fallback version beside the current one; returns the fact with both."""
-    sources, store = open_sources(spark, location), Store(spark, output)
+    sources, store = open_sources(spark, location), Store.new(spark, output)
     loads.fill_fact(sources, store, Period(as_of))
     loads.load_beside(sources, store, Run(as_of, version, codes.ROLLBACK_ORIGIN))
     return store.read(FACT).selectExpr(
@@ -112,7 +115,7 @@ def full_rebuild(
 ) -> DataFrame:
     """After some loads, reload the whole history; returns per month what came back or changed."""
     sources = open_sources(spark, location)
-    store = loads.backfill(sources, Store(spark, output), load_dates)
+    store = loads.backfill(sources, Store.new(spark, output), load_dates)
     before = store.read(FACT)
     for verdict in loads.rebuild(sources, store, Run(load_dates[-1])).collect():
         _logger.info("After the rebuild, scope %s: %s", verdict.escopo, verdict.status_alerta)
@@ -124,17 +127,28 @@ def validate_integrity(
     location: str,
     period: Period = WHOLE_HISTORY,
     version: str = CURRENT_VERSION,
-    output: str | None = None,
+    store: str | None = None,
+    legacy_store: str | None = None,
 ) -> DataFrame:
-    """Store the legacy report and a version's facts, then audit one against the other."""
-    sources, store = open_sources(spark, location), Store(spark, output)
-    with store.transaction() as tables:
-        concurrently(
-            spark,
-            lambda: tables.upsert(PUBLISHED, label(sources, period, LEGACY_VERSION)),
-            lambda: tables.upsert(FACT, label(sources, period, version)),
-        )
-    return integrity.validate(store.snapshot(), version)
+    """Audit a version's facts in ``store`` against what ``legacy_store`` has published.
+
+    A side without a store is first calculated for the period and stored in scratch space.
+    """
+
+    def side(path: str | None, table: Table, rules: str) -> Snapshot:
+        if path:
+            return Store.existing(spark, path).snapshot()
+        scratch = Store(spark)
+        with scratch.transaction() as tables:
+            tables.upsert(table, label(open_sources(spark, location), period, rules))
+        return scratch.snapshot()
+
+    legacy, current = concurrently(
+        spark,
+        lambda: side(legacy_store, PUBLISHED, LEGACY_VERSION),
+        lambda: side(store, FACT, version),
+    )
+    return integrity.validate(legacy, current, version)
 
 
 def prune_fact(
@@ -145,7 +159,7 @@ def prune_fact(
 ) -> DataFrame:
     """After some loads and a rollback, apply the fact's retention; returns what it deleted."""
     sources, as_of = open_sources(spark, location), load_dates[-1]
-    store = loads.backfill(sources, Store(spark, output), load_dates)
+    store = loads.backfill(sources, Store.new(spark, output), load_dates)
     loads.load_beside(sources, store, Run(as_of, ROLLBACK_VERSION, codes.ROLLBACK_ORIGIN))
     return retention.prune_facts(store, utc_midnight(as_of))
 
@@ -154,22 +168,21 @@ def run_counts(
     spark: SparkSession,
     location: str,
     load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
-    output: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """After some loads, check each one's logged volume against the facts that name it."""
-    store = loads.backfill(open_sources(spark, location), Store(spark, output), load_dates)
-    return integrity.counts_per_run(store.snapshot())
+    """Check each load's logged volume against the stored facts that name it."""
+    return integrity.counts_per_run(loads.stored_or_loaded(spark, location, store, load_dates))
 
 
 def constraint_audit(
     spark: SparkSession,
     location: str,
     load_dates: Sequence[date] = (DEFAULT_AS_OF,),
-    output: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """After some loads, count the rows that break each key, check and reference of the store."""
-    store = loads.backfill(open_sources(spark, location), Store(spark, output), load_dates)
-    return integrity.constraint_violations(store.snapshot())
+    """Count a store's lost files, and the rows that break each key, check and reference."""
+    tables = loads.stored_or_loaded(spark, location, store, load_dates)
+    return integrity.constraint_violations(tables)
 
 
 def missed_hearings(

@@ -106,5 +106,5 @@ def rerun_lineage(spark: SparkSession, location: str, store: str | None = None)
 
 def _log(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     if store:
-        return Store(spark, store).read(RUN_LOG)
+        return Store.existing(spark, store).read(RUN_LOG)
     return open_sources(spark, location)[RUN_LOG.name]

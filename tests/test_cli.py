@@ -34,12 +34,24 @@ def test_a_query_takes_the_dates_and_exports_its_result(spark, source, tmp_path)
     assert rows_of(read_export(spark, folder, columns)) == [("Adiada", 1, 100.0)]
 
 
+def test_an_option_that_a_query_would_ignore_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "next_hearing", "--source", "a", "--store", "b", "--as-of", "2024-07-01"])
+    assert "does not take --as-of, --store" in capsys.readouterr().err
+
+
+def test_a_mistyped_store_is_not_audited_as_an_empty_one(spark, tmp_path, capsys):
+    assert main(["check", "--store", str(tmp_path / "mistyped")]) == 1
+    assert "no store" in capsys.readouterr().err
+
+
 def test_a_store_is_loaded_maintained_and_queried(source, store, capsys):
     on_store = ["--store", store.path, "--as-of", "2024-04-01"]
     assert main(["load", "--source", source, *on_store, "--origin", "CRON", "--user", "night"]) == 0
     assert main(["map-types", "--source", source, *on_store]) == 0
-    for command in ("grade", "expire", "compact", "prune", "validate"):
+    for command in ("grade", "expire", "compact", "prune", "expired-files"):
         assert main([command, *on_store]) == 0
+    assert main(["validate", *on_store, "--legacy-store", store.path]) == 0
     capsys.readouterr()
 
     statement = "SELECT usuario, origem_execucao, pct_efetiva FROM v_ultimas_execucoes"

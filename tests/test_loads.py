@@ -7,12 +7,14 @@ the second over. A third hearing follows a week later.
 
 import shutil
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from docketry.dashboards import queries as dashboards
 from docketry.dashboards.views import register_views
-from docketry.jobs import integrity, loads, replay, retention, run_log, state, type_mapping
+from docketry.jobs import integrity, loads, queries, replay, retention, run_log, state, type_mapping
 from docketry.jobs.run_log import Run
 from docketry.jobs.state import FACT, INTEGRITY_METRICS, PUBLISHED, RUN_LOG, RUN_METRICS
 from docketry.monitoring import run_audit
@@ -56,6 +58,14 @@ def after_two_loads(spark, sources, tmp_path_factory):
     return store
 
 
+@pytest.fixture(scope="module")
+def legacy(spark, sources, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("legacy")))
+    for as_of in (FRIDAY, LATER):
+        loads.publish_legacy(sources, store, as_of)
+    return store
+
+
 @pytest.fixture
 def loaded(after_two_loads, store):
     """A copy of the loaded store that the test may change."""
@@ -184,16 +194,54 @@ def test_repeating_a_legacy_load_adds_nothing(store, sources):
         assert store.read(PUBLISHED).count() == 3
 
 
-def test_real_stores_reconcile_as_the_replay_predicts(spark, location, after_two_loads, store):
-    for as_of in (FRIDAY, LATER):
-        loads.publish_legacy(open_sources(spark, location), store, as_of)
+def files_of(*stores):
+    return {file: file.stat().st_mtime_ns for s in stores for file in Path(s.path).rglob("*")}
+
 
-    stored = dashboards.volume_reconciliation(spark, location, after_two_loads.path, store.path)
-    replayed = dashboards.volume_reconciliation(spark, location, load_dates=(FRIDAY, LATER))
+def test_facts_that_went_missing_show_in_both_comparisons(spark, location, loaded, legacy):
+    with loaded.transaction() as tables:
+        tables.delete(FACT, f"id_processo_audiencia = {NEXT_WEEK}")
+    stores, before = {"store": loaded.path, "legacy_store": legacy.path}, files_of(loaded, legacy)
+
+    volumes = dashboards.volume_reconciliation(spark, "unused", **stores)
+    verdicts = queries.validate_integrity(spark, "unused", **stores)
 
     march = date(2024, 3, 1)
-    expected = [(1, march, 2, 2, 0.0, "VERDE"), (2, march, 1, 0, 100.0, "VERMELHO")]
-    assert rows_of(stored) == rows_of(replayed) == expected
+    assert rows_of(volumes) == [(1, march, 2, 1, 50.0, "VERMELHO"), (2, march, 1, 0, 100.0, "VERMELHO")]
+    assert rows_of(verdicts, "status_alerta") == [("CRÍTICO: Perda de dados v1->v2 (66.67%)",)] * 2
+    assert files_of(loaded, legacy) == before
+
+
+def test_whole_stores_differ_only_by_the_hearing_passed_over(spark, after_two_loads, legacy):
+    volumes = dashboards.volume_reconciliation(spark, "unused", after_two_loads.path, legacy.path)
+    march = date(2024, 3, 1)
+    assert rows_of(volumes) == [(1, march, 2, 2, 0.0, "VERDE"), (2, march, 1, 0, 100.0, "VERMELHO")]
+
+
+def test_audits_report_damage_and_change_nothing(spark, loaded):
+    fact = loaded.read(FACT)
+    first_load = fact.where(f"id_processo_audiencia = {ON_TIME}").select("_metadata.file_path")
+    with loaded.transaction() as tables:
+        tables.append(FACT, fact.where(f"id_processo_audiencia = {NEXT_WEEK}"))
+        tables.append(RUN_METRICS, spark.sql("SELECT 'no run' AS id_execucao, 'x' AS tipo_metrica"))
+    Path(urlparse(first_load.first()[0]).path).unlink()
+    before = files_of(loaded)
+
+    counts = queries.run_counts(spark, "unused", store=loaded.path)
+    violations = queries.constraint_audit(spark, "unused", store=loaded.path)
+
+    assert rows_of(counts, "nro_execucao", "qtd_faltante") == [(1, 1), (2, -1)]
+    assert rows_of(violations.where("qtd > 0")) == [
+        (FACT.name, "arquivo_perdido", 1),
+        (FACT.name, "chave_repetida", 1),
+        (RUN_METRICS.name, "id_execucao_orfao", 1),
+    ]
+    assert files_of(loaded) == before
+
+
+def test_a_rehearsal_refuses_a_store_in_use(spark, location, after_two_loads):
+    with pytest.raises(FileExistsError, match="needs a new store"):
+        queries.full_rebuild(spark, location, output=after_two_loads.path)
 
 
 def test_scheduled_hearings_leave_the_agenda_when_held_or_cancelled(spark, store, tmp_path):
