@@ -13,6 +13,7 @@ from docketry import codes
 from docketry.dashboards.views import register_views
 from docketry.jobs import integrity, loads, replay, retention, run_log, state, type_mapping
 from docketry.jobs.labelling import ROLLBACK_VERSION, VERSIONS
+from docketry.jobs.parallel_run import ParallelRun
 from docketry.operators.constraints import ConstraintError
 from docketry.period import FIRST_WATERMARK, Period, utc_midnight
 from docketry.session import build_session
@@ -83,7 +84,8 @@ class Commands:
 
     def load(self) -> None:
         """Label the hearings after the watermark, store them and log the run."""
-        loads.load(self._sources(), self._store(), self._run())
+        legacy = self.options.legacy_store and Store.existing(self.spark, self.options.legacy_store)
+        loads.load(self._sources(), self._store(), self._run(), legacy)
 
     def repair(self) -> None:
         """Reclassify from some days behind the watermark on."""
@@ -147,6 +149,13 @@ class Commands:
         legacy = Store.existing(self.spark, self.options.legacy_store).snapshot()
         return integrity.validate(legacy, self._tables(), self.version)
 
+    def audit(self) -> DataFrame:
+        """Match the store with the legacy store hearing by hearing, and keep the result."""
+        paths = self.options.legacy_store, self.options.store
+        compared = (Store.existing(self.spark, path) for path in paths)
+        history = Store(self.spark, self.options.audit_store)
+        return ParallelRun(*compared, history).audit(self.as_of, self.version)
+
     def check(self) -> DataFrame:
         """Count the stored rows that break each constraint."""
         return integrity.constraint_violations(self._tables())
@@ -219,6 +228,7 @@ _SOURCE_COMMANDS = (
 )
 _STORE_COMMANDS = (
     "validate",
+    "audit",
     "check",
     "grade",
     "prune",
@@ -255,10 +265,9 @@ def _parser() -> argparse.ArgumentParser:
         parsers[name].add_argument("--origin", choices=codes.RUN_ORIGINS)
         parsers[name].add_argument("--user", help="who to log the run under; default the session's")
         parsers[name].add_argument("--installation", default="local", help="the run log's 'fonte'")
-    for name in ("query", "validate"):
-        parsers[name].add_argument(
-            "--legacy-store", required=name != "query", help="folder of the legacy load's tables"
-        )
+    for name, needed in {"query": False, "load": False, "validate": True, "audit": True}.items():
+        parsers[name].add_argument("--legacy-store", required=needed, help="the legacy load's store")
+    parsers["audit"].add_argument("--audit-store", required=True, help="where audits are kept")
     parsers["query"].add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     parsers["query"].add_argument("--output", help="where a query that writes tables keeps them")
     parsers["query"].add_argument("--load-dates", type=date.fromisoformat, nargs="+")

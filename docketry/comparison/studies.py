@@ -14,7 +14,12 @@ from docketry.operators.intervals import daily_digest
 from docketry.operators.sampling import sample_exactly
 from docketry.period import Period
 from docketry.plans import calendar, milestones, population
-from docketry.plans.classification import apply_rules, classify, closed_with_milestones, decide
+from docketry.plans.classification import (
+    apply_rules,
+    classify,
+    classify_due,
+    closed_with_milestones,
+)
 from docketry.plans.rules import CURRENT_RULES, DECIDED_BY_DEFAULT, RuleBook
 from docketry.sources.schemas import MOVEMENTS
 from docketry.sources.scratch import write_table
@@ -33,16 +38,8 @@ _RESOLUTIONS = {
 
 def rule_counts(sources: Sources, period: Period) -> DataFrame:
     """Every due hearing under its deciding rule, or under the reason it is held back."""
-    due = calendar.due_hearings(population.candidates(sources, period), period)
-    gathered = milestones.with_milestones(due, sources, period, CURRENT_RULES.needs)
-    decided = decide(calendar.with_window(gathered, sources, calendar.years_of(due)))
-    held_back = first_match(
-        {
-            "SEM_LIMITE": "dt_limite_janela IS NULL",
-            "JANELA_ABERTA": f"NOT {calendar.window_closed(period.as_of)}",
-        }
-    )
-    groups = ["categoria", f"coalesce({held_back}, regra_aplicada) AS regra"]
+    decided = classify_due(sources, period)
+    groups = ["categoria", "coalesce(retencao, regra_aplicada) AS regra"]
     return with_share(aggregate(decided, groups, qtd="count(*)"), within="categoria")
 
 

@@ -9,15 +9,12 @@ from docketry.functions.dates import month_of
 from docketry.functions.expressions import literal
 from docketry.functions.hearing_types import CATEGORY, IS_EVALUATED
 from docketry.functions.ratios import percent
-from docketry.jobs.integrity import SUSPECT_VOLUME_GAP, VOLUME_GAP
+from docketry.jobs.integrity import VOLUME_GAP
 from docketry.jobs.state import FACT, IS_EFFECTIVE
-from docketry.monitoring.run_terms import traffic_light
+from docketry.monitoring.run_terms import GRAVE_VOLUME_GAP, SUSPECT_VOLUME_GAP, traffic_light
 from docketry.operators.combine import aggregate, stack_tagged, with_share
 from docketry.plans.rules import DECIDED_BY_DEFAULT
 
-# Percent by which a court's monthly volumes may differ before they are graded red.
-_GRAVE_VOLUME_GAP = 1
-
 _LEADING_FLAGS = (
     "flg_incompetencia",
     "flg_inicial_com_subsequente",
@@ -87,7 +84,7 @@ def volume_gaps(published: DataFrame, fact: DataFrame) -> DataFrame:
         qtd_v1="count_if(side = 'v1')",
         qtd_v2="count_if(side = 'v2')",
     ).selectExpr("*", f"{VOLUME_GAP} AS pct_delta")
-    grade = traffic_light(f"pct_delta > {_GRAVE_VOLUME_GAP}", f"pct_delta > {SUSPECT_VOLUME_GAP}")
+    grade = traffic_light(f"pct_delta > {GRAVE_VOLUME_GAP}", f"pct_delta > {SUSPECT_VOLUME_GAP}")
     return gaps.selectExpr("*", f"if(pct_delta IS NULL, NULL, {grade}) AS nivel")
 
 

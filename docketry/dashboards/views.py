@@ -6,13 +6,20 @@ from docketry.monitoring.alerts import latest_regressions
 from docketry.monitoring.run_history import newest_runs
 from docketry.sources.store import Snapshot
 
+_RUN_DETAILS = (
+    "qtd_classificadas_efetiva",
+    "qtd_classificadas_adiada",
+    "watermark_entrada_dt_audiencia",
+    "watermark_saida_dt_audiencia",
+)
+
 
 def register_views(tables: Snapshot) -> list[str]:
     """Offer the tables as this snapshot has them to ``spark.sql``; returns the views' names."""
     stored = {table.name: tables.read(table) for table in TABLES}
     views = {
         **stored,
-        "v_ultimas_execucoes": newest_runs(stored[RUN_LOG.name]),
+        "v_ultimas_execucoes": newest_runs(stored[RUN_LOG.name], also=_RUN_DETAILS),
         "v_regressoes_potenciais": latest_regressions(stored[RUN_LOG.name]),
         "v_distribuicao_tipos_audiencia": labels_per_type(
             stored[FACT.name], stored[TYPE_MAPPING.name]

@@ -11,12 +11,12 @@ from docketry.functions.hearing_types import IS_EVALUATED
 from docketry.functions.ratios import percent
 from docketry.jobs import state
 from docketry.jobs.state import FACT, IS_EFFECTIVE, IS_LABELLED
+from docketry.monitoring.run_terms import SUSPECT_VOLUME_GAP
 from docketry.operators.combine import aggregate, stack, stack_tagged
 from docketry.operators.constraints import violation_counts
 from docketry.sources.store import Snapshot
 
-# How far the facts may differ from the published result: in percent of volume, in points of rate.
-SUSPECT_VOLUME_GAP = 0.5
+# Points by which the rate of the facts may differ from that of the published result.
 SUSPECT_RATE_GAP = 2
 
 VOLUME_GAP = percent("abs(qtd_v1 - qtd_v2)", "qtd_v1").rounded

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from docketry.functions.expressions import literal, named
 from docketry.jobs.state import CURRENT_VERSION
 from docketry.period import Period, utc_midnight
-from docketry.plans.classification import classify, classify_legacy, report_items
+from docketry.plans.classification import classify, classify_due, classify_legacy, report_items
 from docketry.plans.rules import AUDIT_FLAGS, CURRENT_RULES, SIGNAL_HASH
 from docketry.plans.variants import VARIANTS
 from docketry.sources.tables import Sources
@@ -22,11 +22,17 @@ VERSIONS = (*_LEGACY_VERSIONS, *_RULE_BOOKS)
 
 
 def label(
-    sources: Sources, period: Period, version: str, hearings: DataFrame | None = None
+    sources: Sources,
+    period: Period,
+    version: str,
+    hearings: DataFrame | None = None,
+    *,
+    held_back: bool = False,
 ) -> DataFrame:
     """Label hearings by a named version, with the columns of both fact and published table.
 
-    The legacy rule has no flags or hash, so its rows get the fact table's defaults.
+    The legacy rule has no flags or hash, so its rows get the fact table's defaults. With
+    ``held_back``, the due hearings that cannot be labelled yet come along, as in ``classify_due``.
     """
     shared = [
         *report_items(period.as_of),
@@ -36,12 +42,16 @@ def label(
         f"{literal(utc_midnight(period.as_of))} AS data_calculo",
     ]
     if version in _LEGACY_VERSIONS:
-        return classify_legacy(sources, period, hearings=hearings).selectExpr(*shared)
+        return classify_legacy(sources, period, hearings=hearings).selectExpr(
+            *shared, "string(NULL) AS regra_aplicada", "string(NULL) AS retencao"
+        )
     if version not in _RULE_BOOKS:
         raise ValueError(f"unknown rule version {version!r}; choose from {', '.join(VERSIONS)}")
     book = _RULE_BOOKS[version]
-    return classify(sources, period, book, hearings=hearings).selectExpr(
+    decided = (classify_due if held_back else classify)(sources, period, book, hearings=hearings)
+    return decided.selectExpr(
         *shared,
+        *(["retencao"] if held_back else []),
         "regra_aplicada",
         f"{book.reason} AS motivo_classificacao",
         *named(AUDIT_FLAGS),

@@ -13,22 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import codes
-from docketry.jobs import integrity, state
+from docketry.functions.expressions import literal
+from docketry.jobs import integrity, replay, state
 from docketry.jobs.labelling import LEGACY_VERSION, label
 from docketry.jobs.run_log import Attempt, Run, logged
 from docketry.jobs.state import CURRENT_VERSION, FACT, IS_EFFECTIVE, IS_LABELLED, PUBLISHED
+from docketry.monitoring.indicators import LOST_HEARINGS, VOLUME_GAP
 from docketry.monitoring.run_terms import REPAIR_DAYS
 from docketry.period import FIRST_WATERMARK, Period
 from docketry.plans.agenda import scheduled_hearings
+from docketry.plans.classification import NO_DEADLINE, WINDOW_OPEN
+from docketry.plans.rules import DECIDED_BY_DEFAULT
 from docketry.session import concurrently
 from docketry.sources.store import Snapshot, Store
 from docketry.sources.tables import Sources, open_sources
 
+IS_READY = "retencao IS NULL"
+
 # A run's counts, under their names in the log.
 LABEL_COUNTS = {
-    "qtd_audiencias_processadas": "count(*)",
-    "qtd_classificadas_efetiva": f"count_if({IS_EFFECTIVE})",
-    "qtd_classificadas_adiada": f"count_if(NOT {IS_EFFECTIVE})",
+    "qtd_audiencias_processadas": f"count_if({IS_READY})",
+    "qtd_classificadas_efetiva": f"count_if({IS_READY} AND {IS_EFFECTIVE})",
+    "qtd_classificadas_adiada": f"count_if({IS_READY} AND NOT {IS_EFFECTIVE})",
+}
+_WARNING_COUNTS = {
+    "linhas_lidas": "count(*)",
+    "linhas_retidas_janela_aberta": f"count_if(retencao = {literal(WINDOW_OPEN)})",
+    "qtd_sem_limite": f"count_if(retencao = {literal(NO_DEADLINE)})",
+    "qtd_regra_omissao": f"count_if({IS_READY} AND {DECIDED_BY_DEFAULT})",
+    "qtd_orgaos_retidos": (
+        "size(collect_set(id_orgao_julgador)) "
+        f"- size(collect_set(if({IS_READY}, id_orgao_julgador, NULL)))"
+    ),
 }
 
 # What happens, besides taking the new values, to a fact row that is calculated again.
@@ -47,11 +63,23 @@ def latest_published(tables: Snapshot) -> date | None:
     return labelled.selectExpr("date(max(dt_audiencia))").first()[0]
 
 
-def load(sources: Sources, store: Store, run: Run) -> None:
-    """The nightly job: label the hearings after the watermark, store them and log the run."""
+def load(sources: Sources, store: Store, run: Run, legacy: Store | None = None) -> None:
+    """The nightly job: label the hearings after the watermark, store them, log and grade the run.
+
+    Given the store of a ``legacy`` load that runs beside it, the run is also graded on the gap in
+    volume between the two and on the hearings lost so far. That reads all hearings, not one night's.
+    """
     with logged(store, run) as attempt:
-        watermark = latest_published(attempt.tables) or FIRST_WATERMARK
-        _load_after(watermark, sources, run, attempt)
+        tables = attempt.tables
+        _load_after(latest_published(tables) or FIRST_WATERMARK, sources, attempt)
+        if legacy:
+            comparison = integrity.compare_stores(legacy.snapshot(), tables, run.version)
+            lost = replay.ready_hearings(sources, Period(run.as_of)).join(
+                state.of_version(tables.read(FACT), run.version), FACT.key[0], "left_anti"
+            )
+            attempt.figures[VOLUME_GAP.name], attempt.figures[LOST_HEARINGS.name] = concurrently(
+                store.spark, lambda: comparison.first().delta_qtd, lost.count
+            )
 
 
 def backfill(sources: Sources, store: Store, load_dates: Iterable[date]) -> Store:
@@ -84,7 +112,7 @@ def repair(sources: Sources, store: Store, run: Run, days: int = REPAIR_DAYS) ->
         latest = latest_published(attempt.tables)
         watermark = latest - timedelta(days=days) if latest else FIRST_WATERMARK
         attempt.figures["reprocessa_apos_dias"] = days
-        _load_after(watermark, sources, run, attempt)
+        _load_after(watermark, sources, attempt)
 
 
 def load_beside(sources: Sources, store: Store, run: Run) -> None:
@@ -93,7 +121,7 @@ def load_beside(sources: Sources, store: Store, run: Run) -> None:
     Other versions, the published table and thus the watermark stay as they are.
     """
     with logged(store, run) as attempt:
-        _load_after(FIRST_WATERMARK, sources, run, attempt, publish=False)
+        _load_after(FIRST_WATERMARK, sources, attempt, publish=False)
 
 
 def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
@@ -102,7 +130,7 @@ def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
         for table in (FACT, state.RUN_LOG, state.INTEGRITY_METRICS, state.RUN_METRICS):
             attempt.tables.clear(table)
         attempt.tables.delete(PUBLISHED, IS_LABELLED)
-        _load_after(FIRST_WATERMARK, sources, run, attempt)
+        _load_after(FIRST_WATERMARK, sources, attempt)
     tables = store.snapshot()
     return integrity.validate(tables, tables, run.version)
 
@@ -127,27 +155,31 @@ def store_labels(
     publish: bool,
     on_match: Mapping[str, str] = RECALCULATED,
 ) -> DataFrame:
-    """Upsert rows of ``label`` as part of a run, note its figures, and return the rows stored."""
+    """Upsert the ready rows of ``label`` as part of a run, note its figures, and return them."""
     tables = attempt.tables
     rows = labelled.withColumn("id_execucao", F.lit(attempt.id))
-    (batch, counts), facts_before = concurrently(
-        tables.spark, lambda: tables.stage(rows, **LABEL_COUNTS), lambda: tables.count(FACT)
+    (due, counts), facts_before = concurrently(
+        tables.spark,
+        lambda: tables.stage(rows, **LABEL_COUNTS, **_WARNING_COUNTS),
+        lambda: tables.count(FACT),
     )
-    any_rows = counts["qtd_audiencias_processadas"] > 0
+    batch, written = due.where(IS_READY), counts["qtd_audiencias_processadas"]
+    many_by_default = 100 * counts["qtd_regra_omissao"] > attempt.run.default_rule_percent * written
 
     def update_fact() -> int:
-        if any_rows:
+        if written:
             tables.upsert(FACT, batch, on_match, staged=True)
         return tables.count(FACT)
 
     def update_published() -> date | None:
-        if any_rows and publish:
+        if written and publish:
             tables.upsert(PUBLISHED, batch, staged=True)
         return latest_published(tables)
 
     facts_after, watermark = concurrently(tables.spark, update_fact, update_published)
     attempt.figures.update(
         counts,
+        fl_alerta=counts["qtd_sem_limite"] > 0 or many_by_default,
         qtd_audiencias_antes=facts_before,
         qtd_audiencias_depois=facts_after,
         watermark_saida_dt_audiencia=watermark,
@@ -155,8 +187,7 @@ def store_labels(
     return batch
 
 
-def _load_after(
-    watermark: date, sources: Sources, run: Run, attempt: Attempt, publish: bool = True
-) -> None:
+def _load_after(watermark: date, sources: Sources, attempt: Attempt, publish: bool = True) -> None:
     attempt.figures["watermark_entrada_dt_audiencia"] = watermark
-    store_labels(label(sources, Period(run.as_of, watermark), run.version), attempt, publish)
+    period = Period(attempt.run.as_of, watermark)
+    store_labels(label(sources, period, attempt.run.version, held_back=True), attempt, publish)

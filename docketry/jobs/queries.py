@@ -14,10 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry import codes
+from docketry.functions.expressions import literal
 from docketry.jobs import integrity, loads, replay, retention
 from docketry.jobs.labelling import LEGACY_VERSION, ROLLBACK_VERSION, label
+from docketry.jobs.parallel_run import ParallelRun
 from docketry.jobs.run_log import Run
-from docketry.jobs.state import CURRENT_VERSION, FACT, PUBLISHED, RUN_LOG
+from docketry.jobs.state import CURRENT_VERSION, FACT, PUBLISHED, RUN_LOG, RUN_METRICS, STORE_AUDITS
+from docketry.monitoring.indicators import DURATION
 from docketry.monitoring.run_terms import REPAIR_DAYS
 from docketry.operators.constraints import Table
 from docketry.period import DEFAULT_AS_OF, DEFAULT_LOAD_DATES, WHOLE_HISTORY, Period, utc_midnight
@@ -28,6 +31,8 @@ from docketry.sources.tables import open_sources
 
 _logger = logging.getLogger(__name__)
 
+_WITH_A_REPEAT = (*DEFAULT_LOAD_DATES, DEFAULT_AS_OF)
+
 
 def classification_fact(
     spark: SparkSession, location: str, period: Period = WHOLE_HISTORY, output: str | None = None
@@ -43,7 +48,7 @@ def classification_fact(
 def monitored_load(
     spark: SparkSession,
     location: str,
-    load_dates: Sequence[date] = (*DEFAULT_LOAD_DATES, DEFAULT_AS_OF),
+    load_dates: Sequence[date] = _WITH_A_REPEAT,
     output: str | None = None,
 ) -> DataFrame:
     """Run the nightly load on each date in turn and return the run log.
@@ -63,6 +68,53 @@ def monitored_load(
     )
 
 
+def load_warnings(
+    spark: SparkSession,
+    location: str,
+    load_dates: Sequence[date] = _WITH_A_REPEAT,
+    default_rule_percent: float = Run.default_rule_percent,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the loads, and show what each held back or labelled only by default, and if it warned."""
+    sources, store = open_sources(spark, location), Store.new(spark, output)
+    for as_of in load_dates:
+        loads.load(sources, store, Run(as_of, default_rule_percent=default_rule_percent))
+    return store.read(RUN_LOG).selectExpr(
+        "nro_execucao",
+        "linhas_lidas",
+        "qtd_audiencias_processadas AS linhas_gravadas",
+        "linhas_retidas_janela_aberta",
+        "qtd_sem_limite",
+        "qtd_regra_omissao",
+        "qtd_orgaos_retidos",
+        "fl_alerta",
+    )
+
+
+def parallel_run_audit(
+    spark: SparkSession,
+    location: str,
+    load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the legacy and the new load side by side, and audit the two stores after each date."""
+    audits = _side_by_side(spark, location, load_dates, output).audits
+    return audits.read(STORE_AUDITS).drop("versao_regra")
+
+
+def load_metrics(
+    spark: SparkSession,
+    location: str,
+    load_dates: Sequence[date] = _WITH_A_REPEAT,
+    output: str | None = None,
+) -> DataFrame:
+    """The grades that loads beside the legacy load store: rate, drop, volume gap and loss."""
+    tables = _side_by_side(spark, location, load_dates, output).current.snapshot()
+    grades = tables.read(RUN_METRICS).where(f"tipo_metrica != {literal(DURATION.name)}")
+    runs = tables.read(RUN_LOG).select("id_execucao", "nro_execucao")
+    return runs.join(grades, "id_execucao").drop("id_execucao")
+
+
 def reprocess_recent(
     spark: SparkSession,
     location: str,
@@ -206,3 +258,11 @@ def nightly_watermark_loss(
     """Per date, the hearings that a load running every night would load and lose for good."""
     ready = replay.ready_hearings(open_sources(spark, location), period)
     return replay.lost_per_night(ready, period.watermark)
+
+
+def _side_by_side(
+    spark: SparkSession, location: str, load_dates: Sequence[date], output: str | None
+) -> ParallelRun:
+    folder = Store.new(spark, output).path
+    stores = (Store(spark, f"{folder}/{name}") for name in ("legacy", "current", "audits"))
+    return ParallelRun(*stores).backfill(open_sources(spark, location), load_dates)

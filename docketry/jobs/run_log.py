@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import codes
+from docketry.functions.expressions import literal
 from docketry.jobs.state import (
     CHECKED_RUN_LOG,
     CURRENT_VERSION,
@@ -21,11 +22,11 @@ from docketry.jobs.state import (
     TABLES,
     of_version,
 )
-from docketry.monitoring import alerts
-from docketry.monitoring.run_terms import SEAL
-from docketry.operators.combine import stack
+from docketry.monitoring import alerts, indicators
+from docketry.monitoring.run_terms import OLDEST_FIRST, PREVIOUS_COUNTS, SEAL, SUCCEEDED
+from docketry.operators.combine import aggregate, stack
 from docketry.operators.constraints import orphans, require_none
-from docketry.period import DEFAULT_AS_OF
+from docketry.period import DEFAULT_AS_OF, utc_midnight
 from docketry.session import concurrently
 from docketry.sources.store import Progress, Store, Transaction
 
@@ -36,13 +37,17 @@ def _new_id() -> str:
 
 @dataclass(frozen=True)
 class Run:
-    """What to calculate, who asks for it and why. The user defaults to the session's."""
+    """What to calculate, who asks for it and why. The user defaults to the session's.
+
+    The run warns if more than ``default_rule_percent`` of its labels come from the default rule.
+    """
 
     as_of: date = DEFAULT_AS_OF
     version: str = CURRENT_VERSION
     origin: str = codes.REGULAR_ORIGIN
     user: str | None = None
     installation: str = "local"
+    default_rule_percent: float = 25
 
     def __post_init__(self) -> None:
         if self.origin not in codes.RUN_ORIGINS:
@@ -51,8 +56,9 @@ class Run:
 
 @dataclass
 class Attempt:
-    """A run in progress: its uncommitted ``tables``, and the ``figures`` for its log row."""
+    """A run in progress: its uncommitted ``tables``, and the ``figures`` to log and grade."""
 
+    run: Run
     tables: Transaction
     id: str = field(default_factory=_new_id)
     figures: dict[str, Any] = field(default_factory=dict)
@@ -70,10 +76,10 @@ def logged(store: Store, run: Run, progress: Progress | None = None) -> Iterator
         with store.transaction(progress) as tables:
             for table in TABLES:
                 tables.create(table)
-            attempt = Attempt(tables)
+            attempt = Attempt(run, tables)
             yield attempt
             outcome = {"id_execucao": attempt.id, "status": codes.SUCCESS, **attempt.figures}
-            _record_success(tables, _entry(store.spark, run, started) | outcome)
+            _record_success(tables, run, _entry(store.spark, run, started) | outcome)
     except Exception as error:
         outcome = {"status": codes.FAILURE, "mensagem_erro": f"{type(error).__name__}: {error}"}
         with store.transaction() as tables:
@@ -110,7 +116,7 @@ def _entry(spark: SparkSession, run: Run, started: float) -> dict[str, Any]:
     }
 
 
-def _record_success(tables: Transaction, entry: dict[str, Any]) -> None:
+def _record_success(tables: Transaction, run: Run, entry: dict[str, Any]) -> None:
     log = tables.read(RUN_LOG)
     earlier = of_version(log.where(log["fonte"] == entry["fonte"]), entry["versao_regra"])
     with_this_run = stack([earlier, _with_values(tables.spark.range(0, 1, numPartitions=1), entry)])
@@ -118,9 +124,19 @@ def _record_success(tables: Transaction, entry: dict[str, Any]) -> None:
         tables.spark,
         lambda: tables.append(CHECKED_RUN_LOG, _log_row(entry, log)),
         lambda: tables.upsert(INTEGRITY_METRICS, alerts.latest_integrity_metrics(with_this_run)),
+        lambda: tables.append(RUN_METRICS, _grades(entry, log, run.as_of)),
     )
 
 
+def _grades(entry: dict[str, Any], log: DataFrame, as_of: date) -> DataFrame:
+    """A run's graded indicators, among them those that it measured on the stored tables."""
+    successes = log.where(log["fonte"] == entry["fonte"]).where(SUCCEEDED)
+    latest = {name: f"max_by({c}, struct({OLDEST_FIRST}))" for name, c in PREVIOUS_COUNTS.items()}
+    run = _with_values(aggregate(successes, [], **latest), entry)
+    measured = [indicator for indicator in indicators.MEASURED if indicator.name in entry]
+    return indicators.grade(run, [*indicators.LOGGED, *measured], literal(utc_midnight(as_of)))
+
+
 def _log_row(entry: dict[str, Any], log: DataFrame) -> DataFrame:
     """Number and seal an entry, and link it to a failure just before it; from storage alone."""
     run = "struct(nro_execucao, dt_execucao, id_execucao, versao_regra, status, hash_log)"

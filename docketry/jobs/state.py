@@ -64,10 +64,20 @@ PUBLISHED = Table(
     rows_move=True,
 )
 
+# What a load saw besides the hearings it labelled, and whether that calls for a look.
+RUN_WARNINGS = {
+    "linhas_lidas": "bigint",
+    "linhas_retidas_janela_aberta": "bigint",
+    "qtd_sem_limite": "bigint",
+    "qtd_regra_omissao": "bigint",
+    "qtd_orgaos_retidos": "bigint",
+    "fl_alerta": "boolean",
+}
+
 # The log takes runs gathered from elsewhere as they are; its checks are reported, not enforced.
 RUN_LOG = Table(
     name=schemas.RUN_LOG,
-    columns={**schemas.RUN_LOG_COLUMNS, "nro_execucao": "int"},
+    columns={**schemas.RUN_LOG_COLUMNS, "nro_execucao": "int", **RUN_WARNINGS},
     key=("id_execucao",),
     required=schemas.RUN_LOG_REQUIRED,
 )
@@ -97,11 +107,27 @@ RUN_METRICS = Table(
         "valor_numerico": "double",
         "nivel": "string",
         "alerta": "boolean",
+        "limiar_alerta": "double",
+        "recomendacao": "string",
+        "dt_calculo": "timestamp",
     },
     key=("id_execucao", "tipo_metrica"),
     defaults={"alerta": "false"},
 )
 
+# Kept in a store of its own, so that an audit changes neither of the stores it compares.
+STORE_AUDITS = Table(
+    name="auditoria_paralela",
+    columns={
+        "dt_auditoria": "date",
+        "versao_regra": "string",
+        **dict.fromkeys(("qtd_v1", "qtd_v2", "qtd_so_v1", "qtd_so_v2", "qtd_divergentes"), "bigint"),
+        **dict.fromkeys(("pct_v1", "pct_v2", "delta_qtd", "delta_pct"), "double"),
+        "status_alerta": "string",
+    },
+    key=("dt_auditoria", "versao_regra"),
+)
+
 TYPE_MAPPING = Table(
     name="mapeamento_tipos_audiencia",
     columns={

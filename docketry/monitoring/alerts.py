@@ -1,23 +1,21 @@
 """Grades and alerts on runs: falling rates, slow loads, silence and suspected loss."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from docketry.functions.dates import seconds_between, utc_date
 from docketry.functions.expressions import first_match, holds, literal, translated
-from docketry.functions.ratios import ratio
 from docketry.monitoring import run_terms as terms
+from docketry.monitoring.indicators import DURATION, EFFECTIVE_RATE, MINUTES, RATE_DROP, grade
 from docketry.monitoring.run_history import last_success_with_previous, successes_with_previous
 from docketry.monitoring.run_terms import PREVIOUS_RATE, RATE, traffic_light
 from docketry.operators.combine import aggregate, join_splittable, stack, top_per_key
+from docketry.operators.sequences import over_previous
 
 _PER_VERSION = ["fonte", "versao_regra"]
 _RATE_CHANGE = RATE - PREVIOUS_RATE
-_MINUTES = ratio("duracao_ms", "60000")
-
-# The effective rate is yellow outside the first range and red outside the second.
-_NORMAL_RATES = (83, 97)
-_TOLERABLE_RATES = (80, 98)
 
 # An installation is silent after this long, and loss is looked for in this many last runs.
 _SILENCE = timedelta(hours=24)
@@ -61,30 +59,29 @@ def latest_integrity_metrics(log: DataFrame) -> DataFrame:
 
 def kpi_grades(log: DataFrame) -> DataFrame:
     """One graded row per run and indicator that has a value. Grades test the unrounded value."""
-    drop = PREVIOUS_RATE - RATE
-    duration = _graded(
-        "duracao_min",
-        _MINUTES.rounded,
-        traffic_light(_MINUTES.above(terms.TOO_SLOW_MINUTES), _MINUTES.above(terms.SLOW_MINUTES)),
-    )
-    rate = _graded(
-        "pct_efetiva",
-        RATE.rounded,
-        traffic_light(_rate_outside(*_TOLERABLE_RATES), _rate_outside(*_NORMAL_RATES)),
-    )
-    fall = _graded(
-        "queda_pct",
-        drop.rounded,
-        traffic_light(drop.above(terms.ALERT_DROP), drop.above(terms.WARNING_DROP)),
+    successes = successes_with_previous(log, ["fonte"])
+    return stack([grade(log, [DURATION]), grade(successes, [EFFECTIVE_RATE, RATE_DROP])])
+
+
+def raised_alerts(log: DataFrame, now: datetime) -> DataFrame:
+    """Every alert that a run up to ``now`` has raised, with the value that raised it."""
+    runs = log.where(f"dt_execucao <= {literal(now)}")
+    of_the_run = {
+        "falha": (terms.FAILED, "NULL"),
+        "duracao": (DURATION.is_red, MINUTES.unrounded),
+        "perda": (terms.WATERMARK_JUMPED, terms.WATERMARK_DAYS),
+    }
+    regression = {"regressao": (RATE_DROP.is_red, RATE_DROP.value)}
+    gap, limit = seconds_between("dt_execucao", "next_time"), _SILENCE // timedelta(seconds=1)
+    silence = {"sem_execucao": (f"{gap} > {limit}", f"{gap} / 3600")}
+    noticed = f"timestamp_micros(unix_micros(dt_execucao) + {limit}000000)"
+    return stack(
+        [
+            _alerts(runs, of_the_run),
+            _alerts(successes_with_previous(runs, ["fonte"]), regression),
+            _alerts(_with_next_time(runs, now), silence, noticed),
+        ]
     )
-    grades = [
-        log.selectExpr("id_execucao", f"inline(array({duration}))"),
-        successes_with_previous(log, ["fonte"]).selectExpr(
-            "id_execucao", f"inline(array({rate}, {fall}))"
-        ),
-    ]
-    graded = stack(grades).where("valor_numerico IS NOT NULL")
-    return graded.selectExpr("*", "nivel != 'VERDE' AS alerta")
 
 
 def current_alerts(log: DataFrame, now: datetime) -> DataFrame:
@@ -94,7 +91,7 @@ def current_alerts(log: DataFrame, now: datetime) -> DataFrame:
         top_per_key(runs, ["fonte"], terms.NEWEST_FIRST, _RUNS_WATCHED_FOR_LOSS),
         ["fonte"],
         dt_ultima_execucao="max(dt_execucao)",
-        fl_lenta=f"bool_or(posicao = 1 AND {holds(_MINUTES.above(terms.TOO_SLOW_MINUTES))})",
+        fl_lenta=f"bool_or(posicao = 1 AND {holds(DURATION.is_red)})",
         qtd_eventos_perda=f"count_if({terms.WATERMARK_JUMPED})",
     )
     return recent.join(_failure_streaks(runs), "fonte", "left").selectExpr(
@@ -133,9 +130,23 @@ def _as_metrics(runs: DataFrame) -> DataFrame:
     )
 
 
-def _graded(indicator: str, value: str, grade: str) -> str:
-    return f"struct('{indicator}' AS tipo_metrica, {value} AS valor_numerico, {grade} AS nivel)"
-
-
-def _rate_outside(lowest: int, highest: int) -> str:
-    return f"{RATE.below(lowest)} OR {RATE.above(highest)}"
+def _alerts(
+    runs: DataFrame, kinds: Mapping[str, tuple[str, str]], time: str = "dt_execucao"
+) -> DataFrame:
+    """One row for each run and kind of alert whose test it meets; a kind is a test and a value."""
+    candidates = ", ".join(
+        f"struct({literal(kind)} AS tipo_alerta, {test} AS raised, double({value}) AS valor)"
+        for kind, (test, value) in kinds.items()
+    )
+    raised = runs.selectExpr("*", f"inline(array({candidates}))").where("raised")
+    return raised.selectExpr("id_execucao", "tipo_alerta", "fonte", f"{time} AS dt_alerta", "valor")
+
+
+def _with_next_time(runs: DataFrame, now: datetime) -> DataFrame:
+    """Each run with the time of its installation's next one, or ``now`` if it is the last."""
+    run, day = f"struct({terms.OLDEST_FIRST})", utc_date("dt_execucao")
+    narrow = runs.select("fonte", "dt_execucao", "id_execucao")
+    pairs = over_previous(narrow, ["fonte"], day, terms.OLDEST_FIRST, 1, run=f"last({run})")
+    followed = pairs.where("run IS NOT NULL").withColumnRenamed("dt_execucao", "next_time")
+    last = aggregate(runs, ["fonte"], run=f"max({run})", next_time=literal(now))
+    return stack([followed, last]).select("fonte", "run.*", "next_time")

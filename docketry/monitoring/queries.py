@@ -63,11 +63,18 @@ def active_alerts(
     return alerts.current_alerts(_log(spark, location, store), now)
 
 
+def alert_timeline(
+    spark: SparkSession, location: str, now: datetime = DEFAULT_NOW, store: str | None = None
+) -> DataFrame:
+    """Every alert ever raised: failed or slow runs, rate drops, suspected loss, silent days."""
+    return alerts.raised_alerts(_log(spark, location, store), now)
+
+
 def kpi_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Grade every run on rate, rate drop and duration, and keep the grades in the store."""
     store = Store(spark, output)
     run_log.refresh_run_metrics(store, _log(spark, location))
-    return store.read(RUN_METRICS)
+    return store.read(RUN_METRICS).select(*RUN_METRICS.key, "valor_numerico", "nivel", "alerta")
 
 
 def update_integrity_metrics(

@@ -24,8 +24,8 @@ RUNS_LISTED = 50
 _RUN_DAY = utc_date("dt_execucao")
 
 
-def newest_runs(log: DataFrame, limit: int = RUNS_LISTED) -> DataFrame:
-    """Each installation's newest runs, with effective rate and change in stored rows."""
+def newest_runs(log: DataFrame, limit: int = RUNS_LISTED, also: Sequence[str] = ()) -> DataFrame:
+    """Each installation's newest runs, with rate, change in stored rows, and the columns ``also``."""
     return top_per_key(log, ["fonte"], NEWEST_FIRST, limit).selectExpr(
         "id_execucao",
         "fonte",
@@ -39,6 +39,7 @@ def newest_runs(log: DataFrame, limit: int = RUNS_LISTED) -> DataFrame:
         "duracao_ms",
         "status",
         "qtd_audiencias_depois - qtd_audiencias_antes AS delta_registros",
+        *also,
     )
 
 

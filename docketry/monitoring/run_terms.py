@@ -43,6 +43,10 @@ ALERT_NOTES = {
 SLOW_MINUTES = 50
 TOO_SLOW_MINUTES = 60
 
+# Percent by which the facts may differ in volume from the legacy result: yellow, and red.
+SUSPECT_VOLUME_GAP = 0.5
+GRAVE_VOLUME_GAP = 1
+
 # A run's seal covers these fields. The first is the previous run's seal, which makes a chain.
 _SEALED = (
     "hash_anterior",

@@ -9,7 +9,7 @@ from docketry import codes
 from docketry.functions.dates import midnight
 from docketry.functions.expressions import any_holds, first_match, literal, named
 from docketry.period import Period
-from docketry.plans import milestones, population
+from docketry.plans import calendar, milestones, population
 from docketry.plans.calendar import closed_windows, due_hearings
 from docketry.plans.milestones import Milestone, with_milestones
 from docketry.plans.rules import CURRENT_RULES, TERMS, RuleBook
@@ -20,6 +20,9 @@ LEGACY_WINDOW_DAYS = 5
 LEGACY_WINDOW_END = midnight(f"date_add(date(dt_audiencia), {LEGACY_WINDOW_DAYS})")
 LEGACY_MILESTONES = (milestones.LEGACY_OUTCOME, milestones.LEGACY_BOOKING)
 
+# Why a due hearing is held back.
+NO_DEADLINE, WINDOW_OPEN = "SEM_LIMITE", "JANELA_ABERTA"
+
 REPORT_COLUMNS = {
     "id_processo_audiencia": "bigint",
     "nr_processo": "string",
@@ -68,6 +71,27 @@ def classify(
     return decide(closed_with_milestones(sources, period, [*book.needs, *also], hearings), book)
 
 
+def classify_due(
+    sources: Sources,
+    period: Period,
+    book: RuleBook = CURRENT_RULES,
+    *,
+    hearings: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``classify``, but also return the hearings held back, with the reason in ``retencao``.
+
+    The rule and label of such a hearing mean nothing yet.
+    """
+    due = due_hearings(population.candidates(sources, period, hearings), period)
+    gathered = with_milestones(due, sources, period, book.needs)
+    reasons = {
+        NO_DEADLINE: "dt_limite_janela IS NULL",
+        WINDOW_OPEN: f"NOT {calendar.window_closed(period.as_of)}",
+    }
+    windows = calendar.with_window(gathered, sources, calendar.years_of(due))
+    return decide(windows, book).selectExpr("*", f"{first_match(reasons)} AS retencao")
+
+
 def decide(hearings: DataFrame, book: RuleBook = CURRENT_RULES) -> DataFrame:
     """Add signals, terms, ``regra_aplicada`` and ``status``, given windows and milestones."""
     return apply_rules(hearings.selectExpr("*", *named(book.signals)), book)

@@ -76,7 +76,7 @@ def start_fact_load(
             # Neither other cases nor anything before the batch's first hearing can matter.
             histories = sources.reopened().narrowed_to(arrived, found["count"])
             period = Period(run.as_of, found["eve"] or run.as_of)
-            labelled = label(histories, period, run.version, arrived)
+            labelled = label(histories, period, run.version, arrived, held_back=True)
             stored = store_labels(labelled, attempt, publish=False, on_match=_REDELIVERED)
             waiting.update(attempt.tables, arrived, stored)
 

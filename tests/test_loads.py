@@ -97,6 +97,20 @@ def test_each_load_is_logged_sealed_and_measured(after_two_loads):
     ]
 
 
+def test_each_load_logs_what_it_held_back_and_stores_its_grades(after_two_loads):
+    log = after_two_loads.read(RUN_LOG)
+    assert rows_of(log, "nro_execucao", *state.RUN_WARNINGS) == [
+        (1, 2, 1, 0, 0, 1, False),
+        (2, 1, 0, 0, 1, 0, True),
+    ]
+    grades = after_two_loads.read(RUN_METRICS).join(log.where("nro_execucao = 2"), "id_execucao")
+    assert rows_of(grades, "tipo_metrica", "nivel", "limiar_alerta", "length(recomendacao) > 0") == [
+        ("duracao_min", "VERDE", None, None),
+        ("pct_efetiva", "VERMELHO", 80, True),
+        ("queda_pct", "VERMELHO", 5, True),
+    ]
+
+
 def test_the_loaded_tables_keep_their_constraints(after_two_loads):
     counts = rows_of(integrity.constraint_violations(after_two_loads.snapshot()), "qtd")
     assert set(counts) == {(0,)}
@@ -120,6 +134,7 @@ def test_dashboards_and_views_read_a_store(spark, location, after_two_loads):
     assert rows_of(recent) == [("Inicial", 1, 0, 0.0)]
     assert rows_of(drift, "id_processo_audiencia", "classificacao_depois") == [(ON_TIME, "Adiada")]
     assert spark.sql("SELECT delta_pct FROM v_regressoes_potenciais").first()[0] == -100
+    assert rows_of(spark.table("v_ultimas_execucoes"), "qtd_classificadas_adiada") == [(0,), (1,)]
 
 
 def test_a_repair_fills_the_gap_and_renews_stale_labels(loaded, sources):

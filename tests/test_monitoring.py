@@ -48,6 +48,32 @@ def test_a_streak_of_failures_is_counted_to_its_start(spark, tmp_path):
     assert rows_of(alerts, "qtd_falhas_seguidas", "fl_sem_execucao") == [(30, False)]
 
 
+def test_the_timeline_lists_each_alert_just_beyond_its_bound(spark, tmp_path):
+    def moved(days):
+        start = datetime(2024, 1, 1, 23)
+        end = datetime(2024, 1, 1) + timedelta(days=days)
+        return {"watermark_entrada_dt_audiencia": start, "watermark_saida_dt_audiencia": end}
+
+    court = Court()
+    court.run("calm", "2025-01-01 00:00", 95, duracao_ms=3_600_000, **moved(45))
+    court.run("on the edge", "2025-01-02 00:00", 90)
+    court.run("bad", "2025-01-03 06:00", status="FALHA: x", duracao_ms=3_630_000, **moved(46))
+    court.run("fallen", "2025-01-03 12:00", 84, versao_regra="2.1")
+    court.run("too late", "2025-01-06", status="FALHA")
+
+    now = datetime(2025, 1, 5, tzinfo=UTC)
+    alerts = queries.alert_timeline(spark, court.write(tmp_path), now)
+
+    assert rows_of(alerts, "id_execucao", "tipo_alerta", "valor", "day(dt_alerta)") == [
+        ("bad", "duracao", 60.5, 3),
+        ("bad", "falha", None, 3),
+        ("bad", "perda", 46, 3),
+        ("fallen", "regressao", 6, 3),
+        ("fallen", "sem_execucao", 36, 4),
+        ("on the edge", "sem_execucao", 30, 3),
+    ]
+
+
 def test_only_a_later_direct_retry_recovers_a_failure(spark, tmp_path):
     court = Court()
     court.run("first", "2025-01-01 10:00", status="FALHA")

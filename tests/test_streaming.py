@@ -95,7 +95,7 @@ def test_a_batch_that_failed_is_logged_and_taken_again(feed, store, monkeypatch)
     def start():
         return labels.start_fact_load(feed.stream(schemas.HEARINGS), feed.sources, store, Run())
 
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("disk full")
 
     for half in (0, 1):
