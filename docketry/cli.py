@@ -14,6 +14,7 @@ from docketry.dashboards.views import register_views
 from docketry.jobs import integrity, loads, replay, retention, run_log, state, type_mapping
 from docketry.jobs.labelling import ROLLBACK_VERSION, VERSIONS
 from docketry.jobs.parallel_run import ParallelRun
+from docketry.jobs.source_changes import synchronise
 from docketry.operators.constraints import ConstraintError
 from docketry.period import FIRST_WATERMARK, Period, utc_midnight
 from docketry.session import build_session
@@ -91,6 +92,10 @@ class Commands:
         """Reclassify from some days behind the watermark on."""
         loads.repair(self._sources(), self._store(), self._run(), self.options.days)
 
+    def sync(self) -> DataFrame:
+        """Follow corrected sources: add, relabel and withdraw hearings of any age."""
+        return synchronise(self._sources(), self._store(), self._run()).groupBy("acao").count()
+
     def rollback(self) -> None:
         """Load the legacy rule, or another version, beside the current one."""
         run = self._run(self.options.version or ROLLBACK_VERSION, codes.ROLLBACK_ORIGIN)
@@ -102,7 +107,7 @@ class Commands:
 
     def publish_legacy(self) -> None:
         """Publish the legacy labels after the watermark."""
-        loads.publish_legacy(self._sources(), self._store(), self.as_of)
+        loads.publish_legacy(self._sources(), self._store(), self.as_of, self.options.agenda)
 
     def publish_agenda(self) -> None:
         """Refresh the scheduled hearings in the published table."""
@@ -218,6 +223,7 @@ class Commands:
 _SOURCE_COMMANDS = (
     "load",
     "repair",
+    "sync",
     "rollback",
     "rebuild",
     "publish_legacy",
@@ -237,7 +243,7 @@ _STORE_COMMANDS = (
     "expired_files",
     "sql",
 )
-_LOGGED_COMMANDS = ("load", "repair", "rollback", "rebuild", "stream")
+_LOGGED_COMMANDS = ("load", "repair", "sync", "rollback", "rebuild", "stream")
 _STREAMS = ("fact", "legacy-labels", "case-state", "court-activity", "diligences", "regressions")
 
 
@@ -271,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     parsers["query"].add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     parsers["query"].add_argument("--output", help="where a query that writes tables keeps them")
     parsers["query"].add_argument("--load-dates", type=date.fromisoformat, nargs="+")
+    parsers["publish_legacy"].add_argument("--agenda", action="store_true", help="refresh it too")
     parsers["repair"].add_argument("--days", type=int, default=loads.REPAIR_DAYS)
     parsers["stream"].add_argument("name", choices=_STREAMS)
     parsers["stream"].add_argument("--landing", help="where files arrive; default the source")

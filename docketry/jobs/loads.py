@@ -25,7 +25,7 @@ from docketry.plans.agenda import scheduled_hearings
 from docketry.plans.classification import NO_DEADLINE, WINDOW_OPEN
 from docketry.plans.rules import DECIDED_BY_DEFAULT
 from docketry.session import concurrently
-from docketry.sources.store import Snapshot, Store
+from docketry.sources.store import Snapshot, Store, Transaction
 from docketry.sources.tables import Sources, open_sources
 
 IS_READY = "retencao IS NULL"
@@ -135,18 +135,23 @@ def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
     return integrity.validate(tables, tables, run.version)
 
 
-def publish_legacy(sources: Sources, store: Store, as_of: date) -> None:
-    """The legacy load: publish the legacy labels after the watermark, with no fact and no log."""
+def publish_legacy(sources: Sources, store: Store, as_of: date, agenda: bool = False) -> None:
+    """The legacy load: publish the legacy labels after the watermark, with no fact and no log.
+
+    A hearing that has a label keeps it. With ``agenda``, the same commit also does what
+    ``publish_agenda`` does.
+    """
     with store.transaction() as tables:
         period = Period(as_of, latest_published(tables) or FIRST_WATERMARK)
-        tables.upsert(PUBLISHED, label(sources, period, LEGACY_VERSION))
+        _publish_unlabelled(tables, label(sources, period, LEGACY_VERSION))
+        if agenda:
+            _replace_agenda(tables, sources, as_of)
 
 
 def publish_agenda(sources: Sources, store: Store, as_of: date) -> None:
-    """Replace the published table's scheduled hearings by those booked now."""
+    """Replace the published table's scheduled hearings by the unlabelled ones booked now."""
     with store.transaction() as tables:
-        tables.delete(PUBLISHED, f"NOT {IS_LABELLED}")
-        tables.upsert(PUBLISHED, scheduled_hearings(sources, as_of))
+        _replace_agenda(tables, sources, as_of)
 
 
 def store_labels(
@@ -191,3 +196,13 @@ def _load_after(watermark: date, sources: Sources, attempt: Attempt, publish: bo
     attempt.figures["watermark_entrada_dt_audiencia"] = watermark
     period = Period(attempt.run.as_of, watermark)
     store_labels(label(sources, period, attempt.run.version, held_back=True), attempt, publish)
+
+
+def _replace_agenda(tables: Transaction, sources: Sources, as_of: date) -> None:
+    tables.delete(PUBLISHED, f"NOT {IS_LABELLED}")
+    _publish_unlabelled(tables, scheduled_hearings(sources, as_of))
+
+
+def _publish_unlabelled(tables: Transaction, rows: DataFrame) -> None:
+    kept = {name: f"if(old.{IS_LABELLED}, old.{name}, new.{name})" for name in PUBLISHED.columns}
+    tables.upsert(PUBLISHED, rows, on_match=kept)

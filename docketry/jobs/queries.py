@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry import codes
 from docketry.functions.expressions import literal
-from docketry.jobs import integrity, loads, replay, retention
+from docketry.jobs import integrity, loads, replay, retention, source_changes
 from docketry.jobs.labelling import LEGACY_VERSION, ROLLBACK_VERSION, label
 from docketry.jobs.parallel_run import ParallelRun
 from docketry.jobs.run_log import Run
@@ -23,7 +23,14 @@ from docketry.jobs.state import CURRENT_VERSION, FACT, PUBLISHED, RUN_LOG, RUN_M
 from docketry.monitoring.indicators import DURATION
 from docketry.monitoring.run_terms import REPAIR_DAYS
 from docketry.operators.constraints import Table
-from docketry.period import DEFAULT_AS_OF, DEFAULT_LOAD_DATES, WHOLE_HISTORY, Period, utc_midnight
+from docketry.period import (
+    DEFAULT_AS_OF,
+    DEFAULT_LOAD_DATES,
+    LATER_AS_OF,
+    WHOLE_HISTORY,
+    Period,
+    utc_midnight,
+)
 from docketry.plans.rules import AUDIT_FLAGS
 from docketry.session import concurrently
 from docketry.sources.store import Snapshot, Store
@@ -138,6 +145,44 @@ def reprocess_recent(
     )
 
 
+def apply_source_changes(
+    spark: SparkSession,
+    location: str,
+    as_of: date = LATER_AS_OF,
+    first_as_of: date = DEFAULT_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the first extract, then follow the later one; returns what happened to each hearing."""
+    sources = open_sources(spark, location)
+    store = loads.backfill(sources, Store.new(spark, output), [first_as_of])
+    actions = source_changes.synchronise(sources.later_extract(), store, Run(as_of))
+    return actions.join(store.read(FACT), list(FACT.key), "left").select(
+        "id_processo_audiencia",
+        "acao",
+        "classificacao_antes",
+        "id_tipo_audiencia",
+        "classificacao",
+        "regra_aplicada",
+        "hash_condicoes_sinal",
+        "data_calculo",
+        "nro_reprocessamento",
+    )
+
+
+def publish_agenda(
+    spark: SparkSession,
+    location: str,
+    as_of: date = LATER_AS_OF,
+    first_as_of: date = DEFAULT_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish labels and agenda from the first extract, then the later; returns the table."""
+    sources, store = open_sources(spark, location), Store.new(spark, output)
+    loads.publish_legacy(sources, store, first_as_of, agenda=True)
+    loads.publish_legacy(sources.later_extract(), store, as_of, agenda=True)
+    return store.read(PUBLISHED).drop("id_tipo_audiencia")
+
+
 def rollback_rule_version(
     spark: SparkSession,
     location: str,

@@ -9,6 +9,7 @@ FIRST_WATERMARK = date(2000, 1, 1)
 
 # Named queries default to a fixed as-of date, so that calling one twice gives the same answer.
 DEFAULT_AS_OF = date(2025, 3, 14)
+LATER_AS_OF = date(2025, 4, 14)
 
 # The as-of dates at which a history of loads is replayed unless others are given.
 DEFAULT_LOAD_DATES = (date(2024, 10, 4), date(2025, 2, 14), DEFAULT_AS_OF)

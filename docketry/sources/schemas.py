@@ -116,7 +116,16 @@ RUN_LOG_COLUMNS = {
 }
 RUN_LOG_REQUIRED = ("id_execucao", "fonte", "versao_regra", "dt_execucao")
 
-COLUMNS = {**COURT_TABLES, RUN_LOG: RUN_LOG_COLUMNS}
+# A second extract beside the first: all hearings again, and the movements delivered since.
+LATER_HEARINGS = "tb_processo_audiencia_posterior"
+NEW_MOVEMENTS = "tb_processo_evento_novos"
+
+COLUMNS = {
+    **COURT_TABLES,
+    RUN_LOG: RUN_LOG_COLUMNS,
+    LATER_HEARINGS: COURT_TABLES[HEARINGS],
+    NEW_MOVEMENTS: COURT_TABLES[MOVEMENTS],
+}
 
 # The column by which each history refers to its case.
 CASE_COLUMNS = {

@@ -79,6 +79,16 @@ class Sources:
         """The same tables as they are now; an open table does not see files added since."""
         return Sources(self.spark, self._open)
 
+    def later_extract(self) -> "Sources":
+        """The tables as the second extract has them."""
+
+        def read(table: str) -> DataFrame:
+            if table == schemas.MOVEMENTS:
+                return self[table].unionByName(self[schemas.NEW_MOVEMENTS])
+            return self._read(schemas.LATER_HEARINGS if table == schemas.HEARINGS else table)
+
+        return Sources(self.spark, read)
+
     def narrowed_to(self, hearings: DataFrame, count: int) -> "Sources":
         """Sources that may omit the history of cases other than these ``count`` hearings'."""
 

@@ -58,6 +58,7 @@ def awkward_court(seed: int = 7) -> Court:
     for installation in ("base", "outra", "só uma"):
         _add_runs(court, pick, installation, runs=1 if installation == "só uma" else 150)
     _spoil(court, pick)
+    _add_later_extract(court, pick)
     return court
 
 
@@ -151,3 +152,18 @@ def _spoil(court: Court, pick: random.Random) -> None:
         if not leading:
             rows.extend(pick.choices(rows, k=len(rows) // 5))
         pick.shuffle(rows)
+
+
+def _add_later_extract(court: Court, pick: random.Random) -> None:
+    """Extract the hearings again with some changed or gone, and deliver late movements."""
+    for hearing in court.rows[schemas.HEARINGS]:
+        start = datetime(2025, 3, 20) + timedelta(days=pick.randrange(30))
+        changes = [
+            {"cd_status_audiencia": pick.choice("FFMC")},
+            {"id_tipo_audiencia": pick.choice(_TYPES)},
+            {"cd_status_audiencia": pick.choice("FM"), "dt_inicio": start, "dt_fim": start},
+        ]
+        if pick.random() < 0.97:
+            court.add(schemas.LATER_HEARINGS, **hearing | pick.choice(changes + [{}] * 12))
+    for movement in pick.sample(court.rows[schemas.MOVEMENTS], 100):
+        court.add(schemas.NEW_MOVEMENTS, **movement | {"id_evento": pick.choice(_MOVEMENT_CODES)})

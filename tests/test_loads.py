@@ -16,6 +16,7 @@ from docketry.dashboards import queries as dashboards
 from docketry.dashboards.views import register_views
 from docketry.jobs import integrity, loads, queries, replay, retention, run_log, state, type_mapping
 from docketry.jobs.run_log import Run
+from docketry.jobs.source_changes import synchronise
 from docketry.jobs.state import FACT, INTEGRITY_METRICS, PUBLISHED, RUN_LOG, RUN_METRICS
 from docketry.monitoring import run_audit
 from docketry.operators.constraints import ConstraintError
@@ -203,6 +204,27 @@ def test_a_fallback_version_is_loaded_beside_and_pruned_again(loaded, sources):
     assert rows_of(loaded.read(FACT)) == current[1:]
 
 
+def test_corrected_sources_are_followed_in_both_tables_once(spark, loaded, sources, tmp_path):
+    loads.fill_fact(sources, loaded, Period(LATER), "1.0")
+    other_version = rows_of(state.of_version(loaded.read(FACT), "1.0"))
+    court = Court()
+    court.held(court.case(), 8, "2024-03-04 10:00", id_processo_audiencia=PASSED_OVER)
+    court.held(court.case(), 3, "2024-02-11 10:00", id_processo_audiencia=NEXT_WEEK)
+    corrected = open_sources(spark, court.write(tmp_path))
+
+    actions = rows_of(synchronise(corrected, loaded, Run(LATER)), "id_processo_audiencia", "acao")
+    assert actions == [(ON_TIME, "removida"), (PASSED_OVER, "inserida"), (NEXT_WEEK, "mantida")]
+    published = rows_of(loaded.read(PUBLISHED), "id_processo_audiencia", "month(dt_audiencia)")
+    assert published == [(PASSED_OVER, 3), (NEXT_WEEK, 2), (STILL_BOOKED, 4)]
+    assert rows_of(state.of_version(loaded.read(FACT), "1.0")) == other_version
+
+    files = [set(loaded.read(table).inputFiles()) for table in (FACT, PUBLISHED)]
+    synchronise(corrected, loaded, Run(LATER + timedelta(days=1)))
+    assert [set(loaded.read(table).inputFiles()) for table in (FACT, PUBLISHED)] == files
+    log = loaded.read(RUN_LOG).where("origem_execucao = 'REPROCESSAMENTO'")
+    assert rows_of(log, "nro_execucao", "qtd_audiencias_processadas") == [(3, 1), (4, 0)]
+
+
 def test_repeating_a_legacy_load_adds_nothing(store, sources):
     for _ in range(2):
         loads.publish_legacy(sources, store, LATER)
