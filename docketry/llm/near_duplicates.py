@@ -86,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each class: one with its least id, and the same one in every run."""
     leaders = _classes(docs, similarity).where("leads")
     wanted = leaders.select(F.struct("key", F.col("class_id").alias("doc_id")).alias("identity"))
-    identity = F.struct(fingerprint(text_or_empty()).alias("key"), F.col("doc_id").alias("doc_id"))
+    # With equal types on both sides, the window and the join share one shuffle.
+    identity = F.struct(fingerprint(text_or_empty()), "doc_id").cast(wanted.schema[0].dataType)
     rows = wrap(docs, identity=identity, tie=row_fingerprint(docs))
     return unwrap(top_per_key(rows, ["identity"], "tie", 1).join(wanted, "identity", "left_semi"))
 

@@ -75,7 +75,7 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its least id."""
     docs = read_table(spark, location, "documents")
-    return near_duplicate_classes(docs).select("doc_id", "class_id", "class_size")
+    return near_duplicate_classes(docs).select("doc_id", "class_id")
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
