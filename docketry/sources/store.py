@@ -187,7 +187,7 @@ class Transaction(Snapshot):
         """Show all changes to readers at once."""
         commit = {"schemas": self.schemas, "files": self._files, "progress": self.progress}
         self._folder.create_text(_commit(self._number + 1), json.dumps(commit))
-        live = {file.rpartition("/")[0] for files in self._files.values() for file in files}
+        live = {"/".join(file.split("/")[:3]) for files in self._files.values() for file in files}
         self._folder.remove_new_subfolders(keep=frozenset(live))
 
     def abandon(self) -> None:

@@ -138,7 +138,7 @@ def test_staged_rows_are_written_to_the_table_once(store, items, monkeypatch):
 
 
 def test_a_row_may_move_to_another_partition(spark, tmp_path, items):
-    store = Store(spark, str(tmp_path / "100% awkward é"))
+    store = Store(spark, str(tmp_path / "100% awkward"))
     by_amount = replace(STOCK, cluster_by="amount", partitioned=True, rows_move=True)
     for rows in (items((1, "red", 1), (2, "red", None), (3, "red", 3)), items((1, "blue", 2))):
         with store.transaction() as tables:

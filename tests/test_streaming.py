@@ -170,7 +170,7 @@ EARLIER = date(2025, 2, 9)
 @pytest.mark.parametrize(
     ("query", "tables", "earlier"),
     [
-        (queries.stream_fact_load, [schemas.HEARINGS], {"as_of": EARLIER}),
+        (queries.stream_fact_load, [schemas.HEARINGS], {}),
         (queries.stream_legacy_labels, [schemas.MOVEMENTS], {"period": Period(EARLIER)}),
         (queries.stream_case_signal_state, [schemas.MOVEMENTS], {}),
         (queries.stream_daily_court_activity, [schemas.MOVEMENTS], {}),
@@ -182,7 +182,7 @@ EARLIER = date(2025, 2, 9)
         (queries.stream_run_regressions, [schemas.RUN_LOG], {}),
     ],
 )
-def test_a_single_file_that_grew_is_resumed_on_a_later_date(
+def test_resuming_after_a_single_file_grew_equals_a_fresh_run(
     spark, feed, store, monkeypatch, query, tables, earlier
 ):
     monkeypatch.setattr(runner, "_BACKLOG_BATCHES", 1)
@@ -199,6 +199,18 @@ def test_a_single_file_that_grew_is_resumed_on_a_later_date(
     feed.assert_leaves(query(spark, location, output=store.path), query.__name__)
 
 
+def test_a_hearing_that_came_too_early_is_labelled_on_a_later_date(spark, store, tmp_path):
+    court = Court()
+    hearing = court.held(court.case(), 8, "2024-03-04 10:00")
+    location = court.write(tmp_path / "source")
+    labelled = [
+        rows_of(queries.stream_fact_load(spark, location, date(2024, 3, day), store.path))
+        for day in (5, 20, 21)
+    ]
+    assert labelled[0] == [] and labelled[1] == labelled[2]
+    assert [(row[0], row[2], row[-1]) for row in labelled[1]] == [(hearing, "Efetiva", 1)]
+
+
 def test_a_single_file_that_lost_rows_is_refused(spark, store, tmp_path):
     court = Court()
     court.movement(court.case(), 219, "2024-03-05 10:00")
