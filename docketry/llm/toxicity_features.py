@@ -16,12 +16,12 @@ from docketry.llm.batches import from_binary, run_starts
 
 # Of equally good splits a tree takes the first, so features that length does not dilute lead.
 FEATURES = (
-    "stem_peak",
     "word_peak",
-    "stem_total",
+    "stem_peak",
     "word_total",
-    "stem_density",
+    "stem_total",
     "word_density",
+    "stem_density",
     "insult_density",
     "words",
     "second_person_density",
@@ -46,7 +46,7 @@ SECOND_PERSON = (
 )
 
 # Inflected forms of a word share its first letters.
-_STEM_LETTERS = range(3, 8)
+_STEM_LETTERS = (4, 5)
 _STRONG_TERM = 0.5
 
 # Digits and signs that stand in for letters.
