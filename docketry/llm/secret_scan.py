@@ -131,6 +131,7 @@ def _layers(data: bytes) -> Iterator[tuple[_Layer, bool]]:
                 continue
             if len(content) > room:
                 yield inner, False
+                room //= 2
                 continue
             room -= len(content)
             seen.add(identity)
