@@ -29,7 +29,7 @@ def top_k_search(
     corpus: DataFrame,
     k: int,
     scale: int = 256,
-    shard_numbers: int = 1 << 19,
+    shard_numbers: int = 1 << 22,
 ) -> DataFrame:
     """For each query row, the ``k`` best corpus rows: query_id, rank from 1, vec_id and score.
 
@@ -40,11 +40,12 @@ def top_k_search(
 
     Vectors that are null or hold a null or non-finite component take no part. A shorter vector
     counts as padded with zeros. A repeated query row gets its list again. A block or shard holds
-    about ``shard_numbers`` components.
+    about ``shard_numbers`` components at most; the larger they are, the less is shuffled.
     """
     work = Workspace(corpus.sparkSession)
-    asked, blocks = _in_parts(work, queries, "block", shard_numbers)
-    stored, shards = _in_parts(work, corpus, "shard", shard_numbers)
+    asked, blocks = _in_parts(work, queries, "block", shard_numbers, 1)
+    tasks = corpus.sparkSession.sparkContext.defaultParallelism
+    stored, shards = _in_parts(work, corpus, "shard", shard_numbers, math.ceil(2 * tasks / blocks))
 
     # One more than k, since the query's own row may be among the best.
     found = (
@@ -79,11 +80,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(finite).withColumn("key", fingerprint("vec_id", "embedding"))
 
 
-def _in_parts(work: Workspace, vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+def _in_parts(
+    work: Workspace, vectors: DataFrame, name: str, size: int, at_least: int
+) -> tuple[DataFrame, int]:
     """The distinct rows, each with its part in the column ``name``, and the number of parts."""
-    distinct = _usable(vectors).groupBy("key", "vec_id", "embedding").agg(F.count("*").alias("rows"))
+    equal = _usable(vectors).groupBy("key", "vec_id", "embedding")
+    distinct = equal.agg(F.count("*").alias("rows"))
     table, figures = work.measured(distinct, numbers="sum(size(embedding) + 1)")
-    parts = math.ceil((figures["numbers"] or 1) / size)
+    parts = max(math.ceil((figures["numbers"] or 0) / size), at_least)
     return table.withColumn(name, F.pmod("key.high", F.lit(parts)).cast("int")), parts
 
 
