@@ -66,8 +66,7 @@ class Folder:
         options = gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-        paths = (self._files.makeQualified(self._as_path(self / file)) for file in (new_file, name))
-        context.rename(*paths, options)
+        context.rename(*(self._as_path(self.qualified(file)) for file in (new_file, name)), options)
 
     def new_subfolder(self, prefix: str = "") -> str:
         """A relative path, starting with ``prefix``, that nothing has used before."""
@@ -87,3 +86,7 @@ class Folder:
         self._files.mkdirs(self._as_path(path))
         self._files.deleteOnExit(self._as_path(path))
         return path
+
+    def qualified(self, name: str) -> str:
+        """The full path with its scheme, for readers that know nothing of Hadoop's settings."""
+        return self._files.makeQualified(self._as_path(self / name)).toString()
