@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docketry.llm.batches import from_binary, offsets_of, runs
+from docketry.llm.batches import from_binary, runs
 from docketry.llm.columns import fingerprint, row_fingerprint, text_or_empty, unwrap, wrap
 from docketry.llm.components import connected_components, relabel
-from docketry.llm.shingles import Shingler, Tally, shared_shingles, unpack_tally
+from docketry.llm.shingles import Shingler, shared_shingles, unpack_tally
 from docketry.llm.staging import Workspace, number_distinct, stage
 from docketry.llm.weighted_minhash import band_keys, weighted_samples
 from docketry.operators.combine import join_splittable, stack, top_per_key
 
-_BLOCK_BITS = 9
+# A block of texts holds at most 2 to this power of bytes, or a single longer text.
+_BLOCK_BITS = 23
 
 # A tile holds about this many shingles, and each text counts for at least the second number.
 _TILE_SHINGLES, _LEAST_SHINGLES = 1 << 17, 1 << 9
@@ -126,7 +127,7 @@ def _sketches(
 ) -> DataFrame:
     """The weighted shingles and band keys of every text that can have a near duplicate."""
     shingler = Shingler(similarity.shingle_words)
-    blocks = texts.select("node", "text", F.shiftright("node", _BLOCK_BITS).alias("block"))
+    blocks = texts.select("node", "text", _block().alias("block"))
     shared = work.table(shared_shingles(blocks, shingler, size))
     return work.table(
         blocks.groupBy("block")
@@ -138,17 +139,21 @@ def _sketches(
     )
 
 
+def _block() -> Column:
+    """Runs of neighbouring nodes, as many as fit with lengths rounded up to a power of 2."""
+    bits = f"int(least(greatest(ceil(log2(octet_length(text))), 8), {_BLOCK_BITS}))"
+    return F.expr(f"xxhash64({bits}, shiftright(node, {_BLOCK_BITS} - {bits}))")
+
+
 def _sketch_block(
     block: pa.Table, answers: pa.Table, shingler: Shingler, texts: int, similarity: Similarity
 ) -> pa.Table:
     if not len(answers):
         return _SKETCHES.empty_table()
-    frequencies: Tally = unpack_tally(pa.concat_batches(answers.to_batches()))
-    parts = [shingles for _, shingles in shingler.each_chunk(block.to_batches())]
-    hashes = np.concatenate([part.hashes for part in parts])
-    offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
-    in_texts = frequencies.find(hashes)
-    weights = shingle_weights(np.concatenate([part.counts for part in parts]), in_texts, texts)
+    shingles = shingler(block.to_batches())
+    hashes, offsets = shingles.hashes, shingles.offsets
+    in_texts = unpack_tally(pa.concat_batches(answers.to_batches())).find(hashes)
+    weights = shingle_weights(shingles.counts, in_texts, texts)
 
     # No similarity can exceed the part of a text's weight that other texts have at all.
     per_text = partial(np.add.reduceat, indices=offsets[:-1])
@@ -199,7 +204,7 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 
 
 def _stray_tiles(work: Workspace, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each tile of a bucket's strays, which are outside its pivot's class, with each of its tiles."""
+    """Each tile of a bucket's strays, outside its pivot's class, with each tile of its members."""
     others = members.where("size > 2 AND node != pivot").withColumn("component", F.col("node"))
     labelled = work.table(relabel(relabel(others, "component", labels), "pivot", labels))
     is_stray = F.col("component") != F.col("pivot")

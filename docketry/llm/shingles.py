@@ -21,8 +21,8 @@ from docketry.llm.batches import chunks, from_binary, offsets_of, run_starts, ru
 from docketry.llm.hashing import BASE, RangeHasher, scramble
 
 _SCAN_BYTES = 256 << 10
-_REQUEST_BYTES = 8 << 20
-_TEXT_BYTES_PER_BUCKET = 4 << 20
+_TEXT_BYTES_PER_BUCKET = 16 << 20
+_BUCKETS_PER_TASK = 4
 _UNMERGED_HASHES = 2 << 20
 
 
@@ -42,19 +42,18 @@ class Shingler:
         self._words = words
         self._hash = RangeHasher()
 
-    def each_chunk(
-        self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, Shingles]]:
-        """The rows in small chunks, each with the shingles of its column ``text``."""
-        for chunk in chunks(batches, "text", _SCAN_BYTES):
-            hashes, offsets = self._in_order(chunk["text"])
-            for start, stop in pairwise(offsets.tolist()):
-                hashes[start:stop].sort()
-            is_first = np.ones(len(hashes) + 1, bool)
-            is_first[1:-1] = hashes[1:] != hashes[:-1]
-            is_first[offsets] = True
-            firsts = np.flatnonzero(is_first)
-            yield chunk, Shingles(hashes[firsts[:-1]], np.diff(firsts), firsts.searchsorted(offsets))
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Shingles:
+        """The shingles of the column ``text``, worked out in chunks that fit the cache."""
+        parts = (self._in_order(chunk["text"]) for chunk in chunks(batches, "text", _SCAN_BYTES))
+        hashes, counts = map(np.concatenate, zip(*parts))
+        offsets = offsets_of(counts)
+        for start, stop in pairwise(offsets.tolist()):
+            hashes[start:stop].sort()
+        is_first = np.ones(len(hashes) + 1, bool)
+        is_first[1:-1] = hashes[1:] != hashes[:-1]
+        is_first[offsets] = True
+        firsts = np.flatnonzero(is_first)
+        return Shingles(hashes[firsts[:-1]], np.diff(firsts), firsts.searchsorted(offsets))
 
     def _in_order(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A closing space keeps the last word of a text apart from the first of the next.
@@ -73,7 +72,7 @@ class Shingler:
         for step in range(1, self._words):
             hashes *= BASE
             hashes[:-step] += words[step:]
-        return scramble(hashes[_leading(shingles, counts + self._words)]), offsets_of(shingles)
+        return scramble(hashes[_leading(shingles, counts + self._words)]), shingles
 
 
 @dataclass(frozen=True)
@@ -112,7 +111,8 @@ def shared_shingles(texts: DataFrame, shingler: Shingler, text_bytes: int) -> Da
     rows twice, first to count and then to answer, and holds only its distinct hashes in memory.
     """
     packed = "block long, hashes binary, counts binary"
-    buckets = math.ceil((text_bytes + 1) / _TEXT_BYTES_PER_BUCKET)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), _BUCKETS_PER_TASK * tasks)
     return (
         texts.select("block", "text")
         .mapInArrow(partial(_ask, shingler, buckets), f"bucket long, {packed}")
@@ -138,15 +138,13 @@ def _ask(
     shingler: Shingler, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block, rows in runs(batches, "block"):
-        for texts in chunks(rows, "text", _REQUEST_BYTES):
-            found = [shingles.hashes for _, shingles in shingler.each_chunk([texts])]
-            tally = Tally(*np.unique(np.concatenate(found), return_counts=True))
-            bucket = ((tally.hashes >> 32) * buckets >> 32).view(np.int64)
-            firsts = run_starts(bucket)
-            packed = _packed(tally, np.append(firsts, len(bucket)))
-            yield pa.record_batch(
-                {"bucket": bucket[firsts], "block": np.full(len(firsts), block), **packed}
-            )
+        tally = Tally(*np.unique(shingler(rows).hashes, return_counts=True))
+        bucket = ((tally.hashes >> 32) * buckets >> 32).view(np.int64)
+        firsts = run_starts(bucket)
+        packed = _packed(tally, np.append(firsts, len(bucket)))
+        yield pa.record_batch(
+            {"bucket": bucket[firsts], "block": np.full(len(firsts), block), **packed}
+        )
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ class Workspace:
 
     def new_path(self) -> str:
         """An unused path that all executors can reach."""
-        return self._folder / self._folder.new_subfolder()
+        return self._folder.qualified(self._folder.new_subfolder())
 
     def measured(self, rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Write the rows, and return them with their ``count`` and the named aggregates."""
@@ -54,13 +54,17 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def number_distinct(rows: DataFrame, column: str, /, **figures: str) -> DataFrame:
-    """One row per value with its ``copies``, a fingerprint ``key`` and a short id ``node``.
+    """One row per string with its ``copies``, a fingerprint ``key`` and a short id ``node``.
 
-    The ids hold only once the rows are written.
+    Strings with neighbouring ids have similar lengths. The ids hold only once the rows are written.
     """
     aggregates = (F.expr(figure).alias(name) for name, figure in figures.items())
-    distinct = rows.groupBy(column).agg(F.count("*").alias("copies"), *aggregates)
-    return distinct.withColumns({"key": fingerprint(column), "node": F.monotonically_increasing_id()})
+    return (
+        rows.groupBy(column)
+        .agg(F.count("*").alias("copies"), *aggregates)
+        .sortWithinPartitions(F.octet_length(column))
+        .withColumns({"key": fingerprint(column), "node": F.monotonically_increasing_id()})
+    )
 
 
 @contextmanager

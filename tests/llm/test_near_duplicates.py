@@ -48,7 +48,7 @@ def test_samples_agree_as_often_as_the_sets_are_similar(spread):
 
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 4096)
-    monkeypatch.setattr(near_duplicates, "_BLOCK_BITS", 4)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_BITS", 15)
     monkeypatch.setattr(shingles, "_TEXT_BYTES_PER_BUCKET", 50_000)
     # Copies whose original is lost, a chain of small edits, and strangers that share a passage.
     texts = [edited(edited(prose(1, 200), 3, n % 9), 1 + n % 3, 50 + n) for n in range(90)]
