@@ -58,7 +58,9 @@ def decode_once(data: bytes, room: int) -> Iterator[tuple[str, Decoded]]:
     return ((name, decoded) for name, found in steps.items() for decoded in found if decoded[0])
 
 
-def _unescape(data: bytes, escape: re.Pattern, plain: Callable[[bytes], bytes]) -> Iterator[Decoded]:
+def _unescape(
+    data: bytes, escape: re.Pattern, plain: Callable[[bytes], bytes]
+) -> Iterator[Decoded]:
     """Each line that has escapes, with them replaced: a secret may be only partly escaped."""
     if not escape.search(data):
         return

@@ -174,8 +174,9 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another one has too. Sorting the items must sort their keys."""
 
     def beside_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + d)) for d in (-1, 1)))
-        )
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return bind(F.sort_array(items), beside_twin)

@@ -42,7 +42,7 @@ _FINDINGS = pa.list_(
 
 
 class Finding(NamedTuple):
-    """A secret at code points ``start`` to ``end``, under the encodings ``via``, outermost first."""
+    """A secret at code points ``start`` to ``end``, under encodings ``via``, outermost first."""
 
     kind: str
     start: int
@@ -64,7 +64,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Every row of ``docs``, with each stretch of findings replaced by ``mask``. Null stays null."""
+    """Every row of ``docs``, with each run of findings replaced by ``mask``. Null stays null."""
 
     def redact(text: str) -> str:
         kept, done = [], 0

@@ -97,6 +97,6 @@ class WordTokenizer:
             )
             ids = np.array(encoded.ids, ID_TYPE)
             word_ends = offsets_of(np.fromiter(map(len, new), np.int64))
-            per_word = to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends))
+            per_word = to_binary(ids, offsets_of(self._token_bytes[ids]).searchsorted(word_ends))
             self._known.update(zip(new, per_word.to_numpy(zero_copy_only=False)))
         return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())

@@ -35,7 +35,7 @@ _TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds and settings of a fit. At most ``max_labels`` ids, chosen by hash, are learned from."""
+    """Bounds and settings of a fit. It learns from at most ``max_labels`` ids, chosen by hash."""
 
     max_labels: int = 30_000
     max_terms: int = 20_000
@@ -82,7 +82,8 @@ def fit_toxicity(
         .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
         .limit(training.max_labels)
     )
-    labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_FOLDS)).cast("int")
     with Workspace(docs.sparkSession) as work:
         sample, found = work.measured(

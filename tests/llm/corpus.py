@@ -40,7 +40,8 @@ def documents(spark: SparkSession, rows: Sequence[tuple | str | None]) -> DataFr
     """Rows of (doc_id, text, source); a bare text gets its position as id, and one source."""
     full = [row if isinstance(row, tuple) else (at, row, "web") for at, row in enumerate(rows)]
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
-    return spark.createDataFrame(pa.table(list(zip(*full)) or [[], [], []], schema=schema)).coalesce(2)
+    table = pa.table(list(zip(*full)) or [[], [], []], schema=schema)
+    return spark.createDataFrame(table).coalesce(2)
 
 
 def odd_rows() -> list[tuple]:

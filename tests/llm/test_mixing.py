@@ -32,7 +32,8 @@ def assert_on_target(plan):
         rows, rate = by_source[name], target / max(sizes[name], 1)
         assert all(r.source_size == sizes[name] and r.target == pytest.approx(target) for r in rows)
         assert all(abs(r.copies - rate) < 1 and r.taken == r.copies * r.size for r in rows)
-        largest = max(n * size for (_, size), n in Counter((r.doc_id, r.size) for r in rows).items())
+        repeats = Counter((row.doc_id, row.size) for row in rows)
+        largest = max(count * size for (_, size), count in repeats.items())
         assert abs(sum(row.taken for row in rows) - target) <= largest / 2 + 1e-6
 
 

@@ -23,11 +23,11 @@ def brute_force(texts: dict[int, str]) -> dict[int, int]:
         bags[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     having = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {shingle: 2 - math.log(n) / math.log(len(bags) + 1) for shingle, n in having.items()}
-    weights = {t: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for t, bag in bags.items()}
+    weights = {t: {s: (1 + math.log(n)) * idf[s] for s, n in bags[t].items()} for t in bags}
     totals = {text: sum(weighted.values()) for text, weighted in weights.items()}
     classes = {text: {text} for text in bags}
     for a, b in combinations(bags, 2):
-        common = sum(min(weights[a][s], weights[b][s]) for s in weights[a].keys() & weights[b].keys())
+        common = sum(min(weights[a][s], weights[b][s]) for s in bags[a].keys() & bags[b].keys())
         if common >= 0.8 * (totals[a] + totals[b] - common):
             merged = classes[a] | classes[b]
             classes |= dict.fromkeys(merged, merged)

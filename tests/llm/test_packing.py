@@ -41,7 +41,8 @@ def test_cached_words_give_the_ids_of_whole_texts(definition, encode):
     tokenizer = WordTokenizer(definition)
     for batch in (texts, texts[:50], ["", ""]):
         tokens = tokenizer.encode(pa.array(batch), end_id=1)
-        assert [list(tokens.ids[a:b]) for a, b in pairwise(tokens.offsets)] == list(map(encode, batch))
+        ids = [tokens.ids[start:end].tolist() for start, end in pairwise(tokens.offsets)]
+        assert ids == list(map(encode, batch))
 
 
 def test_other_kinds_of_tokenizer_are_refused():

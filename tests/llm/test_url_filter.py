@@ -18,7 +18,7 @@ def pages_of(spark, urls):
 def test_hosts_paths_and_odd_urls(spark):
     long_host = "x." * 3000 + "example.org"
     cases = {
-        "https://WWW.Example.ORG/es/1?x=/y#z": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://W.Example.ORG/es/1?x=/y#z": ("w.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
@@ -54,14 +54,17 @@ def test_nested_rules_across_ranges_equal_brute_force(spark):
     rows = judged.selectExpr("*", "spark_partition_id() AS task").collect()
     assert len(rows) == len(urls)
     for row in rows:
-        fits = [r for r in rules if f".{row.host}".endswith(f".{r[0]}") and row.path.startswith(r[1])]
+        on_host = [rule for rule in rules if f".{row.host}".endswith(f".{rule[0]}")]
+        fits = [rule for rule in on_host if row.path.startswith(rule[1])]
         best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2]), default=None)
-        assert (row.rule, row.verdict) == ((best[0] + best[1], best[2]) if best else (None, "block"))
+        expected = (best[0] + best[1], best[2]) if best else (None, "block")
+        assert (row.rule, row.verdict) == expected
     assert len({row.task for row in rows if row.host == "b.a"}) >= 3
 
 
 def test_no_pages_or_no_rules(spark):
-    assert filter_urls(pages_of(spark, []), spark.createDataFrame(queries.URL_RULES, RULES)).isEmpty()
+    rules = spark.createDataFrame(queries.URL_RULES, RULES)
+    assert filter_urls(pages_of(spark, []), rules).isEmpty()
     (row,) = filter_urls(pages_of(spark, ["http://a/"]), spark.createDataFrame([], RULES)).collect()
     assert (row.rule, row.verdict) == (None, "allow")
 
