@@ -272,7 +272,7 @@ def _parser() -> argparse.ArgumentParser:
         parsers[name].add_argument("--user", help="who to log the run under; default the session's")
         parsers[name].add_argument("--installation", default="local", help="the run log's 'fonte'")
     for name, needed in {"query": False, "load": False, "validate": True, "audit": True}.items():
-        parsers[name].add_argument("--legacy-store", required=needed, help="the legacy load's store")
+        parsers[name].add_argument("--legacy-store", required=needed, help="of the legacy load")
     parsers["audit"].add_argument("--audit-store", required=True, help="where audits are kept")
     parsers["query"].add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     parsers["query"].add_argument("--output", help="where a query that writes tables keeps them")
@@ -311,7 +311,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _unused_options(options: argparse.Namespace) -> list[str]:
     taken = inspect.signature(named_queries()[options.name]).parameters
     given = (name for name in _QUERY_OPTIONS if getattr(options, name))
-    return [f"--{name.replace('_', '-')}" for name in given if _QUERY_OPTIONS[name].isdisjoint(taken)]
+    unused = (name for name in given if _QUERY_OPTIONS[name].isdisjoint(taken))
+    return [f"--{name.replace('_', '-')}" for name in unused]
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -104,9 +104,8 @@ def passed_over(ready: DataFrame, tables: Snapshot, watermark: date) -> DataFram
 def constraint_violations(tables: Snapshot) -> DataFrame:
     """How often each constraint of each stored table is broken, and how many files it has lost."""
     lost = (f"({literal(table.name)}, {tables.skip_lost_files(table)}L)" for table in state.TABLES)
-    files = tables.spark.sql(
-        f"SELECT tabela, 'arquivo_perdido' AS regra, qtd FROM VALUES {', '.join(lost)} t(tabela, qtd)"
-    )
+    counts = tables.spark.sql(f"VALUES {', '.join(lost)} AS lost(tabela, qtd)")
+    files = counts.selectExpr("tabela", "'arquivo_perdido' AS regra", "qtd")
     parents = {state.RUN_METRICS.name: {"id_execucao": tables.read(state.RUN_LOG)}}
     rows = (violation_counts(t, tables.read(t), parents.get(t.name)) for t in state.TABLES)
     return stack([files, *rows])

@@ -67,7 +67,7 @@ def load(sources: Sources, store: Store, run: Run, legacy: Store | None = None)
     """The nightly job: label the hearings after the watermark, store them, log and grade the run.
 
     Given the store of a ``legacy`` load that runs beside it, the run is also graded on the gap in
-    volume between the two and on the hearings lost so far. That reads all hearings, not one night's.
+    volume between the two and on the hearings lost so far, which reads all hearings.
     """
     with logged(store, run) as attempt:
         tables = attempt.tables

@@ -121,7 +121,8 @@ STORE_AUDITS = Table(
     columns={
         "dt_auditoria": "date",
         "versao_regra": "string",
-        **dict.fromkeys(("qtd_v1", "qtd_v2", "qtd_so_v1", "qtd_so_v2", "qtd_divergentes"), "bigint"),
+        **dict.fromkeys(("qtd_v1", "qtd_v2", "qtd_so_v1", "qtd_so_v2"), "bigint"),
+        "qtd_divergentes": "bigint",
         **dict.fromkeys(("pct_v1", "pct_v2", "delta_qtd", "delta_pct"), "double"),
         "status_alerta": "string",
     },

@@ -25,7 +25,7 @@ _RUN_DAY = utc_date("dt_execucao")
 
 
 def newest_runs(log: DataFrame, limit: int = RUNS_LISTED, also: Sequence[str] = ()) -> DataFrame:
-    """Each installation's newest runs, with rate, change in stored rows, and the columns ``also``."""
+    """Each installation's newest runs, with rate, change in stored rows, and columns ``also``."""
     return top_per_key(log, ["fonte"], NEWEST_FIRST, limit).selectExpr(
         "id_execucao",
         "fonte",

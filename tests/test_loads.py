@@ -105,7 +105,7 @@ def test_each_load_logs_what_it_held_back_and_stores_its_grades(after_two_loads)
         (2, 1, 0, 0, 1, 0, True),
     ]
     grades = after_two_loads.read(RUN_METRICS).join(log.where("nro_execucao = 2"), "id_execucao")
-    assert rows_of(grades, "tipo_metrica", "nivel", "limiar_alerta", "length(recomendacao) > 0") == [
+    assert rows_of(grades, "tipo_metrica", "nivel", "limiar_alerta", "recomendacao != ''") == [
         ("duracao_min", "VERDE", None, None),
         ("pct_efetiva", "VERMELHO", 80, True),
         ("queda_pct", "VERMELHO", 5, True),
@@ -244,7 +244,10 @@ def test_facts_that_went_missing_show_in_both_comparisons(spark, location, loade
     verdicts = queries.validate_integrity(spark, "unused", **stores)
 
     march = date(2024, 3, 1)
-    assert rows_of(volumes) == [(1, march, 2, 1, 50.0, "VERMELHO"), (2, march, 1, 0, 100.0, "VERMELHO")]
+    assert rows_of(volumes) == [
+        (1, march, 2, 1, 50.0, "VERMELHO"),
+        (2, march, 1, 0, 100.0, "VERMELHO"),
+    ]
     assert rows_of(verdicts, "status_alerta") == [("CRÍTICO: Perda de dados v1->v2 (66.67%)",)] * 2
     assert files_of(loaded, legacy) == before
 

@@ -136,7 +136,8 @@ def test_cutting_crowded_hours_does_not_scan_the_docket_again(spark, data_dir, m
     with settings(spark, AS_IF_LARGE):
         plans.append(run_for_plan(first_ruling_after_hearing(spark, str(data_dir / "sf0.01"))))
 
-    scans = [node for plan in plans for node, _ in nodes(plan) if node.nodeName().startswith("Scan")]
+    steps = [node for plan in plans for node, _ in nodes(plan)]
+    scans = [node for node in steps if node.nodeName().startswith("Scan")]
     assert len(plans) == 2
     assert sum("id_evento" in scan.schema().fieldNames() for scan in scans) == 1
 
