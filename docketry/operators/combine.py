@@ -50,12 +50,19 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1. ``order`` should be total.
 
-    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` every task cuts its own
-    rows down before the shuffle. Without keys, this is the top of the whole input.
+    Every task's rows are cut down before those of a key come together. Spark does that by itself
+    for small limits only. Without keys, this is the top of the whole input.
     """
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    number = f"row_number() OVER ({partition} ORDER BY {order})"
-    return rows.selectExpr("*", f"{number} AS {position}").where(f"{position} <= {limit:d}")
+
+    def top(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
+        partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
+        number = f"row_number() OVER ({partition} ORDER BY {order}) AS {position}"
+        return candidates.selectExpr("*", number).where(f"{position} <= {limit:d}")
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.selectExpr("*", "spark_partition_id() AS _task")
+        rows = top(by_task, [*keys, "_task"]).drop("_task", position)
+    return top(rows, keys)
 
 
 def where_late(rows: DataFrame, condition: str) -> DataFrame:

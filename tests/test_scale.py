@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from docketry.comparison import versions
 from docketry.monitoring import alerts, run_audit, run_history
 from docketry.operators import pieces
-from docketry.operators.combine import MAX_BROADCAST_KEYS, prefilter
+from docketry.operators.combine import MAX_BROADCAST_KEYS, prefilter, top_per_key
 from docketry.period import WHOLE_HISTORY
 from docketry.plans import bookings, evidence
 from docketry.plans.classification import classify, classify_legacy, report_items
@@ -142,6 +142,13 @@ def test_cutting_crowded_hours_does_not_scan_the_docket_again(spark, data_dir, m
     assert sum("id_evento" in scan.schema().fieldNames() for scan in scans) == 1
 
 
+def test_a_long_top_list_is_cut_per_task_before_its_key_comes_together(spark):
+    top = top_per_key(spark.range(0, 40_000, numPartitions=4), ["id % 2"], "id DESC", 1500)
+    stages = [n for n, _ in nodes(run_for_plan(top)) if n.nodeName() == "ShuffleQueryStage"]
+    assert stages[0].shuffle().metrics().apply("shuffleRecordsWritten").value() == 4 * 2 * 1500
+    assert top.selectExpr("count(*)", "min(id)", "max(posicao)").first() == (3000, 37_000, 1500)
+
+
 def test_a_prefilter_broadcasts_short_lists_only(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert prefilter(rows, wanted, 3).count() == 3
