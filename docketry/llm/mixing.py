@@ -3,8 +3,8 @@
 A source that must give 2.3 times its size gives each document twice for certain. The remaining
 0.3 is a sample without replacement: every document has an inclusion probability, documents are
 ranked by the odds of a random draw divided by the odds of that probability, and the ranking is cut
-at a fixed size. Sizes are counted in words, so the cut lies where the words come nearest to the
-target, and no document is split.
+at a fixed size. Sizes are counted in words and no document is split, so the one on the cut may give
+way to the next in rank that fit.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from docketry.llm.columns import WORD, fingerprint, text_or_empty, uniform, unwrap, wrap
 from docketry.llm.ordering import even_ranges, with_total_before
 from docketry.llm.staging import stage
-from docketry.operators.combine import join_splittable
+from docketry.operators.combine import join_splittable, top_per_key
 
 _SOURCES_PER_RANGE = 1_000_000
 
+# How many documents from the cut on are tried to close the last gap to a target.
+_RUNNERS_UP = 256
+
 # The size at which a document's default preference is one half.
 _HALF_PREFERRED_WORDS = 200
 
@@ -107,15 +110,48 @@ def _copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
     inclusion = rest + rest * (1 - rest) * (F.col("preference") - F.col("mean_preference"))
     draw = uniform(mixture.seed, "key")
     odds_for, odds_against = draw * (1 - inclusion), (1 - draw) * inclusion
-    ranked = join_splittable(units, _targets(sized, mixture), ["origin"]).withColumns(
-        {"certain": F.floor(rate), "rank": odds_for / (odds_for + odds_against)}
+    ranked = join_splittable(units, _targets(sized, mixture), ["origin"]).select(
+        "key",
+        "origin",
+        "words",
+        "documents",
+        "source_size",
+        "target",
+        F.floor(rate).alias("certain"),
+        # This grows with the ratio of the odds, and stays finite.
+        (odds_for / (odds_for + odds_against)).alias("rank"),
     )
     block = F.floor(F.col("rank") * F.ceil(F.sqrt("documents")))
     ordered = with_total_before(stage(ranked), F.col("words"), block, ["rank", "key"], ["origin"])
-    wanted = F.col("target") - F.col("certain") * F.col("source_size")
-    sampled = F.col("before") + F.col("words") / 2 < wanted
-    copies = (F.col("certain") + sampled.cast("int")).cast("int")
-    return ordered.select("key", "source_size", "target", copies.alias("copies"))
+    gap = F.col("target") - F.col("certain") * F.col("source_size") - F.col("before")
+    cut = stage(ordered.select(*ranked.columns, gap.alias("gap")))
+    inside = F.col("words") <= F.col("gap")
+    closing = _closing_the_gap(cut.where(~inside)).withColumn("closes", F.lit(True))
+    sampled = inside & (F.col("gap") > 0) | F.isnotnull("closes")
+    copies = (F.col("certain") + sampled.cast("int")).cast("int").alias("copies")
+    return cut.join(closing, "key", "left").select("key", "source_size", "target", copies)
+
+
+def _closing_the_gap(outside: DataFrame) -> DataFrame:
+    """Per source, the document on the cut or the next ones that fit, whichever come nearer."""
+    runner_up = F.struct("place", "gap", "words", "key")
+    queues = (
+        top_per_key(outside, ["origin"], "rank, key", _RUNNERS_UP, "place")
+        .groupBy("origin")
+        .agg(F.sort_array(F.collect_list(runner_up)).alias("queue"))
+    )
+    first = F.col("queue")[0]
+
+    def take_if_it_fits(state: Column, doc: Column) -> Column:
+        left, keys = state["left"] - doc["words"], F.array_append(state["keys"], doc["key"])
+        fits = (left >= 0) & (doc["words"] > 0)
+        return F.when(fits, F.struct(left.alias("left"), keys.alias("keys"))).otherwise(state)
+
+    nothing = F.struct(first["gap"].alias("left"), F.slice("queue.key", 1, 0).alias("keys"))
+    filled = queues.withColumn("fill", F.aggregate("queue", nothing, take_if_it_fits))
+    overshoot = first["words"] - first["gap"]
+    chosen = F.when(overshoot < F.col("fill.left"), F.array(first["key"]))
+    return filled.select(F.explode(chosen.otherwise(F.col("fill.keys"))).alias("key"))
 
 
 def _targets(sized: DataFrame, mixture: Mixture) -> DataFrame:

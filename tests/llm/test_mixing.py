@@ -65,6 +65,12 @@ def test_inclusion_follows_the_preference(spark):
     assert extra[1] / 4000 == pytest.approx(0.625, abs=0.02)
 
 
+def test_a_long_document_on_the_cut_gives_way_to_shorter_ones(spark):
+    rows = [(n, "word " * (10 if n % 40 else 700), f"source {n // 40}") for n in range(400)]
+    plan = plan_mix(documents(spark, rows), Mixture(weights=[1], share=0.3))
+    assert {taken for _, taken in plan.groupBy("source").sum("taken").collect()} == {320}
+
+
 def test_no_documents(spark):
     assert mix_documents(documents(spark, [])).collect() == []
 
