@@ -216,6 +216,7 @@ class Commands:
             origin or options.origin or codes.REGULAR_ORIGIN,
             options.user,
             options.installation,
+            options.default_rule_percent,
         )
 
 
@@ -271,6 +272,12 @@ def _parser() -> argparse.ArgumentParser:
         parsers[name].add_argument("--origin", choices=codes.RUN_ORIGINS)
         parsers[name].add_argument("--user", help="who to log the run under; default the session's")
         parsers[name].add_argument("--installation", default="local", help="the run log's 'fonte'")
+        parsers[name].add_argument(
+            "--default-rule-percent",
+            type=float,
+            default=run_log.Run.default_rule_percent,
+            help="warn if the default rule gives more of the labels",
+        )
     for name, needed in {"query": False, "load": False, "validate": True, "audit": True}.items():
         parsers[name].add_argument("--legacy-store", required=needed, help="of the legacy load")
     parsers["audit"].add_argument("--audit-store", required=True, help="where audits are kept")
