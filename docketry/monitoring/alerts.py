@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from docketry.functions.dates import seconds_between, utc_date
+from docketry.functions.dates import utc_date
 from docketry.functions.expressions import first_match, holds, literal, translated
 from docketry.monitoring import run_terms as terms
 from docketry.monitoring.indicators import DURATION, EFFECTIVE_RATE, MINUTES, RATE_DROP, grade
@@ -72,9 +72,10 @@ def raised_alerts(log: DataFrame, now: datetime) -> DataFrame:
         "perda": (terms.WATERMARK_JUMPED, terms.WATERMARK_DAYS),
     }
     regression = {"regressao": (RATE_DROP.is_red, RATE_DROP.value)}
-    gap, limit = seconds_between("dt_execucao", "next_time"), _SILENCE // timedelta(seconds=1)
-    silence = {"sem_execucao": (f"{gap} > {limit}", f"{gap} / 3600")}
-    noticed = f"timestamp_micros(unix_micros(dt_execucao) + {limit}000000)"
+    gap = "(unix_micros(next_time) - unix_micros(dt_execucao))"
+    limit, hour = (span // timedelta(microseconds=1) for span in (_SILENCE, timedelta(hours=1)))
+    silence = {"sem_execucao": (f"{gap} > {limit}", f"{gap} / {hour}")}
+    noticed = f"timestamp_micros(unix_micros(dt_execucao) + {limit})"
     return stack(
         [
             _alerts(runs, of_the_run),
