@@ -76,7 +76,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Words are compared in lower case. A text with fewer words than a shingle matches only the same
     words, and all texts without words, null included, form one class. A repeated row counts as a
-    copy. The class id is null only if all ids of the class are.
+    copy. The class id is null only if all ids of the class are, and two classes can share one
+    only if different texts share an id.
     """
     keyed = wrap(docs, key=fingerprint(text_or_empty()))
     classes = keyed.join(_classes(docs, similarity), "key")

@@ -57,7 +57,7 @@ def odd_rows() -> list[tuple]:
         (9006, prose(9006, 70), "web"),
         (9007, prose(9007, 60), None),
         (9007, prose(9008, 60), "web"),
-        (9009, "🙂 ünï cödé  \x00 漢字\r\n", "web"),
+        (9009, "🙂 ünï\u00a0cödé\u2003 \x00 漢字\r\n", "web"),
     ]
 
 

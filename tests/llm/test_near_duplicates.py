@@ -75,6 +75,14 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(row.doc_id for row in rows) == Counter(expected)
 
 
+def test_odd_rows_each_get_a_class(spark):
+    docs = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()), "class_id")
+    rows = near_duplicate_classes(docs).collect()
+    corpus.assert_clashing_columns_survive(rows)
+    sizes = {(9001, 4): 4, (None, 1): 1, (9005, 1): 1, (9006, 2): 2, (9007, 1): 2, (9009, 1): 1}
+    assert Counter((row.class_id, row.class_size) for row in rows) == sizes
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 

@@ -37,7 +37,7 @@ def b64(data: bytes | str) -> str:
 def test_plain_findings_equal_the_patterns_and_all_spans_lie_in_the_text():
     draw = random.Random(0)
     parts = ["TOKEN", "api_key", "ſecret", "passwd", "=", ":", " ", "'", "é", "🙂", "\n", "abc"]
-    parts += ["AKIA", "A1B2C3D4", "0123456789ab", "%3D", "%25", "\\u0041", "&#61;", "​", "＝"]
+    parts += ["AKIA", "A1B2C3D4", "0123456789ab", "%3D", "%25", "\\u0041", "&#61;", "\u200b", "＝"]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randrange(30)))
         findings = find_secrets(text)
@@ -51,7 +51,7 @@ def test_plain_findings_equal_the_patterns_and_all_spans_lie_in_the_text():
         (quote(ASSIGNMENT), ("url",)),
         (quote(quote(quote(ASSIGNMENT))), ("url", "url", "url")),
         ("".join(f"\\u{ord(c):04x}" for c in ASSIGNMENT), ("unicode",)),
-        ("ｐass​word &#61; made-up-valu&#x65;", ("unicode",)),
+        ("ｐass\u200bword &#61; made-up-valu&#x65;", ("unicode",)),
         (b64(ASSIGNMENT), ("base64",)),
         (b64(b64(quote(ASSIGNMENT + "-twice"))), ("base64", "base64", "url")),
     ],
