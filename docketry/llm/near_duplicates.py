@@ -5,8 +5,9 @@ candidates are linked if their weighted Jaccard similarity reaches the threshold
 a connected component of these links.
 
 The pairs of a bucket are never listed. Its members are compared with one pivot, which settles most
-buckets. Only members that are then still outside the pivot's class are compared with all others,
-in tiles of bounded size. The classes are those that checking every candidate pair would give.
+buckets. Only *strays*, members that are then still outside the pivot's class, are compared with
+others, in tiles of bounded size, and only with those whose weight allows a match. The classes are
+those that checking every candidate pair would give.
 """
 
 import math
@@ -34,6 +35,9 @@ _BLOCK_BITS = 23
 # A tile holds about this many shingles, and each text counts for at least the second number.
 _TILE_SHINGLES, _LEAST_SHINGLES = 1 << 17, 1 << 9
 
+# A bucket of several tiles is divided into grades of members whose weights lie within this ratio.
+_GRADE_RATIO = 1.02
+
 # Weights are stored as floats; a similarity of exactly the threshold must not round below it.
 _ROUNDING = 1e-6
 
@@ -41,6 +45,8 @@ _SKETCHES = pa.schema(
     {
         "node": pa.int64(),
         "shared": pa.float64(),
+        "weight": pa.float64(),
+        "reach": pa.float64(),
         "load": pa.int64(),
         "bands": pa.list_(pa.int64()),
         "hashes": pa.binary(),
@@ -156,18 +162,23 @@ def _sketch_block(
     in_texts = unpack_tally(pa.concat_batches(answers.to_batches())).find(hashes)
     weights = shingle_weights(shingles.counts, in_texts, texts)
 
-    # No similarity can exceed the part of a text's weight that other texts have at all.
+    # A text can have in common with another at most the weight that any others share with it. That
+    # rules out most texts, and gives the rest a reach: the weight of their heaviest possible match.
     per_text = partial(np.add.reduceat, indices=offsets[:-1])
-    shared = per_text(weights * (in_texts > 1)) / per_text(weights)
+    total, shared = per_text(weights), per_text(weights * (in_texts > 1))
+    threshold = similarity.threshold - _ROUNDING
+    reach = shared / threshold + shared - total
     sketches = []
-    for row in np.flatnonzero(shared >= similarity.threshold - _ROUNDING).tolist():
+    for row in np.flatnonzero(shared >= threshold * total).tolist():
         own = slice(offsets[row], offsets[row + 1])
         count = similarity.bands * similarity.band_samples
         samples = weighted_samples(hashes[own], weights[own], count)
         sketches.append(
             {
                 "node": block["node"][row].as_py(),
-                "shared": shared[row],
+                "shared": shared[row] / total[row],
+                "weight": total[row],
+                "reach": reach[row],
                 "load": max(own.stop - own.start, _LEAST_SHINGLES),
                 "bands": band_keys(samples, similarity.bands),
                 "hashes": hashes[own].tobytes(),
@@ -182,7 +193,8 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
     The pivot is the member with the least text of its own, the likeliest original of the others.
     """
-    banded = sketches.select("node", "shared", "load", F.explode("bands").alias("band"))
+    member = ["node", "weight", "reach", "load"]
+    banded = sketches.select(*member, "shared", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
         F.bit_xor(F.xxhash64("node")).alias("bucket"),
         F.count("*").alias("size"),
@@ -190,7 +202,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
         _tiles(F.col("load")).alias("tiles"),
     )
     members = join_splittable(banded, buckets.where("size > 1"), ["band"])
-    return members.select("bucket", "size", "pivot", "tiles", "node", "load").distinct()
+    return members.select("bucket", "size", "pivot", "tiles", *member).distinct()
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
@@ -205,30 +217,37 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 
 
 def _stray_tiles(work: Workspace, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each tile of a bucket's strays, outside its pivot's class, with each tile of its members."""
+    """Each tile of a grade of a bucket together with each tile of the strays that reach it."""
     others = members.where("size > 2 AND node != pivot").withColumn("component", F.col("node"))
-    labelled = work.table(relabel(relabel(others, "component", labels), "pivot", labels))
-    is_stray = F.col("component") != F.col("pivot")
-    unsettled = (
-        labelled.groupBy("bucket")
-        .agg(
-            _tiles(F.when(is_stray, F.col("load"))).alias("stray_tiles"),
-            (F.min("component") != F.max("component")).alias("mixed"),
-        )
-        .where("mixed")
+    step = F.when(F.col("tiles") > 1, F.floor(F.log(_GRADE_RATIO, "weight")))
+    labelled = work.table(
+        relabel(relabel(others, "component", labels), "pivot", labels)
+        .withColumn("grade", F.xxhash64("bucket", step))
+        .drop("tiles")
+    )
+    grades = labelled.groupBy("bucket", "grade").agg(
+        F.min("weight").alias("lightest"),
+        F.min("component").alias("first"),
+        F.max("component").alias("last"),
+        _tiles(F.col("load")).alias("tiles"),
+    )
+    strays = work.table(
+        join_splittable(labelled.where("component != pivot").drop("grade"), grades, ["bucket"])
+        .where("lightest <= reach AND (component != first OR component != last)")
+        .select("grade", "tiles", "node", "component", "load")
     )
-    rows = join_splittable(labelled, unsettled, ["bucket"])
+    reached = strays.groupBy("grade", "tiles").agg(_tiles(F.col("load")).alias("stray_tiles"))
 
     def each(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
-    probing = rows.where(is_stray).withColumns(
+    probing = join_splittable(strays.drop("tiles"), reached, ["grade"]).withColumns(
         {"across": _tile_of_node("stray_tiles"), "down": each("tiles"), "probes": F.lit(True)}
     )
-    probed = rows.withColumns(
+    probed = join_splittable(labelled, reached, ["grade"]).withColumns(
         {"across": each("stray_tiles"), "down": _tile_of_node("tiles"), "probes": F.lit(False)}
     )
-    tile = F.xxhash64("bucket", "across", "down").alias("tile")
+    tile = F.xxhash64("grade", "across", "down").alias("tile")
     both = stack([probing, probed]).groupBy(tile, "node", "component")
     return both.agg(F.bool_or("probes").alias("probes"))
 

@@ -57,6 +57,8 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
         texts.append(edited(texts[-1], 3, 200 + step))
     texts += [f"{prose(3, 100)} {prose(300 + n, 40)}" for n in range(30)]
     texts += [prose(4, 90), prose(4, 90), prose(4, 90).replace("a", "A").replace(" ", "\t ")]
+    # Copies that have lost words at either end, so that their weights differ widely.
+    texts += [edited(prose(5, 150)[n % 7 * 60 : 1100 - n * 9], n % 2, n) for n in range(50)]
     expected = brute_force(dict(enumerate(texts)))
     found = near_duplicate_classes(documents(spark, texts)).collect()
     assert {row.doc_id: row.class_id for row in found} == expected
@@ -64,6 +66,20 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     assert expected[102] == 90 and expected[104] == 104 and expected[135] == 133
 
 
+def test_a_crowd_that_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    stray_tiles, placed = near_duplicates._stray_tiles, []
+
+    def counting(*arguments):
+        tiles = stray_tiles(*arguments)
+        placed.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", counting)
+    texts = [f"{prose(0, 100)} {prose(n, 8 + n % 3)}" for n in range(1, 2001)]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert classes.where("class_size > 1").count() == 0 and placed == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     crowd = [(n, edited(prose(1, 300), n % 3, n), "web") for n in range(3, 200)]
     docs = documents(spark, [*crowd, *corpus.odd_rows(), (9006, prose(9006, 70), "other")])
