@@ -9,6 +9,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import zstandard
 
@@ -103,27 +104,28 @@ def _from_base64(data: bytes) -> Iterator[Decoded]:
         tail = data[start + 1 : end]
         if start < done or (tail.isalpha() and tail.islower()):
             continue
-        done, width = end, end - start
-        while width >= _SHORTEST_WRAPPED_LINE and (line := _next_base64_line(data, done)):
-            done, width = line.end(), len(line[1])
-        for first in range(start, start + 4):
-            encoded = data[first:done]
-            digits = encoded.translate(None, b"\r\n")
-            usable = digits[:-1] if len(digits) % 4 == 1 else digits
-            yield base64.urlsafe_b64decode(usable + b"=="), partial(_locate_base64, encoded, first)
+        origins, lines, done = [start], [data[start:end]], end
+        while len(lines[-1]) >= _SHORTEST_WRAPPED_LINE and (line := _next_base64_line(data, done)):
+            origins.append(line.start(1))
+            lines.append(line[1])
+            done = line.end()
+        digits, starts = b"".join(lines), list(accumulate(map(len, lines), initial=0))
+        for skipped in range(4):
+            usable = digits[skipped : -1 if (len(digits) - skipped) % 4 == 1 else None]
+            locate = partial(_locate_base64, starts, origins, skipped)
+            yield base64.urlsafe_b64decode(usable + b"=="), locate
+
+
+def _locate_base64(
+    starts: list[int], origins: list[int], skipped: int, start: int, end: int
+) -> Span:
+    """A byte has eight bits and a digit six; ``starts`` and ``origins`` place each line."""
 
-
-def _locate_base64(encoded: bytes, origin: int, start: int, end: int) -> Span:
     def place(digit: int) -> int:
-        skipped = 0
-        for line in encoded.splitlines(keepends=True):
-            width = len(line.rstrip())
-            if digit < width:
-                break
-            digit, skipped = digit - width, skipped + len(line)
-        return origin + skipped + digit
-
-    return place(start * 8 // 6), place((end * 8 - 1) // 6) + 1
+        line = bisect_right(starts, digit) - 1
+        return origins[line] + digit - starts[line]
+
+    return place(skipped + start * 8 // 6), place(skipped + (end * 8 - 1) // 6) + 1
 
 
 def _inflate(data: bytes, limit: int) -> Iterator[Decoded]:
