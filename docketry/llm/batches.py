@@ -33,6 +33,17 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         yield pa.concat_batches(held)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches with their ends moved, so that no run of an integer column is cut."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        if last := run_starts(rows[column].to_numpy())[-1]:
+            yield rows.slice(0, last)
+        rest = [rows.slice(last)]
+    yield from rest
+
+
 def runs(
     batches: Iterable[pa.RecordBatch], column: str
 ) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

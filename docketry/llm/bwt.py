@@ -1,85 +1,95 @@
-"""The suffix array, Burrows-Wheeler transform and common prefixes of many short strings.
+"""The Burrows-Wheeler transform, common prefixes and suffix array of many short strings.
 
 This is the column-wise construction of Bauer, Cox and Rosone, with the extension to longest common
 prefixes by Cox, Garofalo, Rosone and Sciortino. Each round inserts one more suffix of every
 string, from the last column to the first. A round reads the previous round's rows once from front
-to back and writes its own the same way, so only one block is in memory at a time.
+to back and writes its own the same way, so it has only one block in memory at a time.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-# One row per suffix, in sorted order: the byte before it, the length of the prefix it has in
-# common with the row above, and where it starts in the data.
-ROW = np.dtype([("symbol", "u1"), ("common", "i2"), ("suffix", "u4")], align=True)
-
 _ALPHABET = 256
 
+# A row is 32 bits: its symbol at the top, and below that the length of its common prefix.
+_SHIFT = 24
+_LOW, _HIGH = (1 << _SHIFT) - 1, (_ALPHABET - 1) << _SHIFT
+_SYMBOL_KEYS = np.arange(_ALPHABET, dtype=np.uint32) << _SHIFT
+
+
+@dataclass(frozen=True)
+class SortedSuffixes:
+    """For each suffix in sorted order: where it starts in the data, the byte before it, and the
+    length of the prefix that it has in common with the suffix above."""
+
+    starts: np.ndarray
+    symbols: np.ndarray
+    commons: np.ndarray
+
 
 def sorted_suffixes(
     data: np.ndarray, offsets: np.ndarray, folder: str, block_rows: int = 1 << 19
-) -> Iterator[np.ndarray]:
-    """The ``ROW`` of every suffix of the strings ``data[offsets[i]:offsets[i + 1]]``, in blocks.
+) -> SortedSuffixes:
+    """Sort all suffixes of the strings ``data[offsets[i]:offsets[i + 1]]``.
 
     The empty suffixes come first. No common prefix reaches beyond the end of a string, and the
     symbol before a whole string is 0. Rounds longer than a block go through files in ``folder``.
     """
     lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths, kind="stable")
-    ends = offsets[1:][longest_first]
-    # How many strings have a suffix, if only the empty one, that starts at each column.
+    ends = offsets[1:][np.argsort(-lengths, kind="stable")]
+    # How many strings, the longest ones, have a suffix that starts at each column, if only empty.
     reaching = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1]
 
     rows = np.arange(reaching[-1])
-    change = _Change(rows, ends[rows], rows, np.zeros_like(rows))
+    change = _Change(rows, ends[rows], rows, np.zeros(len(rows), np.uint32))
     size, symbol_counts = 0, np.zeros(_ALPHABET, np.int64)
     with _Spool(folder) as spool:
         for column in range(len(reaching) - 1, 0, -1):
-            symbols = data[change.suffixes - 1]
+            symbols = data[change.starts - 1]
             size += len(symbols)
             symbol_counts += np.bincount(symbols, minlength=_ALPHABET)
-            starting = np.arange(reaching[column], reaching[column - 1])
-            scan = _Scan(reaching[column - 1] + np.cumsum(symbol_counts) - symbol_counts)
+            scan = _Scan(reaching[column - 1] + symbol_counts.cumsum() - symbol_counts)
             blocks = change.applied(spool.reader, symbols, size, block_rows)
             spool.replace((scan.read(*block) for block in blocks), in_memory=size <= block_rows)
-            change = scan.next_change(starting, ends[starting])
-        symbols = np.zeros(len(lengths), np.uint8)
-        for block, _ in change.applied(spool.reader, symbols, size + len(symbols), block_rows):
-            yield block
+            joining = np.arange(reaching[column], reaching[column - 1])
+            change = scan.next_change(joining, ends[joining])
+        last = change.applied(spool.reader, np.zeros_like(ends), size + len(ends), block_rows)
+        rows = np.concatenate([block for block, _, _ in last])
+    symbols = (rows >> _SHIFT).astype(np.uint8)
+    return SortedSuffixes(_suffix_array(symbols, change.rows, ends, reaching), symbols, rows & _LOW)
 
 
 @dataclass(frozen=True)
 class _Change:
-    """What a round does: insert ``suffixes`` at ``rows``, and set ``commons`` at ``touched``."""
+    """A round: insert the suffixes from ``starts`` at ``rows``, and ``commons`` at ``touched``."""
 
     rows: np.ndarray
-    suffixes: np.ndarray
+    starts: np.ndarray
     touched: np.ndarray
     commons: np.ndarray
 
     def applied(
         self, previous: pa.NativeFile, symbols: np.ndarray, size: int, block_rows: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The blocks of the new round, each with a mask of the rows that it took over."""
-        for start in range(0, size, block_rows):
-            stop = min(start + block_rows, size)
-            new = slice(*self.rows.searchsorted((start, stop)))
-            touched = slice(*self.touched.searchsorted((start, stop)))
-            places = self.rows[new] - start
-            old = np.ones(stop - start, bool)
-            old[places] = False
-            block = np.empty(stop - start, ROW)
-            copied = previous.read_buffer((len(block) - len(places)) * ROW.itemsize)
-            block.view(np.uint64)[old] = np.frombuffer(copied, np.uint64)
-            block["symbol"][places] = symbols[new]
-            block["suffix"][places] = self.suffixes[new]
-            block["common"][self.touched[touched] - start] = self.commons[touched]
-            yield block, old
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The blocks of the new round, each with the places and starts of its new suffixes."""
+        for first in range(0, size, block_rows):
+            stop = min(first + block_rows, size)
+            new = slice(*self.rows.searchsorted((first, stop)))
+            touched = slice(*self.touched.searchsorted((first, stop)))
+            places, changed = self.rows[new] - first, self.touched[touched] - first
+            block, is_old = np.empty(stop - first, np.uint32), np.ones(stop - first, bool)
+            is_old[places] = False
+            copied = previous.read_buffer((len(block) - len(places)) * block.itemsize)
+            block[is_old] = np.frombuffer(copied, np.uint32)
+            block[places] = symbols[new].astype(np.uint32) << _SHIFT
+            block[changed] = block[changed] & _HIGH | self.commons[touched]
+            yield block, places, self.starts[new]
 
 
 class _Scan:
@@ -91,47 +101,46 @@ class _Scan:
 
     def __init__(self, first_rows: np.ndarray):
         self._next_row = first_rows
-        self._least_since = np.full(_ALPHABET, -1, np.int16)
+        self._least_since = np.full(_ALPHABET, -1, np.int32)
         self._parts: list[tuple[np.ndarray, ...]] = []
 
-    def read(self, block: np.ndarray, old: np.ndarray) -> np.ndarray:
-        symbols = np.ascontiguousarray(block["symbol"])
-        commons = np.append(block["common"], np.int16(np.iinfo(np.int16).max))
-        order = symbols.argsort(kind="stable")
-        bounds = symbols.searchsorted(np.arange(_ALPHABET, dtype=np.uint8), sorter=order)
-        counts = np.append(bounds[1:], len(block)) - bounds
+    def read(self, block: np.ndarray, new_places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        commons = np.empty(len(block) + 1, np.int32)
+        np.bitwise_and(block.view(np.int32), _LOW, out=commons[:-1])
+        commons[-1] = _LOW
+        occurrences = block & _HIGH | np.arange(len(block), dtype=np.uint32)
+        by_symbol = occurrences[new_places].argsort()
+        new_keys = occurrences[new_places[by_symbol]]
+        occurrences.sort()
+        fresh, bounds = occurrences.searchsorted(new_keys), occurrences.searchsorted(_SYMBOL_KEYS)
+        counts = np.concatenate([bounds[1:], [len(block)]]) - bounds
         present = counts.nonzero()[0]
 
         # A new suffix changes its own common prefix and that of the next row. That row's symbol
         # may lie in a later block, so the first occurrence in each block is always looked at.
-        fresh = (~old).take(order).nonzero()[0]
-        wanted = np.zeros(len(block) + 1, bool)
-        wanted[fresh] = wanted[fresh + 1] = wanted[bounds[present]] = True
-        ranks = wanted[:-1].nonzero()[0]
-        places = order[ranks]
-        symbol = symbols[places]
-        first = ranks == bounds[symbol]
-        least = _range_minima(commons, np.where(first, 0, order[ranks - 1] + 1), places + 1)
-        least[first] = np.minimum(least[first], self._least_since[present])
-
-        rows = (self._next_row - bounds)[symbol] + ranks
-        inserts = ~old[places]
-        suffixes = block["suffix"][places[inserts]].astype(np.int64) - 1
-        self._parts.append((rows[inserts], suffixes, rows, least + 1))
+        ranks = np.concatenate([fresh, np.minimum(fresh + 1, len(block) - 1), bounds[present]])
+        symbol, places = occurrences[ranks] >> _SHIFT, occurrences[ranks] & _LOW
+        is_first = ranks == bounds[symbol]
+        after_previous = np.where(is_first, 0, (occurrences[ranks - 1] & _LOW) + 1)
+        least = _range_minima(commons, after_previous, places + 1)
+        np.minimum(least, self._least_since[symbol], out=least, where=is_first)
+        base = self._next_row - bounds
+        new_rows = base[new_keys >> _SHIFT] + fresh
+        self._parts.append((new_rows, starts[by_symbol] - 1, base[symbol] + ranks, least + 1))
 
         after_last = np.zeros(_ALPHABET, np.int64)
-        after_last[present] = order[(bounds + counts)[present] - 1] + 1
+        after_last[present] = (occurrences[(bounds + counts)[present] - 1] & _LOW) + 1
         tails = _tail_minima(commons, after_last)
         self._least_since = np.where(counts > 0, tails, np.minimum(tails, self._least_since))
         self._next_row = self._next_row + counts
         return block
 
-    def next_change(self, empty_rows: np.ndarray, empty_suffixes: np.ndarray) -> _Change:
+    def next_change(self, empty_rows: np.ndarray, empty_starts: np.ndarray) -> _Change:
         """The change found, together with the empty suffixes of the strings that join now."""
-        joining = (empty_rows, empty_suffixes, empty_rows, np.zeros(len(empty_rows), np.int16))
-        rows, suffixes, touched, commons = map(np.concatenate, zip(joining, *self._parts))
-        by_row, by_touched = rows.argsort(kind="stable"), touched.argsort(kind="stable")
-        return _Change(rows[by_row], suffixes[by_row], touched[by_touched], commons[by_touched])
+        joining = (empty_rows, empty_starts, empty_rows, np.zeros(len(empty_rows), np.int32))
+        rows, starts, touched, commons = map(np.concatenate, zip(joining, *self._parts))
+        new, changed = rows.argsort(kind="stable"), touched.argsort(kind="stable")
+        return _Change(rows[new], starts[new], touched[changed], commons[changed].view(np.uint32))
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -151,6 +160,20 @@ def _tail_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return minima
 
 
+def _suffix_array(
+    symbols: np.ndarray, whole_strings: np.ndarray, ends: np.ndarray, reaching: np.ndarray
+) -> np.ndarray:
+    """Walk all strings backwards through the transform, from their empty suffixes on."""
+    inner = np.delete(np.arange(len(symbols)), whole_strings)
+    one_longer, starts = np.zeros((2, len(symbols)), np.int64)
+    one_longer[inner[symbols[inner].argsort(kind="stable")]] = np.arange(len(ends), len(symbols))
+    rows = np.arange(len(ends))
+    for length, count in enumerate(reaching):
+        starts[rows[:count]] = ends[:count] - length
+        rows = one_longer[rows[:count]]
+    return starts
+
+
 class _Spool:
     """The latest round's rows, to be read once from front to back. Two files take turns."""
 
@@ -168,17 +191,22 @@ class _Spool:
             self._files.delete_dir(self._path)
 
     def replace(self, blocks: Iterable[np.ndarray], in_memory: bool) -> None:
-        if in_memory:
-            (block,) = blocks
-            self.reader = pa.BufferReader(pa.py_buffer(block.view(np.uint8)))
+        if in_memory or not (self._written or self._connect()):
+            self.reader = pa.BufferReader(pa.py_buffer(reduce(np.append, blocks)))
             return
-        if not self._written:
-            self._files, self._path = FileSystem.from_uri(self._location)
-            self._files.create_dir(self._path)
         self._written += 1
         file = f"{self._path}/{self._written % 2}"
         with self._files.open_output_stream(file) as sink:
             for block in blocks:
-                sink.write(block.view(np.uint8))
+                sink.write(block)
         self.reader.close()
         self.reader = self._files.open_input_stream(file)
+
+    def _connect(self) -> bool:
+        """False if Arrow cannot reach the folder's file system; rounds then stay in memory."""
+        try:
+            self._files, self._path = FileSystem.from_uri(self._location.replace("s3a:", "s3:", 1))
+        except (pa.ArrowInvalid, OSError):
+            return False
+        self._files.create_dir(self._path)
+        return True

@@ -22,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import chunks, enumerate_counts, from_binary, offsets_of, run_starts
+from docketry.llm.batches import (
+    chunks,
+    enumerate_counts,
+    from_binary,
+    offsets_of,
+    regrouped,
+    run_starts,
+)
 from docketry.llm.bwt import sorted_suffixes
 from docketry.llm.columns import bind, fingerprint, text_or_empty, unwrap, wrap
 from docketry.llm.hashing import RangeHasher
@@ -33,8 +40,8 @@ _SPANS = "node long, start long, end long"
 _LONGEST_WINDOW = 10_000
 
 _SCAN_BYTES = 128 << 10
-_BUCKET_BYTES = 2 << 20
-_COLLECTION_BYTES = 192 << 10
+_MATCH_BYTES = 8 << 20
+_COLLECTION_BYTES = 384 << 10
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096) -> DataFrame:
@@ -45,7 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096)
     runs as byte offsets ``start`` and ``end``; a cut may fall inside a character.
 
     A null text counts as empty, and texts shorter than ``min_bytes`` stay whole. A repeated row
-    repeats its text like any other copy. No task gets more than ``max_group`` segments of an anchor.
+    repeats its text like any other copy. An anchor is crowded beyond ``max_group`` segments.
     """
     if not 0 < min_bytes <= _LONGEST_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {_LONGEST_WINDOW}")
@@ -70,7 +77,7 @@ def _repeated_spans(
     copied = strings.where("copies > 1")
     spans = [copied.selectExpr("node", "0L AS start", "bigint(length(data)) AS end")]
     cutter = _Cutter(length, anchor_sizes[0])
-    segments, total = work.measured(_shared_segments(strings, cutter), size="sum(length(data))")
+    segments = work.table(_shared_segments(strings, cutter))
 
     # Once an anchor is the whole window, only a window's own copies can crowd it. These collapse
     # into one string, so the last size is tried again and then finds no crowd.
@@ -81,15 +88,13 @@ def _repeated_spans(
         distinct = work.table(number_distinct(thronged.select("data"), "data"))
         inner = _repeated_spans(work, distinct, length, anchor_sizes[1:] or [length], max_group)
         by_value = inner.join(distinct.select("node", "key"), "node").drop("node")
-        placed = thronged.select("node", "at", fingerprint("data").alias("key")).join(by_value, "key")
+        keyed = thronged.select("node", "at", fingerprint("data").alias("key"))
+        placed = keyed.join(by_value, "key")
         spans.append(placed.selectExpr("node", "at + start AS start", "at + end AS end"))
         segments = segments.join(crowded, "anchor", "left_anti")
 
-    buckets, folder = math.ceil((total["size"] or 1) / _BUCKET_BYTES), work.new_path()
-    bucketed = segments.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-    matched = bucketed.groupBy("bucket").applyInArrow(
-        lambda bucket: _match_bucket(bucket, length, folder), _SPANS
-    )
+    gathered = segments.repartition("anchor").sortWithinPartitions("anchor")
+    matched = gathered.mapInArrow(partial(_match, length, work.new_path()), _SPANS)
     return stack([*spans, matched])
 
 
@@ -180,10 +185,14 @@ def _segments(cutter: _Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _match_bucket(segments: pa.Table, length: int, folder: str) -> pa.Table:
-    """The spans of the repeated windows among all segments of some anchors."""
-    segments = segments.sort_by("anchor")
-    encoded = segments["data"].combine_chunks().dictionary_encode()
+def _match(length: int, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for segments in regrouped(chunks(batches, "data", _MATCH_BYTES), "anchor"):
+        yield _matched_spans(segments, length, folder)
+
+
+def _matched_spans(segments: pa.RecordBatch, length: int, folder: str) -> pa.RecordBatch:
+    """The spans of the repeated windows among all segments of some anchors, sorted by anchor."""
+    encoded = segments["data"].dictionary_encode()
     value = encoded.indices.to_numpy()
     anchors = np.empty(len(encoded.dictionary), np.int64)
     anchors[value] = segments["anchor"].to_numpy()
@@ -208,7 +217,7 @@ def _match_bucket(segments: pa.Table, length: int, folder: str) -> pa.Table:
     segment, number = enumerate_counts(np.diff(first_run)[value])
     run = first_run[value[segment]] + number
     shift = segments["at"].to_numpy()[segment] - offsets[value[segment]]
-    return pa.table(
+    return pa.record_batch(
         {
             "node": segments["node"].to_numpy()[segment],
             "start": starts[run] + shift,
@@ -229,13 +238,9 @@ def _repeating_suffixes(
     firsts = groups[run_starts(offsets[groups] // _COLLECTION_BYTES)]
     for first, stop in pairwise([*firsts, len(sizes)]):
         bounds = offsets[first : stop + 1]
-        collection, above = slice(bounds[0], bounds[-1]), 0
-        for block in sorted_suffixes(data[collection], bounds - bounds[0], folder):
-            suffixes = np.append(above, block["suffix"])
-            matches = np.flatnonzero(block["common"] >= length)
-            repeats[collection][suffixes[matches]] = True
-            repeats[collection][suffixes[matches + 1]] = True
-            above = suffixes[-1]
+        suffixes = sorted_suffixes(data[bounds[0] : bounds[-1]], bounds - bounds[0], folder)
+        matches = np.flatnonzero(suffixes.commons >= length)
+        repeats[bounds[0] + suffixes.starts[np.concatenate([matches - 1, matches])]] = True
     return repeats
 
 

@@ -45,19 +45,19 @@ def test_column_wise_construction_equals_sorting(tmp_path, alphabet, block_rows)
     strings = [bytes(draw.choices(alphabet, k=draw.randrange(14))) for _ in range(12)] + [b""]
     offsets = offsets_of(np.array(list(map(len, strings))))
     data = np.frombuffer(b"".join(strings), np.uint8)
-    rows = np.concatenate(list(sorted_suffixes(data, offsets, str(tmp_path), block_rows)))
+    found = sorted_suffixes(data, offsets, str(tmp_path), block_rows)
 
     by_start = {
         offset + at: (string[at:], string[at - 1] if at else 0)
         for offset, string in zip(offsets, strings)
         for at in range(len(string))
     }
-    empty, rest = rows[: len(strings)], rows[len(strings) :]
-    suffixes = [by_start[start][0] for start in rest["suffix"]]
-    assert sorted(rest["suffix"]) == sorted(by_start) and suffixes == sorted(suffixes)
-    assert list(rest["symbol"]) == [by_start[start][1] for start in rest["suffix"]]
+    starts = found.starts[len(strings) :]
+    suffixes = [by_start[start][0] for start in starts]
+    assert sorted(starts) == sorted(by_start) and suffixes == sorted(suffixes)
+    assert list(found.symbols[len(strings) :]) == [by_start[start][1] for start in starts]
     commons = [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *suffixes])]
-    assert list(rest["common"]) == commons and not empty["common"].any()
+    assert list(found.commons) == [0] * len(strings) + commons
     assert not list(tmp_path.iterdir())
 
 
@@ -91,7 +91,7 @@ def test_boundaries_overlaps_and_odd_rows(spark):
 
 def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     draw, original = random.Random(0), prose(0, 40)
-    texts = [f"{prose(n, 8)} {edited(original, n % 3, n)} {prose(-n - 99, 3)}" for n in range(1, 60)]
+    texts = [f"{prose(n, 8)} {edited(original, n % 3, n)} {prose(n + 99, 3)}" for n in range(1, 60)]
     texts += ["".join(draw.choices("aaaaaaab", k=300)) for _ in range(20)]
     assert_exact(documents(spark, texts), 30, max_group=3)
 
@@ -107,4 +107,5 @@ def test_query_matches_brute_force(spark, data_dir):
         + (hashlib.sha256(kept).hexdigest(),)
         for (doc_id, text), (runs, kept) in zip(texts.items(), brute_force(texts.values(), 200))
     }
-    assert set(map(tuple, queries.repeated_bytes(spark, str(data_dir / "sf0.001")).collect())) == expected
+    found = queries.repeated_bytes(spark, str(data_dir / "sf0.001"))
+    assert set(map(tuple, found.collect())) == expected
