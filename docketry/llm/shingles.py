@@ -22,7 +22,7 @@ from docketry.llm.hashing import BASE, RangeHasher, scramble
 
 _SCAN_BYTES = 256 << 10
 _TEXT_BYTES_PER_BUCKET = 16 << 20
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_CORE = 4
 _UNMERGED_HASHES = 2 << 20
 
 
@@ -111,12 +111,14 @@ def shared_shingles(texts: DataFrame, shingler: Shingler, text_bytes: int) -> Da
     rows twice, first to count and then to answer, and holds only its distinct hashes in memory.
     """
     packed = "block long, hashes binary, counts binary"
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), _BUCKETS_PER_TASK * tasks)
+    spark = texts.sparkSession
+    fewest = _BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
+    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), fewest)
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         texts.select("block", "text")
         .mapInArrow(partial(_ask, shingler, buckets), f"bucket long, {packed}")
-        .repartition("bucket")
+        .repartitionById(tasks, F.col("bucket").cast("int"))
         .withColumn("reading", F.explode(F.array(2 * F.col("bucket"), 2 * F.col("bucket") + 1)))
         .sortWithinPartitions("reading")
         .mapInArrow(_answer, packed)
