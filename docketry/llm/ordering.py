@@ -23,14 +23,19 @@ class Ranges:
         return len(self.bounds) + 1
 
     def index(self, key: str) -> Column:
-        """The range that holds the value of the column ``key``, by binary search."""
-        bounds = F.lit(list(self.bounds)).cast("array<string>")
-        steps = [1 << power for power in reversed(range(len(self).bit_length()))]
+        """The range that holds the value of the column ``key``."""
+        return count_up_to(F.lit(list(self.bounds)).cast("array<string>"), F.col(key))
 
-        def advance(found: Column, step: Column) -> Column:
-            return found + F.when(F.get(bounds, found + step - 1) <= F.col(key), step).otherwise(0)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+def count_up_to(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(found: Column, power: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ordered, further - 1) <= value, further).otherwise(found)
+
+    powers = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
 
 
 def even_ranges(

@@ -1,7 +1,8 @@
 """Quality rules: figures of each text, and removal of the lines that a host repeats everywhere.
 
-Everything here is a built-in Spark expression. Lines are shuffled as hashes, and a caller that
-reads only the figures and the verdict causes no shuffle of text.
+Everything here is a built-in Spark expression. A first pass counts lines by their hashes and
+leaves each host a short list of its boilerplate. A second pass cleans each text by its host's list,
+so texts are shuffled only if there are too many such hosts to broadcast.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.columns import WORD, bind, fingerprint, text_or_empty, unwrap, wrap
+from docketry.llm.ordering import count_up_to
 from docketry.llm.staging import Workspace, stage
 from docketry.operators.combine import join_splittable, where_late
 
@@ -88,64 +90,74 @@ def normalised_line(line: Column) -> Column:
 
 
 def _judge(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    keyed = wrap(
-        docs,
-        key=fingerprint(host, "text"),
-        host=fingerprint(host)["high"],
-        text=F.col("text"),
-        chars=F.length(text_or_empty()).cast("long"),
-        figures=text_figures(text_or_empty()),
+    hosted = wrap(docs, host=fingerprint(host)["high"])
+    text = text_or_empty("row.text")
+    measured = hosted.join(_boilerplate(hosted, rules), "host", "left").select(
+        "row",
+        text_figures(text).alias("figures"),
+        _cleaned(F.col("row.text"), F.col("boilerplate")).alias("cleaned"),
     )
-    words, repeated = F.col("figures.n_words"), F.col("figures.n_repeat_words")
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-    removed_chars = F.coalesce("removed_chars", F.lit(0))
-    depleted = 100 * removed_chars > rules.max_removed_percent * F.col("chars")
-    return keyed.join(_boilerplate(keyed, rules), "key", "left").select(
-        "row",
-        "figures.*",
-        base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"),
-        removed_chars.alias("removed_chars"),
-        _without_lines(F.col("text"), F.col("removed")).alias("clean_text"),
+    allowed = rules.max_removed_percent * F.length(text).cast("long")
+    depleted = 100 * F.col("removed_chars") > allowed
+    return measured.select("row", "figures.*", "cleaned.*").withColumns(
+        {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
     )
 
 
-def _boilerplate(keyed: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each text of a host that has boilerplate, the numbers and total length of these lines."""
-    split = keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    hashed = split.where(F.col("raw").rlike(WORD)).select(
-        "key",
-        "host",
-        "number",
-        F.length("raw").alias("chars"),
-        F.xxhash64("host", normalised_line(F.col("raw"))).alias("line"),
+def _boilerplate(hosted: DataFrame, rules: QualityRules) -> DataFrame:
+    """The sorted hashes of each host's boilerplate lines, for the hosts that have any.
+
+    Each is in over one text in a hundred by default, so a list is no longer than a hundred texts.
+    """
+    texts = hosted.select(
+        "host", F.xxhash64("row.text").alias("text"), F.split("row.text", "\n").alias("lines")
     )
-    with Workspace(keyed.sparkSession) as work:
+    split = texts.select("host", "text", F.explode("lines").alias("line"))
+    hashed = split.where(F.col("line").rlike(WORD)).withColumn("line", _line_hash(F.col("line")))
+    with Workspace(hosted.sparkSession) as work:
         lines = work.table(hashed)
-        documents = F.count_distinct("key.high")
-        per_host = lines.groupBy("host").agg(documents.alias("on_host"))
-        per_line = lines.groupBy("host", "line").agg(documents.alias("holding"))
+        per_host = lines.groupBy("host").agg(F.count_distinct("text").alias("on_host"))
+        per_line = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("holding"))
         common = per_line.where(F.col("holding") > rules.max_line_documents)
-        frequent = work.table(
+        return stage(
             join_splittable(common, per_host, ["host"])
             .where(100 * F.col("holding") > rules.max_line_percent * F.col("on_host"))
-            .select("line")
+            .groupBy("host")
+            .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
         )
-        found = lines.join(frequent, "line", "left_semi").select("key", "number", "chars")
-        return stage(
-            found.distinct()
-            .groupBy("key")
-            .agg(F.collect_list("number").alias("removed"), F.sum("chars").alias("removed_chars"))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(normalised_line(line))
+
+
+def _cleaned(text: Column, boilerplate: Column) -> Column:
+    """A struct of the text without its boilerplate lines, and their number and length."""
+
+    def result(removed_lines: Column, removed_chars: Column, rest: Column) -> Column:
+        return F.struct(
+            removed_lines.cast("long").alias("n_removed_lines"),
+            removed_chars.cast("long").alias("removed_chars"),
+            rest.alias("clean_text"),
         )
 
+    def unlisted(hashed: Column) -> Column:
+        return ~hashed.eqNullSafe(F.get(boilerplate, count_up_to(boilerplate, hashed) - 1))
+
+    def compared(lines: Column, kept: Column) -> Column:
+        before, after = (F.length(F.array_join(side, "")) for side in (lines, kept))
+        return result(F.size(lines) - F.size(kept), before - after, F.array_join(kept, "\n"))
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    def clean(lines: Column) -> Column:
+        kept = F.filter(lines, lambda line: bind(_line_hash(line), unlisted))
+        return bind(kept, lambda rest: compared(lines, rest))
 
-    return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), remaining))
+    untouched = result(F.lit(0), F.lit(0), text)
+    return F.when(boilerplate.isNull() | text.isNull(), untouched).otherwise(
+        bind(F.split(text, "\n"), clean)
+    )
 
 
 def _repeated_words(words: Column) -> Column:

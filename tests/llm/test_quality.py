@@ -3,7 +3,7 @@ import re
 import pyarrow.parquet as pq
 
 from docketry.llm import queries
-from docketry.llm.quality import FIGURES, judge_quality, keep_quality
+from docketry.llm.quality import FIGURES, SYMBOL, judge_quality, keep_quality
 from docketry.llm.sql_statements import QUALITY_VERDICTS_SQL
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -37,6 +37,8 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     rows += [(n, prose(40, 90), "shop") for n in range(40, 60)]
     kept = keep_quality(documents(spark, rows))
     assert kept.columns == ["doc_id", "text", "source"]
+    assert "hashpartitioning" not in corpus.plan_of(kept)
+    assert corpus.plan_of(kept).count(SYMBOL) == 1
     assert {row.doc_id: row.text for row in kept.collect()} == {
         **{n: f"{prose(n, 90)}\n" for n in range(1, 7)},
         **{n: f"{prose(n, 90)}\n{banner}" for n in range(20, 25)},
