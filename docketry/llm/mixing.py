@@ -5,6 +5,9 @@ A source that must give 2.3 times its size gives each document twice for certain
 ranked by the odds of a random draw divided by the odds of that probability, and the ranking is cut
 at a fixed size. Sizes are counted in words and no document is split, so the one on the cut may give
 way to the next in rank that fit.
+
+The ranking is done on a narrow table. What comes of it is one row per source that says where its
+cut lies, and from that row each document can tell its own number of copies.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.columns import WORD, fingerprint, text_or_empty, uniform, unwrap, wrap
+from docketry.llm.columns import WORD, fingerprint, text_or_empty, uniform, unwrap
 from docketry.llm.ordering import even_ranges, with_total_before
 from docketry.llm.staging import stage
 from docketry.operators.combine import join_splittable, top_per_key
@@ -57,8 +60,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     agree in id, source and text are drawn together, as one document of their joint size. A source
     without words gives nothing, and a null preference counts as 0. Reruns agree.
     """
-    sized = _sized(docs, mixture)
-    return sized.join(_copies(sized, mixture), "key").select(
+    sized = stage(docs.select("doc_id", *_measures(mixture)))
+    return _with_copies(sized, _cuts(sized, mixture), mixture).select(
         "doc_id",
         F.col("origin.source"),
         "size",
@@ -71,72 +74,71 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mix itself: each row as often as ``plan_mix`` says, scattered in a seeded order."""
-    chosen = stage(_copies(_sized(docs, mixture), mixture).where("copies > 0"))
-    copies = wrap(docs, key=_key()).join(chosen.select("key", "copies"), "key")
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    measured = docs.select(F.struct("*").alias("row"), *_measures(mixture))
+    copies = _with_copies(measured, _cuts(stage(measured.drop("row")), mixture), mixture)
+    numbered = copies.selectExpr("row", "key", "posexplode(array_repeat(0, copies)) AS (copy, _)")
     drawn = numbered.select("row", F.xxhash64(F.lit(mixture.seed), "key", "copy").alias("draw"))
     return unwrap(drawn.repartition("draw").sortWithinPartitions("draw"))
 
 
-def _key() -> Column:
-    return fingerprint("doc_id", "source", "text")
-
-
-def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """A narrow table, so that the texts are read once and never shuffled."""
-    given = F.col(mixture.preference) if mixture.preference else F.lit(None)
-    narrow = docs.select(
-        _key().alias("key"),
-        "doc_id",
+def _measures(mixture: Mixture) -> list[Column]:
+    given = (F.col(mixture.preference) if mixture.preference else F.lit(None)).cast("double")
+    return [
+        fingerprint("doc_id", "source", "text", given).alias("key"),
         F.struct(F.col("source")).alias("origin"),
         F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
-        given.cast("double").alias("preference"),
-    )
+        given.alias("given"),
+    ]
+
+
+def _preference(mixture: Mixture) -> Column:
     if mixture.preference:
-        preference = F.least(F.greatest(F.nanvl("preference", F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
-    else:
-        preference = F.col("size") / (F.col("size") + _HALF_PREFERRED_WORDS)
-    return stage(narrow).withColumn("preference", preference)
+        return F.least(F.greatest(F.nanvl("given", F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+    return F.col("size") / (F.col("size") + _HALF_PREFERRED_WORDS)
 
 
-def _copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """For each key, its source's size and target, and the number of copies to take."""
-    units = sized.groupBy("key", "origin").agg(
-        F.sum("size").alias("words"), F.max("preference").alias("preference")
-    )
+def _ranked(measured: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Documents with their source's row, their ``certain`` copies and their Pareto ``rank``."""
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rest = rate - F.floor(rate)
     # Tilted about the mean by words, the probabilities stay inside (0, 1) and expect the target.
-    inclusion = rest + rest * (1 - rest) * (F.col("preference") - F.col("mean_preference"))
+    inclusion = rest + rest * (1 - rest) * (_preference(mixture) - F.col("mean_preference"))
     draw = uniform(mixture.seed, "key")
     odds_for, odds_against = draw * (1 - inclusion), (1 - draw) * inclusion
-    ranked = join_splittable(units, _targets(sized, mixture), ["origin"]).select(
-        "key",
-        "origin",
-        "words",
-        "documents",
-        "source_size",
-        "target",
-        F.floor(rate).alias("certain"),
-        # This grows with the ratio of the odds, and stays finite.
-        (odds_for / (odds_for + odds_against)).alias("rank"),
-    )
+    # This rank grows with the ratio of the two odds, and stays finite.
+    rank = odds_for / (odds_for + odds_against)
+    joined = join_splittable(measured, sources, ["origin"])
+    return joined.withColumns({"certain": F.floor(rate), "rank": rank})
+
+
+def _with_copies(measured: DataFrame, cuts: DataFrame, mixture: Mixture) -> DataFrame:
+    before_cut = F.isnull("cut") | (F.struct("rank", "key") < F.col("cut"))
+    sampled = before_cut | F.array_contains("closing", F.col("key"))
+    copies = F.col("certain").cast("int") + sampled.cast("int")
+    return _ranked(measured, cuts, mixture).withColumn("copies", copies)
+
+
+def _cuts(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's target, the ``cut`` in its ranking, and the later keys ``closing`` the gap."""
+    targets = _targets(sized, mixture)
+    units = sized.groupBy("key", "origin", "size", "given").agg(F.sum("size").alias("words"))
+    wanted = F.col("target") - F.col("certain") * F.col("source_size")
     block = F.floor(F.col("rank") * F.ceil(F.sqrt("documents")))
-    ordered = with_total_before(stage(ranked), F.col("words"), block, ["rank", "key"], ["origin"])
-    gap = F.col("target") - F.col("certain") * F.col("source_size") - F.col("before")
-    cut = stage(ordered.select(*ranked.columns, gap.alias("gap")))
-    inside = F.col("words") <= F.col("gap")
-    closing = _closing_the_gap(cut.where(~inside)).withColumn("closes", F.lit(True))
-    sampled = inside & (F.col("gap") > 0) | F.isnotnull("closes")
-    copies = (F.col("certain") + sampled.cast("int")).cast("int").alias("copies")
-    return cut.join(closing, "key", "left").select("key", "source_size", "target", copies)
+    ranked = stage(
+        _ranked(units, targets, mixture).select(
+            "origin", "rank", "key", "words", wanted.alias("wanted"), block.alias("block")
+        )
+    )
+    ordered = with_total_before(ranked, F.col("words"), F.col("block"), ["rank", "key"], ["origin"])
+    outside = ordered.selectExpr("*", "wanted - before AS gap").where("words > gap OR gap <= 0")
+    return stage(targets.join(_closing_the_gap(outside), "origin", "left"))
 
 
 def _closing_the_gap(outside: DataFrame) -> DataFrame:
     """Per source, the document on the cut or the next ones that fit, whichever come nearer."""
-    runner_up = F.struct("place", "gap", "words", "key")
+    runner_up = F.struct("rank", "key", "gap", "words")
     queues = (
-        top_per_key(outside, ["origin"], "rank, key", _RUNNERS_UP, "place")
+        top_per_key(outside, ["origin"], "rank, key", _RUNNERS_UP)
         .groupBy("origin")
         .agg(F.sort_array(F.collect_list(runner_up)).alias("queue"))
     )
@@ -151,13 +153,14 @@ def _closing_the_gap(outside: DataFrame) -> DataFrame:
     filled = queues.withColumn("fill", F.aggregate("queue", nothing, take_if_it_fits))
     overshoot = first["words"] - first["gap"]
     chosen = F.when(overshoot < F.col("fill.left"), F.array(first["key"]))
-    return filled.select(F.explode(chosen.otherwise(F.col("fill.keys"))).alias("key"))
+    closing = chosen.otherwise(F.col("fill.keys")).alias("closing")
+    return filled.select("origin", first.dropFields("gap", "words").alias("cut"), closing)
 
 
 def _targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per source. There may be millions, so they are never collected."""
     # Decimals add up alike in any order.
-    preferred_words = F.sum((F.col("preference") * F.col("size")).cast("decimal(24, 6)"))
+    preferred_words = F.sum((_preference(mixture) * F.col("size")).cast("decimal(24, 6)"))
     mean_preference = F.try_divide(preferred_words.cast("double"), F.sum("size"))
     sources = stage(
         sized.groupBy("origin").agg(

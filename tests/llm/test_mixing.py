@@ -51,7 +51,10 @@ def test_targets_are_capped_reshared_and_met(spark, monkeypatch):
     assert_on_target(plan)
     assert {row.copies for row in plan if row.source == ""} == {3}
 
-    mixed = mix_documents(docs.repartition(5)).collect()
+    mix = mix_documents(docs.repartition(5))
+    assert corpus.plan_of(mix).count("hashpartitioning") == 1
+    assert corpus.plan_of(mix).count("regexp_extract_all") == 1
+    mixed = mix.collect()
     corpus.assert_clashing_columns_survive(mixed)
     planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
     assert Counter(row.doc_id for row in mixed) == planned
@@ -68,7 +71,8 @@ def test_inclusion_follows_the_preference(spark):
 def test_a_long_document_on_the_cut_gives_way_to_shorter_ones(spark):
     rows = [(n, "word " * (10 if n % 40 else 700), f"source {n // 40}") for n in range(400)]
     plan = plan_mix(documents(spark, rows), Mixture(weights=[1], share=0.3))
-    assert {taken for _, taken in plan.groupBy("source").sum("taken").collect()} == {320}
+    # Each target is 327 words. Where a short document lies on the cut, it is taken.
+    assert {taken for _, taken in plan.groupBy("source").sum("taken").collect()} == {320, 330}
 
 
 def test_no_documents(spark):
