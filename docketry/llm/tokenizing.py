@@ -2,23 +2,32 @@
 
 import json
 import os
+import re
+import struct
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from docketry.llm.batches import from_binary, offsets_of, to_binary
+from docketry.llm.batches import from_binary, to_binary
 
 ID_TYPE = "<u4"
 
 _CACHED_WORDS = 800_000
-_WORDS_PER_CALL = 256
 
-# First bytes in UTF-8 of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# Latin letters after at most a space, which the tokenizer would hand to its model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SPECIAL_TOKEN = re.compile(r"<[^\s.,]+>")
+
+# The model spells printable bytes as themselves, and the others as characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+
+# Bytes that start neither white space, which may lie beyond ASCII, nor a special token.
+_STARTS_WORD = ~np.isin(range(256), [*range(0x21), *b"<\xc2\xe1\xe2\xe3"])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _SENTENCE_ENDS = tuple(b".!?\n")
 
 
@@ -30,6 +39,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if parts["normalizer"] or not by_words or splitter["add_prefix_space"]:
         raise ValueError(f"{name} is not a byte-level tokenizer that leaves the text as it is")
+    if not all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in parts["added_tokens"]):
+        raise ValueError(f"{name} has added tokens that are not of the form <name>")
     return definition
 
 
@@ -45,23 +56,15 @@ class Tokens:
 class WordTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, several times as fast.
 
-    A byte-level tokenizer never joins the last white space before a word to what precedes it, so
-    texts can be cut there and the ids of each piece remembered.
+    A byte-level tokenizer never joins the last white space before a word to what precedes it, nor
+    a letter to a punctuation mark. So texts can be cut there and the ids of each piece remembered.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[_WIDE_SPACE_LEADS] = False
-        # Special tokens are taken out first, so the white space before one is not before a word.
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(added.content.encode())
-            self._starts_word[added.content.encode()[0]] = False
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> Tokens:
@@ -69,8 +72,10 @@ class WordTokenizer:
         data, offsets = from_binary(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = self._starts_word[data[blanks + 1]]
+        is_cut[blanks] = _STARTS_WORD[data[blanks + 1]]
         is_cut[offsets - 1] = False
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[marks] = _IS_LETTER[data[marks - 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -91,12 +96,13 @@ class WordTokenizer:
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            (encoded,) = self._tokenizer.encode_batch_fast(
-                [list(map(bytes.decode, new))], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoded.ids, ID_TYPE)
-            word_ends = offsets_of(np.fromiter(map(len, new), np.int64))
-            per_word = to_binary(ids, offsets_of(self._token_bytes[ids]).searchsorted(word_ends))
-            self._known.update(zip(new, per_word.to_numpy(zero_copy_only=False)))
+        self._known |= {word: self._encode(word) for word in words if word not in self._known}
         return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)

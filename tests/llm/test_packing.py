@@ -36,7 +36,7 @@ def sequence_lengths(pieces):
 
 def test_cached_words_give_the_ids_of_whole_texts(definition, encode):
     draw = random.Random(0)
-    parts = [*" \n\t\r\x1c\x85  　.a1é€漢🙂", "  ", "'s", "word", "<|endoftext|>"]
+    parts = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000.,a1éíà×€漢🙂", "  ", "'s", "word", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
     tokenizer = WordTokenizer(definition)
     for batch in (texts, texts[:50], ["", ""]):
