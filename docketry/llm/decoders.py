@@ -2,6 +2,7 @@
 
 import base64
 import bz2
+import html
 import lzma
 import re
 import unicodedata
@@ -19,15 +20,23 @@ Span = tuple[int, int]
 Decoded = tuple[bytes, Callable[[int, int], Span]]
 
 _PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
+_FORM = re.compile(_PERCENT.pattern + rb"|\+")
+# A plus sign beside an escaped colon or equals sign gives away a form, where it means a space.
+_SIGN_OF_FORM = re.compile(rb"%3[ADad](?:\+|(?<=\+...))")
 _UNICODE = re.compile(
     rb"""\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2}|u\{[0-9A-Fa-f]{1,6}\})
+    | \\["'/\\nr]
+    | %u[0-9A-Fa-f]{4}
     | &\#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});
+    | &(?:amp|apos|colon|equals|lowbar|percnt|period|plus|quot|sol);
     | \xef(?:\xbc[\x81-\xbf]|\xbd[\x80-\x9e]|\xbb\xbf)  # full-width ASCII, byte order mark
     | \xe2(?:\x80[\x8b-\x8d]|\x81\xa0)                  # characters without width
     | \xc2\xad                                          # soft hyphen
     """,
     re.VERBOSE,
 )
+_LINE_BREAKS = {rb"\n": b"\n", rb"\r": b"\r"}
+_WIDE_ASCII = re.compile(rb"(?:[\t-~]\x00){11,}+[\t-~]?")
 _LINE = re.compile(rb"[^\n]+")
 _COMPRESSED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd")
 _ZLIB_HEADERS = (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
@@ -51,8 +60,10 @@ _next_base64_line = re.compile(rb"\r?\n([%s]+)" % re.escape(_BASE64_DIGITS)).mat
 def decode_once(data: bytes, room: int) -> Iterator[tuple[str, Decoded]]:
     """Everything that one step reveals, by encoding. Inflating stops just beyond ``room`` bytes."""
     steps = {
-        "url": _unescape(data, _PERCENT, lambda escape: bytes([int(escape[1:], 16)])),
+        "url": _unescape(data, _PERCENT, _plain_byte),
+        "form": _unescape(data, _FORM, _plain_byte, _SIGN_OF_FORM),
         "unicode": _unescape(data, _UNICODE, _plain_character),
+        "utf-16": _from_utf16(data),
         "base64": _from_base64(data),
         "compressed": _inflate(data, room + 1),
     }
@@ -60,12 +71,18 @@ def decode_once(data: bytes, room: int) -> Iterator[tuple[str, Decoded]]:
 
 
 def _unescape(
-    data: bytes, escape: re.Pattern, plain: Callable[[bytes], bytes]
+    data: bytes, escape: re.Pattern, plain: Callable[[bytes], bytes], sign: re.Pattern | None = None
 ) -> Iterator[Decoded]:
-    """Each line that has escapes, with them replaced: a secret may be only partly escaped."""
-    if not escape.search(data):
+    """Each line that has the ``sign``, by default any escape, with its escapes replaced.
+
+    Whole lines are decoded because a secret may be only partly escaped.
+    """
+    sign = sign or escape
+    if not sign.search(data):
         return
     for line in _LINE.finditer(data):
+        if not sign.search(data, *line.span()):
+            continue
         parts, starts, origins, size, at = [], [], [], 0, line.start()
         for found in escape.finditer(data, *line.span()):
             kept, meant = data[at : found.start()], plain(found[0])
@@ -73,9 +90,8 @@ def _unescape(
             starts += [size, size + len(kept)]
             origins += [at, found.start()]
             size, at = size + len(kept) + len(meant), found.end()
-        if parts:
-            locate = partial(_locate_unescaped, [*starts, size], [*origins, at])
-            yield b"".join([*parts, data[at : line.end()]]), locate
+        locate = partial(_locate_unescaped, [*starts, size], [*origins, at])
+        yield b"".join([*parts, data[at : line.end()]]), locate
 
 
 def _locate_unescaped(starts: list[int], origins: list[int], start: int, end: int) -> Span:
@@ -87,16 +103,32 @@ def _locate_unescaped(starts: list[int], origins: list[int], start: int, end: in
     )
 
 
+def _plain_byte(escape: bytes) -> bytes:
+    return b" " if escape == b"+" else bytes([int(escape[1:], 16)])
+
+
 def _plain_character(escape: bytes) -> bytes:
     if not escape.isascii():
         return unicodedata.normalize("NFKC", escape.decode()).encode("ascii", "ignore")
+    if len(escape) == 2:
+        return _LINE_BREAKS.get(escape, escape[1:])
+    if escape.startswith(b"&") and escape[1:2].isalpha():
+        return html.unescape(escape.decode()).encode()
     decimal = escape.startswith(b"&#") and escape[2:3].isdigit()
-    number = int(escape.strip(b"\\uUxX{}&#;"), 10 if decimal else 16)
+    number = int(escape.strip(b"\\%uUxX{}&#;"), 10 if decimal else 16)
     if escape.startswith(b"\\x"):
         return bytes([number])
     return chr(number).encode(errors="replace") if number <= 0x10FFFF else b"?"
 
 
+def _from_utf16(data: bytes) -> Iterator[Decoded]:
+    """Runs of ASCII in either byte order: both have a zero byte between any two characters."""
+    if 0 not in data:
+        return
+    for run in _WIDE_ASCII.finditer(data):
+        yield run[0][::2], lambda start, end, at=run.start(): (at + 2 * start, at + 2 * end - 1)
+
+
 def _from_base64(data: bytes) -> Iterator[Decoded]:
     """Either alphabet, padded or not, over wrapped lines, and glued to whatever precedes it."""
     done = 0

@@ -2,11 +2,13 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
+import json
 import lzma
 import random
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -38,6 +40,7 @@ def test_plain_findings_equal_the_patterns_and_all_spans_lie_in_the_text():
     draw = random.Random(0)
     parts = ["TOKEN", "api_key", "ſecret", "passwd", "=", ":", " ", "'", "é", "🙂", "\n", "abc"]
     parts += ["AKIA", "A1B2C3D4", "0123456789ab", "%3D", "%25", "\\u0041", "&#61;", "\u200b", "＝"]
+    parts += ["+", "\\", '\\"', "\\n", "&amp;", "&quot;", "%u003d", "\0".join("token=abcdef")]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randrange(30)))
         findings = find_secrets(text)
@@ -52,6 +55,12 @@ def test_plain_findings_equal_the_patterns_and_all_spans_lie_in_the_text():
         (quote(quote(quote(ASSIGNMENT))), ("url", "url", "url")),
         ("".join(f"\\u{ord(c):04x}" for c in ASSIGNMENT), ("unicode",)),
         ("ｐass\u200bword &#61; made-up-valu&#x65;", ("unicode",)),
+        (quote_plus(ASSIGNMENT), ("form",)),
+        (quote_plus(quote_plus(ASSIGNMENT)), ("url", "form")),
+        ("".join(f"%u{ord(c):04X}" for c in ASSIGNMENT), ("unicode",)),
+        (json.dumps('token": "made-up-value')[1:-1], ("unicode",)),
+        (html.escape(html.escape('token": "made-up-value')), ("unicode", "unicode")),
+        ("\0".join(ASSIGNMENT), ("utf-16",)),
         (b64(ASSIGNMENT), ("base64",)),
         (b64(b64(quote(ASSIGNMENT + "-twice"))), ("base64", "base64", "url")),
     ],
@@ -77,6 +86,24 @@ def test_wrapped_and_glued_base64(prefix):
     assert base64.b64decode(text[finding.start : finding.end] + "=").decode() == ACCESS_KEY
 
 
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_wide_text_under_base64(encoding):
+    (finding,) = find_secrets("run " + b64("token=abcdef".encode(encoding)))
+    assert (finding.kind, finding.via) == ("assign", ("base64", "utf-16"))
+
+
+def test_a_key_across_two_lines_of_base64_inside_json():
+    wrapped = base64.encodebytes(f"{'. ' * 24}{ACCESS_KEY}{' .' * 60}".encode()).decode()
+    (finding,) = find_secrets(json.dumps({"data": wrapped}))
+    assert (finding.kind, finding.via) == ("access", ("unicode", "base64"))
+
+
+def test_a_plus_sign_is_a_space_only_in_a_form():
+    form, other = quote_plus(f"{ASSIGNMENT} and more"), "token=made-up+value"
+    text = f"{form}\n{other}"
+    assert [text[f.start : f.end] for f in find_secrets(text)] == [quote_plus(ASSIGNMENT), other]
+
+
 def test_a_bomb_is_reported_and_a_broken_stream_is_not():
     (finding,) = find_secrets(b64(bz2.compress(bytes(40 << 20))))
     assert (finding.kind, finding.via) == ("opaque", ("base64", "compressed"))
