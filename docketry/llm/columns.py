@@ -13,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def readable_text(name: str = "text") -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def fingerprint(*values: Column | str) -> Column:
     """128 bits that identify the values, nulls included. Never null itself."""
     parts = [*values, *map(F.isnull, values)]

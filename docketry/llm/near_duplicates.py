@@ -83,7 +83,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Words are compared in lower case. A text with fewer words than a shingle matches only the same
     words, and all texts without words, null included, form one class. A repeated row counts as a
     copy. The class id is null only if all ids of the class are, and two classes can share one
-    only if different texts share an id.
+    only if different texts share an id. Bytes that are not UTF-8 read as U+FFFD.
     """
     keyed = wrap(docs, key=fingerprint(text_or_empty()))
     classes = keyed.join(_classes(docs, similarity), "key")
@@ -134,7 +134,7 @@ def _sketches(
 ) -> DataFrame:
     """The weighted shingles and band keys of every text that can have a near duplicate."""
     shingler = Shingler(similarity.shingle_words)
-    blocks = texts.select("node", "text", _block().alias("block"))
+    blocks = texts.select("node", F.make_valid_utf8("text").alias("text"), _block().alias("block"))
     shared = work.table(shared_shingles(blocks, shingler, size))
     return work.table(
         blocks.groupBy("block")

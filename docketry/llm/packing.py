@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.batches import chunks, enumerate_counts, to_binary
-from docketry.llm.columns import text_or_empty, unwrap, wrap
+from docketry.llm.columns import readable_text, text_or_empty, unwrap, wrap
 from docketry.llm.ordering import even_ranges, hex_digits
 from docketry.llm.tokenizing import Tokens, WordTokenizer
 
@@ -51,11 +51,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     in its sequence. ``sequence_id`` and ``doc_number`` grow along the input, with gaps between
     partitions. Every document ends with the end id, which is all that a null or empty text has.
     Rows with a repeated or null id are packed like others; ``doc_number`` tells them apart.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.monotonically_increasing_id().alias("doc_number"),
-        text_or_empty().alias("text"),
+        readable_text().alias("text"),
     )
     return rows.mapInArrow(partial(_pack_partition, tokenizer, packing), PIECES)
 

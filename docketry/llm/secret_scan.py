@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from docketry.llm.columns import readable_text
 from docketry.llm.decoders import Span, decode_once, run_finder
 
 KINDS = ("assign", "access", "hex")
@@ -54,17 +55,21 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with ``secrets``, the findings of ``find_secrets`` in its text.
 
     A null or empty text has none. Rows are judged one by one, so repeats get equal results.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def findings(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text.as_py() or "") for text in texts], _FINDINGS)
+        return pa.array([find_secrets(text.as_py()) for text in texts], _FINDINGS)
 
-    return docs.withColumn("secrets", findings("text"))
+    return docs.withColumn("secrets", findings(readable_text()))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Every row of ``docs``, with each run of findings replaced by ``mask``. Null stays null."""
+    """Every row of ``docs``, with each run of findings replaced by ``mask``.
+
+    Null stays null, and bytes that are not UTF-8 become U+FFFD.
+    """
 
     def redact(text: str) -> str:
         kept, done = [], 0
@@ -79,7 +84,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         values = (text.as_py() for text in texts)
         return pa.array((text and redact(text) for text in values), pa.string(), size=len(texts))
 
-    return docs.withColumn("text", redacted("text"))
+    return docs.withColumn("text", redacted(F.make_valid_utf8("text")))
 
 
 def find_secrets(text: str) -> list[Finding]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.batches import chunks
-from docketry.llm.columns import text_or_empty, unwrap, wrap
+from docketry.llm.columns import readable_text, unwrap, wrap
 from docketry.llm.staging import Workspace
 from docketry.llm.toxicity_features import FEATURES, Lexicon, text_features, texts_per_term
 
@@ -57,11 +57,12 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with ``score``, the probability that its text is toxic.
 
-        Only the text counts, all of it, and a null one as empty. No row is shuffled.
+        Only the text counts, all of it, and a null one as empty. Bytes that are not UTF-8 read as
+        U+FFFD. No row is shuffled.
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.toxic_share))
-        features = _features(self.lexicon, text_or_empty(), F.lit(_FOLDS))
+        features = _features(self.lexicon, readable_text(), F.lit(_FOLDS))
         voted = self.trees.transform(wrap(docs, features=array_to_vector(features)))
         raw = vector_to_array(F.col("probability"))[1]
         score = (1 - _TIE_BREAK) * F.col("calibrated") + _TIE_BREAK * raw
@@ -82,7 +83,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
         .limit(training.max_labels)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", readable_text().alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_FOLDS)).cast("int")
     with Workspace(docs.sparkSession) as work:
