@@ -13,7 +13,7 @@ cut lies, and from that row each document can tell its own number of copies.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.llm.columns import WORD, fingerprint, text_or_empty, uniform, unwrap
@@ -129,9 +129,34 @@ def _cuts(sized: DataFrame, mixture: Mixture) -> DataFrame:
             "origin", "rank", "key", "words", wanted.alias("wanted"), block.alias("block")
         )
     )
-    ordered = with_total_before(ranked, F.col("words"), F.col("block"), ["rank", "key"], ["origin"])
-    outside = ordered.selectExpr("*", "wanted - before AS gap").where("words > gap OR gap <= 0")
-    return stage(targets.join(_closing_the_gap(outside), "origin", "left"))
+    return stage(targets.join(_closing_the_gap(_from_the_cut_on(ranked)), "origin", "left"))
+
+
+def _from_the_cut_on(ranked: DataFrame) -> DataFrame:
+    """At least the runners-up of each source, with the ``gap`` that those ranked earlier leave.
+
+    One total per block tells where the cut lies, so only the blocks there are shuffled and sorted.
+    """
+
+    def before(value: Column, groups: list[str], order: list[str]) -> Column:
+        so_far = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(so_far) - value
+
+    left_out = F.when(F.col("base") >= F.col("wanted"), F.col("units")).otherwise(0)
+    near_the_cut = stage(
+        ranked.groupBy("origin", "wanted", "block")
+        .agg(F.sum("words").alias("words"), F.count("*").alias("units"))
+        .withColumn("base", before(F.col("words"), ["origin"], ["block"]))
+        .withColumn("queued", before(left_out, ["origin"], ["block"]))
+        .where(f"base + words >= wanted AND queued < {_RUNNERS_UP}")
+        .select("origin", "block", "base")
+    )
+    taken = F.col("base") + before(F.col("words"), ["origin", "block"], ["rank", "key"])
+    return (
+        ranked.join(near_the_cut, ["origin", "block"])
+        .withColumn("gap", F.col("wanted") - taken)
+        .where("words > gap OR gap <= 0")
+    )
 
 
 def _closing_the_gap(outside: DataFrame) -> DataFrame:

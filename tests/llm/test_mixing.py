@@ -75,6 +75,20 @@ def test_a_long_document_on_the_cut_gives_way_to_shorter_ones(spark):
     assert {taken for _, taken in plan.groupBy("source").sum("taken").collect()} == {320, 330}
 
 
+def test_only_the_blocks_at_the_cut_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_RUNNERS_UP", 15)
+    words = [n * n % 7 for n in range(200)]
+    targets = [0.0, 0.5, float(sum(words[:50])), 123.4, sum(words) - 1.0, float(sum(words))]
+    rows = [(str(t), n / 200, n, words[n], t, n // 10) for t in targets for n in range(200)]
+    ranked = spark.createDataFrame(rows, ["origin", "rank", "key", "words", "wanted", "block"])
+    found = mixing._from_the_cut_on(ranked).collect()
+    for target in targets:
+        gaps = [(n, target - sum(words[:n])) for n in range(200)]
+        outside = [(n, gap) for n, gap in gaps if words[n] > gap or gap <= 0]
+        queue = sorted((row.key, row.gap) for row in found if row.wanted == target)
+        assert queue == outside[: len(queue)] and min(len(outside), 15) <= len(queue) <= 30
+
+
 def test_no_documents(spark):
     assert mix_documents(documents(spark, [])).collect() == []
 
