@@ -1,8 +1,8 @@
 """Quality rules: figures of each text, and removal of the lines that a host repeats everywhere.
 
-Everything here is a built-in Spark expression. A first pass counts lines by their hashes and
-leaves each host a short list of its boilerplate. A second pass cleans each text by its host's list,
-so texts are shuffled only if there are too many such hosts to broadcast.
+Everything here is a built-in Spark expression. Lines are counted by host and hash, and a join on
+those two leaves each text the places of its boilerplate. A last pass cleans each text by its own
+places, so texts are shuffled only if there are too many places to broadcast.
 """
 
 from collections.abc import Callable
@@ -20,6 +20,7 @@ SYMBOL = r"[#*$%&|<>]"
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WINDOW_WORDS = 3
+_LINE, _TEXT = ["host", "line"], ["host", "digest"]
 
 
 @dataclass(frozen=True)
@@ -27,15 +28,17 @@ class QualityRules:
     """The limits that a document must keep.
 
     A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's
-    documents and in more than ``max_line_percent`` of them. Exact copies count as one document,
-    so that being copied does not turn a whole text into boilerplate.
+    documents, however many the host has. So that being copied does not turn a whole text into
+    boilerplate, exact copies count as one document, and so do the most typical text with the line
+    and its near copies: those that agree with it to ``near_copy_percent`` in length and in pairs
+    of neighbouring words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_percent: float = 1.0
     max_removed_percent: int = 50
+    near_copy_percent: int = 80
 
 
 def judge_quality(
@@ -90,74 +93,114 @@ def normalised_line(line: Column) -> Column:
 
 
 def _judge(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    hosted = wrap(docs, host=fingerprint(host)["high"])
-    text = text_or_empty("row.text")
-    measured = hosted.join(_boilerplate(hosted, rules), "host", "left").select(
+    hosted = wrap(
+        docs,
+        host=fingerprint(host)["high"],
+        digest=F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32)),
+        size=F.length(text_or_empty()).cast("long"),
+    )
+    figured = hosted.withColumn("figures", text_figures(text_or_empty("row.text")))
+    measured = figured.join(_boilerplate(hosted, rules), _TEXT, "left").select(
         "row",
-        text_figures(text).alias("figures"),
-        _cleaned(F.col("row.text"), F.col("boilerplate")).alias("cleaned"),
+        "size",
+        "figures.*",
+        F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_removed_lines"),
+        F.coalesce("chars", F.lit(0)).alias("removed_chars"),
+        _without_lines(F.col("row.text"), F.col("places")).alias("clean_text"),
     )
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-    allowed = rules.max_removed_percent * F.length(text).cast("long")
-    depleted = 100 * F.col("removed_chars") > allowed
-    return measured.select("row", "figures.*", "cleaned.*").withColumns(
-        {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
-    )
+    depleted = 100 * F.col("removed_chars") > rules.max_removed_percent * F.col("size")
+    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
+    return measured.withColumns(verdict).drop("size")
 
 
 def _boilerplate(hosted: DataFrame, rules: QualityRules) -> DataFrame:
-    """The sorted hashes of each host's boilerplate lines, for the hosts that have any.
-
-    Each is in over one text in a hundred by default, so a list is no longer than a hundred texts.
-    """
-    texts = hosted.select(
-        "host", F.xxhash64("row.text").alias("text"), F.split("row.text", "\n").alias("lines")
+    """For each text that has boilerplate lines: their sorted ``places`` and total ``chars``."""
+    split = hosted.select(
+        *_TEXT, "size", F.posexplode(F.split("row.text", "\n")).alias("place", "line")
+    )
+    hashed = split.where(F.col("line").rlike(WORD)).withColumns(
+        {"chars": F.length("line"), "line": F.xxhash64(normalised_line(F.col("line")))}
     )
-    split = texts.select("host", "text", F.explode("lines").alias("line"))
-    hashed = split.where(F.col("line").rlike(WORD)).withColumn("line", _line_hash(F.col("line")))
     with Workspace(hosted.sparkSession) as work:
         lines = work.table(hashed)
-        per_host = lines.groupBy("host").agg(F.count_distinct("text").alias("on_host"))
-        per_line = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("holding"))
+        per_line = lines.groupBy(_LINE).agg(F.count_distinct("digest").alias("holding"))
         common = per_line.where(F.col("holding") > rules.max_line_documents)
+        held = work.table(join_splittable(lines, common, _LINE).distinct())
+        copied = _copied_lines(hosted, held, rules, work)
         return stage(
-            join_splittable(common, per_host, ["host"])
-            .where(100 * F.col("holding") > rules.max_line_percent * F.col("on_host"))
-            .groupBy("host")
-            .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+            join_splittable(held, copied, _LINE, "left_anti")
+            .groupBy(_TEXT)
+            .agg(
+                F.sort_array(F.collect_list("place")).alias("places"), F.sum("chars").alias("chars")
+            )
         )
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(normalised_line(line))
+def _copied_lines(
+    hosted: DataFrame, held: DataFrame, rules: QualityRules, work: Workspace
+) -> DataFrame:
+    """The lines of ``held`` that are common only because a text has near copies.
+
+    Lengths settle most lines. Words are compared only where they can change the outcome.
+    """
 
+    def most_of(part: Column, *wholes: Column | str) -> Column:
+        return 100 * part.cast("long") >= rules.near_copy_percent * F.greatest(*wholes).cast("long")
 
-def _cleaned(text: Column, boilerplate: Column) -> Column:
-    """A struct of the text without its boilerplate lines, and their number and length."""
+    def rare_without(copies: DataFrame) -> DataFrame:
+        rare = F.col("holding") - F.col("count") <= rules.max_line_documents
+        return copies.groupBy(*_LINE, "holding").count().where(rare).select(_LINE)
 
-    def result(removed_lines: Column, removed_chars: Column, rest: Column) -> Column:
-        return F.struct(
-            removed_lines.cast("long").alias("n_removed_lines"),
-            removed_chars.cast("long").alias("removed_chars"),
-            rest.alias("clean_text"),
-        )
+    as_long = work.table(
+        _with_pivots(held)
+        .where(F.col("digest") != F.col("pivot.digest"))
+        .where(most_of(F.least("size", "pivot.size"), "size", "pivot.size"))
+        .select(*_LINE, "holding", "digest", F.col("pivot.digest").alias("pivot"))
+        .distinct()
+    )
+    doubtful = work.table(join_splittable(as_long, rare_without(as_long), _LINE, "left_semi"))
+    wanted = doubtful.select(F.explode(F.array("digest", "pivot")).alias("digest")).distinct()
+    worded = work.table(
+        hosted.join(wanted, "digest", "left_semi")
+        .select("digest", "row.text")
+        .distinct()
+        .select("digest", _word_pairs(F.col("text")).alias("own"))
+    )
+    pair = ["digest", "pivot"]
+    compared = join_splittable(doubtful.select(pair).distinct(), worded, ["digest"])
+    compared = join_splittable(compared, worded.toDF("pivot", "other"), ["pivot"])
+    shared = F.size(F.array_intersect("own", "other"))
+    near = compared.where(most_of(shared, F.size("own"), F.size("other"))).select(pair)
+    return rare_without(join_splittable(doubtful, near, pair, "left_semi"))
 
-    def unlisted(hashed: Column) -> Column:
-        return ~hashed.eqNullSafe(F.get(boilerplate, count_up_to(boilerplate, hashed) - 1))
 
-    def compared(lines: Column, kept: Column) -> Column:
-        before, after = (F.length(F.array_join(side, "")) for side in (lines, kept))
-        return result(F.size(lines) - F.size(kept), before - after, F.array_join(kept, "\n"))
+def _with_pivots(held: DataFrame) -> DataFrame:
+    """Add each line's most typical text: the one whose common lines outweigh its rest the most."""
+    oddness = held.groupBy(_TEXT).agg((F.max("size") - 2 * F.sum("chars")).alias("oddness"))
+    pivot = F.min(F.struct("oddness", "digest", "size")).alias("pivot")
+    pivots = join_splittable(held, oddness, _TEXT).groupBy(_LINE).agg(pivot)
+    return join_splittable(held, pivots, _LINE)
 
-    def clean(lines: Column) -> Column:
-        kept = F.filter(lines, lambda line: bind(_line_hash(line), unlisted))
-        return bind(kept, lambda rest: compared(lines, rest))
 
-    untouched = result(F.lit(0), F.lit(0), text)
-    return F.when(boilerplate.isNull() | text.isNull(), untouched).otherwise(
-        bind(F.split(text, "\n"), clean)
-    )
+def _word_pairs(text: Column) -> Column:
+    """The distinct hashes of each normalised word with the next one; the last stands alone."""
+
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+
+    return F.array_distinct(bind(F.split(normalised_line(text), " "), hashes))
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at the sorted ``places``, which may be null."""
+
+    def unlisted(_: Column, place: Column) -> Column:
+        return ~place.eqNullSafe(F.get(places, count_up_to(places, place) - 1))
+
+    rest = F.array_join(F.filter(F.split(text, "\n"), unlisted), "\n")
+    return F.when(places.isNull(), text).otherwise(rest)
 
 
 def _repeated_words(words: Column) -> Column:

@@ -59,14 +59,34 @@ WITH texts AS MATERIALIZED (
            trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0', 'g'),
                                '[\x20\x09-\x0D]+', ' ', 'g'), ' ') AS normal
     FROM (SELECT text_id, source, unnest(lines) AS line FROM texts)
+), held AS MATERIALIZED (
+    SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, normal) AS holding
+    FROM lines QUALIFY holding > 5
+), holders AS MATERIALIZED (
+    SELECT text_id, length(text) AS size, length(text) - 2 * chars AS oddness,
+           sha256(text) AS digest,
+           list_distinct(list_transform(
+               list_zip(words, words[2:]),
+               lambda two: regexp_replace(lower(concat_ws(' ', two[1], two[2])), '[0-9]+', '0', 'g')
+           )) AS pairs
+    FROM texts JOIN (SELECT text_id, sum(chars) AS chars FROM held GROUP BY text_id) USING (text_id)
+), pivoted AS MATERIALIZED (
+    SELECT held.*,
+           first(text_id) OVER (PARTITION BY source, normal ORDER BY oddness, digest) AS pivot_id
+    FROM held JOIN holders USING (text_id)
 ), removed AS (
     SELECT text_id, count(*) AS n_lines, sum(chars) AS chars
     FROM (
-        SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, normal) AS holding,
-               count(DISTINCT text_id) OVER (PARTITION BY source) AS on_host
-        FROM lines
+        SELECT l.text_id, l.chars
+        FROM pivoted l
+        JOIN holders a ON a.text_id = l.text_id
+        JOIN holders b ON b.text_id = l.pivot_id
+        QUALIFY count(DISTINCT CASE
+            WHEN 100 * least(a.size, b.size) >= 80 * greatest(a.size, b.size)
+             AND 100 * len(list_intersect(a.pairs, b.pairs))
+                 >= 80 * greatest(len(a.pairs), len(b.pairs))
+            THEN l.pivot_id ELSE l.text_id END) OVER (PARTITION BY source, normal) > 5
     )
-    WHERE holding > 5 AND 100 * holding > on_host
     GROUP BY text_id
 )
 SELECT d.doc_id, len(t.words) AS n_words,

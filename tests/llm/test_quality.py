@@ -6,7 +6,7 @@ from docketry.llm import queries
 from docketry.llm.quality import FIGURES, SYMBOL, judge_quality, keep_quality
 from docketry.llm.sql_statements import QUALITY_VERDICTS_SQL
 from tests.llm import corpus
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_same_rows
 
 
@@ -47,6 +47,29 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     }
 
 
+def test_a_rare_footer_on_a_large_host_is_removed(spark):
+    footer = prose(-5000, 60).replace("\n", " ")
+    bodies = [prose(n, 80) for n in range(4000)]
+    texts = [body if n % 200 else f"{body}\n{footer}" for n, body in enumerate(bodies)]
+    rows = judge_quality(documents(spark, [*texts, f"Moved\n{footer}"])).orderBy("doc_id").collect()
+    assert sum(row.n_removed_lines for row in rows) == 21
+    assert [row.clean_text for row in rows] == [*bodies, "Moved"]
+    assert [(row.doc_id, row.base_failed) for row in rows if not row.kept] == [(4000, False)]
+
+
+def test_near_copies_keep_their_text_and_pages_of_a_template_do_not(spark):
+    article, template, footer = prose(100, 200), prose(101, 140), "\nAll rights reserved."
+    copies = [edited(article, 2, seed) for seed in range(30)]
+    others = [f"{article}\n{prose(102, 400)}", *(prose(n, 200) for n in range(4))]
+    stubs = [prose(n, 60) for n in range(10, 16)]
+    texts = [text + footer for text in copies + others] + [f"{template}\n{stub}" for stub in stubs]
+    docs = documents(spark, texts)
+    judged = judge_quality(docs).orderBy("doc_id").toArrow()
+    assert judged["kept"].to_pylist() == [True] * 35 + [False] * 6
+    assert judged["clean_text"].to_pylist() == copies + others + stubs
+    assert_same_rows(judged, corpus.run_sql(QUALITY_VERDICTS_SQL, documents=docs.toArrow()))
+
+
 def test_no_documents(spark):
     assert keep_quality(documents(spark, [])).collect() == []
 
