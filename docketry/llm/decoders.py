@@ -38,12 +38,16 @@ _UNICODE = re.compile(
 _LINE_BREAKS = {rb"\n": b"\n", rb"\r": b"\r"}
 _WIDE_ASCII = re.compile(rb"(?:[\t-~]\x00){11,}+[\t-~]?")
 _LINE = re.compile(rb"[^\n]+")
-_COMPRESSED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd")
-_ZLIB_HEADERS = (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+_COMPRESSED = re.compile(
+    rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd"
+)
+_INFLATE_STEP = 4096
 
 _BASE64_DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 _SHORTEST_BASE64 = 16
-_SHORTEST_WRAPPED_LINE = 60
+_PLAIN_WORD = re.compile(rb"[A-Za-z][a-z]*+(?!=)")
+_SHORTEST_TEXT = _SHORTEST_BASE64 * 6 // 8
+_TEXT = re.compile(rb"[\t-\r -~]{%d,}" % _SHORTEST_TEXT)
 
 
 def run_finder(alphabet: bytes, shortest: int) -> Callable[[bytes], list[Span]]:
@@ -54,7 +58,6 @@ def run_finder(alphabet: bytes, shortest: int) -> Callable[[bytes], list[Span]]:
 
 
 _base64_runs = run_finder(_BASE64_DIGITS, _SHORTEST_BASE64)
-_next_base64_line = re.compile(rb"\r?\n([%s]+)" % re.escape(_BASE64_DIGITS)).match
 
 
 def decode_once(data: bytes, room: int) -> Iterator[tuple[str, Decoded]]:
@@ -130,22 +133,40 @@ def _from_utf16(data: bytes) -> Iterator[Decoded]:
 
 
 def _from_base64(data: bytes) -> Iterator[Decoded]:
-    """Either alphabet, padded or not, over wrapped lines, and glued to whatever precedes it."""
-    done = 0
-    for start, end in _base64_runs(data):
-        tail = data[start + 1 : end]
-        if start < done or (tail.isalpha() and tail.islower()):
+    """Either alphabet, padded or not, wrapped or indented in any way, and glued to other text."""
+    joined, starts, origins = _unwrapped(data)
+    for start, end in _base64_runs(joined):
+        tail = joined[start + 1 : end]
+        if tail.isalpha() and tail.islower():
             continue
-        origins, lines, done = [start], [data[start:end]], end
-        while len(lines[-1]) >= _SHORTEST_WRAPPED_LINE and (line := _next_base64_line(data, done)):
-            origins.append(line.start(1))
-            lines.append(line[1])
-            done = line.end()
-        digits, starts = b"".join(lines), list(accumulate(map(len, lines), initial=0))
-        for skipped in range(4):
-            usable = digits[skipped : -1 if (len(digits) - skipped) % 4 == 1 else None]
-            locate = partial(_locate_base64, starts, origins, skipped)
-            yield base64.urlsafe_b64decode(usable + b"=="), locate
+        last_line = starts[bisect_right(starts, end - 1) - 1]
+        word = _PLAIN_WORD.match(joined, last_line) if last_line > start else None
+        for first in range(start, start + 4):
+            usable = joined[first : end - 1 if (end - first) % 4 == 1 else end]
+            content = base64.urlsafe_b64decode(usable + b"==")
+            if word and word.end() == end:
+                content = _without_prose(content, word[0], (last_line - first) * 6 // 8)
+            yield content, partial(_locate_base64, starts, origins, first)
+
+
+def _unwrapped(data: bytes) -> tuple[bytes, list[int], list[int]]:
+    """The lines joined without the space around them, and where each starts now and did before."""
+    joined, starts, origins, at = bytearray(), [], [], 0
+    for line in data.splitlines(keepends=True):
+        starts.append(len(joined))
+        at += len(line)
+        origins.append(at - len(line.lstrip()))
+        joined += line.strip()
+    return bytes(joined), starts, origins
+
+
+def _without_prose(content: bytes, word: bytes, at: int) -> bytes:
+    """A last word, decoded from ``at`` on, is prose if it cannot continue the encoded text."""
+    text = at >= _SHORTEST_TEXT and _TEXT.match(content, at - _SHORTEST_TEXT)
+    if not text:
+        return content
+    well_formed = base64.b64encode(content).rstrip(b"=")[-1] == word[-1]
+    return content if well_formed and text.end() == len(content) else content[:at]
 
 
 def _locate_base64(
@@ -162,8 +183,7 @@ def _locate_base64(
 
 def _inflate(data: bytes, limit: int) -> Iterator[Decoded]:
     """Streams of gzip, zlib, bzip2, xz and Zstandard. Any byte stems from the whole stream."""
-    starts = [found.start() for found in _COMPRESSED.finditer(data)]
-    for start in [0, *starts] if data.startswith(_ZLIB_HEADERS) else starts:
+    for start in (found.start() for found in _COMPRESSED.finditer(data)):
         try:
             content = _decompress(memoryview(data)[start:], limit)
         except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
@@ -180,4 +200,14 @@ def _decompress(stream: memoryview, limit: int) -> bytes:
         case 0xFD:
             return lzma.LZMADecompressor().decompress(stream, limit)
         case _:
-            return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(stream, limit)
+            return _inflate_in_steps(stream, limit)
+
+
+def _inflate_in_steps(stream: memoryview, limit: int) -> bytes:
+    """zlib copies the input that it leaves, and a text may hold its short header many times."""
+    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 32), bytearray()
+    for at in range(0, len(stream), _INFLATE_STEP):
+        content += inflater.decompress(stream[at : at + _INFLATE_STEP], limit - len(content))
+        if inflater.eof or len(content) == limit:
+            break
+    return bytes(content)

@@ -29,6 +29,7 @@ _ASSIGNMENT = re.compile(
     rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
 )
 _SHORTEST_VALUE = 6
+_LONGEST_NAME = len("password=")
 _ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _hex_runs = run_finder(b"0123456789abcdef", 24)
 
@@ -97,7 +98,7 @@ def find_secrets(text: str) -> list[Finding]:
     data = text.encode()
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
     for layer, whole in _layers(data):
-        for kind, span in _matches(layer.data) if whole else [(OPAQUE, (0, len(layer.data)))]:
+        for kind, span in _matches(layer) if whole else [(OPAQUE, (0, len(layer.data)))]:
             found.setdefault((kind, *layer.origin(*span)), layer.via)
 
     edges = sorted({0, *(edge for _, *span in found for edge in span)})
@@ -143,10 +144,15 @@ def _layers(data: bytes) -> Iterator[tuple[_Layer, bool]]:
             worklist.append(inner)
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
-    for found in _ASSIGNMENT.finditer(data.lower()):
-        if len(found[1]) >= _SHORTEST_VALUE:
+def _matches(layer: _Layer) -> Iterator[tuple[str, Span]]:
+    data, lowered, at, done = layer.data, layer.data.lower(), 0, 0
+    while found := _ASSIGNMENT.search(lowered, at):
+        if len(found[1]) >= _SHORTEST_VALUE and found.end() > done:
             yield "assign", found.span()
+        at = done = found.end()
+        if "base64" in layer.via:
+            # Where lines were joined, a value may run on into the name of the next secret.
+            at = max(found.start(1), done - _LONGEST_NAME)
     for found in _ACCESS_KEY.finditer(data):
         yield "access", found.span()
     for span in _hex_runs(data):

@@ -86,6 +86,37 @@ def test_wrapped_and_glued_base64(prefix):
     assert base64.b64decode(text[finding.start : finding.end] + "=").decode() == ACCESS_KEY
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize(
+    ("first", "width", "gap"),
+    [(32, 32, "\n"), (3, 3, "\n"), (6, 76, "\n"), (64, 64, "\n    "), (20, 20, " \r\n\t")],
+)
+def test_narrow_and_indented_base64(first, width, gap, pack):
+    for before in range(60):
+        blob = b64(pack(f"{corpus.prose(1, 20)[:before]} {ACCESS_KEY}".encode()))
+        lines = [blob[:first], *(blob[at : at + width] for at in range(first, len(blob), width))]
+        text = f"data: {gap.join(lines)} end"
+        (finding,) = find_secrets(text)
+        assert finding.kind == "access" and 6 <= finding.start and finding.end <= len(text) - 4
+        if pack is bytes:
+            assert len("".join(text[finding.start : finding.end].split())) in (27, 28)
+
+
+def test_joined_lines_neither_hide_a_secret_nor_take_in_prose():
+    blob = b64(ASSIGNMENT)
+    assert find_secrets(f"{blob}\nand so on") == [("assign", 0, len(blob), ("base64",))]
+    assert find_secrets(f"{blob}\n{blob}")[-1][:3] == ("assign", len(blob) + 1, 2 * len(blob) + 1)
+
+
+@pytest.mark.parametrize("path", ["", "a/", "v1/", "api/"])
+def test_zlib_at_the_end_of_a_url_path(path):
+    blob = base64.urlsafe_b64encode(zlib.compress(f"key {ACCESS_KEY}".encode())).decode()
+    text = f"x^2 https://example.org/{path}{blob}"
+    (finding,) = find_secrets(text)
+    assert (finding.kind, finding.via) == ("access", ("base64", "compressed"))
+    assert text[finding.start : finding.end] == blob.rstrip("=")
+
+
 @pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
 def test_wide_text_under_base64(encoding):
     (finding,) = find_secrets("run " + b64("token=abcdef".encode(encoding)))
