@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from docketry.functions.expressions import literal, named
+from docketry.jobs.backlog import Backlog
 from docketry.jobs.state import CURRENT_VERSION
 from docketry.period import Period, utc_midnight
 from docketry.plans.classification import classify, classify_due, classify_legacy, report_items
@@ -28,12 +29,15 @@ def label(
     hearings: DataFrame | None = None,
     *,
     held_back: bool = False,
+    backlog: Backlog | None = None,
 ) -> DataFrame:
     """Label hearings by a named version, with the columns of both fact and published table.
 
     The legacy rule has no flags or hash, so its rows get the fact table's defaults. With
     ``held_back``, the due hearings that cannot be labelled yet come along, as in ``classify_due``.
+    A ``backlog`` of the same sources is read in their place where it holds what is asked for.
     """
+    from_backlog = backlog is not None and hearings is None
     shared = [
         *report_items(period.as_of),
         "id_tipo_audiencia",
@@ -42,13 +46,21 @@ def label(
         f"{literal(utc_midnight(period.as_of))} AS data_calculo",
     ]
     if version in _LEGACY_VERSIONS:
-        return classify_legacy(sources, period, hearings=hearings).selectExpr(
+        if from_backlog:
+            decided = backlog.classify_legacy(period)
+        else:
+            decided = classify_legacy(sources, period, hearings=hearings)
+        return decided.selectExpr(
             *shared, "string(NULL) AS regra_aplicada", "string(NULL) AS retencao"
         )
     if version not in _RULE_BOOKS:
         raise ValueError(f"unknown rule version {version!r}; choose from {', '.join(VERSIONS)}")
     book = _RULE_BOOKS[version]
-    decided = (classify_due if held_back else classify)(sources, period, book, hearings=hearings)
+    if from_backlog and held_back and version == CURRENT_VERSION:
+        decided = backlog.classify_due(period)
+    else:
+        classifier = classify_due if held_back else classify
+        decided = classifier(sources, period, book, hearings=hearings)
     return decided.selectExpr(
         *shared,
         *(["retencao"] if held_back else []),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docketry import codes
 from docketry.functions.expressions import literal
 from docketry.jobs import integrity, replay, state
+from docketry.jobs.backlog import Backlog
 from docketry.jobs.labelling import LEGACY_VERSION, label
 from docketry.jobs.run_log import Attempt, Run, logged
 from docketry.jobs.state import CURRENT_VERSION, FACT, IS_EFFECTIVE, IS_LABELLED, PUBLISHED
@@ -63,29 +64,41 @@ def latest_published(tables: Snapshot) -> date | None:
     return labelled.selectExpr("date(max(dt_audiencia))").first()[0]
 
 
-def load(sources: Sources, store: Store, run: Run, legacy: Store | None = None) -> None:
+def load(
+    sources: Sources,
+    store: Store,
+    run: Run,
+    legacy: Store | None = None,
+    backlog: Backlog | None = None,
+) -> None:
     """The nightly job: label the hearings after the watermark, store them, log and grade the run.
 
     Given the store of a ``legacy`` load that runs beside it, the run is also graded on the gap in
-    volume between the two and on the hearings lost so far, which reads all hearings.
+    volume between the two and on the hearings lost so far, which reads all hearings. Loads that
+    share a ``backlog`` read the sources once between them.
     """
     with logged(store, run) as attempt:
         tables = attempt.tables
-        _load_after(latest_published(tables) or FIRST_WATERMARK, sources, attempt)
+        _load_after(latest_published(tables) or FIRST_WATERMARK, sources, attempt, backlog=backlog)
         if legacy:
             comparison = integrity.compare_stores(legacy.snapshot(), tables, run.version)
-            lost = replay.ready_hearings(sources, Period(run.as_of)).join(
-                state.of_version(tables.read(FACT), run.version), FACT.key[0], "left_anti"
-            )
+            if backlog:
+                ready = backlog.ready_hearings(run.as_of)
+            else:
+                ready = replay.ready_hearings(sources, Period(run.as_of))
+            facts = state.of_version(tables.read(FACT), run.version)
+            lost = ready.join(facts, FACT.key[0], "left_anti")
             attempt.figures[VOLUME_GAP.name], attempt.figures[LOST_HEARINGS.name] = concurrently(
                 store.spark, lambda: comparison.first().delta_qtd, lost.count
             )
 
 
-def backfill(sources: Sources, store: Store, load_dates: Iterable[date]) -> Store:
+def backfill(
+    sources: Sources, store: Store, load_dates: Iterable[date], backlog: Backlog | None = None
+) -> Store:
     """Run the nightly job for each as-of date in turn, and return the store."""
     for as_of in load_dates:
-        load(sources, store, Run(as_of))
+        load(sources, store, Run(as_of), backlog=backlog)
     return store
 
 
@@ -135,7 +148,13 @@ def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
     return integrity.validate(tables, tables, run.version)
 
 
-def publish_legacy(sources: Sources, store: Store, as_of: date, agenda: bool = False) -> None:
+def publish_legacy(
+    sources: Sources,
+    store: Store,
+    as_of: date,
+    agenda: bool = False,
+    backlog: Backlog | None = None,
+) -> None:
     """The legacy load: publish the legacy labels after the watermark, with no fact and no log.
 
     A hearing that has a label keeps it. With ``agenda``, the same commit also does what
@@ -143,7 +162,7 @@ def publish_legacy(sources: Sources, store: Store, as_of: date, agenda: bool = F
     """
     with store.transaction() as tables:
         period = Period(as_of, latest_published(tables) or FIRST_WATERMARK)
-        _publish_unlabelled(tables, label(sources, period, LEGACY_VERSION))
+        _publish_unlabelled(tables, label(sources, period, LEGACY_VERSION, backlog=backlog))
         if agenda:
             _replace_agenda(tables, sources, as_of)
 
@@ -192,10 +211,17 @@ def store_labels(
     return batch
 
 
-def _load_after(watermark: date, sources: Sources, attempt: Attempt, publish: bool = True) -> None:
+def _load_after(
+    watermark: date,
+    sources: Sources,
+    attempt: Attempt,
+    publish: bool = True,
+    backlog: Backlog | None = None,
+) -> None:
     attempt.figures["watermark_entrada_dt_audiencia"] = watermark
     period = Period(attempt.run.as_of, watermark)
-    store_labels(label(sources, period, attempt.run.version, held_back=True), attempt, publish)
+    labelled = label(sources, period, attempt.run.version, held_back=True, backlog=backlog)
+    store_labels(labelled, attempt, publish)
 
 
 def _replace_agenda(tables: Transaction, sources: Sources, as_of: date) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from docketry.functions.expressions import literal
 from docketry.jobs import integrity, loads
+from docketry.jobs.backlog import Backlog
 from docketry.jobs.run_log import Run
 from docketry.jobs.state import CURRENT_VERSION, STORE_AUDITS
 from docketry.sources.store import Store
@@ -34,8 +35,10 @@ class ParallelRun:
 
     def backfill(self, sources: Sources, load_dates: Iterable[date]) -> "ParallelRun":
         """Run both loads and then the audit for each as-of date in turn."""
-        for as_of in load_dates:
-            loads.publish_legacy(sources, self.legacy, as_of)
-            loads.load(sources, self.current, Run(as_of), self.legacy)
+        dates = list(load_dates)
+        backlog = Backlog(sources, dates)
+        for as_of in dates:
+            loads.publish_legacy(sources, self.legacy, as_of, backlog=backlog)
+            loads.load(sources, self.current, Run(as_of), self.legacy, backlog)
             self.audit(as_of)
         return self

@@ -55,6 +55,18 @@ def closed_with_milestones(
     return closed_windows(with_milestones(due, sources, period, wanted), sources, period)
 
 
+def due_with_milestones(
+    sources: Sources,
+    period: Period,
+    wanted: Sequence[Milestone],
+    hearings: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``closed_with_milestones``, but also those whose window is open or has no deadline."""
+    due = due_hearings(population.candidates(sources, period, hearings), period)
+    gathered = with_milestones(due, sources, period, wanted)
+    return calendar.with_window(gathered, sources, calendar.years_of(due))
+
+
 def classify(
     sources: Sources,
     period: Period,
@@ -77,19 +89,20 @@ def classify_due(
     book: RuleBook = CURRENT_RULES,
     *,
     hearings: DataFrame | None = None,
+    gathered: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``classify``, but also return the hearings held back, with the reason in ``retencao``.
 
-    The rule and label of such a hearing mean nothing yet.
+    The rule and label of such a hearing mean nothing yet. A caller that has the period's
+    ``due_with_milestones`` already passes them as ``gathered``, and no source is read.
     """
-    due = due_hearings(population.candidates(sources, period, hearings), period)
-    gathered = with_milestones(due, sources, period, book.needs)
+    if gathered is None:
+        gathered = due_with_milestones(sources, period, book.needs, hearings)
     reasons = {
         NO_DEADLINE: "dt_limite_janela IS NULL",
         WINDOW_OPEN: f"NOT {calendar.window_closed(period.as_of)}",
     }
-    windows = calendar.with_window(gathered, sources, calendar.years_of(due))
-    return decide(windows, book).selectExpr("*", f"{first_match(reasons)} AS retencao")
+    return decide(gathered, book).selectExpr("*", f"{first_match(reasons)} AS retencao")
 
 
 def decide(hearings: DataFrame, book: RuleBook = CURRENT_RULES) -> DataFrame:

@@ -9,6 +9,7 @@ strictly after its start.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from docketry.operators.timeline import History, Keep, Measure, look_ahead
 from docketry.period import Period
 from docketry.plans import histories
 from docketry.plans.bookings import BOOKING
-from docketry.plans.exams import unexpired_exams
+from docketry.plans.exams import DUE, report_date, unexpired_exams
 from docketry.plans.population import from_start
 from docketry.sources.schemas import DISPATCHES, EXAMS, HEARINGS, MOVEMENTS
 from docketry.sources.tables import Sources
@@ -122,6 +123,19 @@ JUDGMENT_BOOKED = Milestone(
 LEGACY_BOOKING = Milestone("legacy_booking", _BOOKINGS, of_type(*codes.JUDGMENT_TYPES))
 
 
+def active_exams_on(dates: Sequence[date]) -> list[Milestone]:
+    """``ACTIVE_EXAM`` as it is on each of these as-of dates, from one reading of the exams."""
+
+    def rows(sources: Sources, period: Period) -> DataFrame:
+        return _active_exams(sources, replace(period, as_of=min(dates)))
+
+    exam = replace(ACTIVE_EXAM, record=replace(_ACTIVE_EXAMS, rows=rows))
+    return [
+        exam.narrowed(f"{as_of:%Y%m%d}", f"{DUE} >= {midnight(report_date(as_of))}")
+        for as_of in dates
+    ]
+
+
 def with_milestones(
     held: DataFrame, sources: Sources, period: Period, wanted: Iterable[Milestone]
 ) -> DataFrame:
