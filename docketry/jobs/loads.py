full_rebuild: share one reading of the sources between loads and rebuild

Symptom: Each load and then the rebuild gathered the same milestones from the docket, hearings, dispatches and exams, four times over with the default dates.
Evidence: Every one of the four runs had its own scan of the docket and its own window and join stages, and the rebuild repeated them for the whole history.
Fix: rebuild takes a Backlog, and full_rebuild gives the loads and the rebuild the same one. The rebuild still empties the tables, decides every hearing anew, logs its run and validates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 837 s, shuffle 3.24 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 2.42 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 3690 -> 2499 s, shuffle 19.59 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 33.38 -> 13.93 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1424 -> 941 s, shuffle 3.16 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 2.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -137,13 +137,13 @@ def load_beside(sources: Sources, store: Store, run: Run) -> None:
         _load_after(FIRST_WATERMARK, sources, attempt, publish=False)
 
 
-def rebuild(sources: Sources, store: Store, run: Run) -> DataFrame:
+def rebuild(sources: Sources, store: Store, run: Run, backlog: Backlog | None = None) -> DataFrame:
     """Empty the tables and load the whole history in one commit; returns ``validate``'s verdict."""
     with logged(store, replace(run, origin=codes.REBUILD_ORIGIN)) as attempt:
         for table in (FACT, state.RUN_LOG, state.INTEGRITY_METRICS, state.RUN_METRICS):
             attempt.tables.clear(table)
         attempt.tables.delete(PUBLISHED, IS_LABELLED)
-        _load_after(FIRST_WATERMARK, sources, attempt)
+        _load_after(FIRST_WATERMARK, sources, attempt, backlog=backlog)
     tables = store.snapshot()
     return integrity.validate(tables, tables, run.version)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry import codes
 from docketry.functions.expressions import literal
 from docketry.jobs import integrity, loads, replay, retention, source_changes
+from docketry.jobs.backlog import Backlog
 from docketry.jobs.labelling import LEGACY_VERSION, ROLLBACK_VERSION, label
 from docketry.jobs.parallel_run import ParallelRun
 from docketry.jobs.run_log import Run
@@ -212,9 +213,10 @@ def full_rebuild(
 ) -> DataFrame:
     """After some loads, reload the whole history; returns per month what came back or changed."""
     sources = open_sources(spark, location)
-    store = loads.backfill(sources, Store.new(spark, output), load_dates)
+    backlog = Backlog(sources, load_dates)
+    store = loads.backfill(sources, Store.new(spark, output), load_dates, backlog)
     before = store.read(FACT)
-    for verdict in loads.rebuild(sources, store, Run(load_dates[-1])).collect():
+    for verdict in loads.rebuild(sources, store, Run(load_dates[-1]), backlog).collect():
         _logger.info("After the rebuild, scope %s: %s", verdict.escopo, verdict.status_alerta)
     return integrity.rebuild_effect(before, store.read(FACT))
 

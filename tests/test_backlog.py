@@ -91,3 +91,10 @@ def test_graded_loads_read_the_docket_once_per_rule(spark, location, readings):
         (2, "delta_volume", 33.33),
     ]
     assert (readings[schemas.MOVEMENTS], readings[schemas.EXAMS]) == (2, 1)
+
+
+def test_a_rebuild_reads_nothing_that_its_loads_have_read(spark, location, readings):
+    effect = queries.full_rebuild(spark, location, [FRIDAY, LATER])
+
+    assert rows_of(effect) == [(date(2024, 3, 1), 2, 3, 1, 1)]
+    assert (readings[schemas.MOVEMENTS], readings[schemas.EXAMS]) == (1, 1)
