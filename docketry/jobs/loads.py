@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketry import codes
@@ -70,13 +70,15 @@ def load(
     run: Run,
     legacy: Store | None = None,
     backlog: Backlog | None = None,
-) -> None:
+) -> Row | None:
     """The nightly job: label the hearings after the watermark, store them, log and grade the run.
 
     Given the store of a ``legacy`` load that runs beside it, the run is also graded on the gap in
-    volume between the two and on the hearings lost so far, which reads all hearings. Loads that
-    share a ``backlog`` read the sources once between them.
+    volume between the two and on the hearings lost so far, which reads all hearings, and the
+    row of ``compare_stores`` for the committed tables is returned. Loads that share a ``backlog``
+    read the sources once between them.
     """
+    compared = None
     with logged(store, run) as attempt:
         tables = attempt.tables
         _load_after(latest_published(tables) or FIRST_WATERMARK, sources, attempt, backlog=backlog)
@@ -88,9 +90,10 @@ def load(
                 ready = replay.ready_hearings(sources, Period(run.as_of))
             facts = state.of_version(tables.read(FACT), run.version)
             lost = ready.join(facts, FACT.key[0], "left_anti")
-            attempt.figures[VOLUME_GAP.name], attempt.figures[LOST_HEARINGS.name] = concurrently(
-                store.spark, lambda: comparison.first().delta_qtd, lost.count
-            )
+            compared, lost_count = concurrently(store.spark, comparison.first, lost.count)
+            attempt.figures[VOLUME_GAP.name] = compared.delta_qtd
+            attempt.figures[LOST_HEARINGS.name] = lost_count
+    return compared
 
 
 def backfill(

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from docketry.functions.expressions import literal
 from docketry.jobs import integrity, loads
@@ -23,9 +24,20 @@ class ParallelRun:
     current: Store
     audits: Store
 
-    def audit(self, on: date, version: str = CURRENT_VERSION) -> DataFrame:
-        """Compare the two stores as they are, keep the result, and return all audits so far."""
-        found = integrity.compare_stores(self.legacy.snapshot(), self.current.snapshot(), version)
+    def audit(
+        self, on: date, version: str = CURRENT_VERSION, compared: Row | None = None
+    ) -> DataFrame:
+        """Compare the two stores as they are, keep the result, and return all audits so far.
+
+        Straight after a load beside the legacy store, pass what it has ``compared``: those are
+        the same stored rows, so they need not be joined again.
+        """
+        if compared is None:
+            stores = self.legacy.snapshot(), self.current.snapshot()
+            found = integrity.compare_stores(*stores, version)
+        else:
+            figures = {name: F.lit(value) for name, value in compared.asDict().items()}
+            found = self.audits.spark.range(1, numPartitions=1).withColumns(figures)
         dated = found.selectExpr(
             "*", f"{literal(on)} AS dt_auditoria", f"{literal(version)} AS versao_regra"
         )
@@ -39,6 +51,6 @@ class ParallelRun:
         backlog = Backlog(sources, dates)
         for as_of in dates:
             loads.publish_legacy(sources, self.legacy, as_of, backlog=backlog)
-            loads.load(sources, self.current, Run(as_of), self.legacy, backlog)
-            self.audit(as_of)
+            compared = loads.load(sources, self.current, Run(as_of), self.legacy, backlog)
+            self.audit(as_of, compared=compared)
         return self

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from docketry.jobs import backlog as backlogs
-from docketry.jobs import queries, replay
+from docketry.jobs import integrity, queries, replay
 from docketry.jobs.backlog import Backlog
 from docketry.jobs.labelling import LEGACY_VERSION, label
+from docketry.jobs.parallel_run import ParallelRun
 from docketry.jobs.state import CURRENT_VERSION
 from docketry.period import DEFAULT_LOAD_DATES, Period
 from docketry.sources import schemas
+from docketry.sources.store import Store
 from docketry.sources.tables import open_sources
 from tests.court import Court
 from tests.support import assert_same_rows, rows_of
@@ -98,3 +100,18 @@ def test_a_rebuild_reads_nothing_that_its_loads_have_read(spark, location, readi
 
     assert rows_of(effect) == [(date(2024, 3, 1), 2, 3, 1, 1)]
     assert (readings[schemas.MOVEMENTS], readings[schemas.EXAMS]) == (1, 1)
+
+
+def test_a_load_and_its_audit_share_one_comparison(spark, location, tmp_path, monkeypatch):
+    compare, comparisons = integrity.compare_stores, []
+    monkeypatch.setattr(
+        integrity, "compare_stores", lambda *given: comparisons.append(1) or compare(*given)
+    )
+    audits = rows_of(queries.parallel_run_audit(spark, location, [FRIDAY, LATER], str(tmp_path)))
+
+    assert len(comparisons) == 2
+    assert audits[0] == (FRIDAY, 0, 1, 0, 1, 0, None, 100.0, None, None, "OK: Validação passou")
+    assert audits[1][:5] == (LATER, 3, 2, 1, 0)
+
+    stores = (Store(spark, str(tmp_path / name)) for name in ("legacy", "current", "afresh"))
+    assert rows_of(ParallelRun(*stores).audit(LATER).drop("versao_regra")) == audits[1:]
